@@ -100,9 +100,10 @@ def _signals(history: DataFrame, policies: DataFrame) -> DataFrame:
         )
         .select("*", "final.*")
     )
-    cost = F.when(F.col("cost") != 0, F.col("cost"))
+    cost = F.when(F.col("cost") != 0, F.abs("cost"))
     signals = {
         "incurred": cost,
+        "negative_balance": (F.col("cost") < 0).cast("int"),
         "percent_of_limit": 100 * ratio(cost, "coverage_limit"),
         "cost_growth": ratio(cost, "first_cost"),
         "notice_lag": F.col("fnol_lag_days"),

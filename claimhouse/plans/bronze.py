@@ -58,7 +58,7 @@ def ingest_changes(warehouse: Warehouse, source: SourceSystem, entity: Entity, r
 
     changes = to_text(source.extract(entity, old_mark)).withColumn("batch_name", F.lit(name))
     draft = table.stage_addition(changes, latest=F.max(F.col("modified_date").cast("date")))
-    landed = draft.publish(batch_name=name, old_mark=old_mark.isoformat())
+    landed = draft.noting(batch_name=name, old_mark=old_mark.isoformat()).publish()
     return Landing(entity, landed["rows"], name, old_mark, warehouse.marks.advance(entity.name, landed["latest"]))
 
 
@@ -79,7 +79,7 @@ def ingest_customers(warehouse: Warehouse, files: DataFrame, run_time: datetime)
     A file that cannot be parsed gives no records at all. `customer_feed.unparsed_files` names such files.
     """
     draft = warehouse.bronze_table(CUSTOMER).stage(to_landed_lines(files), unparsed=F.count_if(is_unparsed_line()))
-    landed = draft.publish(landed_at=run_time.isoformat())
+    landed = draft.noting(landed_at=run_time.isoformat()).publish()
     if landed["unparsed"]:
         logger.warning("%d customer files are not arrays of JSON objects and were left out.", landed["unparsed"])
     return Landing(CUSTOMER, landed["rows"] - landed["unparsed"], unparsed_files=landed["unparsed"])

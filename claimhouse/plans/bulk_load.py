@@ -14,7 +14,7 @@ from claimhouse.operators.dedup import first_per_key
 from claimhouse.schemas import MONEY
 from claimhouse.session import in_parallel
 from claimhouse.sources.delimited import parse_lines
-from claimhouse.sources.tables import Table
+from claimhouse.sources.loaded import REJECTED_LINES, LoadedTables
 
 
 @dataclass(frozen=True)
@@ -29,26 +29,25 @@ class BulkLoad:
     amount_total: Decimal | None
 
 
-def bulk_load(entity: Entity, lines: DataFrame, path: str, delimiter: str = "|") -> BulkLoad:
-    """Replace the table `path/<entity>` with the first valid line of each key.
+def bulk_load(target: LoadedTables, entity: Entity, lines: DataFrame, delimiter: str = "|") -> BulkLoad:
+    """Replace an entity's table with the first valid line of each key, and set the invalid lines aside.
 
-    `lines` has `file_name`, `position` and `line`. Invalid lines go to `path/rejected/<entity>` with the reason.
+    `lines` has `file_name`, `position` and `line`.
     """
-    spark = lines.sparkSession
     parsed = parse_lines(entity, lines, delimiter)
     valid = parsed.where(F.col("problem").isNull()).select("record.*", "file_name", "position")
     records = first_per_key(valid, [entity.key], ["file_name", "position"]).select(entity.source.names)
-    rejects = parsed.where(F.col("problem").isNotNull()).drop("record")
+    rejects = parsed.where(F.col("problem").isNotNull()).select(REJECTED_LINES.names)
 
     measures = {"max_modified": F.max("modified_date")}
     if entity.source[entity.amount].dataType == MONEY:
         measures["amount_total"] = F.sum(entity.amount)
     steps = [
-        lambda: Table(spark, f"{path}/{entity.name}", entity.source).replace(records, **measures),
-        lambda: Table(spark, f"{path}/rejected/{entity.name}", rejects.schema).replace(rejects),
+        lambda: target.table(entity).replace(records, **measures),
+        lambda: target.rejected(entity).replace(rejects),
         lines.count,
     ]
-    loaded, rejected, line_count = in_parallel(spark, lambda step: step(), steps)
+    loaded, rejected, line_count = in_parallel(target.spark, lambda step: step(), steps)
     return BulkLoad(
         entity=entity.name,
         loaded_rows=loaded["rows"],

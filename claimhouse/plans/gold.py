@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from claimhouse.entities import CLAIMS, ENTITIES, POLICY, Entity
 from claimhouse.operators.joins import with_dimension_keys
-from claimhouse.operators.merge import advance_versions, current_versions, merge_latest
+from claimhouse.operators.merge import advance_versions, merge_latest
 from claimhouse.operators.shaping import conform, stamp_load_date
 from claimhouse.quality.validation import SILVER_GATE, log_failures, validate_silver, verdict
 from claimhouse.session import in_parallel
-from claimhouse.sources.tables import Draft
+from claimhouse.sources.tables import Draft, Table
 from claimhouse.sources.warehouse import Warehouse
 from claimhouse.vocabulary import PASS
 
@@ -37,42 +37,62 @@ class GoldRun:
     current_rows: int
 
 
-def star_rows(warehouse: Warehouse, entity: Entity, run_date: date) -> DataFrame:
-    """Stored Silver in Gold's columns. Claims take their dimension keys from Silver policies as those stand."""
-    rows = warehouse.silver(entity).read()
-    if entity is CLAIMS:
-        rows = with_dimension_keys(rows, warehouse.silver(POLICY).read())
-    return stamp_load_date(conform(rows, entity.star), "gold_load_date", run_date)
+def _changed_since(silver: Table, version: int) -> DataFrame:
+    """The Silver rows that loads have brought since an earlier version of the table.
 
+    Each load stamps its rows with its date. After any other kind of change, such as a reset, all rows count.
+    """
+    rows = silver.read()
+    run_dates = [change.get("run_date") for change in silver.changes_since(version)] if version else []
+    if not run_dates or None in run_dates:
+        return rows
+    return rows.where(F.col("silver_load_date") >= F.lit(date.fromisoformat(min(run_dates))))
 
-def stage_gold(warehouse: Warehouse, entity: Entity, run_date: date) -> Draft:
-    """The first half of `load_gold`: write the table's next state without handing it to readers.
 
-    Versions closed by earlier runs are neither read nor rewritten, so a run does not slow down as history grows.
-    """
-    table = warehouse.gold(entity)
-    source = star_rows(warehouse, entity, run_date)
-    if not entity.tracked:
-        rows = merge_latest(table.read(), source, entity.key) if entity.incremental else source
-        return table.stage(rows, current=F.count("*"))
-
-    last_run = date.fromisoformat(table.notes.get("run_date", run_date.isoformat()))
-    if run_date < last_run:
-        raise ValueError(f"{entity.gold_name} was loaded on {last_run}; a run dated {run_date} would overlap it.")
-    versions = advance_versions(current_versions(table.read()), source, entity.key, entity.tracked, run_date)
-    return table.stage(
-        versions, keep=lambda folder: folder.endswith("is_current=0"), current=F.count_if(F.col("is_current") == 1)
+def _star_rows(warehouse: Warehouse, entity: Entity, silver_rows: DataFrame, run_date: date) -> DataFrame:
+    """Silver rows in Gold's columns. Claims take their dimension keys from Silver policies as those stand."""
+    if entity is CLAIMS:
+        silver_rows = with_dimension_keys(silver_rows, warehouse.silver(POLICY).read())
+    return stamp_load_date(conform(silver_rows, entity.star), "gold_load_date", run_date)
+
+
+def _stage_versions(table: Table, entity: Entity, source: DataFrame, run_date: date) -> Draft:
+    """Versions closed by earlier runs are neither read nor rewritten, so a run does not slow as history grows."""
+    before = table.notes
+    if run_date.isoformat() < before.get("run_date", ""):
+        raise ValueError(f"{entity.gold_name} was loaded on {before['run_date']}; a run on {run_date} would overlap.")
+    draft = table.stage(
+        advance_versions(table.read_partition(1), source, entity.key, entity.tracked, run_date),
+        keep=lambda folder: folder.endswith("is_current=0"),
+        current=F.count_if(F.col("is_current") == 1),
     )
+    closed_before = before.get("rows", 0) - before.get("current_rows", 0)
+    return draft.noting(rows=closed_before + draft.measures["rows"], current_rows=draft.measures["current"])
+
+
+def stage_gold(warehouse: Warehouse, entity: Entity, run_date: date) -> Draft:
+    """The first half of `load_gold`: write the table's next state without handing it to readers."""
+    table, silver = warehouse.gold(entity), warehouse.silver(entity)
+    silver_version = silver.version
+    silver_rows = _changed_since(silver, table.notes.get("silver_version", 0)) if entity.tracked else silver.read()
+    source = table.align(_star_rows(warehouse, entity, silver_rows, run_date))
+    if entity.tracked:
+        draft = _stage_versions(table, entity, source, run_date)
+    else:
+        draft = table.stage(merge_latest(table.read(), source, entity.key) if entity.incremental else source)
+        draft = draft.noting(rows=draft.measures["rows"], current_rows=draft.measures["rows"])
+    return draft.noting(run_date=run_date.isoformat(), silver_version=silver_version)
 
 
 def load_gold(warehouse: Warehouse, entity: Entity, run_date: date) -> int:
-    """Load one Gold table from stored Silver, and return the number of rows it then holds."""
+    """Load one Gold table from stored Silver, and return the number of rows it then holds.
+
+    A table with history is left alone if Silver has not changed since its last load.
+    """
     table = warehouse.gold(entity)
-    closed_before = table.notes.get("rows", 0) - table.notes.get("current_rows", 0)
-    draft = stage_gold(warehouse, entity, run_date)
-    rows = closed_before + draft.measures["rows"]
-    draft.publish(run_date=run_date.isoformat(), rows=rows, current_rows=draft.measures["current"])
-    return rows
+    if not entity.tracked or table.notes.get("silver_version") != warehouse.silver(entity).version:
+        stage_gold(warehouse, entity, run_date).publish()
+    return table.notes["rows"]
 
 
 def run_gold_layer(warehouse: Warehouse, run_date: date, run_id: str | None = None) -> list[GoldRun]:

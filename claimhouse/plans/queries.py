@@ -13,7 +13,8 @@ from pyspark.sql.types import DataType
 
 from claimhouse.entities import AGENT, CLAIMS, COVERAGE, CUSTOMER, DATABASE_ENTITIES, ENTITIES, POLICY, Entity
 from claimhouse.functions.measures import money_total
-from claimhouse.operators.records import cleanse
+from claimhouse.operators.merge import versions_on
+from claimhouse.operators.records import cleanse, latest_raw
 from claimhouse.operators.shaping import landed_through, stack
 from claimhouse.periods import NEXT_INGEST, VALUATION_DATE, YEAR_END_RUNS
 from claimhouse.plans.backfill import claim_history, policy_history
@@ -29,10 +30,14 @@ from claimhouse.plans.bulk_load import bulk_load
 from claimhouse.plans.gold import GoldRun, load_gold, reset_gold, run_gold_layer, stage_gold
 from claimhouse.plans.master import run_warehouse
 from claimhouse.plans.silver import SilverRun, advance_mark, load_silver, reset_silver, run_silver_layer, write_silver
+from claimhouse.quality.comparison import reconcile
+from claimhouse.quality.integrity import history_audit
+from claimhouse.reports.dashboard import executive_summary
 from claimhouse.schemas import COUNT, DATE, INT, TEXT, TIME, TOTAL, columns
 from claimhouse.session import in_parallel, scratch_folder, small_frame
 from claimhouse.sources.archive import Archive
 from claimhouse.sources.customer_feed import flat_records
+from claimhouse.sources.loaded import LoadedTables
 from claimhouse.sources.tables import Table, store_in_scratch
 from claimhouse.sources.warehouse import Warehouse
 
@@ -58,9 +63,9 @@ def _load_silver(warehouse: Warehouse, archive: Archive, entities: Sequence[Enti
     return in_parallel(warehouse.spark, load, entities)
 
 
-def _load_gold(warehouse: Warehouse, run_date: date) -> list[int]:
-    """Load all Gold tables side by side, without validation, and return their row counts."""
-    return in_parallel(warehouse.spark, lambda entity: load_gold(warehouse, entity, run_date), ENTITIES)
+def _load_gold(warehouse: Warehouse, entities: Sequence[Entity], run_date: date) -> list[int]:
+    """Load Gold tables, without validation, and return their row counts."""
+    return in_parallel(warehouse.spark, lambda entity: load_gold(warehouse, entity, run_date), entities)
 
 
 def _run_dates(entity: Entity) -> Sequence[date]:
@@ -72,8 +77,10 @@ def _run_dates(entity: Entity) -> Sequence[date]:
 
 def source_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the four source tables from their opening files, and account for every line."""
-    archive, target = Archive(spark, data_dir), scratch_folder(spark, "source")
-    loads = in_parallel(spark, lambda entity: bulk_load(entity, archive.opening_lines(entity), target), DATABASE_ENTITIES)
+    archive, target = Archive(spark, data_dir), LoadedTables(spark, scratch_folder(spark, "source"))
+    loads = in_parallel(
+        spark, lambda entity: bulk_load(target, entity, archive.opening_lines(entity)), DATABASE_ENTITIES
+    )
     counts = dict.fromkeys(["loaded_rows", "rejected_lines", "duplicate_lines"], COUNT)
     return _report(spark, loads, entity=TEXT, **counts, max_modified=DATE, amount_total=TOTAL)
 
@@ -84,9 +91,8 @@ def bronze_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.marks.adopt(archive.marks())
 
     def describe(landing: Landing) -> DataFrame:
-        rows = warehouse.bronze_table(landing.entity).read()
-        if landing.batch_name:
-            rows = rows.where(F.col("batch_name") == landing.batch_name)
+        table = warehouse.bronze_table(landing.entity)
+        rows = table.read_partition(landing.batch_name) if landing.batch_name else table.read()
         modified = F.col("modified_date").cast("date")
         return rows.agg(
             _constant("table_name", landing.entity.name, TEXT),
@@ -210,6 +216,20 @@ def load_marks_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, moves, table_name=TEXT, old_mark=TIME, pending_rows=COUNT, pending_keys=COUNT, new_mark=TIME)
 
 
+def silver_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The policies and claims that the year-end loads left missing or out of date, as their rows came too late."""
+    warehouse, archive = _open(spark, data_dir)
+    for run_date in YEAR_END_RUNS:
+        _load_silver(warehouse, archive, [POLICY, CLAIMS], run_date)
+
+    def drift(entity: Entity) -> DataFrame:
+        latest = latest_raw(entity, landed_through(archive.bronze(entity), VALUATION_DATE))
+        return reconcile(entity, latest, warehouse.silver(entity).read())
+
+    sides = {"source_modified": "bronze_modified", "warehouse_modified": "silver_modified"}
+    return stack(map(drift, [POLICY, CLAIMS])).withColumnsRenamed(sides)
+
+
 def customer_contact_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phone, ZIP code, city and state of every landed customer record, as Silver would spell them."""
     records = cleanse(CUSTOMER, Archive(spark, data_dir).bronze(CUSTOMER))
@@ -288,11 +308,11 @@ def gold_reset_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, archive = _open(spark, data_dir)
     for run_date in YEAR_END_RUNS:
         _load_silver(warehouse, archive, ENTITIES, run_date)
-        rows_before = _load_gold(warehouse, run_date)
+        rows_before = _load_gold(warehouse, ENTITIES, run_date)
     reset_gold(warehouse)
     tables = [warehouse.gold(entity) for entity in ENTITIES]
     rows_after_reset, widths = _row_counts(spark, tables), [len(table.read().columns) for table in tables]
-    _load_gold(warehouse, VALUATION_DATE + timedelta(days=1))
+    _load_gold(warehouse, ENTITIES, VALUATION_DATE + timedelta(days=1))
 
     def describe(entity: Entity, before: int, after_reset: int, width: int) -> DataFrame:
         rows = warehouse.gold(entity).read()
@@ -319,6 +339,29 @@ def fact_claims_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_in_scratch(claim_history(archive.bronze(CLAIMS), archive.bronze(POLICY)), CLAIMS.gold_name).read()
 
 
+def gold_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the rebuilt policy and claim histories for gaps, overlaps and keys without one current version."""
+    archive = Archive(spark, data_dir)
+    policies, claims = archive.bronze(POLICY), archive.bronze(CLAIMS)
+    histories = {POLICY: policy_history(policies), CLAIMS: claim_history(claims, policies)}
+    return stack(history_audit(entity, versions) for entity, versions in histories.items())
+
+
+def gold_kpis_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The executive dashboard as it stood after each year-end load, read back from the final Gold history."""
+    warehouse, archive = _open(spark, data_dir)
+    for run_date in YEAR_END_RUNS:
+        _load_silver(warehouse, archive, [POLICY, CLAIMS], run_date)
+        _load_gold(warehouse, [POLICY, CLAIMS], run_date)
+    claims, policies = warehouse.gold(CLAIMS).read(), warehouse.gold(POLICY).read()
+
+    def dashboard_on(day: date) -> DataFrame:
+        figures = executive_summary(versions_on(claims, day), versions_on(policies, day))
+        return figures.select(F.lit(day).alias("as_of"), "*")
+
+    return stack(map(dashboard_on, YEAR_END_RUNS))
+
+
 # The whole warehouse
 
 

@@ -61,16 +61,10 @@ class MarkMove:
     new_mark: datetime
 
 
-def silver_rows(
-    entity: Entity, existing: DataFrame, bronze: DataFrame, run_date: date, mark: datetime = NEVER_LOADED
-) -> DataFrame:
-    """The Silver table after a run: the snapshot's records, or those past the mark merged into `existing`."""
+def incoming_records(entity: Entity, bronze: DataFrame, run_date: date, mark: datetime = NEVER_LOADED) -> DataFrame:
+    """The Silver rows that a run brings: the latest record of each key in a snapshot, or past the mark in a feed."""
     taken = newer_than(bronze, mark) if entity.incremental else bronze
-    incoming = stamp_load_date(latest_records(entity, taken), "silver_load_date", run_date).select(entity.silver.names)
-    if not entity.incremental:
-        return incoming
-    merged = merge_latest(existing, incoming, entity.key)
-    return stamp_load_date(merged, "silver_load_date", run_date) if entity.restamped else merged
+    return stamp_load_date(latest_records(entity, taken), "silver_load_date", run_date).select(entity.silver.names)
 
 
 def _require_readable(entity: Entity, bronze: DataFrame, mark: datetime) -> None:
@@ -89,8 +83,14 @@ def write_silver(
     mark = max(warehouse.marks.get(entity.silver_mark) - timedelta(days=options.lookback_days), NEVER_LOADED)
     if options.strict:
         _require_readable(entity, bronze, mark)
-    draft = table.stage(silver_rows(entity, table.read(), bronze, run_date, mark), latest=F.max("modified_date"))
-    return draft.publish(rows=draft.measures["rows"])
+
+    rows = incoming_records(entity, bronze, run_date, mark)
+    if entity.incremental:
+        rows = merge_latest(table.read(), table.align(rows), entity.key)
+    if entity.restamped:
+        rows = stamp_load_date(rows, "silver_load_date", run_date)
+    draft = table.stage(rows, latest=F.max("modified_date"))
+    return draft.noting(run_date=run_date.isoformat(), rows=draft.measures["rows"]).publish()
 
 
 def load_silver(

@@ -1,15 +1,17 @@
-"""Do the links between current records hold?"""
+"""Whether the links between records, and between the versions of one record, hold."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimhouse.entities import Entity
 from claimhouse.functions.measures import count_total
 from claimhouse.functions.text import blank_to_null
 from claimhouse.operators.joins import with_policy
+from claimhouse.operators.merge import OPEN_END
 from claimhouse.operators.shaping import stack
 from claimhouse.schemas import TEXT, columns
 from claimhouse.session import small_frame
@@ -24,9 +26,7 @@ CLAIM_SUMMARY = ("claim_id", "policy_id", "loss_date", "claim_status", "settleme
 
 def claims_without_policy(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """The claims whose policy does not exist, beside the flag that merely guesses so from the id's prefix."""
-    return with_policy(claims.select(*CLAIM_SUMMARY, "is_orphaned_claim"), policies, how="left_anti").select(
-        *CLAIM_SUMMARY, "is_orphaned_claim"
-    )
+    return with_policy(claims, policies, how="left_anti").select(*CLAIM_SUMMARY, "is_orphaned_claim")
 
 
 def claims_on_cancelled(claims: DataFrame, policies: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def link_report(claims: DataFrame, policies: DataFrame, parents: Mapping[str, Da
     """
     links = CLAIM_LINKS | POLICY_LINKS
     every_link = small_frame(claims.sparkSession, [{"link": link} for link in links.values()], columns(link=TEXT))
-    ids = [parents[column].select(F.lit(link).alias("link"), F.col(column).alias("id")) for column, link in links.items()]
+    ids = [parents[column].select(F.lit(link), column).toDF("link", "id") for column, link in links.items()]
     mentions = stack([_links_from(claims, CLAIM_LINKS), _links_from(policies, POLICY_LINKS), *ids, every_link])
     per_id = mentions.groupBy("link", "id").agg(
         F.count("is_child").alias("children"), F.bool_or(F.col("is_child").isNull()).alias("has_parent")
@@ -64,3 +64,24 @@ def link_report(claims: DataFrame, policies: DataFrame, parents: Mapping[str, Da
         count_total(F.when(dangling, F.col("children"))).alias("dangling_refs"),
         F.count_if(dangling).alias("dangling_keys"),
     )
+
+
+def history_audit(entity: Entity, versions: DataFrame) -> DataFrame:
+    """One row on the health of a table with history. In a sound table the last three counts are 0.
+
+    A key is `badly_ended` unless its last version, and no other, is current and open-ended.
+    """
+    start, end = F.col("scd_start_date"), F.col("scd_end_date")
+    timeline = Window.partitionBy(entity.key).orderBy(start, end)
+    next_start = F.col("next_start")
+    is_last = next_start.isNull()
+    ends_well = (F.col("is_current") == 1).eqNullSafe(is_last) & (end == F.lit(OPEN_END)).eqNullSafe(is_last)
+    return versions.withColumn("next_start", F.lead(start).over(timeline)).agg(
+        F.lit(entity.gold_name).alias("table_name"),
+        F.count_if(is_last).alias("key_count"),
+        F.count("*").alias("version_count"),
+        F.count_if(start == end).alias("same_day_versions"),
+        F.count_if(next_start > end).alias("gaps"),
+        F.count_if(next_start < end).alias("overlapping_versions"),
+        F.count_distinct(F.when(~ends_well, F.col(entity.key))).alias("badly_ended_keys"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimhouse.entities import AGENT, CLAIMS, COVERAGE, CUSTOMER, ENTITIES, POLICY
+from claimhouse.entities import AGENT, CLAIMS, COVERAGE, CUSTOMER, DATABASE_ENTITIES, ENTITIES, POLICY
 from claimhouse.operators.records import latest_raw
 from claimhouse.operators.shaping import landed_through, stack
 from claimhouse.periods import YEAR_END_RUNS
@@ -19,6 +19,13 @@ def bronze_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validation_report({entity: archive.bronze(entity) for entity in ENTITIES})
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each source table and each Bronze table."""
+    archive = Archive(spark, data_dir)
+    sources = {f"source_{entity.name}": archive.extract(entity) for entity in DATABASE_ENTITIES}
+    return validation.row_counts(sources | {f"bronze_{entity.name}": archive.bronze(entity) for entity in ENTITIES})
+
+
 def quality_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each of the eight known defects occurs among customers, policies and claims."""
     archive = Archive(spark, data_dir)
@@ -28,7 +35,8 @@ def quality_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values that would stop a strict Silver load, and how many rows hold each."""
     archive = Archive(spark, data_dir)
-    return stack(unreadable.unreadable_values(entity, archive.bronze(entity)) for entity in ENTITIES if not entity.trusted)
+    landed_as_text = [entity for entity in ENTITIES if not entity.trusted]
+    return stack(unreadable.unreadable_values(entity, archive.bronze(entity)) for entity in landed_as_text)
 
 
 def rows_behind_mark(spark: SparkSession, data_dir: str) -> DataFrame:

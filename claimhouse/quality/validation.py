@@ -71,6 +71,13 @@ def validation_report(tables: Mapping[Entity, DataFrame]) -> DataFrame:
     return report.select(*(name for name in report.columns if name != "check_status"), "check_status")
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """`table_name` and `row_count` of each table, for reconciling one layer with the next."""
+    return stack(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
+    )
+
+
 def verdict(validation: DataFrame) -> Row:
     """What a gate needs of a validation. Leaving out the duplicate count spares it a shuffle of the keys."""
     return validation.select("table_name", "row_count", "null_pk", "check_status").first()

@@ -84,3 +84,18 @@ def premium(policies: DataFrame, by: ColumnOrName) -> DataFrame:
 
 def fraud_and_catastrophes(claims: DataFrame, by: ColumnOrName) -> DataFrame:
     return claims.groupBy(by).agg(fraud_claims(), cat_claims())
+
+
+def all_panels(claims: DataFrame, policies: DataFrame) -> dict[str, DataFrame]:
+    """The data behind every panel of both dashboards, by title."""
+    return {
+        "Executive summary": executive_summary(claims, policies),
+        "Claims summary": claims_summary(claims),
+        "Policies by line of business": count_policies(policies, "line_of_business"),
+        "Policies by status": count_policies(policies, "policy_status"),
+        "Premium by state": premium(policies, "risk_state"),
+        "Claims by status": count_claims(claims, "claim_status"),
+        "Claims by peril": count_claims(claims, "peril_type"),
+        "Claims by month of loss": count_claims(claims, loss_month()),
+        "Fraud and catastrophe claims by status": fraud_and_catastrophes(claims, "claim_status"),
+    }

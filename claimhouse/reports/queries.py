@@ -100,6 +100,11 @@ def loss_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     return reserving.development_triangle(Archive(spark, data_dir).history(CLAIMS), VALUATION_DATE.year)
 
 
+def loss_triangle_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settled amounts with a row per loss year and a column for each development year that the books span."""
+    return reserving.triangle_table(loss_triangle(spark, data_dir), VALUATION_DATE.year - FIRST_MONTH.year + 1)
+
+
 def chain_ladder_ultimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each loss year will finally cost if it develops as the earlier ones did."""
     return reserving.chain_ladder(loss_triangle(spark, data_dir))

@@ -42,15 +42,16 @@ def _spread_over_periods(spans: DataFrame, by: list[str], *totals: Column) -> Da
 
 def development_triangle(history: DataFrame, last_year: int) -> DataFrame:
     """Claims, settlements and reserves of each loss year, as they stood at each year end through `last_year`."""
-    rows = history.withColumns(
+    loss_year = F.year(last_in_history("loss_date"))
+    spans = history.withColumns(
         {
-            "loss_year": F.year(last_in_history("loss_date")),
+            "loss_year": loss_year,
+            "first": F.greatest(F.year("modified_date"), loss_year),
             "last": F.least(F.year(F.lead("modified_date").over(claim_timeline())) - 1, F.lit(last_year)),
         }
     )
-    spans = rows.where(F.col("loss_year").isNotNull()).withColumn("first", F.greatest(F.year("modified_date"), "loss_year"))
     valued = _spread_over_periods(
-        spans,
+        spans.where(F.col("loss_year").isNotNull()),
         ["loss_year"],
         F.count("*").alias("claims"),
         F.sum("settlement_amount").alias("settled"),
@@ -65,7 +66,8 @@ def development_triangle(history: DataFrame, last_year: int) -> DataFrame:
 
 def triangle_table(triangle: DataFrame, years: int, value: str = "settled_total") -> DataFrame:
     """The triangle as actuaries print it: a row per loss year and a column for each of the first `years` years."""
-    return triangle.groupBy("loss_year").pivot("development_year", list(range(years))).agg(F.first(value))
+    table = triangle.groupBy("loss_year").pivot("development_year", list(range(years))).agg(F.first(value))
+    return table.toDF("loss_year", *(f"year_{year}" for year in range(years)))
 
 
 def chain_ladder(triangle: DataFrame) -> DataFrame:

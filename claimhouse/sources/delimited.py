@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,10 @@ def parse_lines(entity: Entity, lines: DataFrame, delimiter: str = "|") -> DataF
     Empty fields are null, and text is kept as it is.
     """
     schema = entity.source
-    split = lines.withColumn("_fields", F.split("line", rf"\Q{delimiter}\E"))
+
+    # Spark would copy a plain column's expression into each use in a later filter. It never does so for the output
+    # of a generator, so this splits each line once instead of once per check.
+    split = lines.withColumn("_fields", F.explode(F.array(F.split("line", re.escape(delimiter)))))
     texts = {name: empty_to_null(F.get("_fields", index)) for index, name in enumerate(schema.names)}
     readers = {field.name: READERS[field.dataType] for field in schema if field.dataType in READERS}
     values = [(readers[name](text) if name in readers else text).alias(name) for name, text in texts.items()]

@@ -9,10 +9,10 @@ class Folder:
     """A folder, which need not exist yet. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._locate("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = self._path_class(str(path))
+        self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._system.makeQualified(location).toString()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -27,7 +27,7 @@ class Folder:
         self._system.mkdirs(self._locate(name))
 
     def subfolders(self, name: str) -> list[str]:
-        entries = self._system.listStatus(self._locate(name))
+        entries = self._system.listStatus(self._locate(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def size_in_bytes(self, name: str) -> int:

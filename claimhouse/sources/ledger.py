@@ -30,6 +30,9 @@ class Ledger:
     def _is_free(self, version: int) -> bool:
         return not self._folder.exists(_entry_name(version))
 
+    def entry(self, version: int) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(_entry_name(version)))
+
     def latest(self) -> tuple[int, dict[str, Any]]:
         """The newest version and its entry, or 0 and an empty entry. It is found by bisection, not by listing."""
         version, entry = self._seen
@@ -38,7 +41,7 @@ class Ledger:
             step *= 2
         newest = version + bisect_left(range(version + 1, version + step), True, key=self._is_free)
         if newest > version:
-            entry = json.loads(self._folder.read_text(_entry_name(newest)))
+            entry = self.entry(newest)
             self._seen = (newest, entry)
         return newest, entry
 

@@ -8,8 +8,9 @@ complete later one. What an unfinished write leaves behind is never named, and s
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from claimhouse.operators.dedup import latest_per_key
 from claimhouse.operators.joins import lookup
-from claimhouse.schemas import COUNT, extend
+from claimhouse.schemas import COUNT, extend, without
 from claimhouse.session import scratch_folder, small_frame
 from claimhouse.sources.folders import Folder
 from claimhouse.sources.formats import PARQUET, FileFormat
@@ -39,10 +40,15 @@ class Draft:
     after: int
     entry: dict[str, Any]
     measures: dict[str, Any]
+    notes: dict[str, Any] = field(default_factory=dict)
 
-    def publish(self, **notes: Any) -> dict[str, Any]:
-        """Hand the write to readers, storing `notes` in the same step, and return its measures."""
-        self.ledger.append(self.entry | {"notes": self.entry["notes"] | notes}, self.after)
+    def noting(self, **notes: Any) -> Draft:
+        """The same write, with facts about it that are to be stored in the same step."""
+        return replace(self, notes=self.notes | notes)
+
+    def publish(self) -> dict[str, Any]:
+        """Hand the write to readers, and return its measures."""
+        self.ledger.append(self.entry | {"notes": self.entry["notes"] | self.notes, "change": self.notes}, self.after)
         return self.measures
 
 
@@ -80,13 +86,22 @@ class Table:
 
     @property
     def notes(self) -> dict[str, Any]:
-        """What writers have recorded with their changes since the table was last cleared."""
+        """The latest value of everything that writers have noted since the table was last cleared."""
         return self._ledger.latest()[1].get("notes", {})
 
+    def changes_since(self, version: int) -> list[dict[str, Any]]:
+        """What was noted with each change after `version`, oldest first."""
+        return [self._ledger.entry(later).get("change", {}) for later in range(version + 1, self.version + 1)]
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the DataFrame."""
         return self._scan(self.folders, self.schema)
 
+    def read_partition(self, value: object) -> DataFrame:
+        """One partition, without even listing the files of the others."""
+        suffix = f"/{self._partition_by}={value}"
+        return self._scan([folder for folder in self.folders if folder.endswith(suffix)], self.schema)
+
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of `wanted` in its columns, which must never change for a stored key.
 
@@ -94,19 +109,9 @@ class Table:
         """
         return self._merged(self.folders, wanted)
 
-    def _merged(self, folders: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
-        return _restrict(self._scan(folders, self.schema), wanted)
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return small_frame(self.spark, [], schema)
-        paths = [self._root / folder for folder in folders]
-        if self._partition_by:
-            return self._format.read(self.spark, paths, schema, basePath=self._root.path).select(schema.names)
-        return self._format.read(self.spark, paths, schema)
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        self._format.write(rows).save(path, partitionBy=self._partition_by)
+    def align(self, rows: DataFrame) -> DataFrame:
+        """Partition rows as the table is stored, if that lets them be joined to it without moving the table."""
+        return rows
 
     def stage(self, rows: DataFrame, keep: Callable[[str], bool] | None = None, **measures: Column) -> Draft:
         """Write rows that are to replace the table, apart from the present folders that `keep` accepts.
@@ -119,17 +124,14 @@ class Table:
         named = [measure.alias(label) for label, measure in ({"rows": F.count("*")} | measures).items()]
         self._write(rows.observe(observation, *named), self._root / name)
 
-        written = [f"{name}/{part}" for part in self._root.subfolders(name)] if self._partition_by else [name]
         kept = [folder for folder in entry.get("folders", []) if keep and keep(folder)]
-        return Draft(self._ledger, version, self._entry(kept + written, entry.get("notes", {})), observation.get)
+        next_entry = self._entry(kept + self._folders_of(name), entry.get("notes", {}))
+        return Draft(self._ledger, version, next_entry, observation.get)
 
     def stage_addition(self, rows: DataFrame, **measures: Column) -> Draft:
         """Write rows that are to be added to the table."""
         return self.stage(rows, keep=lambda folder: True, **measures)
 
-    def _entry(self, folders: list[str], notes: dict[str, Any]) -> dict[str, Any]:
-        return {"schema": self.schema.simpleString(), "folders": folders, "notes": notes}
-
     def replace(self, rows: DataFrame, **measures: Column) -> dict[str, Any]:
         return self.stage(rows, **measures).publish()
 
@@ -162,12 +164,29 @@ class Table:
 
     def unused_paths(self) -> list[str]:
         """The superseded and unfinished writes, for a retention job to remove while no load is running."""
-        if not self._root.exists(""):
-            return []
-        found = [name for name in self._root.subfolders("") if name.startswith("write=")]
+        writes = [name for name in self._root.subfolders("") if name.startswith("write=")]
+        found = {folder for name in writes for folder in self._folders_of(name)}
+        return [self._root / folder for folder in sorted(found - set(self.folders))]
+
+    def _folders_of(self, write: str) -> list[str]:
+        return [f"{write}/{part}" for part in self._root.subfolders(write)] if self._partition_by else [write]
+
+    def _entry(self, folders: list[str], notes: dict[str, Any]) -> dict[str, Any]:
+        return {"schema": self.schema.simpleString(), "folders": folders, "notes": notes}
+
+    def _merged(self, folders: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
+        return _restrict(self._scan(folders, self.schema), wanted)
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        paths = [self._root / folder for folder in folders]
         if self._partition_by:
-            found = [f"{name}/{part}" for name in found for part in self._root.subfolders(name)]
-        return [self._root / name for name in sorted(set(found) - set(self.folders))]
+            return self._format.read(self.spark, paths, schema, basePath=self._root.path).select(schema.names)
+        return self._format.read(self.spark, paths, schema)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        self._format.write(rows).save(path, partitionBy=self._partition_by)
 
 
 class BatchTable(Table):
@@ -181,6 +200,55 @@ class BatchTable(Table):
         return super()._entry(list(newest.values()), notes)
 
 
+class BucketedTable(Table):
+    """A Parquet table written in hash buckets of its key, so that a merge shuffles only the incoming rows.
+
+    Spark knows of buckets only through its catalog, so each read and write briefly registers an external table.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, buckets: int, partition_by: str | None = None
+    ):
+        super().__init__(spark, path, schema, partition_by=partition_by)
+        self._key = schema.names[0]
+        self._buckets = buckets
+
+    def align(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._buckets, self._key)
+
+    @contextmanager
+    def _external_table(self) -> Iterator[str]:
+        name = f"claimhouse_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        writer = self._format.write(rows).bucketBy(self._buckets, self._key)
+        with self._external_table() as name:
+            writer.saveAsTable(name, partitionBy=self._partition_by, path=path)
+        Folder(self.spark, path).write_text("_buckets", str(self._buckets))
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """A single folder is declared with the buckets it was written in, which need not be today's number."""
+        write, _, partition = folders[0].partition("/") if len(folders) == 1 else ("", "", "")
+        if not write or not self._root.exists(f"{write}/_buckets"):
+            return super()._scan(folders, schema)
+        buckets = int(self._root.read_text(f"{write}/_buckets"))
+        location = (self._root / folders[0]).replace("\\", "\\\\").replace("'", "\\'")
+        with self._external_table() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({without(schema, self._partition_by).toDDL()}) USING parquet "
+                f"CLUSTERED BY ({self._key}) INTO {buckets} BUCKETS LOCATION '{location}'"
+            )
+            rows = self.spark.table(name)
+        if partition:
+            column, _, value = partition.partition("=")
+            rows = rows.withColumn(column, F.lit(value).cast(schema[column].dataType))
+        return rows.select(schema.names)
+
+
 class UpsertTable(Table):
     """A table with a non-null key, in which an added row replaces the stored row of its key.
 
@@ -200,11 +268,11 @@ class UpsertTable(Table):
 
     def read(self) -> DataFrame:
         """The oldest folder holds the bulk of the rows; it is only checked against the later keys, not sorted."""
-        bulk, later = self.folders[:1], self.folders[1:]
-        rows = self._scan(bulk, self.schema)
+        folders = self.folders
+        bulk, later = self._scan(folders[:1], self.schema), folders[1:]
         if not later:
-            return rows
-        untouched = rows.join(self._scan(later, self.schema).select(self.key), self.key, "left_anti")
+            return bulk
+        untouched = bulk.join(self._scan(later, self.schema).select(self.key), self.key, "left_anti")
         return self._merged(later).unionByName(untouched)
 
     def _merged(self, folders: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:

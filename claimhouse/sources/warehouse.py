@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from claimhouse import schemas
 from claimhouse.entities import CUSTOMER, ENTITIES, INCREMENTAL_ENTITIES, Entity
@@ -13,14 +14,19 @@ from claimhouse.sources.bronze_files import landing_time, moment
 from claimhouse.sources.customer_feed import LANDED_LINE, flat_records
 from claimhouse.sources.formats import CSV, JSON_LINES
 from claimhouse.sources.marks import NEVER_LOADED, Marks
-from claimhouse.sources.tables import BatchTable, Table
+from claimhouse.sources.tables import BatchTable, BucketedTable, Table
 
 
 class Warehouse:
-    """The tables under one folder. The object holds no state; all that a job needs to go on is stored."""
+    """The tables under one folder. The object holds no state; all that a job needs to go on is stored.
 
-    def __init__(self, spark: SparkSession, path: str):
+    For a large book, set `buckets` to about the number of gigabytes in the largest Silver table. The tables that
+    are merged into are then bucketed by key, and no load shuffles what is already stored. It may change between runs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
+        self.buckets = buckets
         self.path = str(path).rstrip("/")
         self.marks = Marks(spark, f"{self.path}/control/marks")
         self.validation_log = Table(spark, f"{self.path}/control/validation_log", schemas.VALIDATION_LOG)
@@ -50,12 +56,17 @@ class Warehouse:
         return table.read()
 
     def silver(self, entity: Entity) -> Table:
-        return Table(self.spark, f"{self.path}/silver/{entity.name}", entity.silver)
+        return self._keyed_table(entity, f"silver/{entity.name}", entity.silver)
 
     def gold(self, entity: Entity) -> Table:
         """Closed versions lie apart from current ones, so that loads and dashboards never have to touch them."""
         partition_by = "is_current" if entity.tracked else None
-        return Table(self.spark, f"{self.path}/gold/{entity.gold_name}", entity.gold, partition_by=partition_by)
+        return self._keyed_table(entity, f"gold/{entity.gold_name}", entity.gold, partition_by)
+
+    def _keyed_table(self, entity: Entity, name: str, schema: StructType, partition_by: str | None = None) -> Table:
+        if self.buckets and entity.incremental:
+            return BucketedTable(self.spark, f"{self.path}/{name}", schema, self.buckets, partition_by)
+        return Table(self.spark, f"{self.path}/{name}", schema, partition_by=partition_by)
 
     def create(self) -> None:
         """Set up whatever is missing: empty Silver and Gold tables, the marks and the validation log."""
@@ -65,10 +76,17 @@ class Warehouse:
         self.marks.create([name for entity in INCREMENTAL_ENTITIES for name in (entity.name, entity.silver_mark)])
         self.validation_log.create()
 
+    def contents(self) -> dict[str, DataFrame]:
+        """Every table as it is now, by name: `bronze_policy`, `silver_policy`, `dim_policy` and so on."""
+        return {
+            **{f"bronze_{entity.name}": self.bronze(entity) for entity in ENTITIES},
+            **{f"silver_{entity.name}": self.silver(entity).read() for entity in ENTITIES},
+            **{entity.gold_name: self.gold(entity).read() for entity in ENTITIES},
+            "load_marks": self.marks.read(),
+            "validation_log": self.validation_log.read(),
+        }
+
     def register_views(self) -> None:
-        """Expose the tables as they are now to Spark SQL: `silver_policy`, `dim_policy`, `fact_claims` and so on."""
-        for entity in ENTITIES:
-            self.silver(entity).read().createOrReplaceTempView(f"silver_{entity.name}")
-            self.gold(entity).read().createOrReplaceTempView(entity.gold_name)
-        self.marks.read().createOrReplaceTempView("load_marks")
-        self.validation_log.read().createOrReplaceTempView("validation_log")
+        """Expose the `contents` to Spark SQL."""
+        for name, rows in self.contents().items():
+            rows.createOrReplaceTempView(name)

@@ -9,8 +9,9 @@ from claimhouse.entities import CLAIMS, POLICY
 from claimhouse.functions.insurance import is_catastrophe, is_fraud, is_reopening
 from claimhouse.functions.measures import count_total, money_total
 from claimhouse.functions.parsing import read_date
-from claimhouse.operators.dedup import first_per_key, latest_per_key
+from claimhouse.operators.dedup import first_per_key
 from claimhouse.operators.joins import with_policy
+from claimhouse.operators.merge import pair_up
 from claimhouse.operators.records import landing_history, latest_records, recency
 from claimhouse.operators.shaping import drop_blank_keys, stack
 from claimhouse.operators.versions import successive_states, timeline
@@ -59,26 +60,27 @@ class StatusTotals(StreamJob):
         self.totals = Table(spark, f"{self.path}/totals", schema)
         self.claims = _latest_state_table(self)
 
-    @staticmethod
-    def _contribution(claims: DataFrame, sign: int) -> DataFrame:
-        return claims.select(
+    def updates(self, batch: DataFrame) -> list[Update]:
+        arriving = latest_records(CLAIMS, batch).select(self.claims.schema.names)
+        pairs = pair_up(self.claims.matching(batch.select("claim_id")), arriving, "claim_id", "right")
+        old, new = (F.struct([f"{side}.{name}" for name in recency(CLAIMS)]) for side in ("old", "new"))
+        changes = self.shared(pairs.where(new > old))
+
+        added = changes.select(F.lit(1).alias("sign"), "new.*")
+        withdrawn = changes.where(F.col("old").isNotNull()).select(F.lit(-1).alias("sign"), "old.*")
+        sign = F.col("sign")
+        deltas = stack([added, withdrawn]).select(
             "claim_status",
-            F.lit(sign).alias("claim_count"),
+            sign.alias("claim_count"),
             F.when(is_fraud(), sign).alias("fraud_claims"),
             F.when(is_catastrophe(), sign).alias("cat_claims"),
             (F.col("reserve_amount") * sign).alias("reserve_total"),
             (F.col("settlement_amount") * sign).alias("settlement_total"),
         )
-
-    def updates(self, batch: DataFrame) -> list[Update]:
-        before = self.claims.matching(batch.select("claim_id"))
-        after = latest_per_key(stack([latest_records(CLAIMS, batch), before]), ["claim_id"], recency(CLAIMS))
-        entries = stack([self._contribution(after, 1), self._contribution(before, -1), self.totals.read()])
-        totals = entries.groupBy("claim_status").agg(
-            *(count_total(name).alias(name) for name in self.COUNTS),
-            *(money_total(name).alias(name) for name in self.AMOUNTS),
-        )
-        return [Update(self.totals, totals.where(F.col("claim_count") > 0), replace=True), Update(self.claims, after)]
+        sums = [count_total(name).alias(name) for name in self.COUNTS]
+        sums += [money_total(name).alias(name) for name in self.AMOUNTS]
+        totals = stack([deltas, self.totals.read()]).groupBy("claim_status").agg(*sums)
+        return [Update(self.totals, totals.where(F.col("claim_count") > 0), replace=True), Update(self.claims, added)]
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -100,7 +102,7 @@ class WeeklySurges(StreamJob):
         self.seen = Table(spark, f"{self.path}/seen_claims", columns(claim_id=TEXT))
 
     def updates(self, batch: DataFrame) -> list[Update]:
-        new = _first_arrivals(batch, "claim_id", self.seen.matching(batch.select("claim_id")))
+        new = self.shared(_first_arrivals(batch, "claim_id", self.seen.matching(batch.select("claim_id"))))
         losses = new.withColumn("loss_date", read_date("loss_date")).where(F.col("loss_date").isNotNull())
         located = with_policy(losses, self.policies.matching(batch.select("policy_id")), "risk_state")
         additions = located.select(
@@ -133,15 +135,19 @@ class ClaimAlerts(StreamJob):
 
     def updates(self, batch: DataFrame) -> list[Update]:
         landings, stored = landing_history(CLAIMS, batch), self.claims.matching(batch.select("claim_id"))
-        before = F.lag(F.struct("claim_status", "fraud_flag")).over(timeline("claim_id"))
-        steps = successive_states(landings, "claim_id", stored).withColumn("before", before).where(~F.col("is_stored"))
+        order = timeline("claim_id")
+        neighbours = {
+            "before": F.lag(F.struct("claim_status", "fraud_flag")).over(order),
+            "is_latest": F.lead("landed_at").over(order).isNull(),
+        }
+        states = successive_states(landings, "claim_id", stored).withColumns(neighbours)
+        steps = self.shared(states.where(~F.col("is_stored")))
         raised = F.array(
             F.when(is_reopening(F.col("before.claim_status")), "reopened"),
             F.when(is_fraud() & ~F.col("before.fraud_flag").eqNullSafe(YES), "fraud"),
         )
         alerts = steps.withColumn("alert", F.explode(raised)).where(F.col("alert").isNotNull())
-        latest = latest_per_key(stack([latest_records(CLAIMS, batch), stored]), ["claim_id"], recency(CLAIMS))
-        return [Update(self.alerts, alerts), Update(self.claims, latest)]
+        return [Update(self.alerts, alerts), Update(self.claims, steps.where("is_latest"))]
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -165,8 +171,8 @@ class PolicyMatch(StreamJob):
 
     def updates(self, batch: DataFrame) -> list[Update]:
         claim_rows, policy_rows = (batch.where(F.col("entity") == entity.name) for entity in (CLAIMS, POLICY))
-        known_policies = self.policies.matching(batch.select("policy_id"))
-        new_policies = _first_arrivals(policy_rows, "policy_id", known_policies)
+        known_policies = self.shared(self.policies.matching(batch.select("policy_id")))
+        new_policies = self.shared(_first_arrivals(policy_rows, "policy_id", known_policies))
         new_policies = new_policies.withColumnRenamed("landed_at", "policy_landed_at").select(self.policies.schema.names)
 
         new_claims = _first_arrivals(claim_rows, "claim_id", self.matches.matching(claim_rows.select("claim_id")))

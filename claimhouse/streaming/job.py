@@ -48,6 +48,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._cached: list[DataFrame] = []
 
     @abstractmethod
     def updates(self, batch: DataFrame) -> list[Update]:
@@ -61,11 +62,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as stored so far."""
 
+    def shared(self, rows: DataFrame) -> DataFrame:
+        """Compute rows that several updates need only once. They stay cached until the batch is done."""
+        self._cached.append(rows.persist())
+        return rows
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. Each table records the batch id with its change, so a replay skips what is done."""
-        pending = [update for update in self.updates(batch) if update.table.notes.get("batch_id", -1) < batch_id]
-        for draft in in_parallel(self.spark, Update.stage, pending):
-            draft.publish(batch_id=batch_id)
+        try:
+            pending = [update for update in self.updates(batch) if update.table.notes.get("batch_id", -1) < batch_id]
+            drafts = in_parallel(self.spark, Update.stage, pending)
+        finally:
+            while self._cached:
+                self._cached.pop().unpersist()
+        for draft in drafts:
+            draft.noting(batch_id=batch_id).publish()
         for update in pending:
             update.table.compact()
 

@@ -35,7 +35,8 @@ class LandingValidation(StreamJob):
     def updates(self, batch: DataFrame) -> list[Update]:
         entity, stored = self.entity, self.report.read()
         keys = batch.select(self.seen.schema.names).dropna()
-        new_keys = keys.distinct().join(self.seen.matching(keys), keys.columns, "left_anti")
+        seen_in_these_landings = self.seen.matching(batch.select("landed_at"))
+        new_keys = self.shared(keys.distinct().join(seen_in_these_landings, keys.columns, "left_anti"))
 
         counted = batch.groupBy("landed_at").agg(
             F.count("*").alias("row_count"), F.count("*").alias("duplicate_pk"), *blank_counters(entity)
@@ -48,8 +49,9 @@ class LandingValidation(StreamJob):
         )
 
         logged_before = stored.where(F.col("check_status") == FAIL)
-        unlogged = report.join(logged_before, "landed_at", "left_anti").withColumns(
+        unlogged = counted.join(logged_before, "landed_at", "left_anti").withColumns(
             {
+                "check_status": bronze_status(entity),
                 "entity": F.lit(entity.name),
                 "table_name": F.lit(entity.name),
                 "run_id": F.concat(F.lit("landing "), F.col("landed_at").cast("string")),
