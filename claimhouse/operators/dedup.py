@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimhouse.operators.skew import find_hot_keys
+
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], n: int, place: str) -> DataFrame:
     """The first `n` rows of each key, numbered from 1 in the column `place`."""
@@ -26,3 +28,14 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the least `order` values for each key, nulls lowest."""
     return top_per_key(rows, key, [F.asc_nulls_first(name) for name in order], 1, "_place").drop("_place")
+
+
+def thin_hot_keys(rows: DataFrame, key: str, moment: str, order: Sequence[str]) -> DataFrame:
+    """Make rows safe to shuffle by `key`: a hot key keeps only its latest row for each `moment`, the others all.
+
+    Only the hot keys pay for the extra shuffle, which spreads them by moment.
+    """
+    hot = find_hot_keys(rows, [key])
+    if hot is None:
+        return rows
+    return rows.where(~hot.is_hot()).unionByName(latest_per_key(rows.where(hot.is_hot()), [key, moment], order))

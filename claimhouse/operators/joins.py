@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimhouse.functions.text import ColumnOrName
 from claimhouse.operators.shaping import stack
-from claimhouse.operators.skew import SALT, fits_broadcast, plan_salting
+from claimhouse.operators.skew import SALT, find_hot_keys, fits_broadcast
 from claimhouse.schemas import DIMENSION_KEYS
 
 
@@ -20,10 +20,21 @@ def lookup(
     hot keys spread over many tasks by `row_id`.
     """
     key = [key] if isinstance(key, str) else key
-    salting = None if fits_broadcast(dimension) else plan_salting(rows, key, row_id)
-    if salting is None:
+    hot = None if fits_broadcast(dimension) else find_hot_keys(rows, key, row_id)
+    if hot is None:
         return rows.join(dimension, key, how)
-    return salting.spread(rows).join(salting.replicate(dimension), [*key, SALT], how).drop(SALT)
+    return hot.spread(rows, row_id).join(hot.replicate(dimension), [*key, SALT], how).drop(SALT)
+
+
+def prefilter(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows of `table` that agree with a row of `keys`, ahead of a join or window on those columns.
+
+    Where a large table meets keys that are small enough to broadcast, it is scanned and only their rows go on to be
+    shuffled. Otherwise all rows are returned, because filtering would cost the very shuffle that it is to save.
+    """
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys.distinct()), keys.columns, "left_semi").select(table.columns)
 
 
 def as_of_lookup(rows: DataFrame, history: DataFrame, key: str, row_id: str, at: str, since: str) -> DataFrame:
@@ -36,8 +47,8 @@ def as_of_lookup(rows: DataFrame, history: DataFrame, key: str, row_id: str, at:
     events = rows.withColumn("_time", F.col(at))
     states = history.select(key, F.col(since).alias("_time"), F.struct(values).alias("_state"))
     group = [key]
-    if salting := plan_salting(rows, group, row_id):
-        events, states, group = salting.spread(events), salting.replicate(states), [key, SALT]
+    if hot := find_hot_keys(rows, group, row_id):
+        events, states, group = hot.spread(events, row_id), hot.replicate(states), [key, SALT]
 
     is_event = F.col("_state").isNull()
     so_far = Window.partitionBy(*group).orderBy("_time", is_event).rowsBetween(Window.unboundedPreceding, 0)

@@ -1,4 +1,4 @@
-"""From raw Bronze rows to typed records: the latest, the first, or one per day or landing.
+"""From raw Bronze rows to typed records: the latest, the first, one per day, or all that landed.
 
 Each function takes an entity's flat Bronze columns, or any subset that has the key and the columns that order
 its rows. Only the modification date is read before duplicates are dropped; the rest is cleansed on the winners.
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from claimhouse.entities import Entity
 from claimhouse.functions.parsing import read_date
-from claimhouse.operators.dedup import first_per_key, latest_per_key
+from claimhouse.operators.dedup import first_per_key, latest_per_key, thin_hot_keys
 from claimhouse.operators.shaping import conform, drop_blank_keys
 
 
@@ -69,13 +69,15 @@ def first_records(entity: Entity, bronze: DataFrame) -> DataFrame:
 def daily_history(entity: Entity, bronze: DataFrame) -> DataFrame:
     """Each key as it stood after each day on which it was edited.
 
-    The calendar bounds the rows of one key, so a window over them is safe however often the key was sent.
+    The calendar bounds the rows of one key, however often it was sent. They come out together and in date order, so
+    a window over them needs no further shuffle or sort.
     """
-    rows = latest_per_key(keyed_rows(entity, bronze), [entity.key, "modified_date"], recency(entity)[1:])
-    return cleanse(entity, _dated(rows))
+    day, *order = recency(entity)
+    rows = thin_hot_keys(keyed_rows(entity, bronze), entity.key, day, order)
+    return cleanse(entity, _dated(latest_per_key(rows.repartition(entity.key), [entity.key, day], order)))
 
 
-def landing_history(entity: Entity, bronze: DataFrame) -> DataFrame:
-    """Each key as each landing reported it. The number of landings bounds the rows of one key."""
-    order = [name for name in recency(entity) if name != "landed_at"]
-    return cleanse(entity, _dated(latest_per_key(keyed_rows(entity, bronze), [entity.key, "landed_at"], order)))
+def landed_records(entity: Entity, bronze: DataFrame) -> DataFrame:
+    """What each landing of policies or claims reported. Copies may remain, but a hot key has one row per landing."""
+    rows = thin_hot_keys(keyed_rows(entity, bronze), entity.key, "landed_at", ["modified_date"])
+    return cleanse(entity, _dated(rows))

@@ -64,10 +64,14 @@ def newer_than(rows: DataFrame, mark: datetime, column: str = "modified_date") -
     """The rows whose date, taken as midnight, is strictly after the mark. An undated row never passes.
 
     That holds exactly for the days after the mark's own, so a typed column is compared uncast and the filter
-    reaches a Parquet scan or a database.
+    reaches a Parquet scan or a database. Dates in text sort like dates unless they are padded, which lets a scan
+    skip old landings there too.
     """
-    day = read_date(column) if rows.schema[column].dataType == TEXT else F.col(column)
-    return rows.where(day > F.lit(mark.date()))
+    value, day = F.col(column), mark.date()
+    if rows.schema[column].dataType != TEXT:
+        return rows.where(value > F.lit(day))
+    may_be_newer = (value > day.isoformat()) | value.startswith(" ")
+    return rows.where(may_be_newer & (read_date(value) > F.lit(day)))
 
 
 def landed_through(rows: DataFrame, day: date) -> DataFrame:

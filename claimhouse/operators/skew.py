@@ -1,7 +1,8 @@
-"""Finding the keys that are too big for one task, and salting only those.
+"""Finding the keys that are too big for one task, so that only those pay for special treatment.
 
-One fleet policy or house agent can own a third of all rows. Adaptive execution does not always help: it splits
-a skewed join only if both sides come straight from a shuffle, and it never splits a window.
+One fleet policy or house agent can own a third of all rows, and a stuck feed can resend one record as often.
+Adaptive execution does not always help: it splits a skewed join only if both sides come straight from a shuffle,
+and it never splits a window.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ SALT = "_salt"
 ROWS_PER_SLICE = 20_000
 ESTIMATE_SHARE = 0.01
 
-# A key that is not among this many biggest holds under 0.1% of the rows, and is joined unsalted.
+# A key that is not among this many biggest holds under 0.1% of the rows, and takes the ordinary path.
 MAX_HOT_KEYS = 1_000
 
 # Slices fall on shuffle partitions by hash. This many for each even out; more would only copy more rows.
@@ -36,50 +37,52 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _key_hash(key: StructType) -> Column:
+    return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in key))
+
+
 @dataclass(frozen=True)
-class Salting:
-    """How to cut the hot keys into slices. It affects only where rows go, never a result.
+class HotKeys:
+    """The hot keys and the number of slices to cut them into. They affect only where rows go, never a result.
 
-    `hot` holds hashes of the keys, which serves for any number of key columns and for null alike.
+    Keys are held as hashes, which serves for any number of key columns and for null alike.
     """
 
     key: StructType
-    row_id: ColumnOrName
-    hot: tuple[int, ...]
+    hashes: tuple[int, ...]
     slices: int
 
-    def _is_hot(self) -> Column:
-        return _key_hash(self.key).isin(*self.hot)
+    def is_hot(self) -> Column:
+        return _key_hash(self.key).isin(*self.hashes)
 
-    def spread(self, rows: DataFrame) -> DataFrame:
+    def spread(self, rows: DataFrame, row_id: ColumnOrName) -> DataFrame:
         """Give each row of a hot key one slice. It follows from the row's id, so a retried task agrees."""
-        piece = F.pmod(F.hash(self.row_id), F.lit(self.slices))
-        return rows.withColumn(SALT, F.when(self._is_hot(), piece).otherwise(0))
+        piece = F.pmod(F.hash(row_id), F.lit(self.slices))
+        return rows.withColumn(SALT, F.when(self.is_hot(), piece).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row of a hot key into every slice."""
-        last_piece = F.when(self._is_hot(), self.slices - 1).otherwise(0)
+        last_piece = F.when(self.is_hot(), self.slices - 1).otherwise(0)
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)))
 
 
-def _key_hash(key: StructType) -> Column:
-    return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in key))
-
-
-def plan_salting(rows: DataFrame, key: Sequence[str], row_id: ColumnOrName) -> Salting | None:
+def find_hot_keys(rows: DataFrame, key: Sequence[str], row_id: ColumnOrName | None = None) -> HotKeys | None:
     """Estimate which keys are hot, or return None if there are none.
 
-    The estimate picks rows by a hash of `row_id`. Spark moves that test below any deduplication by the same
-    id, so the estimate costs a scan of a few columns and not a second run of the plan.
+    Given a `row_id`, the estimate picks rows by its hash instead of at random. Spark moves that test below any
+    deduplication by the same id, so the estimate costs a scan of a few columns and not a second run of the plan.
     """
     if fits_broadcast(rows):
         return None
+    if row_id is None:
+        picked = rows.sample(ESTIMATE_SHARE, seed=0)
+    else:
+        picked = rows.where(F.xxhash64(row_id).between(0, int(ESTIMATE_SHARE * 2**64)))
     typed_key = pick(rows.schema, *key)
-    picked = rows.where(F.xxhash64(row_id).between(0, int(ESTIMATE_SHARE * 2**64)))
     sizes = picked.groupBy(_key_hash(typed_key).alias("key")).agg((F.count("*") / ESTIMATE_SHARE).alias("size"))
     biggest = sizes.where(F.col("size") > ROWS_PER_SLICE).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
     if not biggest:
         return None
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(math.ceil(biggest[0].size / ROWS_PER_SLICE), SLICES_PER_PARTITION * partitions)
-    return Salting(typed_key, row_id, tuple(row.key for row in biggest), slices)
+    return HotKeys(typed_key, tuple(row.key for row in biggest), slices)

@@ -1,7 +1,7 @@
 """History from many landings at once, as if a load had followed each of them.
 
 All windows here share one partitioning and order, so any number of landings costs one shuffle and one sort.
-The input has one row per key and landing, which bounds a key's rows by the number of landings.
+The input comes from `landed_records`, in which the number of landings bounds the rows of even a hot key.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ def timeline(key: str) -> WindowSpec:
 
 
 def successive_states(landings: DataFrame, key: str, stored: DataFrame | None = None) -> DataFrame:
-    """The rows that were their key's latest when they landed. A late row with an older edit date is dropped.
+    """The rows that were their key's latest when they landed. Copies and late, older rows are dropped.
 
     `stored` holds at most one row per key, the state that earlier landings left. It comes first, with
     `is_stored` set.
@@ -38,7 +38,8 @@ def build_versions(
     """One row for a key's first state and for each change of a tracked column, numbered and with its period.
 
     A version has the values of the state that opened it, except that `modified_date` and `landed_at` are those
-    of the key's latest state. Pass the current rows of an earlier result as `open_versions` to go on from there.
+    of the key's latest state. Pass the current rows of an earlier result as `open_versions` to go on from there;
+    the keys whose state the landings leave as it was are then not returned.
     """
     order = timeline(key)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -53,12 +54,13 @@ def build_versions(
         .withColumns(
             {
                 "_opens": ~values.eqNullSafe(F.lag(values).over(order)),
-                "_modified": F.max("modified_date").over(whole),
-                "_landed": F.max("landed_at").over(whole),
+                "_untouched": F.last("is_stored").over(whole),
+                "_modified": F.last("modified_date").over(whole),
+                "_landed": F.last("landed_at").over(whole),
                 "scd_start_date": start,
             }
         )
-        .where("_opens")
+        .where(F.col("_opens") & ~F.col("_untouched"))
     )
     next_start = F.lead("scd_start_date").over(order)
     versions = openings.withColumns(
@@ -70,4 +72,4 @@ def build_versions(
             "landed_at": F.col("_landed"),
         }
     )
-    return versions.drop("is_stored", "_opens", "_modified", "_landed")
+    return versions.drop("is_stored", "_opens", "_untouched", "_modified", "_landed")

@@ -7,22 +7,22 @@ from pyspark.sql import functions as F
 
 from claimhouse.entities import CLAIMS, POLICY
 from claimhouse.operators.joins import as_of_lookup
-from claimhouse.operators.records import landing_history
+from claimhouse.operators.records import landed_records
 from claimhouse.operators.versions import build_versions, successive_states
 from claimhouse.schemas import DIMENSION_KEYS
 
 
 def policy_history(bronze_policy: DataFrame) -> DataFrame:
     """Every version of every policy. No mark applies, but a late row older than the state changes nothing."""
-    versions = build_versions(landing_history(POLICY, bronze_policy), POLICY.key, POLICY.tracked)
+    versions = build_versions(landed_records(POLICY, bronze_policy), POLICY.key, POLICY.tracked)
     return versions.select(POLICY.history.names)
 
 
 def claim_history(bronze_claims: DataFrame, bronze_policy: DataFrame) -> DataFrame:
     """Every version of every claim, with the dimension keys that its policy had when the version opened."""
-    landings = landing_history(CLAIMS, bronze_claims).withColumn("opened_at", F.col("landed_at"))
+    landings = landed_records(CLAIMS, bronze_claims).withColumn("opened_at", F.col("landed_at"))
     versions = build_versions(landings, CLAIMS.key, CLAIMS.tracked)
-    policy_states = successive_states(landing_history(POLICY, bronze_policy), POLICY.key)
+    policy_states = successive_states(landed_records(POLICY, bronze_policy), POLICY.key)
     keys = policy_states.select("policy_id", "landed_at", *DIMENSION_KEYS)
     keyed = as_of_lookup(versions, keys, "policy_id", row_id="claim_id", at="opened_at", since="landed_at")
     return keyed.select(CLAIMS.history.names)

@@ -1,3 +1,9 @@
 -- uses: loss_triangle
-PIVOT loss_triangle ON 'year_' || development_year IN ('year_0', 'year_1', 'year_2', 'year_3', 'year_4')
-USING max(settled_total) GROUP BY loss_year
+SELECT loss_year,
+       max(settled_total) FILTER (development_year = 0) AS year_0,
+       max(settled_total) FILTER (development_year = 1) AS year_1,
+       max(settled_total) FILTER (development_year = 2) AS year_2,
+       max(settled_total) FILTER (development_year = 3) AS year_3,
+       max(settled_total) FILTER (development_year = 4) AS year_4
+FROM loss_triangle
+GROUP BY loss_year

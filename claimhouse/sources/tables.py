@@ -8,8 +8,7 @@ complete later one. What an unfinished write leaves behind is never named, and s
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -17,9 +16,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimhouse.operators.dedup import latest_per_key
-from claimhouse.operators.joins import lookup
-from claimhouse.schemas import COUNT, extend, without
 from claimhouse.session import scratch_folder, small_frame
 from claimhouse.sources.folders import Folder
 from claimhouse.sources.formats import PARQUET, FileFormat
@@ -52,10 +48,6 @@ class Draft:
         return self.measures
 
 
-def _restrict(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
-    return rows if wanted is None else lookup(rows, wanted.distinct(), wanted.columns, rows.columns[0], "left_semi")
-
-
 class Table:
     """A table with a declared schema. It reads as empty until something is published."""
 
@@ -102,13 +94,6 @@ class Table:
         suffix = f"/{self._partition_by}={value}"
         return self._scan([folder for folder in self.folders if folder.endswith(suffix)], self.schema)
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of `wanted` in its columns, which must never change for a stored key.
-
-        While `wanted` is within the broadcast threshold, the table is only scanned and not shuffled.
-        """
-        return self._merged(self.folders, wanted)
-
     def align(self, rows: DataFrame) -> DataFrame:
         """Partition rows as the table is stored, if that lets them be joined to it without moving the table."""
         return rows
@@ -174,8 +159,8 @@ class Table:
     def _entry(self, folders: list[str], notes: dict[str, Any]) -> dict[str, Any]:
         return {"schema": self.schema.simpleString(), "folders": folders, "notes": notes}
 
-    def _merged(self, folders: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
-        return _restrict(self._scan(folders, self.schema), wanted)
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders, self.schema)
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -200,88 +185,6 @@ class BatchTable(Table):
         return super()._entry(list(newest.values()), notes)
 
 
-class BucketedTable(Table):
-    """A Parquet table written in hash buckets of its key, so that a merge shuffles only the incoming rows.
-
-    Spark knows of buckets only through its catalog, so each read and write briefly registers an external table.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, buckets: int, partition_by: str | None = None
-    ):
-        super().__init__(spark, path, schema, partition_by=partition_by)
-        self._key = schema.names[0]
-        self._buckets = buckets
-
-    def align(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self._buckets, self._key)
-
-    @contextmanager
-    def _external_table(self) -> Iterator[str]:
-        name = f"claimhouse_{uuid.uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        writer = self._format.write(rows).bucketBy(self._buckets, self._key)
-        with self._external_table() as name:
-            writer.saveAsTable(name, partitionBy=self._partition_by, path=path)
-        Folder(self.spark, path).write_text("_buckets", str(self._buckets))
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """A single folder is declared with the buckets it was written in, which need not be today's number."""
-        write, _, partition = folders[0].partition("/") if len(folders) == 1 else ("", "", "")
-        if not write or not self._root.exists(f"{write}/_buckets"):
-            return super()._scan(folders, schema)
-        buckets = int(self._root.read_text(f"{write}/_buckets"))
-        location = (self._root / folders[0]).replace("\\", "\\\\").replace("'", "\\'")
-        with self._external_table() as name:
-            self.spark.sql(
-                f"CREATE TABLE {name} ({without(schema, self._partition_by).toDDL()}) USING parquet "
-                f"CLUSTERED BY ({self._key}) INTO {buckets} BUCKETS LOCATION '{location}'"
-            )
-            rows = self.spark.table(name)
-        if partition:
-            column, _, value = partition.partition("=")
-            rows = rows.withColumn(column, F.lit(value).cast(schema[column].dataType))
-        return rows.select(schema.names)
-
-
-class UpsertTable(Table):
-    """A table with a non-null key, in which an added row replaces the stored row of its key.
-
-    An addition writes only its own rows, so its cost does not depend on the size of the table. Readers let the
-    latest write of each key win, and `compact` makes that permanent.
-    """
-
-    _WRITE_NO = "_write_no"
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-
-    def stage(self, rows: DataFrame, keep: Callable[[str], bool] | None = None, **measures: Column) -> Draft:
-        write_no = F.lit(self.version + 1).cast("long").alias(self._WRITE_NO)
-        return super().stage(rows.select(*self.schema.names, write_no), keep, **measures)
-
-    def read(self) -> DataFrame:
-        """The oldest folder holds the bulk of the rows; it is only checked against the later keys, not sorted."""
-        folders = self.folders
-        bulk, later = self._scan(folders[:1], self.schema), folders[1:]
-        if not later:
-            return bulk
-        untouched = bulk.join(self._scan(later, self.schema).select(self.key), self.key, "left_anti")
-        return self._merged(later).unionByName(untouched)
-
-    def _merged(self, folders: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
-        rows = _restrict(self._scan(folders, extend(self.schema, **{self._WRITE_NO: COUNT})), wanted)
-        if len(folders) > 1:
-            rows = latest_per_key(rows, self.key, [self._WRITE_NO])
-        return rows.select(self.schema.names)
-
-
 def store_in_scratch(rows: DataFrame, name: str) -> Table:
     """Publish the rows as a new table in the session's shared scratch space."""
     spark = rows.sparkSession

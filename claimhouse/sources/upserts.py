@@ -1,0 +1,56 @@
+"""Upserts on plain Parquet: append the changed rows, and let the latest row of each key win."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from claimhouse.operators.dedup import latest_per_key
+from claimhouse.operators.joins import prefilter
+from claimhouse.schemas import COUNT, extend
+from claimhouse.sources.tables import Draft, Table
+
+WRITE_NO = "_write_no"
+
+
+class UpsertTable(Table):
+    """A table with a non-null key, in which an added row replaces the stored row of its key.
+
+    An addition writes only its own rows, so its cost does not depend on the size of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+
+    def stage(self, rows: DataFrame, keep: Callable[[str], bool] | None = None, **measures: Column) -> Draft:
+        write_no = F.lit(self.version + 1).cast("long").alias(WRITE_NO)
+        return super().stage(rows.select(*self.schema.names, write_no), keep, **measures)
+
+    def read(self) -> DataFrame:
+        """The oldest folder holds the bulk of the rows; it is only checked against the later keys, not sorted."""
+        folders = self.folders
+        bulk, later = self._scan(folders[:1], self.schema), folders[1:]
+        if not later:
+            return bulk
+        untouched = bulk.join(self._scan(later, self.schema).select(self.key), self.key, "left_anti")
+        return self._merged(later).unionByName(untouched)
+
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """At least the rows of `read` that agree with `keys`, which holds some of the key columns. See `prefilter`."""
+        return self._merged(self.folders, keys)
+
+    def read_unmerged(self) -> DataFrame:
+        """Every stored row, even one that has been replaced. This needs no shuffle."""
+        return super().read()
+
+    def _merged(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(folders, extend(self.schema, **{WRITE_NO: COUNT}))
+        if keys is not None:
+            rows = prefilter(rows, keys)
+        if len(folders) > 1:
+            rows = latest_per_key(rows, self.key, [WRITE_NO])
+        return rows.select(self.schema.names)

@@ -11,10 +11,11 @@ from claimhouse import schemas
 from claimhouse.entities import CUSTOMER, ENTITIES, INCREMENTAL_ENTITIES, Entity
 from claimhouse.session import scratch_folder
 from claimhouse.sources.bronze_files import landing_time, moment
+from claimhouse.sources.bucketed import BucketedTable
 from claimhouse.sources.customer_feed import LANDED_LINE, flat_records
 from claimhouse.sources.formats import CSV, JSON_LINES
 from claimhouse.sources.marks import NEVER_LOADED, Marks
-from claimhouse.sources.tables import BatchTable, BucketedTable, Table
+from claimhouse.sources.tables import BatchTable, Table
 
 
 class Warehouse:

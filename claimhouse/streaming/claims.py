@@ -10,13 +10,14 @@ from claimhouse.functions.insurance import is_catastrophe, is_fraud, is_reopenin
 from claimhouse.functions.measures import count_total, money_total
 from claimhouse.functions.parsing import read_date
 from claimhouse.operators.dedup import first_per_key
-from claimhouse.operators.joins import with_policy
+from claimhouse.operators.joins import prefilter, with_policy
 from claimhouse.operators.merge import pair_up
-from claimhouse.operators.records import landing_history, latest_records, recency
+from claimhouse.operators.records import landed_records, latest_records, recency
 from claimhouse.operators.shaping import drop_blank_keys, stack
 from claimhouse.operators.versions import successive_states, timeline
 from claimhouse.schemas import COUNT, DATE, DIMENSION_KEYS, MONEY, TEXT, TIME, TOTAL, columns, extend, pick
-from claimhouse.sources.tables import Table, UpsertTable
+from claimhouse.sources.tables import Table
+from claimhouse.sources.upserts import UpsertTable
 from claimhouse.streaming.job import StreamJob, Update
 from claimhouse.vocabulary import YES
 
@@ -29,7 +30,8 @@ def _latest_state_table(job: StreamJob) -> UpsertTable:
 
 def _first_arrivals(batch: DataFrame, key: str, seen: DataFrame) -> DataFrame:
     """The first landed row of each key in the batch that is not among those seen before."""
-    return first_per_key(drop_blank_keys(batch, key), [key], ["landed_at"]).join(seen.select(key), key, "left_anti")
+    seen_keys = prefilter(seen.select(key), batch.select(key))
+    return first_per_key(drop_blank_keys(batch, key), [key], ["landed_at"]).join(seen_keys, key, "left_anti")
 
 
 class StatusTotals(StreamJob):
@@ -62,7 +64,7 @@ class StatusTotals(StreamJob):
 
     def updates(self, batch: DataFrame) -> list[Update]:
         arriving = latest_records(CLAIMS, batch).select(self.claims.schema.names)
-        pairs = pair_up(self.claims.matching(batch.select("claim_id")), arriving, "claim_id", "right")
+        pairs = pair_up(self.claims.read_for(batch.select("claim_id")), arriving, "claim_id", "right")
         old, new = (F.struct([f"{side}.{name}" for name in recency(CLAIMS)]) for side in ("old", "new"))
         changes = self.shared(pairs.where(new > old))
 
@@ -102,9 +104,9 @@ class WeeklySurges(StreamJob):
         self.seen = Table(spark, f"{self.path}/seen_claims", columns(claim_id=TEXT))
 
     def updates(self, batch: DataFrame) -> list[Update]:
-        new = self.shared(_first_arrivals(batch, "claim_id", self.seen.matching(batch.select("claim_id"))))
+        new = self.shared(_first_arrivals(batch, "claim_id", self.seen.read()))
         losses = new.withColumn("loss_date", read_date("loss_date")).where(F.col("loss_date").isNotNull())
-        located = with_policy(losses, self.policies.matching(batch.select("policy_id")), "risk_state")
+        located = with_policy(losses, prefilter(self.policies.read(), batch.select("policy_id")), "risk_state")
         additions = located.select(
             F.date_sub("loss_date", F.weekday("loss_date")).alias("week_start"),
             "risk_state",
@@ -134,7 +136,7 @@ class ClaimAlerts(StreamJob):
         self.claims = _latest_state_table(self)
 
     def updates(self, batch: DataFrame) -> list[Update]:
-        landings, stored = landing_history(CLAIMS, batch), self.claims.matching(batch.select("claim_id"))
+        landings, stored = landed_records(CLAIMS, batch), self.claims.read_for(batch.select("claim_id"))
         order = timeline("claim_id")
         neighbours = {
             "before": F.lag(F.struct("claim_status", "fraud_flag")).over(order),
@@ -171,16 +173,18 @@ class PolicyMatch(StreamJob):
 
     def updates(self, batch: DataFrame) -> list[Update]:
         claim_rows, policy_rows = (batch.where(F.col("entity") == entity.name) for entity in (CLAIMS, POLICY))
-        known_policies = self.shared(self.policies.matching(batch.select("policy_id")))
-        new_policies = self.shared(_first_arrivals(policy_rows, "policy_id", known_policies))
-        new_policies = new_policies.withColumnRenamed("landed_at", "policy_landed_at").select(self.policies.schema.names)
+        known_policies, known_claims = self.policies.read(), self.matches.read_unmerged()
+        new_policies = _first_arrivals(policy_rows, "policy_id", known_policies)
+        new_policies = self.shared(new_policies.withColumnRenamed("landed_at", "policy_landed_at"))
+        new_claims = _first_arrivals(claim_rows, "claim_id", known_claims)
+        new_claims = new_claims.withColumnRenamed("landed_at", "claim_landed_at").select(*self.OF_CLAIM)
+
+        # A policy is new only once, so a claim that was ever stored as its orphan is still waiting for it.
+        orphans = known_claims.where(F.col("match_status") == "orphan").select(*self.OF_CLAIM)
+        resolved = with_policy(orphans, new_policies, *self.OF_POLICY, how="inner")
+        policies = stack([new_policies, prefilter(known_policies, claim_rows.select("policy_id"))])
+        matched = stack([resolved, with_policy(new_claims, policies, *self.OF_POLICY)])
 
-        new_claims = _first_arrivals(claim_rows, "claim_id", self.matches.matching(claim_rows.select("claim_id")))
-        new_claims = new_claims.withColumnRenamed("landed_at", "claim_landed_at")
-        no_longer_waiting = self.matches.matching(new_policies.select("policy_id"))
-        claims = stack(rows.select(*self.OF_CLAIM) for rows in (new_claims, no_longer_waiting))
-
-        matched = with_policy(claims, stack([new_policies, known_policies]), *self.OF_POLICY)
         is_late = F.col("policy_landed_at") > F.col("claim_landed_at")
         status = F.when(is_late, "late").when(~is_late, "on_time").otherwise("orphan")
         return [Update(self.matches, matched.withColumn("match_status", status)), Update(self.policies, new_policies)]

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimhouse.entities import CLAIMS, POLICY, Entity
-from claimhouse.operators.dedup import latest_per_key
-from claimhouse.operators.joins import with_dimension_keys
-from claimhouse.operators.records import cleanse, landing_history, latest_raw, recency
-from claimhouse.operators.shaping import stack
+from claimhouse.operators.joins import prefilter, with_dimension_keys
+from claimhouse.operators.records import cleanse, landed_records, latest_raw, recency
 from claimhouse.operators.versions import build_versions
 from claimhouse.schemas import DATE, TEXT, TIME, extend
 from claimhouse.sources.archive import landed_schema
-from claimhouse.sources.tables import Table, UpsertTable
+from claimhouse.sources.tables import Table
+from claimhouse.sources.upserts import UpsertTable
 from claimhouse.streaming.job import StreamJob, Update
 
 
@@ -33,11 +32,14 @@ class SilverUpsert(StreamJob):
         self.table = UpsertTable(spark, f"{self.path}/silver_{entity.name}", schema, [entity.key])
 
     def updates(self, batch: DataFrame) -> list[Update]:
-        entity = self.entity
-        winners = latest_raw(entity, batch).select("*", *(F.col(name).alias(raw) for name, raw in self._raw_copies.items()))
-        rivals = stack([cleanse(entity, winners), self.table.matching(batch.select(entity.key))])
-        order = [self._raw_copies.get(name, name) for name in recency(entity)]
-        return [Update(self.table, latest_per_key(rivals, [entity.key], order))]
+        entity, key = self.entity, self.entity.key
+        raw_copies = [F.col(name).alias(raw) for name, raw in self._raw_copies.items()]
+        arriving = cleanse(entity, latest_raw(entity, batch).select("*", *raw_copies))
+
+        rank = F.struct([self._raw_copies.get(name, name) for name in recency(entity)])
+        stored = self.table.read_for(batch.select(key)).select(key, rank.alias("stored_rank"))
+        is_newer = F.col("stored_rank").isNull() | (rank > F.col("stored_rank"))
+        return [Update(self.table, arriving.join(stored, key, "left").where(is_newer))]
 
     def result(self) -> DataFrame:
         return self.table.read().select(*self.entity.clean.names, "landed_at")
@@ -58,12 +60,12 @@ class _History(StreamJob):
         self.table = UpsertTable(spark, f"{self.path}/{entity.gold_name}", schema, [entity.key, "version_no"])
 
     def landings(self, batch: DataFrame) -> DataFrame:
-        """The batch's records, one per key and landing, with all of Gold's business columns."""
-        return landing_history(self.entity, batch)
+        """The batch's records, with all of Gold's business columns."""
+        return landed_records(self.entity, batch)
 
     def updates(self, batch: DataFrame) -> list[Update]:
         key = self.entity.key
-        open_versions = self.table.matching(batch.select(key)).where(F.col("is_current") == 1)
+        open_versions = self.table.read_for(batch.select(key)).where(F.col("is_current") == 1)
         return [Update(self.table, build_versions(self.landings(batch), key, self.entity.tracked, open_versions))]
 
     def result(self) -> DataFrame:
@@ -85,4 +87,5 @@ class ClaimHistory(_History):
         self.policies = policies
 
     def landings(self, batch: DataFrame) -> DataFrame:
-        return with_dimension_keys(super().landings(batch), self.policies.matching(batch.select("policy_id")))
+        policies = prefilter(self.policies.read(), batch.select("policy_id"))
+        return with_dimension_keys(super().landings(batch), policies)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimhouse.entities import Entity
 from claimhouse.functions.measures import count_total
+from claimhouse.operators.joins import prefilter
 from claimhouse.operators.shaping import stack
 from claimhouse.quality.validation import LANDING_GATE, blank_counters, bronze_status, failure_records
 from claimhouse.schemas import COUNT, TEXT, TIME, VALIDATION_LOG, columns
@@ -35,8 +36,7 @@ class LandingValidation(StreamJob):
     def updates(self, batch: DataFrame) -> list[Update]:
         entity, stored = self.entity, self.report.read()
         keys = batch.select(self.seen.schema.names).dropna()
-        seen_in_these_landings = self.seen.matching(batch.select("landed_at"))
-        new_keys = self.shared(keys.distinct().join(seen_in_these_landings, keys.columns, "left_anti"))
+        new_keys = self.shared(keys.distinct().join(prefilter(self.seen.read(), keys), keys.columns, "left_anti"))
 
         counted = batch.groupBy("landed_at").agg(
             F.count("*").alias("row_count"), F.count("*").alias("duplicate_pk"), *blank_counters(entity)
