@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimhouse.functions.insurance import is_catastrophe, is_fraud
 from claimhouse.functions.text import blank_to_null, fold_code, is_filled
 from claimhouse.models.policies import underwriting_quality
-from claimhouse.models.regression import backtest, design
+from claimhouse.models.regression import Regression
 from claimhouse.operators.joins import with_policy
 from claimhouse.session import materialize_measured
 from claimhouse.vocabulary import CLOSED
@@ -25,13 +25,10 @@ EARLY_LOSS_DAYS = 30
 WORD_BUCKETS = 2**15
 
 
-def _at_first_notice(first_claims: DataFrame, first_policies: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """What was known when each claim came in, beside its outcome. Nothing that came later is an input."""
-    known = first_claims.select(
-        "claim_id", "policy_id", "loss_date", "reported_date", "peril_type", "reserve_amount", "cat_event_name", "fnol_lag_days"
-    )
-    of_policy = ["line_of_business", "effective_date", "underwriting_score", "coverage_limit", "deductible"]
-    return with_policy(known.join(outcomes, "claim_id"), first_policies, *of_policy)
+def at_first_notice(first_claims: DataFrame, first_policies: DataFrame) -> DataFrame:
+    """Each claim's first record with the terms of its policy's first record: the inputs of the claim models."""
+    terms = ["line_of_business", "effective_date", "underwriting_score", "coverage_limit", "deductible"]
+    return with_policy(first_claims, first_policies, *terms)
 
 
 def _log_thousands(amount: str) -> Column:
@@ -39,12 +36,14 @@ def _log_thousands(amount: str) -> Column:
     return F.log(F.col(amount) / 1000)
 
 
-def fraud_scores(
-    first_claims: DataFrame, first_policies: DataFrame, claims: DataFrame, scoring_start: date, model_path: str
-) -> DataFrame:
-    """Learn from the claims reported before `scoring_start` which end up flagged as fraud, and score the others."""
-    outcomes = claims.select("claim_id", F.when(is_fraud(), 1).otherwise(0).alias("is_fraud"))
-    inputs = design(
+def _reported_before(day: date) -> Column:
+    return F.col("reported_date") < F.lit(day)
+
+
+def fraud_model() -> Regression:
+    """The chance that a claim ends up flagged as fraud."""
+    return Regression(
+        "binomial",
         levels={"peril": "peril_type"},
         measures={
             "notice_lag": F.log1p("fnol_lag_days"),
@@ -53,64 +52,91 @@ def fraud_scores(
             "underwriting": underwriting_quality(),
         },
     )
-    rows = _at_first_notice(first_claims, first_policies, outcomes).select(
-        "claim_id", "reported_date", "is_fraud", F.col("is_fraud").alias("label"), F.lit(0.0).alias("offset"), *inputs
-    )
-    scored = backtest(rows, F.col("reported_date") < F.lit(scoring_start), "binomial", model_path)
-    return scored.select("claim_id", "is_fraud", F.col("prediction").alias("fraud_score"))
 
 
-def settlement_predictions(
+def fraud_scores(
     first_claims: DataFrame, first_policies: DataFrame, claims: DataFrame, scoring_start: date, model_path: str
 ) -> DataFrame:
-    """Learn the logarithm of the final settlement from claims reported before `scoring_start`, and predict the others."""
-    is_settled = (F.col("claim_status") == CLOSED) & (F.col("settlement_amount") > 0)
-    outcomes = claims.select("claim_id", F.when(is_settled, F.col("settlement_amount")).alias("actual_settlement"))
+    """Fit `fraud_model` on the claims reported before `scoring_start`, and score the others."""
+    outcomes = claims.select("claim_id", F.when(is_fraud(), 1).otherwise(0).alias("is_fraud"))
+    rows = at_first_notice(first_claims.join(outcomes, "claim_id"), first_policies)
+    scored = fraud_model().backtest(rows, "is_fraud", _reported_before(scoring_start), model_path, outcomes.columns)
+    return scored.withColumnRenamed("prediction", "fraud_score")
 
-    # The first reserve already reflects the peril and line, so they get other coefficients where there is none.
+
+def severity_model() -> Regression:
+    """The logarithm of what a claim finally settles for.
+
+    The first reserve already reflects the peril and line, so they get other coefficients where there is none.
+    """
     reserve = _log_thousands("reserve_amount")
     basis = F.when(reserve.isNull(), "unreserved").otherwise("reserved")
-    inputs = design(
+    return Regression(
+        "gaussian",
         levels={
-            "peril": F.concat_ws(" ", basis, "peril_type"),
-            "line": F.concat_ws(" ", basis, "line_of_business"),
+            "peril": F.concat_ws(" ", basis, F.trim("peril_type")),
+            "line": F.concat_ws(" ", basis, F.trim("line_of_business")),
             "catastrophe": F.when(is_catastrophe(), basis),
         },
-        measures={"reserve": reserve, "limit": _log_thousands("coverage_limit"), "deductible": F.log1p(F.col("deductible") / 1000)},
-    )
-    rows = _at_first_notice(first_claims, first_policies, outcomes).select(
-        "claim_id",
-        "reported_date",
-        "actual_settlement",
-        F.log("actual_settlement").alias("label"),
-        F.lit(0.0).alias("offset"),
-        *inputs,
+        measures={
+            "reserve": reserve,
+            "limit": _log_thousands("coverage_limit"),
+            "deductible": F.log1p(F.col("deductible") / 1000),
+        },
     )
-    scored = backtest(rows, F.col("reported_date") < F.lit(scoring_start), "gaussian", model_path)
-    return scored.select("claim_id", "actual_settlement", F.exp("prediction").alias("predicted_settlement"))
 
 
-def peril_suggestions(claims: DataFrame, scoring_start: date, model_path: str) -> DataFrame:
-    """Learn perils from the words of descriptions reported before `scoring_start`, and suggest one for the others."""
-    described = claims.where(F.col("reported_date").isNotNull() & is_filled("loss_description")).select(
-        "claim_id",
-        (F.col("reported_date") < F.lit(scoring_start)).alias("is_training"),
-        fold_code(blank_to_null("peril_type")).alias("actual_peril"),
-        F.regexp_extract_all(F.lower("loss_description"), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"),
-    )
-    usable = F.col("is_training") & F.col("actual_peril").isNotNull()
-    described, training_rows = materialize_measured(described, "descriptions", F.count_if(usable))
-    unseen = described.where(~F.col("is_training"))
-    if not training_rows:
-        return unseen.select("claim_id", "actual_peril", F.lit(None).cast("string").alias("predicted_peril"))
+def settlement_predictions(
+    first_claims: DataFrame, first_policies: DataFrame, claims: DataFrame, scoring_start: date, model_path: str
+) -> DataFrame:
+    """Fit `severity_model` on the settled claims reported before `scoring_start`, and predict all later ones."""
+    is_settled = (F.col("claim_status") == CLOSED) & (F.col("settlement_amount") > 0)
+    outcomes = claims.select("claim_id", F.when(is_settled, F.col("settlement_amount")).alias("actual_settlement"))
+    rows = at_first_notice(first_claims.join(outcomes, "claim_id"), first_policies)
+    label = F.log("actual_settlement")
+    scored = severity_model().backtest(rows, label, _reported_before(scoring_start), model_path, outcomes.columns)
+    return scored.select(*outcomes.columns, F.exp("prediction").alias("predicted_settlement"))
+
 
+def _coded_peril() -> Column:
+    return fold_code(blank_to_null("peril_type"))
+
+
+def _with_words(claims: DataFrame) -> DataFrame:
+    return claims.withColumn("words", F.regexp_extract_all(F.lower("loss_description"), F.lit(r"[\p{L}\p{N}]+"), 0))
+
+
+def fit_peril_model(claims: DataFrame, model_path: str) -> None:
+    """Learn which words of a description go with which coded peril. At least one claim must have a peril."""
     stages = [
         StringIndexer(inputCol="peril", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS),
         NaiveBayes(smoothing=0.1),
     ]
-    Pipeline(stages=stages).fit(described.where(usable).withColumnRenamed("actual_peril", "peril")).save(model_path)
+    coded = _with_words(claims).select("words", _coded_peril().alias("peril")).dropna()
+    Pipeline(stages=stages).fit(coded).save(model_path)
 
+
+def suggest_perils(claims: DataFrame, model_path: str) -> DataFrame:
+    """The claims that have a description, with the stored model's `predicted_peril`."""
     model = PipelineModel.load(model_path)
     suggestion = F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int"))
-    return model.transform(unseen).select("claim_id", "actual_peril", suggestion.alias("predicted_peril"))
+    scored = model.transform(_with_words(claims.where(is_filled("loss_description"))))
+    return scored.select(*claims.columns, suggestion.alias("predicted_peril"))
+
+
+def peril_suggestions(claims: DataFrame, scoring_start: date, model_path: str) -> DataFrame:
+    """Learn perils from the descriptions reported before `scoring_start`, and suggest one for the others."""
+    described = claims.where(is_filled("loss_description"))
+    described = described.select("claim_id", "reported_date", "peril_type", "loss_description")
+    is_training = _reported_before(scoring_start)
+    is_example = is_training & is_filled("peril_type")
+    described, examples = materialize_measured(described, "descriptions", F.count_if(is_example))
+
+    unseen = described.where(~is_training)
+    if examples:
+        fit_peril_model(described.where(is_training), model_path)
+        unseen = suggest_perils(unseen, model_path)
+    else:
+        unseen = unseen.withColumn("predicted_peril", F.lit(None).cast("string"))
+    return unseen.select("claim_id", _coded_peril().alias("actual_peril"), "predicted_peril")

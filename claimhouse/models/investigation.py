@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.functions.insurance import incurred, is_fraud, is_reopening
-from claimhouse.functions.measures import ratio
+from claimhouse.functions.measures import money_total, ratio
 from claimhouse.functions.text import blank_to_null, fold_code
 from claimhouse.operators.graph import connected_components
 from claimhouse.operators.joins import lookup, with_policy
@@ -35,7 +35,8 @@ def _claim_parties(claims: DataFrame, policies: DataFrame, persons: DataFrame) -
     holders = lookup(policies.select("policy_id", "customer_id", "agent_id"), person_ids, "customer_id", "policy_id")
     joined = with_policy(claims, holders, F.coalesce("cluster_id", "customer_id").alias("customer_id"), "agent_id")
     parties = [F.concat(F.lit(f"{role}:"), blank_to_null(f"{role}_id")).alias(role) for role in ROLES]
-    return joined.select("claim_id", *parties, F.when(is_fraud(), 1).otherwise(0).alias("fraud"), incurred().alias("cost"))
+    fraud = F.when(is_fraud(), 1).otherwise(0)
+    return joined.select("claim_id", *parties, fraud.alias("fraud"), incurred().alias("cost"))
 
 
 def _surprise(frauds: Column, claims: Column, base_rate: float) -> Column:
@@ -47,6 +48,27 @@ def _surprise(frauds: Column, claims: Column, base_rate: float) -> Column:
     return 2 * (term(frauds, base_rate) + term(claims - frauds, 1 - base_rate))
 
 
+def _ties(shared: DataFrame, base_rate: float) -> DataFrame:
+    """The pairs of parties whose shared claims are flagged far more often than the book's, with their `surprise`."""
+    frauds, count = F.sum("fraud"), F.count("*")
+    is_excess = (frauds >= MIN_SHARED_FRAUDS) & (frauds > count * base_rate)
+    surprise = F.when(is_excess, _surprise(frauds, count, base_rate))
+    return shared.groupBy("one", "other").agg(surprise.alias("surprise")).where(F.col("surprise") >= MIN_SURPRISE)
+
+
+def _ring_totals(shared: DataFrame, ring_ties: DataFrame) -> DataFrame:
+    """Per ring, the strength of its ties and the fraud claims behind them. A claim counts once in a ring."""
+    ring_claims = lookup(shared.where(F.col("fraud") == 1), ring_ties, ["one", "other"], "claim_id", "inner")
+    losses = (
+        ring_claims.select("component", "claim_id", "cost")
+        .distinct()
+        .groupBy("component")
+        .agg(F.count("*").alias("ring_fraud_claims"), money_total("cost").alias("ring_incurred"))
+    )
+    scores = ring_ties.groupBy("component").agg(F.round(F.sum("surprise"), 3).alias("ring_score"))
+    return scores.join(losses, "component")
+
+
 def fraud_rings(claims: DataFrame, policies: DataFrame, persons: DataFrame) -> DataFrame:
     """One row per member of a ring, with the ring's size, fraud claims, their cost and the strength of its ties.
 
@@ -55,24 +77,13 @@ def fraud_rings(claims: DataFrame, policies: DataFrame, persons: DataFrame) -> D
     `identity_clusters`, which keeps someone from hiding behind several customer ids.
     """
     parties, base_rate = materialize_measured(_claim_parties(claims, policies, persons), "parties", F.avg("fraud"))
-    role_pairs = [F.struct(F.col(one).alias("one"), F.col(other).alias("other")) for one, other in combinations(ROLES, 2)]
-    shared = parties.select("claim_id", "fraud", "cost", F.inline(F.array(role_pairs))).dropna(subset=["one", "other"])
-
-    frauds, count = F.sum("fraud"), F.count("*")
-    is_excess = (frauds >= MIN_SHARED_FRAUDS) & (frauds > count * (base_rate or 0.0))
-    surprise = F.when(is_excess, _surprise(frauds, count, base_rate or 0.0)).alias("surprise")
-    ties = materialize(shared.groupBy("one", "other").agg(surprise).where(F.col("surprise") >= MIN_SURPRISE), "ties")
+    pairs = [F.struct(F.col(one).alias("one"), F.col(other).alias("other")) for one, other in combinations(ROLES, 2)]
+    shared = parties.select("claim_id", "fraud", "cost", F.inline(F.array(pairs))).dropna(subset=["one", "other"])
+    ties = materialize(_ties(shared, base_rate or 0.0), "ties")
 
     members = materialize(connected_components(ties.select("one", "other")), "ring_members")
     ring_ties = lookup(ties, members.select(F.col("node").alias("one"), "component"), "one", "other")
-    ring_claims = lookup(shared.where(F.col("fraud") == 1), ring_ties, ["one", "other"], "claim_id", "inner")
-    losses = (
-        ring_claims.select("component", "claim_id", "cost")
-        .distinct()
-        .groupBy("component")
-        .agg(F.count("*").alias("ring_fraud_claims"), F.sum("cost").cast("decimal(25,2)").alias("ring_incurred"))
-    )
-    rings = ring_ties.groupBy("component").agg(F.round(F.sum("surprise"), 3).alias("ring_score")).join(losses, "component")
+    rings = _ring_totals(shared, ring_ties)
     role_and_id = F.split("node", ":", 2)
     return lookup(members, rings, "component", "node").select(
         F.col("component").alias("ring_id"),
@@ -121,6 +132,12 @@ def _signals(history: DataFrame, policies: DataFrame) -> DataFrame:
     )
 
 
+def _deviation(signal: str) -> Column:
+    """How many standard deviations a signal lies above the mean of its peer group."""
+    value, mean, spread = (F.col(column)[signal] for column in ("signals", "mean", "spread"))
+    return F.coalesce((value - mean) / F.greatest(spread, F.lit(MIN_SPREAD)), F.lit(0.0))
+
+
 def unusual_claims(history: DataFrame, policies: DataFrame) -> DataFrame:
     """Rank all claims by their distance from the typical claim of their peril, and name the signal furthest out.
 
@@ -132,13 +149,10 @@ def unusual_claims(history: DataFrame, policies: DataFrame) -> DataFrame:
         F.struct([F.avg(value).alias(name) for name, value in signals.items()]).alias("mean"),
         F.struct([F.stddev_pop(value).alias(name) for name, value in signals.items()]).alias("spread"),
     )
-    deviations = {
-        name: F.coalesce((value - F.col("mean")[name]) / F.greatest(F.col("spread")[name], F.lit(MIN_SPREAD)), F.lit(0.0))
-        for name, value in signals.items()
-    }
+    deviations = {name: _deviation(name) for name in signals}
     reasons = [
-        F.struct(F.abs(deviation).alias("size"), F.when(deviation < 0, f"low {name}").otherwise(f"high {name}").alias("text"))
-        for name, deviation in deviations.items()
+        F.struct(F.abs(z).alias("size"), F.when(z < 0, f"low {name}").otherwise(f"high {name}").alias("text"))
+        for name, z in deviations.items()
     ]
     scored = lookup(claims, norms, "peer_group", "claim_id").select(
         "claim_id",

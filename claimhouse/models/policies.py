@@ -1,112 +1,61 @@
-"""Predictions for a policy, and the rating factors that price it."""
+"""Predictions for a policy: how many claims it will bring, and whether it will be cancelled."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimhouse.functions.insurance import exposure_days
-from claimhouse.functions.measures import ratio
-from claimhouse.functions.text import is_filled
-from claimhouse.models.regression import backtest, design
-from claimhouse.reports.profitability import policy_experience
-from claimhouse.session import materialize_measured
+from claimhouse.models.rating import RATING_FACTORS, rated_experience
+from claimhouse.models.regression import Regression
+from claimhouse.reports.profitability import DAYS_PER_YEAR
 from claimhouse.vocabulary import CANCELLED
 
-# Longer terms are fleet contracts, which are priced one by one and would distort the rates of the rest.
-MAX_RATED_TERM_MONTHS = 12
-
-# Each rating attribute and the column of its factor.
-RATING_FACTORS = {"line_of_business": "line_factor", "risk_state": "state_factor", "payment_plan": "plan_factor"}
-
-# Factors are balanced when every level's fitted claims are within this share, or this number, of its claims.
-BALANCE_SHARE = 2e-4
-BALANCE_CLAIMS = 0.01
-SWEEPS_PER_CHECK = 3
-
 
 def underwriting_quality() -> Column:
     """The underwriting score, which runs from 1 to 100, centred and scaled to about -2 to 2."""
     return (F.col("underwriting_score").cast("double") - 50) / 25
 
 
-def _rated_experience(claims: DataFrame, policies: DataFrame, as_of: date) -> DataFrame:
-    """The ordinary policies that have been on cover, with their `exposure_days` and `claim_count`."""
-    exposed = policies.withColumn("exposure_days", exposure_days(as_of))
-    is_rated = (F.col("exposure_days") > 0) & (F.col("policy_term_months") <= MAX_RATED_TERM_MONTHS)
-    return policy_experience(claims, exposed.where(is_rated))
+def _effective_before(day: date) -> Column:
+    return F.col("effective_date") < F.lit(day)
 
 
-def expected_claims(claims: DataFrame, policies: DataFrame, as_of: date, scoring_start: date, model_path: str) -> DataFrame:
-    """Learn claims per year of cover from the policies effective before `scoring_start`, and predict the others."""
-    inputs = design(
+def frequency_model() -> Regression:
+    """The number of claims to expect from a policy over its `exposure_days`."""
+    return Regression(
+        "poisson",
         levels={name: name for name in RATING_FACTORS},
         measures={"underwriting": underwriting_quality()},
+        offset=F.log(F.col("exposure_days") / DAYS_PER_YEAR),
     )
-    rows = _rated_experience(claims, policies, as_of).select(
-        "policy_id",
-        "effective_date",
-        "exposure_days",
-        "claim_count",
-        F.col("claim_count").alias("label"),
-        F.log(F.col("exposure_days") / 365).alias("offset"),
-        *inputs,
-    )
-    scored = backtest(rows, F.col("effective_date") < F.lit(scoring_start), "poisson", model_path)
-    return scored.select("policy_id", "exposure_days", "claim_count", F.col("prediction").alias("expected_claims"))
 
 
-def cancellation_scores(first_policies: DataFrame, policies: DataFrame, scoring_start: date, model_path: str) -> DataFrame:
-    """Learn from the terms at issue which policies effective before `scoring_start` were cancelled; score the others."""
-    outcomes = policies.select("policy_id", F.col("policy_status").eqNullSafe(CANCELLED).cast("int").alias("is_cancelled"))
-    inputs = design(
+def expected_claims(
+    claims: DataFrame, policies: DataFrame, as_of: date, scoring_start: date, model_path: str
+) -> DataFrame:
+    """Fit `frequency_model` on the policies effective before `scoring_start`, and predict the others."""
+    rows, keep = rated_experience(claims, policies, as_of), ["policy_id", "exposure_days", "claim_count"]
+    scored = frequency_model().backtest(rows, "claim_count", _effective_before(scoring_start), model_path, keep)
+    return scored.withColumnRenamed("prediction", "expected_claims")
+
+
+def cancellation_model() -> Regression:
+    """The chance that a policy is cancelled during its term, from its terms at issue."""
+    return Regression(
+        "binomial",
         levels={"line": "line_of_business", "plan": "payment_plan"},
         measures={"underwriting": underwriting_quality(), "premium": F.log(F.col("annual_premium") / 1000)},
     )
-    rows = first_policies.join(outcomes, "policy_id").select(
-        "policy_id", "effective_date", "is_cancelled", F.col("is_cancelled").alias("label"), F.lit(0.0).alias("offset"), *inputs
-    )
-    scored = backtest(rows, F.col("effective_date") < F.lit(scoring_start), "binomial", model_path)
-    return scored.select("policy_id", "is_cancelled", F.col("prediction").alias("cancel_score"))
-
-
-def _fitted_claims() -> Column:
-    return F.col("exposure_days") * F.col("line_factor") * F.col("state_factor") * F.col("plan_factor")
-
-
-def _sweep(cells: DataFrame) -> DataFrame:
-    """Rescale each attribute's factors in turn to match its claims. `imbalance` is the worst miss that was found."""
-    cells = cells.withColumn("imbalance", F.lit(0.0))
-    for attribute, factor in RATING_FACTORS.items():
-        level = Window.partitionBy(attribute)
-        actual, fitted = F.sum("claim_count").over(level), F.sum(_fitted_claims()).over(level)
-        miss = F.abs(fitted - actual) / F.greatest(actual * BALANCE_SHARE, F.lit(BALANCE_CLAIMS))
-        correction = F.coalesce(ratio(actual, fitted), F.lit(0.0))
-        cells = cells.withColumns({factor: F.col(factor) * correction, "imbalance": F.greatest("imbalance", miss)})
-    return cells
-
-
-def balanced_relativities(claims: DataFrame, policies: DataFrame, as_of: date) -> DataFrame:
-    """Multiplicative claim-rate factors under which every line, state and plan gets as many claims as it had.
-
-    This is Bailey's minimum bias method. The book is read once; the sweeps work on one row per rating cell,
-    whose number is set by the rating plan and not by the number of policies.
-    """
-    rated = _rated_experience(claims, policies, as_of)
-    for attribute in RATING_FACTORS:
-        rated = rated.where(is_filled(attribute))
-    cells = rated.groupBy(*RATING_FACTORS).agg(
-        F.sum("exposure_days").alias("exposure_days"),
-        F.sum("claim_count").alias("claim_count"),
-        *(F.lit(1.0).alias(factor) for factor in RATING_FACTORS.values()),
-    )
 
-    unbalanced = True
-    while unbalanced:
-        for _ in range(SWEEPS_PER_CHECK):
-            cells = _sweep(cells)
-        cells, unbalanced = materialize_measured(cells, "rating_cells", F.bool_or(F.col("imbalance") > 1))
-    fitted = _fitted_claims().alias("fitted_claims")
-    return cells.select(*RATING_FACTORS, "exposure_days", "claim_count", fitted, *RATING_FACTORS.values())
+
+def cancellation_scores(
+    first_policies: DataFrame, policies: DataFrame, scoring_start: date, model_path: str
+) -> DataFrame:
+    """Fit `cancellation_model` on the policies effective before `scoring_start`, and score the others."""
+    is_cancelled = F.col("policy_status").eqNullSafe(CANCELLED).cast("int")
+    outcomes = policies.select("policy_id", is_cancelled.alias("is_cancelled"))
+    rows, is_training = first_policies.join(outcomes, "policy_id"), _effective_before(scoring_start)
+    scored = cancellation_model().backtest(rows, "is_cancelled", is_training, model_path, outcomes.columns)
+    return scored.withColumnRenamed("prediction", "cancel_score")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimhouse.entities import CLAIMS, CUSTOMER, POLICY
-from claimhouse.models import claims, investigation, policies, segments
+from claimhouse.models import claims, investigation, policies, rating, segments
 from claimhouse.periods import SCORING_START, VALUATION_DATE
 from claimhouse.quality.queries import customer_identity_clusters
 from claimhouse.session import scratch_folder
@@ -49,7 +49,7 @@ def policy_cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_relativities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim-rate factors for line, state and payment plan that reproduce the observed claims."""
     archive = Archive(spark, data_dir)
-    return policies.balanced_relativities(archive.current(CLAIMS), archive.current(POLICY), VALUATION_DATE)
+    return rating.balanced_relativities(archive.current(CLAIMS), archive.current(POLICY), VALUATION_DATE)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
@@ -23,53 +24,81 @@ SHRINKAGE = 3.0
 MEASURE_LIMIT = 8.0
 
 
-def design(levels: Mapping[str, ColumnOrName], measures: Mapping[str, Column]) -> list[Column]:
-    """The input columns of a model: `levels` as words, and a number for each measure.
+@dataclass(frozen=True)
+class Regression:
+    """The form of a model. Fitting stores its coefficients at a new path, and scoring loads them from there.
 
-    A null measure counts as 0 and adds a level of its own, so the model learns what not knowing it means.
+    Attributes:
+        family: `binomial`, `gaussian` or `poisson`, each with its usual link.
+        levels: The categorical inputs. Case and padding do not matter, and null is a level like any other.
+        measures: The numeric inputs. A null one counts as 0 and adds a level of its own, so the model learns what not
+            knowing it means.
+        offset: A term whose coefficient is fixed at 1, such as the logarithm of the time on cover.
     """
-    words = [F.concat_ws("=", F.lit(name), fold_code(as_column(level).cast("string"))) for name, level in levels.items()]
-    words += [F.when(measure.isNull(), f"{name} unknown") for name, measure in measures.items()]
-    numbers = [
-        F.greatest(F.least(F.coalesce(measure.cast("double"), F.lit(0.0)), F.lit(MEASURE_LIMIT)), F.lit(-MEASURE_LIMIT))
-        for measure in measures.values()
-    ]
-    return [F.array_compact(F.array(words)).alias("levels"), *(n.alias(f"x_{name}") for name, n in zip(measures, numbers))]
 
-
-def _with_prior(training: DataFrame, measures: list[str]) -> DataFrame:
+    family: str
+    levels: Mapping[str, ColumnOrName]
+    measures: Mapping[str, Column]
+    offset: Column | None = None
+
+    def fit(self, rows: DataFrame, label: ColumnOrName, path: str) -> None:
+        """Learn from the rows whose label is known."""
+        labelled = rows.select(as_column(label).alias("label"), *self._inputs()).dropna(subset="label")
+        self._fit_inputs(*materialize_measured(labelled, "training", F.count("*")), path)
+
+    def score(self, rows: DataFrame, path: str) -> DataFrame:
+        """The rows with the stored model's `prediction`."""
+        return _predict(rows.select("*", *self._inputs()), path, rows.columns)
+
+    def backtest(
+        self, rows: DataFrame, label: ColumnOrName, is_training: Column, path: str, keep: Sequence[str]
+    ) -> DataFrame:
+        """`fit` on the training rows and `score` the others, computing `rows` only once.
+
+        Returns the columns in `keep` and `prediction`. A row for which `is_training` is null is in neither set.
+        """
+        inputs = rows.select(*keep, as_column(label).alias("label"), is_training.alias("is_training"), *self._inputs())
+        usable = F.col("is_training") & F.col("label").isNotNull()
+        inputs, training_rows = materialize_measured(inputs, "features", F.count_if(usable))
+        self._fit_inputs(inputs.where(usable), training_rows, path)
+        return _predict(inputs.where(~F.col("is_training")), path, keep)
+
+    def _inputs(self) -> list[Column]:
+        words = [F.concat_ws("=", F.lit(name), fold_code(level)) for name, level in self.levels.items()]
+        words += [F.when(measure.isNull(), f"{name} unknown") for name, measure in self.measures.items()]
+        numbers = [_clipped(measure).alias(f"x_{name}") for name, measure in self.measures.items()]
+        offset = F.lit(0.0) if self.offset is None else self.offset
+        return [F.array_compact(F.array(words)).alias("levels"), *numbers, offset.alias("offset")]
+
+    def _fit_inputs(self, training: DataFrame, row_count: int, path: str) -> None:
+        numbers = [f"x_{name}" for name in self.measures]
+        penalty = SHRINKAGE / max(row_count, 1)
+        stages = [
+            CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=MAX_LEVELS),
+            VectorAssembler(inputCols=["indicators", *numbers], outputCol="features"),
+            GeneralizedLinearRegression(
+                family=self.family, offsetCol="offset", weightCol="weight", regParam=penalty, tol=1e-3
+            ),
+        ]
+        Pipeline(stages=stages).fit(_with_prior(training, numbers)).save(path)
+
+
+def _clipped(measure: Column) -> Column:
+    number = F.coalesce(measure.cast("double"), F.lit(0.0))
+    return F.greatest(F.least(number, F.lit(MEASURE_LIMIT)), F.lit(-MEASURE_LIMIT))
+
+
+def _with_prior(training: DataFrame, numbers: list[str]) -> DataFrame:
     """Two all but weightless rows, labelled 0 and 1, keep the fit defined for a new book with one outcome or none."""
     prior = training.sparkSession.range(0, 2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"),
         F.lit(0.0).alias("offset"),
         F.lit(["prior"]).alias("levels"),
-        *(F.lit(0.0).alias(name) for name in measures),
+        *(F.lit(0.0).alias(name) for name in numbers),
         F.lit(1e-3).alias("weight"),
     )
     return training.withColumn("weight", F.lit(1.0)).select(prior.columns).unionByName(prior)
 
 
-def fit(training: DataFrame, rows: int, family: str, path: str) -> None:
-    """Fit `label` on the columns of `design` with an `offset`, over `rows` rows, and store the model at a new path."""
-    measures = [name for name in training.columns if name.startswith("x_")]
-    stages = [
-        CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=MAX_LEVELS),
-        VectorAssembler(inputCols=["indicators", *measures], outputCol="features"),
-        GeneralizedLinearRegression(
-            family=family, offsetCol="offset", weightCol="weight", regParam=SHRINKAGE / max(rows, 1), tol=1e-3
-        ),
-    ]
-    Pipeline(stages=stages).fit(_with_prior(training, measures)).save(path)
-
-
-def score(rows: DataFrame, path: str) -> DataFrame:
-    """Add the stored model's `prediction` to rows with the columns of `design` and an `offset`."""
-    return PipelineModel.load(path).transform(rows).drop("indicators", "features")
-
-
-def backtest(rows: DataFrame, is_training: Column, family: str, path: str) -> DataFrame:
-    """Fit on the labelled training rows and score the others. A row for which `is_training` is null is neither."""
-    usable = is_training & F.col("label").isNotNull()
-    stored, training_rows = materialize_measured(rows, "features", F.count_if(usable))
-    fit(stored.where(usable), training_rows, family, path)
-    return score(stored.where(~is_training), path)
+def _predict(inputs: DataFrame, path: str, keep: Sequence[str]) -> DataFrame:
+    return PipelineModel.load(path).transform(inputs).select(*keep, "prediction")

@@ -26,8 +26,9 @@ def segment_customers(customers: DataFrame, as_of: date, model_path: str, segmen
         F.datediff(F.lit(as_of), "customer_since").alias("tenure_days"),
         "credit_score",
     )
-    measured, count = materialize_measured(measured.dropna(), "customer_measures", F.count("*"))
-    if not count:
+    point = F.struct(MEASURES)
+    measured, differ = materialize_measured(measured.dropna(), "customer_measures", F.min(point) != F.max(point))
+    if not differ:
         return measured.withColumn("segment", F.lit(0))
 
     assemble = VectorAssembler(inputCols=MEASURES, outputCol="measures")
@@ -38,6 +39,7 @@ def segment_customers(customers: DataFrame, as_of: date, model_path: str, segmen
     def cluster(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment").fit(points)
 
-    tightest = min(in_parallel(customers.sparkSession, cluster, range(STARTS)), key=lambda fit: fit.summary.trainingCost)
+    fits = in_parallel(customers.sparkSession, cluster, range(STARTS))
+    tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
     PipelineModel([*scaling.stages, tightest]).save(model_path)
     return PipelineModel.load(model_path).transform(measured).select("customer_id", *MEASURES, "segment")
