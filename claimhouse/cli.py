@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from claimhouse.catalog import ready_made_queries
 from claimhouse.entities import CLAIMS, DATABASE_ENTITIES, POLICY, Entity
 from claimhouse.operators.merge import current_versions, versions_on
+from claimhouse.plans.backfill import backfill
+from claimhouse.plans.bronze import SourceSystem, run_bronze_layer
 from claimhouse.plans.bulk_load import bulk_load
 from claimhouse.plans.gold import GoldRun, reset_gold, run_gold_layer
 from claimhouse.plans.master import run_warehouse
@@ -27,6 +29,7 @@ from claimhouse.sources.database import Database
 from claimhouse.sources.delimited import read_lines
 from claimhouse.sources.loaded import LoadedTables
 from claimhouse.sources.warehouse import Warehouse
+from claimhouse.streaming.catalog import STREAM_JOBS, stream_job
 from claimhouse.vocabulary import FAIL
 
 # The exit code of a run that finished but skipped a table, so that a scheduler can raise an alert.
@@ -41,8 +44,32 @@ def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
     return Warehouse(spark, arguments.warehouse, arguments.buckets)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(ROWS_SHOWN, truncate=False)
+def _sources(spark: SparkSession, arguments: Arguments) -> tuple[SourceSystem, DataFrame]:
+    """The source tables and the files of the customer delivery."""
+    if not (arguments.customers or arguments.archive):
+        raise SystemExit("Name the folder of the customer delivery with --customers.")
+    if arguments.database:
+        source = Database(spark, **json.loads(arguments.database.read_text(encoding="utf-8")))
+    else:
+        source = LoadedTables(spark, arguments.tables) if arguments.tables else Archive(spark, arguments.archive)
+    return source, read_delivery(spark, arguments.customers) if arguments.customers else source.customer_files()
+
+
+def _other_bronze(spark: SparkSession, arguments: Arguments) -> Callable[[Entity], DataFrame] | None:
+    if not arguments.bronze:
+        return None
+    return lambda entity: read_bronze_files(spark.read, f"{arguments.bronze}/{entity.name}", entity)
+
+
+def _silver_options(arguments: Arguments) -> SilverOptions:
+    return SilverOptions(arguments.strict, arguments.lookback_days, arguments.landed_since)
+
+
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(ROWS_SHOWN, truncate=False)
 
 
 def _outcome(silver: Sequence[SilverRun], gold: Sequence[GoldRun]) -> int:
@@ -55,27 +82,21 @@ def _outcome(silver: Sequence[SilverRun], gold: Sequence[GoldRun]) -> int:
 
 def run(spark: SparkSession, arguments: Arguments) -> int:
     """Ingest the sources and load Silver and Gold."""
-    if arguments.database:
-        source = Database(spark, **json.loads(arguments.database.read_text(encoding="utf-8")))
-    else:
-        source = LoadedTables(spark, arguments.tables) if arguments.tables else Archive(spark, arguments.archive)
-    if not (arguments.customers or arguments.archive):
-        raise SystemExit("Name the folder of the customer delivery with --customers.")
-    customers = read_delivery(spark, arguments.customers) if arguments.customers else source.customer_files()
-    options = SilverOptions(arguments.strict, arguments.lookback_days)
-    done = run_warehouse(_warehouse(spark, arguments), source, customers, arguments.at, options)
+    warehouse = _warehouse(spark, arguments)
+    done = run_warehouse(warehouse, *_sources(spark, arguments), arguments.at, _silver_options(arguments))
     return _outcome(done.silver, done.gold)
 
 
-def silver(spark: SparkSession, arguments: Arguments) -> int:
-    """Validate Bronze and load Silver."""
+def bronze(spark: SparkSession, arguments: Arguments) -> None:
+    """Ingest the sources into Bronze."""
+    for landing in run_bronze_layer(_warehouse(spark, arguments), *_sources(spark, arguments), arguments.at):
+        print(f"bronze_{landing.entity.name:<9} {landing.rows:>15,} rows landed")
 
-    def landed_elsewhere(entity: Entity) -> DataFrame:
-        return read_bronze_files(spark, f"{arguments.bronze}/{entity.name}", entity)
 
-    options = SilverOptions(arguments.strict, arguments.lookback_days)
-    bronze = landed_elsewhere if arguments.bronze else None
-    return _outcome(run_silver_layer(_warehouse(spark, arguments), arguments.at.date(), bronze, options), [])
+def silver(spark: SparkSession, arguments: Arguments) -> int:
+    """Validate Bronze and load Silver."""
+    warehouse, options = _warehouse(spark, arguments), _silver_options(arguments)
+    return _outcome(run_silver_layer(warehouse, arguments.at.date(), _other_bronze(spark, arguments), options), [])
 
 
 def gold(spark: SparkSession, arguments: Arguments) -> int:
@@ -83,6 +104,20 @@ def gold(spark: SparkSession, arguments: Arguments) -> int:
     return _outcome([], run_gold_layer(_warehouse(spark, arguments), arguments.at.date()))
 
 
+def history(spark: SparkSession, arguments: Arguments) -> None:
+    """Rebuild policy and claim history from every landing in Bronze."""
+    for entity in (POLICY, CLAIMS):
+        versions = backfill(_warehouse(spark, arguments), entity, _other_bronze(spark, arguments))
+        print(f"{entity.gold_name:<16} {versions:>15,} versions")
+
+
+def stream(spark: SparkSession, arguments: Arguments) -> None:
+    """Keep a table up to date from Bronze files as they arrive."""
+    job = stream_job(_warehouse(spark, arguments), arguments.job)
+    inboxes = {entity: f"{arguments.inboxes}/{entity.name}" for entity in job.inputs}
+    job.start(inboxes, arguments.interval, raw_files=not arguments.parquet).awaitTermination()
+
+
 def reset(spark: SparkSession, arguments: Arguments) -> None:
     """Empty a layer, so that its next load rebuilds it. No file is removed."""
     {"silver": reset_silver, "gold": reset_gold}[arguments.layer](_warehouse(spark, arguments))
@@ -105,6 +140,15 @@ def dashboard(spark: SparkSession, arguments: Arguments) -> None:
         _show(panel.orderBy(panel.columns[0]))
 
 
+def sql(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a Spark SQL statement on the warehouse's tables."""
+    warehouse = _warehouse(spark, arguments)
+    warehouse.register_views()
+    for name in STREAM_JOBS:
+        stream_job(warehouse, name).result().createOrReplaceTempView(f"stream_{name}")
+    _show(spark.sql(arguments.statement), arguments.output)
+
+
 def bulk(spark: SparkSession, arguments: Arguments) -> None:
     """Fill a source table from delimited files."""
     entity = next(entity for entity in DATABASE_ENTITIES if entity.name == arguments.entity)
@@ -114,43 +158,67 @@ def bulk(spark: SparkSession, arguments: Arguments) -> None:
 
 def query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made query on an archive."""
-    rows = ready_made_queries()[arguments.name](spark, arguments.archive)
-    if arguments.output:
-        rows.write.parquet(arguments.output)
-    else:
-        _show(rows)
+    _show(ready_made_queries()[arguments.name](spark, arguments.archive), arguments.output)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="claimhouse", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+def _warehouse_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("warehouse", help="the warehouse's folder")
+    command.add_argument("--buckets", type=int, help="bucket the large tables by key")
 
-    def add(action: Callable, *shared: argparse.ArgumentParser, **options) -> argparse.ArgumentParser:
-        text = action.__doc__
-        command = commands.add_parser(action.__name__, help=text, description=text, parents=shared, **options)
-        command.set_defaults(action=action)
-        return command
 
-    located, dated, lenient = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    located.add_argument("warehouse", help="the warehouse's folder")
-    located.add_argument("--buckets", type=int, help="bucket the large tables by key")
+def _time_argument(command: argparse.ArgumentParser) -> None:
     now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
-    dated.add_argument("--at", type=datetime.fromisoformat, default=now, help="the run's time in UTC (default: now)")
-    lenient.add_argument("--strict", action="store_true", help="stop at an unreadable value")
-    lenient.add_argument("--lookback-days", type=int, default=0, help="also take rows this far behind the mark")
+    command.add_argument("--at", type=datetime.fromisoformat, default=now, help="the run's time in UTC (default: now)")
+
 
-    command = add(run, located, dated, lenient)
+def _source_arguments(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--database", type=Path, help="a JSON file with the JDBC url, options and tables")
     source.add_argument("--tables", help="a folder that the bulk command has filled")
     source.add_argument("--archive", help="a folder of Parquet copies of the sources")
     command.add_argument("--customers", help="the folder of the customer delivery")
 
-    add(silver, located, dated, lenient).add_argument("--bronze", help="a Bronze folder that another tool fills")
-    add(gold, located, dated)
-    add(reset, located).add_argument("layer", choices=["silver", "gold"])
-    add(status, located)
-    add(dashboard, located).add_argument("--as-of", type=date.fromisoformat)
+
+def _silver_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--strict", action="store_true", help="stop at an unreadable value")
+    command.add_argument("--lookback-days", type=int, default=0, help="also take rows this far behind the mark")
+    command.add_argument("--landed-since", type=date.fromisoformat, help="skip the batches landed before this day")
+
+
+def _bronze_argument(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--bronze", help="a Bronze folder that another tool fills, with a subfolder per entity")
+
+
+def _output_argument(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="claimhouse", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(action: Callable, *shared: Callable, **options) -> argparse.ArgumentParser:
+        command = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__, **options)
+        command.set_defaults(action=action)
+        for add_arguments in shared:
+            add_arguments(command)
+        return command
+
+    add(run, _warehouse_arguments, _time_argument, _source_arguments, _silver_arguments)
+    add(bronze, _warehouse_arguments, _time_argument, _source_arguments)
+    add(silver, _warehouse_arguments, _time_argument, _bronze_argument, _silver_arguments)
+    add(gold, _warehouse_arguments, _time_argument)
+    add(history, _warehouse_arguments, _bronze_argument)
+    add(reset, _warehouse_arguments).add_argument("layer", choices=["silver", "gold"])
+    add(status, _warehouse_arguments)
+    add(dashboard, _warehouse_arguments).add_argument("--as-of", type=date.fromisoformat, help="an earlier day")
+    add(sql, _warehouse_arguments, _output_argument).add_argument("statement")
+
+    command = add(stream, _warehouse_arguments)
+    command.add_argument("job", choices=STREAM_JOBS)
+    command.add_argument("inboxes", help="a folder with a subfolder of CSV or JSON files per entity")
+    command.add_argument("--parquet", action="store_true", help="the files are Parquet, as in an archive")
+    command.add_argument("--interval", help='keep running and look for files this often, such as "1 minute"')
 
     command = add(bulk)
     command.add_argument("entity", choices=[entity.name for entity in DATABASE_ENTITIES])
@@ -160,10 +228,9 @@ def _parser() -> argparse.ArgumentParser:
 
     queries = ready_made_queries()
     listing = "\n".join(f"{name}\n    {function.__doc__}" for name, function in queries.items())
-    command = add(query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
+    command = add(query, _output_argument, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
     command.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     command.add_argument("archive")
-    command.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
     return parser
 
 

@@ -16,7 +16,8 @@ from claimhouse.session import materialize, materialize_measured
 
 def _simple_edges(edges: DataFrame, one: str, other: str) -> tuple[DataFrame, int]:
     """Each undirected edge once, without loops, and their number."""
-    ends = edges.where(F.col(one) != F.col(other)).select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    links = edges.where(F.col(one) != F.col(other))
+    ends = links.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
     return materialize_measured(ends.distinct(), "edges", F.count("*"))
 
 

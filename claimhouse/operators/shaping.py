@@ -74,11 +74,12 @@ def newer_than(rows: DataFrame, mark: datetime, column: str = "modified_date") -
     return rows.where(may_be_newer & (read_date(value) > F.lit(day)))
 
 
-def landed_through(rows: DataFrame, day: date) -> DataFrame:
+def landed_through(rows: DataFrame, day: date, since: date | None = None) -> DataFrame:
     """The rows that had landed by the end of a day. A snapshot has no landing times and is always seen whole."""
     if "landed_at" not in rows.columns:
         return rows
-    return rows.where(F.col("landed_at") < F.date_add(F.lit(day), 1).cast("timestamp_ntz"))
+    rows = rows.where(F.col("landed_at") < F.date_add(F.lit(day), 1).cast("timestamp_ntz"))
+    return rows if since is None else rows.where(F.col("landed_at") >= F.lit(since).cast("timestamp_ntz"))
 
 
 def stamp_load_date(rows: DataFrame, column: str, run_date: date) -> DataFrame:

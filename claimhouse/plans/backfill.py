@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimhouse.entities import CLAIMS, POLICY
+from claimhouse.entities import CLAIMS, POLICY, Entity
 from claimhouse.operators.joins import as_of_lookup
 from claimhouse.operators.records import landed_records
 from claimhouse.operators.versions import build_versions, successive_states
 from claimhouse.schemas import DIMENSION_KEYS
+from claimhouse.sources.warehouse import Warehouse
 
 
 def policy_history(bronze_policy: DataFrame) -> DataFrame:
@@ -26,3 +29,15 @@ def claim_history(bronze_claims: DataFrame, bronze_policy: DataFrame) -> DataFra
     keys = policy_states.select("policy_id", "landed_at", *DIMENSION_KEYS)
     keyed = as_of_lookup(versions, keys, "policy_id", row_id="claim_id", at="opened_at", since="landed_at")
     return keyed.select(CLAIMS.history.names)
+
+
+def backfill(warehouse: Warehouse, entity: Entity, bronze: Callable[[Entity], DataFrame] | None = None) -> int:
+    """Replace the rebuilt history of policies or claims, and return its number of versions.
+
+    `bronze` gives an entity's rows if they are not the warehouse's own.
+    """
+    if not entity.tracked:
+        raise ValueError(f"{entity.gold_name} keeps no history.")
+    bronze = bronze or warehouse.bronze
+    versions = claim_history(bronze(CLAIMS), bronze(POLICY)) if entity is CLAIMS else policy_history(bronze(POLICY))
+    return warehouse.rebuilt_history(entity).replace(versions)["rows"]

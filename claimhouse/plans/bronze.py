@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimhouse.entities import CUSTOMER, DATABASE_ENTITIES, Entity
 from claimhouse.operators.shaping import to_text
-from claimhouse.session import in_parallel
+from claimhouse.session import in_parallel, side_by_side
 from claimhouse.sources.bronze_files import batch_name, batch_name_of_row
 from claimhouse.sources.customer_feed import is_unparsed_line, to_landed_lines
 from claimhouse.sources.warehouse import Warehouse
@@ -21,7 +21,7 @@ logger = logging.getLogger(__name__)
 
 
 class SourceSystem(Protocol):
-    """Where the four source tables come from: a `Database` or an `Archive`."""
+    """Where the four source tables come from: a `Database`, `LoadedTables` or an `Archive`."""
 
     def extract(self, entity: Entity, after: datetime | None = None) -> DataFrame: ...
 
@@ -85,6 +85,18 @@ def ingest_customers(warehouse: Warehouse, files: DataFrame, run_time: datetime)
     return Landing(CUSTOMER, landed["rows"] - landed["unparsed"], unparsed_files=landed["unparsed"])
 
 
+def run_bronze_layer(
+    warehouse: Warehouse, source: SourceSystem, customer_files: DataFrame, run_time: datetime
+) -> list[Landing]:
+    """Ingest the source tables and the customer delivery side by side."""
+    tables, customers = side_by_side(
+        warehouse.spark,
+        lambda: ingest_tables(warehouse, source, run_time),
+        lambda: ingest_customers(warehouse, customer_files, run_time),
+    )
+    return [*tables, customers]
+
+
 def import_landings(warehouse: Warehouse, entity: Entity, landed: DataFrame) -> int:
     """Store policy or claim rows that were landed elsewhere, one CSV batch per second of their landed_at.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimhouse.entities import Entity
 from claimhouse.operators.dedup import first_per_key
 from claimhouse.schemas import MONEY
-from claimhouse.session import in_parallel
+from claimhouse.session import side_by_side
 from claimhouse.sources.delimited import parse_lines
 from claimhouse.sources.loaded import REJECTED_LINES, LoadedTables
 
@@ -42,12 +42,12 @@ def bulk_load(target: LoadedTables, entity: Entity, lines: DataFrame, delimiter:
     measures = {"max_modified": F.max("modified_date")}
     if entity.source[entity.amount].dataType == MONEY:
         measures["amount_total"] = F.sum(entity.amount)
-    steps = [
+    loaded, rejected, line_count = side_by_side(
+        target.spark,
         lambda: target.table(entity).replace(records, **measures),
         lambda: target.rejected(entity).replace(rejects),
         lines.count,
-    ]
-    loaded, rejected, line_count = in_parallel(target.spark, lambda step: step(), steps)
+    )
     return BulkLoad(
         entity=entity.name,
         loaded_rows=loaded["rows"],

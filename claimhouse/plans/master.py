@@ -8,10 +8,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from claimhouse.plans.bronze import Landing, SourceSystem, ingest_customers, ingest_tables
+from claimhouse.plans.bronze import Landing, SourceSystem, run_bronze_layer
 from claimhouse.plans.gold import GoldRun, run_gold_layer
 from claimhouse.plans.silver import SilverOptions, SilverRun, run_silver_layer
-from claimhouse.session import in_parallel
 from claimhouse.sources.warehouse import Warehouse
 
 
@@ -38,11 +37,7 @@ def run_warehouse(
     """
     run_id = uuid.uuid4().hex
     warehouse.create()
-    ingests = [
-        lambda: ingest_tables(warehouse, source, run_time),
-        lambda: [ingest_customers(warehouse, customer_files, run_time)],
-    ]
-    tables, customers = in_parallel(warehouse.spark, lambda ingest: ingest(), ingests)
+    bronze = run_bronze_layer(warehouse, source, customer_files, run_time)
     silver = run_silver_layer(warehouse, run_time.date(), options=options, run_id=run_id)
     gold = run_gold_layer(warehouse, run_time.date(), run_id)
-    return WarehouseRun(run_id, tables + customers, silver, gold)
+    return WarehouseRun(run_id, bronze, silver, gold)

@@ -17,7 +17,7 @@ from claimhouse.operators.merge import versions_on
 from claimhouse.operators.records import cleanse, latest_raw
 from claimhouse.operators.shaping import landed_through, stack
 from claimhouse.periods import NEXT_INGEST, VALUATION_DATE, YEAR_END_RUNS
-from claimhouse.plans.backfill import claim_history, policy_history
+from claimhouse.plans.backfill import backfill, claim_history, policy_history
 from claimhouse.plans.bronze import (
     Landing,
     import_landings,
@@ -31,14 +31,15 @@ from claimhouse.plans.gold import GoldRun, load_gold, reset_gold, run_gold_layer
 from claimhouse.plans.master import run_warehouse
 from claimhouse.plans.silver import SilverRun, advance_mark, load_silver, reset_silver, run_silver_layer, write_silver
 from claimhouse.quality.comparison import reconcile
-from claimhouse.quality.integrity import history_audit
+from claimhouse.quality.integrity import history_audit, stale_dimension_keys
 from claimhouse.reports.dashboard import executive_summary
 from claimhouse.schemas import COUNT, DATE, INT, TEXT, TIME, TOTAL, columns
 from claimhouse.session import in_parallel, scratch_folder, small_frame
 from claimhouse.sources.archive import Archive
-from claimhouse.sources.customer_feed import flat_records
+from claimhouse.sources.customer_feed import delivery_report, flat_records
+from claimhouse.sources.delimited import parse_lines
 from claimhouse.sources.loaded import LoadedTables
-from claimhouse.sources.tables import Table, store_in_scratch
+from claimhouse.sources.tables import Table
 from claimhouse.sources.warehouse import Warehouse
 
 
@@ -85,6 +86,17 @@ def source_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, loads, entity=TEXT, **counts, max_modified=DATE, amount_total=TOTAL)
 
 
+def source_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the opening files that a bulk load would set aside, each with the first problem found in it."""
+    archive = Archive(spark, data_dir)
+
+    def rejected(entity: Entity) -> DataFrame:
+        lines = parse_lines(entity, archive.opening_lines(entity)).withColumnRenamed("position", "line_no")
+        return lines.select(F.lit(entity.name).alias("entity"), "file_name", "line_no", "problem").dropna()
+
+    return stack(map(rejected, DATABASE_ENTITIES))
+
+
 def bronze_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the four source tables under the archive's marks, and describe the files as they read back."""
     warehouse, archive = _open(spark, data_dir)
@@ -114,6 +126,11 @@ def bronze_customer_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_records(warehouse.bronze_table(CUSTOMER).read())
 
 
+def customer_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each file of the waiting customer delivery, whether it can be parsed and how many records it brings."""
+    return delivery_report(Archive(spark, data_dir).customer_files())
+
+
 def bronze_agent_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the agent table as a CSV snapshot, and read it back as text."""
     warehouse, archive = _open(spark, data_dir)
@@ -239,12 +256,16 @@ def customer_contact_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
 # Gold
 
 
-def _gold_table(spark: SparkSession, data_dir: str, entity: Entity, *also_needs: Entity) -> DataFrame:
+def _loaded_to_gold(spark: SparkSession, data_dir: str, entity: Entity, *also_needs: Entity) -> Warehouse:
     warehouse, archive = _open(spark, data_dir)
     for run_date in _run_dates(entity):
         _load_silver(warehouse, archive, [entity, *also_needs], run_date)
         load_gold(warehouse, entity, run_date)
-    return warehouse.gold(entity).read()
+    return warehouse
+
+
+def _gold_table(spark: SparkSession, data_dir: str, entity: Entity, *also_needs: Entity) -> DataFrame:
+    return _loaded_to_gold(spark, data_dir, entity, *also_needs).gold(entity).read()
 
 
 def dim_coverage_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,15 +349,26 @@ def gold_reset_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(map(describe, ENTITIES, rows_before, rows_after_reset, widths))
 
 
+def _backfilled(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    warehouse, archive = _open(spark, data_dir)
+    backfill(warehouse, entity, archive.bronze)
+    return warehouse.rebuilt_history(entity).read()
+
+
 def dim_policy_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policy history rebuilt from every landing in one job, as stored."""
-    return store_in_scratch(policy_history(Archive(spark, data_dir).bronze(POLICY)), POLICY.gold_name).read()
+    return _backfilled(spark, data_dir, POLICY)
 
 
 def fact_claims_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim history with its dimension keys, rebuilt from every landing in one job, as stored."""
-    archive = Archive(spark, data_dir)
-    return store_in_scratch(claim_history(archive.bronze(CLAIMS), archive.bronze(POLICY)), CLAIMS.gold_name).read()
+    return _backfilled(spark, data_dir, CLAIMS)
+
+
+def gold_stale_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension keys of current claims that no longer are their policy's after the year-end loads."""
+    warehouse = _loaded_to_gold(spark, data_dir, CLAIMS, POLICY)
+    return stale_dimension_keys(warehouse.gold(CLAIMS).read_partition(1), warehouse.silver(POLICY).read())
 
 
 def gold_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:

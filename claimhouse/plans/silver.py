@@ -26,16 +26,19 @@ from claimhouse.vocabulary import PASS
 
 @dataclass(frozen=True)
 class SilverOptions:
-    """How lenient a Silver load is.
+    """How lenient a Silver load is, and how far back it looks.
 
     Attributes:
         strict: Stop at an unreadable value, changing nothing, instead of loading it as null.
         lookback_days: Also take rows this many days behind the mark. Edit dates have no time of day, so with 0 an
             edit made later on the mark's own day is missed. Taking a row again changes only its load date.
+        landed_since: In a run of the layer, neither validate nor load what landed before this day. Old batches are
+            then not even opened, and a bad one no longer fails every later run. All of them must have been loaded.
     """
 
     strict: bool = False
     lookback_days: int = 0
+    landed_since: date | None = None
 
 
 @dataclass(frozen=True)
@@ -114,8 +117,8 @@ def run_silver_layer(
 
     A run sees the rows landed through its day. `bronze` gives an entity's rows if they are not the warehouse's own.
     """
-    spark = warehouse.spark
-    seen = {entity: landed_through((bronze or warehouse.bronze)(entity), run_date) for entity in ENTITIES}
+    spark, bronze = warehouse.spark, bronze or warehouse.bronze
+    seen = {entity: landed_through(bronze(entity), run_date, options.landed_since) for entity in ENTITIES}
     verdicts = dict(zip(seen, in_parallel(spark, lambda entity: verdict(validate_bronze(entity, seen[entity])), seen)))
     log_failures(warehouse.validation_log, BRONZE_GATE, verdicts, run_id or uuid.uuid4().hex, run_date)
 

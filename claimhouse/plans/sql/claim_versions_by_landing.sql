@@ -2,7 +2,8 @@
 -- uses: dated_claims
 WITH states AS (
     SELECT s.*, l.landed_at AS seen_at,
-           (s.claim_status, coalesce(s.reserve_amount, 0), coalesce(s.settlement_amount, 0), coalesce(s.fraud_flag, 'N'))
+           (s.claim_status, coalesce(s.reserve_amount, 0), coalesce(s.settlement_amount, 0),
+            coalesce(s.fraud_flag, 'N'))
                AS tracked
     FROM dated_claims l JOIN dated_claims s ON s.claim_id = l.claim_id AND s.landed_at <= l.landed_at
     QUALIFY row_number() OVER (PARTITION BY l.claim_id, l.landed_at ORDER BY s.modified_date DESC, s.landed_at DESC) = 1

@@ -2,7 +2,8 @@
 WITH states AS (
     SELECT s.*, (s.annual_premium, s.policy_status, s.coverage_limit) AS tracked, l.landed_at AS seen_at
     FROM dated_policies l JOIN dated_policies s ON s.policy_id = l.policy_id AND s.landed_at <= l.landed_at
-    QUALIFY row_number() OVER (PARTITION BY l.policy_id, l.landed_at ORDER BY s.modified_date DESC, s.landed_at DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY l.policy_id, l.landed_at ORDER BY s.modified_date DESC, s.landed_at DESC) = 1
 ),
 openings AS (
     FROM states QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY policy_id ORDER BY seen_at)

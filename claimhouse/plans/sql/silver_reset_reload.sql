@@ -4,7 +4,8 @@ WITH reloaded(table_name, n, mark, amount) AS (
     UNION ALL SELECT 'agent', count(*), NULL, coalesce(sum(ytd_premium_written), 0) FROM current_agents
     UNION ALL SELECT 'customer', count(*), coalesce(max(modified_date), DATE '1900-01-01'), NULL
     FROM current_customers WHERE modified_date > DATE '1900-01-01'
-    UNION ALL SELECT 'policy', count(*), coalesce(max(modified_date), DATE '1900-01-01'), coalesce(sum(annual_premium), 0)
+    UNION ALL SELECT 'policy', count(*), coalesce(max(modified_date), DATE '1900-01-01'),
+                     coalesce(sum(annual_premium), 0)
     FROM current_policies WHERE modified_date > DATE '1900-01-01'
     UNION ALL
     SELECT 'claims', count(*), coalesce(max(modified_date), DATE '1900-01-01'), coalesce(sum(settlement_amount), 0)

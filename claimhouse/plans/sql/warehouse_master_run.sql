@@ -17,7 +17,8 @@ SELECT entity, count(source) AS bronze_rows,
        CASE WHEN bool_and(coalesce(good AND trim(id, ' ') <> '', false)) THEN 'PASS' ELSE 'FAIL' END AS bronze_status,
        CASE WHEN bronze_status = 'PASS' THEN count(DISTINCT id) FILTER (loads) ELSE 0 END AS silver_rows,
        CASE WHEN silver_rows > 0 THEN 'PASS' ELSE 'FAIL' END AS silver_status, silver_rows AS gold_rows,
-       (CASE WHEN entity IN ('agent', 'customer') THEN NULL WHEN silver_rows > 0 THEN coalesce(sum(amount), 0) ELSE 0 END)
+       (CASE WHEN entity IN ('agent', 'customer') THEN NULL
+             WHEN silver_rows > 0 THEN coalesce(sum(amount), 0) ELSE 0 END)
            ::DECIMAL(25, 2) AS gold_amount
 FROM (VALUES ('coverage'), ('agent'), ('customer'), ('policy'), ('claims')) names(entity)
 LEFT JOIN landed ON source = entity

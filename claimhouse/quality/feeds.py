@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from claimhouse.entities import CLAIMS, CUSTOMER, POLICY, Entity
 from claimhouse.functions.measures import count_total, distinct_sketch
 from claimhouse.functions.text import blank_to_null, is_blank, is_filled, is_sentinel
+from claimhouse.operators.dedup import thin_hot_keys
 from claimhouse.operators.records import keyed_rows, latest_records
 from claimhouse.operators.shaping import stack
 from claimhouse.sources.marks import NEVER_LOADED
@@ -68,11 +69,14 @@ def late_rows(entity: Entity, bronze: DataFrame) -> DataFrame:
     # One row per landing, so this unpartitioned window does not grow with the data.
     earlier_landings = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
     mark = F.coalesce(F.max("latest").over(earlier_landings), F.lit(NEVER_LOADED.date()))
-    marks = rows.groupBy("landed_at").agg(F.max("modified_date").alias("latest")).select("landed_at", mark.alias("mark"))
+    landings = rows.groupBy("landed_at").agg(F.max("modified_date").alias("latest"))
+    marks = landings.select("landed_at", mark.alias("mark"))
 
     first_landing = F.min("landed_at").over(Window.partitionBy(entity.key, "modified_date"))
     per_day = (
-        rows.distinct()
+        thin_hot_keys(rows, entity.key, "landed_at", ["modified_date"])
+        .repartition(entity.key)
+        .distinct()
         .withColumn("is_unseen", F.col("landed_at") == first_landing)
         .groupBy("landed_at", "modified_date")
         .agg(F.count("*").alias("rows"), F.count_if("is_unseen").alias("unseen"))

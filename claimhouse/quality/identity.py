@@ -24,16 +24,16 @@ def _shared_contact_links(contacts: DataFrame, max_holders: int) -> DataFrame:
     holders = Window.partitionBy(*contact)
     return (
         top_per_key(held, contact, [F.asc("customer_id")], max_holders + 1, "place")
-        .select("customer_id", F.min("customer_id").over(holders).alias("first"), F.max("place").over(holders).alias("n"))
-        .where(F.col("n") <= max_holders)
-        .drop("n")
+        .withColumns({"first_holder": F.min("customer_id").over(holders), "holders": F.max("place").over(holders)})
+        .where(F.col("holders") <= max_holders)
+        .select("customer_id", "first_holder")
     )
 
 
 def identity_clusters(customers: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """Each customer with the least id and the size of the group that shared emails and phones connect them to."""
-    contacts = customers.select("customer_id", normalize_email("email").alias("email"), phone_digits("phone").alias("phone"))
-    contacts = materialize(contacts, "contacts")
+    email, phone = normalize_email("email").alias("email"), phone_digits("phone").alias("phone")
+    contacts = materialize(customers.select("customer_id", email, phone), "contacts")
     clusters = connected_components(_shared_contact_links(contacts, max_holders))
     return contacts.join(clusters.withColumnRenamed("node", "customer_id"), "customer_id", "left").select(
         "customer_id",

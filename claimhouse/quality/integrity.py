@@ -13,7 +13,7 @@ from claimhouse.functions.text import blank_to_null
 from claimhouse.operators.joins import with_policy
 from claimhouse.operators.merge import OPEN_END
 from claimhouse.operators.shaping import stack
-from claimhouse.schemas import TEXT, columns
+from claimhouse.schemas import DIMENSION_KEYS, TEXT, columns
 from claimhouse.session import small_frame
 from claimhouse.vocabulary import CANCELLED
 
@@ -38,6 +38,25 @@ def claims_on_cancelled(claims: DataFrame, policies: DataFrame) -> DataFrame:
     )
 
 
+def stale_dimension_keys(fact: DataFrame, policies: DataFrame) -> DataFrame:
+    """One row per current claim and dimension key that differs from its policy's.
+
+    A version keeps the keys that it was opened with. So a claim that came before its policy, or whose policy moved
+    to another agent, is reported under the wrong one until its status, amounts or fraud flag next change.
+    """
+    keys = [
+        F.struct(
+            F.lit(name).alias("key_name"),
+            F.col(name).alias("on_claim"),
+            F.col(f"policy.{name}").alias("on_policy"),
+        )
+        for name in DIMENSION_KEYS
+    ]
+    joined = with_policy(fact, policies, F.struct(*DIMENSION_KEYS).alias("policy"))
+    compared = joined.select("claim_id", "policy_id", F.inline(F.array(keys)))
+    return compared.where(~F.col("on_claim").eqNullSafe(F.col("on_policy")))
+
+
 def _links_from(children: DataFrame, links: Mapping[str, str]) -> DataFrame:
     pairs = [F.struct(F.lit(link).alias("link"), blank_to_null(column).alias("id")) for column, link in links.items()]
     return children.select(F.inline(F.array(pairs)), F.lit(True).alias("is_child"))

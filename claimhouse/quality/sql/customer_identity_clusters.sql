@@ -4,7 +4,8 @@ WITH RECURSIVE contacts AS (
         SELECT customer_id, 'email' AS kind, lower(trim(email, ' ')) AS contact
         FROM current_customers WHERE trim(email, ' ') <> ''
         UNION ALL
-        SELECT customer_id, 'phone', phone FROM current_customers WHERE regexp_full_match(phone, '\(\d{3}\) \d{3}-\d{4}')
+        SELECT customer_id, 'phone', phone FROM current_customers
+        WHERE regexp_full_match(phone, '\(\d{3}\) \d{3}-\d{4}')
     )
     QUALIFY count(*) OVER (PARTITION BY kind, contact) <= 5
 ),

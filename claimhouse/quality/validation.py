@@ -92,7 +92,7 @@ def failure_records(checks: DataFrame, gate: Gate) -> DataFrame:
         "expected_value": F.lit(None).cast("string"),
         "actual_value": F.lit(f"check_status = {FAIL}"),
         "error_message": F.format_string(message, "entity", "row_count", "null_pk"),
-        "logged_at": F.localtimestamp(),
+        "logged_at": F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()),
     }
     return checks.where(F.col("check_status") == FAIL).withColumns(details).select(VALIDATION_LOG.names)
 

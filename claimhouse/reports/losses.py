@@ -25,7 +25,8 @@ def star_mart(
 
     The outer dimensions are joined to policies, so that the claims are shuffled only once.
     """
-    of_claim = ["claim_id", "policy_id", "loss_date", "peril_type", "claim_status", "reserve_amount", "settlement_amount"]
+    amounts = ["reserve_amount", "settlement_amount"]
+    of_claim = ["claim_id", "policy_id", "loss_date", "peril_type", "claim_status", *amounts]
     attributes = ["line_of_business", "policy_status", "risk_state", *DIMENSION_KEYS]
     dimensions = [
         customers.select("customer_id", "risk_tier", "credit_score", F.col("address_state").alias("customer_state")),

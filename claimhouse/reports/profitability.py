@@ -101,7 +101,8 @@ def earned_premium(policies: DataFrame, as_of: date, by: str = "line_of_business
     )
     first_month, last_month = F.trunc("effective_date", "month"), F.trunc(F.date_sub("end", 1), "month")
     offsets = F.sequence(F.lit(0), F.months_between(last_month, first_month).cast("int"))
-    months = pools.withColumn("offset", F.explode(offsets)).withColumn("month_start", F.add_months(first_month, "offset"))
+    months = pools.withColumn("offset", F.explode(offsets))
+    months = months.withColumn("month_start", F.add_months(first_month, "offset"))
 
     next_month = F.add_months("month_start", 1)
     days = F.datediff(F.least("end", next_month), F.greatest("effective_date", "month_start"))

@@ -57,8 +57,8 @@ def renewal_chains(policies: DataFrame) -> DataFrame:
         .agg(F.min("policy_id").alias("previous_policy_id"))
     )
     linked = lookup(terms, predecessors, [*RISK, "effective_date"], "policy_id")
-    chains = chain_roots(linked.select("policy_id", "previous_policy_id", "annual_premium"), "policy_id", "previous_policy_id")
-    return chains.select(
+    nodes = linked.select("policy_id", "previous_policy_id", "annual_premium")
+    return chain_roots(nodes, "policy_id", "previous_policy_id").select(
         "policy_id",
         "previous_policy_id",
         F.col("root.policy_id").alias("first_policy_id"),

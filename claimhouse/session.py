@@ -76,6 +76,11 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
     return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """`in_parallel` for steps that each do something different."""
+    return in_parallel(spark, lambda step: step(), steps)
+
+
 def small_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType) -> DataFrame:
     """A few records, such as a run report, as a DataFrame. Going through Arrow starts no Python worker."""
     table = pa.table({name: [record.get(name) for record in records] for name in schema.names})

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.entities import CUSTOMER, Entity
 from claimhouse.functions.text import ColumnOrName
 from claimhouse.operators.shaping import flatten
 from claimhouse.schemas import CUSTOMER_JSON, CUSTOMER_JSON_PATHS
-from claimhouse.sources.formats import CSV, JSON_LINES
+from claimhouse.sources.formats import CSV, JSON_LINES, Reader
 from claimhouse.sources.marks import NEVER_LOADED
 
 
@@ -37,16 +37,26 @@ def landing_time(name_or_path: ColumnOrName) -> Column:
     return F.when(stamp != "", F.to_timestamp_ntz(stamp, F.lit("yyyyMMddHHmmss"))).otherwise(moment(NEVER_LOADED))
 
 
-def read_bronze_files(spark: SparkSession, path: str, entity: Entity, json_arrays: bool = True) -> DataFrame:
-    """All files under a folder as one entity's flat Bronze rows.
+def read_bronze_files(
+    reader: Reader, path: str, entity: Entity, json_arrays: bool = True, line_end: str | None = None
+) -> DataFrame:
+    """All files under a folder as one entity's flat Bronze rows: nested JSON for customers, else CSV with headers.
 
-    Customers are nested JSON: one array per file, or with `json_arrays=False` one record per line. The others are
-    CSV files with headers. An incremental entity takes landed_at from the batch name in each file's path.
+    An incremental entity takes landed_at from the batch name in each file's path.
+
+    Args:
+        reader: `spark.read` or `spark.readStream`.
+        json_arrays: Each JSON file holds one array of records, and not one record per line.
+        line_end: How the CSV lines end. By default Spark detects that in each file, but in a CRLF file it then
+            also reads a CRLF inside a value as LF.
     """
     if entity is CUSTOMER:
-        rows = JSON_LINES.read(spark, [path], CUSTOMER_JSON, multiLine=json_arrays, recursiveFileLookup=True)
+        reader = JSON_LINES.read(reader, CUSTOMER_JSON).option("multiLine", json_arrays)
     else:
-        rows = CSV.read(spark, [path], entity.bronze, recursiveFileLookup=True)
+        reader = CSV.read(reader, entity.bronze)
+        if line_end:
+            reader = reader.option("lineSep", line_end)
+    rows = reader.load(path, recursiveFileLookup=True)
     if entity.incremental:
         rows = rows.withColumn("landed_at", landing_time("_metadata.file_path"))
     return flatten(rows, CUSTOMER_JSON_PATHS) if entity is CUSTOMER else rows

@@ -38,6 +38,12 @@ def is_array_of_objects(body: Column) -> Column:
     return F.coalesce(F.exists(F.array(parts), has_right_shape), F.lit(False))
 
 
+def delivery_report(files: DataFrame) -> DataFrame:
+    """Each file's name, size in bytes and number of records, which is null if it cannot be parsed."""
+    records = F.when(is_array_of_objects(F.col("body")), F.json_array_length("body"))
+    return files.select("file_name", F.octet_length("body").alias("size_in_bytes"), records.alias("record_count"))
+
+
 def to_landed_lines(files: DataFrame) -> DataFrame:
     """One line of JSON per record, with all of its fields. Unlike the arrays, such files can be split."""
     body = F.col("body")

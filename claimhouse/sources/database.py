@@ -45,9 +45,16 @@ class Database:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**{"url": self.url, "fetchsize": "10000", **self.options})
 
+    def _quoted_column(self, table: str, name: str) -> str:
+        """A column's name in the case and the quotes of this database."""
+        spellings = {column.lower(): column for column in self._reader().option("dbtable", table).load().columns}
+        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        return dialect.quoteIdentifier(spellings[name])
+
     def _date_ranges(self, table: str, after: datetime | None) -> dict[str, object]:
         """Options that split the wanted days evenly. Spark leaves the outer ranges open, so no row is missed."""
-        bounds = f"SELECT MIN(modified_date) AS first_day, MAX(modified_date) AS last_day FROM {table}"
+        modified = self._quoted_column(table, "modified_date")
+        bounds = f"SELECT MIN({modified}) AS first_day, MAX({modified}) AS last_day FROM {table}"
         first, last = self._reader().option("query", bounds).load().first()
         if first is not None and after is not None:
             first = max(first, after.date())

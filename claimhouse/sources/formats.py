@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -16,8 +20,9 @@ class FileFormat:
     read_options: Mapping[str, object] = field(default_factory=dict)
     write_options: Mapping[str, object] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType, **options: object) -> DataFrame:
-        return spark.read.options(**{**self.read_options, **options}).load(list(paths), self.reader, schema)
+    def read(self, reader: Reader, schema: StructType) -> Reader:
+        """Set up `spark.read` or `spark.readStream` for this format."""
+        return reader.format(self.reader).schema(schema).options(**self.read_options)
 
     def write(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.writer).options(**self.write_options)
@@ -30,7 +35,15 @@ PARQUET = FileFormat("parquet", "parquet")
 CSV = FileFormat(
     "csv",
     "csv",
-    read_options={"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"},
+    read_options={
+        "header": True,
+        "escape": '"',
+        # Left unset, this is the NUL character, and the parser drops it from values.
+        "charToEscapeQuoteEscaping": '"',
+        "multiLine": True,
+        "enforceSchema": False,
+        "mode": "FAILFAST",
+    },
     write_options={
         "header": True,
         "escape": '"',

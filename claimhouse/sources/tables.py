@@ -165,10 +165,10 @@ class Table:
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], schema)
-        paths = [self._root / folder for folder in folders]
+        reader, paths = self._format.read(self.spark.read, schema), [self._root / folder for folder in folders]
         if self._partition_by:
-            return self._format.read(self.spark, paths, schema, basePath=self._root.path).select(schema.names)
-        return self._format.read(self.spark, paths, schema)
+            return reader.load(paths, basePath=self._root.path).select(schema.names)
+        return reader.load(paths)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         self._format.write(rows).save(path, partitionBy=self._partition_by)

@@ -64,6 +64,10 @@ class Warehouse:
         partition_by = "is_current" if entity.tracked else None
         return self._keyed_table(entity, f"gold/{entity.gold_name}", entity.gold, partition_by)
 
+    def rebuilt_history(self, entity: Entity) -> Table:
+        """What a backfill leaves: policy or claim versions by landing, where Gold has them by load."""
+        return Table(self.spark, f"{self.path}/history/{entity.gold_name}", entity.history)
+
     def _keyed_table(self, entity: Entity, name: str, schema: StructType, partition_by: str | None = None) -> Table:
         if self.buckets and entity.incremental:
             return BucketedTable(self.spark, f"{self.path}/{name}", schema, self.buckets, partition_by)

@@ -17,9 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimhouse.entities import Entity
 from claimhouse.operators.shaping import stack
-from claimhouse.schemas import pick
 from claimhouse.session import in_parallel
 from claimhouse.sources.archive import flat_rows, landed_schema
+from claimhouse.sources.bronze_files import read_bronze_files
 from claimhouse.sources.tables import Draft, Table
 
 # By default Spark ignores a file that is a week older than the newest one. A late landing must still count.
@@ -42,7 +42,7 @@ class Update:
 class StreamJob(ABC):
     """A job whose tables and checkpoint all live under one folder, and belong together."""
 
-    # The columns that the job reads from each entity's landed Parquet files.
+    # The flat Bronze columns that the job reads of each entity.
     inputs: Mapping[Entity, Sequence[str]]
 
     def __init__(self, spark: SparkSession, path: str):
@@ -81,22 +81,32 @@ class StreamJob(ABC):
             update.table.compact()
 
     def start(
-        self, inboxes: Mapping[Entity, str], interval: str | None = None, max_files_per_batch: int | None = None
+        self,
+        inboxes: Mapping[Entity, str],
+        interval: str | None = None,
+        max_files_per_batch: int | None = None,
+        raw_files: bool = False,
     ) -> StreamingQuery:
         """Process the files under each entity's inbox that the checkpoint has not seen.
 
-        The query ends when it has caught up, unless it is to look for more every `interval`, such as "1 minute".
-        Move each landing into its inbox as a whole folder. `max_files_per_batch` can cut a landing in two, so it
-        is only for the jobs that accept any batches.
+        Move each landing into its inbox in one step, as a single file or a whole folder.
+
+        Args:
+            interval: How often to look for more, such as "1 minute". Without it the query ends once it has caught up.
+            max_files_per_batch: This can cut a landing in two, so it is only for the jobs that accept any batches.
+            raw_files: The files are CSV or JSON as `read_bronze_files` takes them, not Parquet as in an archive.
         """
         options = {"recursiveFileLookup": True, "maxFileAge": ANY_FILE_AGE}
         if max_files_per_batch:
             options["maxFilesPerTrigger"] = max_files_per_batch
 
         def read(entity: Entity) -> DataFrame:
-            schema = pick(landed_schema(entity), *self.inputs[entity])
-            landed = self.spark.readStream.schema(schema).options(**options).parquet(inboxes[entity])
-            return flat_rows(entity, landed).withColumn("entity", F.lit(entity.name))
+            reader = self.spark.readStream.options(**options)
+            if raw_files:
+                rows = read_bronze_files(reader, inboxes[entity], entity)
+            else:
+                rows = flat_rows(entity, reader.schema(landed_schema(entity)).parquet(inboxes[entity]))
+            return rows.select(*self.inputs[entity], F.lit(entity.name).alias("entity"))
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stack(map(read, self.inputs)).writeStream.foreachBatch(self.process).trigger(**trigger)

@@ -10,7 +10,6 @@ from claimhouse.operators.joins import prefilter, with_dimension_keys
 from claimhouse.operators.records import cleanse, landed_records, latest_raw, recency
 from claimhouse.operators.versions import build_versions
 from claimhouse.schemas import DATE, TEXT, TIME, extend
-from claimhouse.sources.archive import landed_schema
 from claimhouse.sources.tables import Table
 from claimhouse.sources.upserts import UpsertTable
 from claimhouse.streaming.job import StreamJob, Update
@@ -22,7 +21,7 @@ class SilverUpsert(StreamJob):
     def __init__(self, spark: SparkSession, path: str, entity: Entity):
         super().__init__(spark, path)
         self.entity = entity
-        self.inputs = {entity: landed_schema(entity).names}
+        self.inputs = {entity: [*entity.source.names, "landed_at"]}
 
         # Where raw values break ties, those that cleansing alters are stored as well, for later batches to meet.
         tie_breakers = [name for name in recency(entity) if name not in ("modified_date", "landed_at")]
@@ -55,7 +54,7 @@ class _History(StreamJob):
     def __init__(self, spark: SparkSession, path: str, entity: Entity):
         super().__init__(spark, path)
         self.entity = entity
-        self.inputs = {entity: landed_schema(entity).names}
+        self.inputs = {entity: [*entity.source.names, "landed_at"]}
         schema = extend(entity.history, modified_date=DATE, landed_at=TIME)
         self.table = UpsertTable(spark, f"{self.path}/{entity.gold_name}", schema, [entity.key, "version_no"])
 

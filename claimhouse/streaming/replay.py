@@ -28,7 +28,8 @@ def replay(job: StreamJob, landed: Callable[[Entity], DataFrame], waves: int = 3
     Each wave is one batch, after which the job stops and is started again from its checkpoint.
     """
     root = Folder(job.spark, job.path)
-    feeds = {entity: landed(entity).select(*columns) for entity, columns in job.inputs.items()}
+    unread = {entity: set(entity.source.names) - set(columns) for entity, columns in job.inputs.items()}
+    feeds = {entity: landed(entity).drop(*columns) for entity, columns in unread.items()}
     inboxes = {entity: root / f"inbox/{entity.name}" for entity in feeds}
     wave = _wave_of_row(list(feeds.values()), waves)
 
