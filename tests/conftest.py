@@ -3,13 +3,22 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
-from claimhouse.operators import skew
 from claimhouse.session import build_session
 from claimhouse.sources.warehouse import Warehouse
 from tests.messy import write_messy_archive
-from tests.support import settings, write_archive
+from tests.support import large_table_paths, write_archive
+
+# Every example runs Spark jobs, so there are few, each with many rows.
+hypothesis.settings.register_profile(
+    "spark", max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(hypothesis.HealthCheck)
+)
+hypothesis.settings.load_profile("spark")
+
+# Tiny inputs never repay the optimising compiler, and generated classes soon fill the default code cache.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +31,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(home / "scratch"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {JVM_OPTIONS}",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -58,10 +67,13 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make a few rows take the paths meant for huge tables: no broadcasts, salted hot keys and many blocks."""
-    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 10)
-    monkeypatch.setattr(skew, "ESTIMATE_SHARE", 0.4)
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+def as_if_large(spark):
+    with large_table_paths(spark):
         yield
+
+
+@pytest.fixture(params=["small", "large"])
+def at_any_size(request):
+    """Run a test once on the paths for small tables and once on those for huge ones."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

@@ -74,8 +74,8 @@ class _Maker:
         return f"{entity.name[:3].upper()}{number}"
 
     def raw_row(self, entity: Entity, key: str | None) -> dict:
-        row = {name: self.pick(*BY_COLUMN.get(name, BY_TYPE[entity.clean[name].dataType])) for name in entity.source.names}
-        return row | {entity.key: key}
+        choices = {name: BY_COLUMN.get(name, BY_TYPE[entity.clean[name].dataType]) for name in entity.source.names}
+        return {name: self.pick(usual, odd) for name, (usual, odd) in choices.items()} | {entity.key: key}
 
     def typed_row(self, entity: Entity, key: str) -> dict:
         convert = {schemas.DATE: date.fromisoformat, schemas.MONEY: Decimal, schemas.INT: int, schemas.BIT: "1".__eq__}
@@ -118,8 +118,9 @@ class _Maker:
             rows = [self.raw_row(CUSTOMER, self.key(CUSTOMER, self.random.randrange(12))) for _ in range(6)]
             return [self.nested(row, schemas.CUSTOMER_JSON_PATHS) for row in rows]
 
-        bodies = [json.dumps(records()), json.dumps(records(), indent=2, ensure_ascii=False), json.dumps(records())[:-9]]
-        bodies += ["[]", "", '{"id": "X"}', '[{"id": "X"}] ]', '[{"id": "X"}, null]', '[{"id": "X"}, 1]']
+        bodies = [json.dumps(records()), json.dumps(records(), indent=2, ensure_ascii=False), "[]"]
+        bodies += [json.dumps(records())[:-9], ""]
+        bodies += ['{"id": "X"}', '[{"id": "X"}] ]', '[{"id": "X"}, null]', '[{"id": "X"}, 1]']
         bodies += ['[{"id": 7, "ID": "X", "address": "here", "profile": {"creditScore": 700, "pet": [1]}}]']
         return [{"file_name": f'part "{number}".json', "body": body} for number, body in enumerate(bodies)]
 

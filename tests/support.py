@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -12,12 +15,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimhouse import schemas
 from claimhouse.crosscheck import sql_for
 from claimhouse.entities import AGENT, CLAIMS, COVERAGE, CUSTOMER, POLICY, Entity
+from claimhouse.operators import skew
 from claimhouse.session import small_frame
 from claimhouse.sources.archive import landed_schema
 
@@ -60,6 +65,15 @@ def bronze(spark: SparkSession, entity: Entity, *records: dict) -> DataFrame:
     return small_frame(spark, records, schema)
 
 
+def write_csv(path: Path, names: list[str], *records: dict, line_end: str = "\r\n") -> None:
+    """A CSV file as another tool would land it, with quotes only where they are needed."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, names, lineterminator=line_end)
+        writer.writeheader()
+        writer.writerows(records)
+
+
 def _in_order(rows: list[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
@@ -80,7 +94,8 @@ def run_sql(archive: str, name: str, statement: str = "SELECT * FROM result") ->
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order. Doubles may differ in their last digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     got, wanted = (_in_order([tuple(row.values()) for row in table.to_pylist()]) for table in (actual, expected))
     tolerant = [tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row) for row in wanted]
     assert [(one, other) for one, other in zip(got, tolerant) if one != other][:1] == []
@@ -99,5 +114,35 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def large_table_paths(spark: SparkSession) -> Iterator[None]:
+    """Make a few rows take the paths meant for huge tables: no broadcasts, salted hot keys and many blocks."""
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, large):
+        patch.setattr(skew, "ROWS_PER_SLICE", 10)
+        patch.setattr(skew, "ESTIMATE_SHARE", 0.4)
+        yield
+
+
+@contextmanager
+def stop_at(owner: type, method: str, after_calls: int = 0) -> Iterator[None]:
+    """Kill the job in the block when it gets to a method, as a lost machine would."""
+    real, calls = getattr(owner, method), count()
+
+    def stopping(*arguments, **keywords):
+        if next(calls) >= after_calls:
+            raise RuntimeError("stopped by the test")
+        return real(*arguments, **keywords)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, method, stopping)
+        yield
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -2,38 +2,57 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from claimhouse.catalog import ready_made_queries
 from claimhouse.crosscheck import has_sql
-from tests.support import assert_same_table, run_sql, settings
+from tests.support import assert_same_table, large_table_paths, run_sql, settings
 
 QUERIES = ready_made_queries()
 FIXED = [name for name in QUERIES if has_sql(name)]
 OPEN = [name for name in QUERIES if not has_sql(name)]
 
 
-def check(spark, archive: str, name: str) -> None:
-    assert_same_table(QUERIES[name](spark, archive).toArrow(), run_sql(archive, name))
+def run_selected(request, spark, archive: str) -> dict[str, Future]:
+    """Run the queries of the selected tests that use a fixture. One small query alone leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(lambda query: query(spark, archive).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample_book(request, spark, sample_archive):
+    return run_selected(request, spark, sample_archive)
+
+
+@pytest.fixture(scope="module")
+def on_messy_book(request, spark, messy_archive):
+    with large_table_paths(spark), settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        return run_selected(request, spark, messy_archive)
+
+
+@pytest.fixture(scope="module")
+def on_empty_book(request, spark, empty_archive):
+    return run_selected(request, spark, empty_archive)
 
 
 @pytest.mark.parametrize("name", FIXED)
-def test_sample_book(spark, sample_archive, name):
-    check(spark, sample_archive, name)
+def test_sample_book(on_sample_book, sample_archive, name):
+    assert_same_table(on_sample_book[name].result(), run_sql(sample_archive, name))
 
 
 @pytest.mark.parametrize("name", FIXED)
-def test_messy_book_on_large_table_paths_in_a_zone_with_summer_time(spark, messy_archive, as_if_large, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        check(spark, messy_archive, name)
+def test_messy_book_on_large_table_paths_in_a_zone_with_summer_time(on_messy_book, messy_archive, name):
+    assert_same_table(on_messy_book[name].result(), run_sql(messy_archive, name))
 
 
 @pytest.mark.parametrize("name", FIXED)
-def test_empty_book(spark, empty_archive, name):
-    check(spark, empty_archive, name)
+def test_empty_book(on_empty_book, empty_archive, name):
+    assert_same_table(on_empty_book[name].result(), run_sql(empty_archive, name))
 
 
 @pytest.mark.parametrize("name", OPEN)
-def test_open_ended_queries_cope_with_messy_and_empty_books(spark, messy_archive, empty_archive, name):
-    messy, empty = (QUERIES[name](spark, archive).toArrow() for archive in (messy_archive, empty_archive))
-    assert messy.schema.types == empty.schema.types
+def test_open_ended_queries_cope_with_messy_and_empty_books(on_messy_book, on_empty_book, name):
+    assert on_messy_book[name].result().schema.types == on_empty_book[name].result().schema.types
