@@ -44,9 +44,10 @@ def to_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({field.name: spell(field) for field in rows.schema if field.dataType != TEXT})
 
 
-def empty_text_to_null(rows: DataFrame) -> DataFrame:
-    """Make empty text and null the same, before comparing rows that may have been through a CSV file."""
-    return rows.withColumns({field.name: empty_to_null(field.name) for field in rows.schema if field.dataType == TEXT})
+def empty_text_to_null(rows: DataFrame, key: str) -> DataFrame:
+    """Make empty text and null the same outside the key, before comparing rows that have been through a CSV file."""
+    texts = [field.name for field in rows.schema if field.dataType == TEXT and field.name != key]
+    return rows.withColumns({name: empty_to_null(name) for name in texts})
 
 
 def flatten(rows: DataFrame, paths: Mapping[str, str]) -> DataFrame:

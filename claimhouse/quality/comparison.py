@@ -14,7 +14,7 @@ from claimhouse.schemas import TEXT, pick
 def _comparable(entity: Entity, rows: DataFrame, names: list[str]) -> DataFrame:
     """The columns typed, with text left as it is, except that empty text counts as null."""
     readers = {name: reader for name, reader in entity.cleansers.items() if entity.clean[name].dataType != TEXT}
-    return empty_text_to_null(conform(rows, pick(entity.clean, *names), readers))
+    return empty_text_to_null(conform(rows, pick(entity.clean, *names), readers), entity.key)
 
 
 def reconcile(entity: Entity, source: DataFrame, warehouse: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from claimhouse.entities import CLAIMS, CUSTOMER, POLICY, Entity
 from claimhouse.functions.measures import count_total, distinct_sketch
 from claimhouse.functions.text import blank_to_null, is_blank, is_filled, is_sentinel
-from claimhouse.operators.dedup import thin_hot_keys
 from claimhouse.operators.records import keyed_rows, latest_records
 from claimhouse.operators.shaping import stack
 from claimhouse.sources.marks import NEVER_LOADED
@@ -74,9 +73,7 @@ def late_rows(entity: Entity, bronze: DataFrame) -> DataFrame:
 
     first_landing = F.min("landed_at").over(Window.partitionBy(entity.key, "modified_date"))
     per_day = (
-        thin_hot_keys(rows, entity.key, "landed_at", ["modified_date"])
-        .repartition(entity.key)
-        .distinct()
+        rows.distinct()
         .withColumn("is_unseen", F.col("landed_at") == first_landing)
         .groupBy("landed_at", "modified_date")
         .agg(F.count("*").alias("rows"), F.count_if("is_unseen").alias("unseen"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +18,12 @@ from claimhouse.session import small_frame
 from claimhouse.vocabulary import CANCELLED
 
 # Each link of the star, by the column that holds it.
-CLAIM_LINKS = {"policy_id": "claim_policy"}
-POLICY_LINKS = {"customer_id": "policy_customer", "agent_id": "policy_agent", "coverage_id": "policy_coverage"}
+LINKS = {
+    "policy_id": "claim_policy",
+    "customer_id": "policy_customer",
+    "agent_id": "policy_agent",
+    "coverage_id": "policy_coverage",
+}
 
 CLAIM_SUMMARY = ("claim_id", "policy_id", "loss_date", "claim_status", "settlement_amount")
 
@@ -57,23 +61,30 @@ def stale_dimension_keys(fact: DataFrame, policies: DataFrame) -> DataFrame:
     return compared.where(~F.col("on_claim").eqNullSafe(F.col("on_policy")))
 
 
-def _links_from(children: DataFrame, links: Mapping[str, str]) -> DataFrame:
-    pairs = [F.struct(F.lit(link).alias("link"), blank_to_null(column).alias("id")) for column, link in links.items()]
-    return children.select(F.inline(F.array(pairs)), F.lit(True).alias("is_child"))
+def _mentions(rows: DataFrame, owns: Sequence[str] = (), refers_to: Sequence[str] = ()) -> DataFrame:
+    """`link`, `id` and `is_child` for each of the id columns that a row owns or refers to."""
+    mentions = [
+        F.struct(F.lit(LINKS[name]), blank_to_null(name), F.lit(name in refers_to)) for name in (*owns, *refers_to)
+    ]
+    return rows.select(F.inline(F.array(mentions))).toDF("link", "id", "is_child")
 
 
-def link_report(claims: DataFrame, policies: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Blank and dangling ids along each link of the star. `parents` gives the table that owns each id column.
+def link_report(claims: DataFrame, policies: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Blank and dangling ids along each link of the star. `dimensions` gives the table that owns each policy link.
 
     Children and parents meet in one aggregation instead of four joins, so a much-used id is counted before the
     shuffle.
     """
-    links = CLAIM_LINKS | POLICY_LINKS
-    every_link = small_frame(claims.sparkSession, [{"link": link} for link in links.values()], columns(link=TEXT))
-    ids = [parents[column].select(F.lit(link), column).toDF("link", "id") for column, link in links.items()]
-    mentions = stack([_links_from(claims, CLAIM_LINKS), _links_from(policies, POLICY_LINKS), *ids, every_link])
-    per_id = mentions.groupBy("link", "id").agg(
-        F.count("is_child").alias("children"), F.bool_or(F.col("is_child").isNull()).alias("has_parent")
+    every_link = small_frame(claims.sparkSession, [{"link": link} for link in LINKS.values()], columns(link=TEXT))
+    mentions = [
+        _mentions(claims, refers_to=["policy_id"]),
+        _mentions(policies, owns=["policy_id"], refers_to=DIMENSION_KEYS),
+        *(_mentions(dimensions[key], owns=[key]) for key in DIMENSION_KEYS),
+    ]
+    per_id = (
+        stack([*mentions, every_link])
+        .groupBy("link", "id")
+        .agg(F.count_if("is_child").alias("children"), F.bool_or(~F.col("is_child")).alias("has_parent"))
     )
 
     dangling = F.col("id").isNotNull() & ~F.col("has_parent")

@@ -78,8 +78,8 @@ def claims_on_cancelled_policies(spark: SparkSession, data_dir: str) -> DataFram
 def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank and dangling ids along the four links of the star."""
     archive = Archive(spark, data_dir)
-    parents = {entity.key: archive.keys(entity) for entity in (POLICY, CUSTOMER, AGENT, COVERAGE)}
-    return integrity.link_report(archive.current(CLAIMS), archive.current(POLICY), parents)
+    dimensions = {entity.key: archive.keys(entity) for entity in (CUSTOMER, AGENT, COVERAGE)}
+    return integrity.link_report(archive.current(CLAIMS), archive.current(POLICY), dimensions)
 
 
 def source_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

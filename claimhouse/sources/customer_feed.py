@@ -49,8 +49,9 @@ def to_landed_lines(files: DataFrame) -> DataFrame:
     body = F.col("body")
     records = F.when(is_array_of_objects(body), F.from_json(body, "array<string>")).otherwise(F.array(F.lit("null")))
     opening = F.regexp_replace(F.to_json(F.struct("file_name")), r"\}\z", ',"record":')
-    arrays = files.select(opening.alias("opening"), records.alias("records"))
-    elements = arrays.select("opening", F.explode("records").alias("record"))
+
+    # Exploding a named column would make Spark add a filter on it, which parses every file twice more.
+    elements = files.withColumn("opening", opening).select("opening", F.explode(records).alias("record"))
     return elements.select(F.concat("opening", "record", F.lit("}")).alias("line"))
 
 

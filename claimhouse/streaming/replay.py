@@ -2,45 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.entities import Entity
 from claimhouse.operators.shaping import stack
-from claimhouse.session import in_parallel
+from claimhouse.session import side_by_side
 from claimhouse.sources.folders import Folder
 from claimhouse.streaming.job import StreamJob
 
 
-def _wave_of_row(feeds: list[DataFrame], waves: int) -> Column:
-    """Cut the landing days into runs with about equally many rows. A landing is never split."""
-    day = F.unix_date(F.col("landed_at").cast("date"))
-    shares = [wave / waves for wave in range(1, waves + 1)]
-    last_days = stack(feed.select("landed_at") for feed in feeds).agg(F.percentile_approx(day, shares, 100)).first()[0]
-    return sum(((day > last_day).cast("int") for last_day in (last_days or [])[:-1]), F.lit(0))
+def _waves(feeds: Iterable[DataFrame], count: int) -> list[Column]:
+    """Conditions that cut the landing days into runs with about equally many rows. A landing is never split."""
+    landed_at = F.col("landed_at")
+    shares = [wave / count for wave in range(1, count + 1)]
+    last_days = F.percentile_approx(F.unix_date(landed_at.cast("date")), shares, 100)
+    last_days = stack(feed.select(landed_at) for feed in feeds).agg(last_days).first()[0] or []
+
+    cuts = [F.date_from_unix_date(F.lit(day + 1)).cast("timestamp_ntz") for day in sorted(set(last_days[:-1]))]
+    starts = [F.lit(True), *(landed_at >= cut for cut in cuts)]
+    ends = [*(landed_at < cut for cut in cuts), F.lit(True)]
+    return [start & end for start, end in zip(starts, ends)]
 
 
 def replay(job: StreamJob, landed: Callable[[Entity], DataFrame], waves: int = 3) -> dict[Entity, str]:
-    """Feed a job the rows that `landed` gives, as whole landings in order, and return the inboxes to go on with.
+    """Feed a new job the rows that `landed` gives, as whole landings in order, and return the inboxes to go on with.
 
-    Each wave is one batch, after which the job stops and is started again from its checkpoint.
+    Each wave is one batch, after which the job stops and is started again from its checkpoint. The next wave is
+    written meanwhile, and moved into the inbox only when it is complete.
     """
     root = Folder(job.spark, job.path)
     unread = {entity: set(entity.source.names) - set(columns) for entity, columns in job.inputs.items()}
     feeds = {entity: landed(entity).drop(*columns) for entity, columns in unread.items()}
     inboxes = {entity: root / f"inbox/{entity.name}" for entity in feeds}
-    wave = _wave_of_row(list(feeds.values()), waves)
 
-    def prepare(entity: Entity) -> None:
-        root.make(f"inbox/{entity.name}")
-        feeds[entity].withColumn("wave", wave).write.partitionBy("wave").parquet(root / f"backlog/{entity.name}")
+    def write(wave: Column, entity: Entity) -> None:
+        feeds[entity].where(wave).write.parquet(root / f"next_wave/{entity.name}")
 
-    in_parallel(job.spark, prepare, feeds)
-    for number in range(waves):
+    def deliver(number: int) -> None:
         for entity in feeds:
-            if root.exists(waiting := f"backlog/{entity.name}/wave={number}"):
-                root.rename(waiting, f"inbox/{entity.name}/wave-{number}")
+            root.make(f"inbox/{entity.name}")
+            root.rename(f"next_wave/{entity.name}", f"inbox/{entity.name}/wave-{number}")
+
+    def catch_up() -> None:
         job.start(inboxes).awaitTermination()
+
+    for number, wave in enumerate(_waves(feeds.values(), waves)):
+        steps = [partial(write, wave, entity) for entity in feeds]
+        side_by_side(job.spark, *steps, *([catch_up] if number else []))
+        deliver(number)
+    catch_up()
     return inboxes

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from claimhouse.entities import Entity
 from claimhouse.functions.measures import count_total
-from claimhouse.operators.joins import prefilter
 from claimhouse.operators.shaping import stack
 from claimhouse.quality.validation import LANDING_GATE, blank_counters, bronze_status, failure_records
 from claimhouse.schemas import COUNT, TEXT, TIME, VALIDATION_LOG, columns
+from claimhouse.sources.bronze_files import moment
 from claimhouse.sources.tables import Table
 from claimhouse.streaming.job import StreamJob, Update
 from claimhouse.vocabulary import FAIL
@@ -33,10 +33,16 @@ class LandingValidation(StreamJob):
         self.report = Table(spark, f"{self.path}/report", schema)
         self.seen = Table(spark, f"{self.path}/seen_keys", columns(**{entity.key: TEXT}, landed_at=TIME))
 
+    def _seen_around(self, batch: DataFrame) -> DataFrame:
+        """The stored keys within the batch's span of landing times. The scan skips the files of other landings."""
+        first, last = batch.agg(F.min("landed_at"), F.max("landed_at")).first()
+        seen = self.seen.read()
+        return seen.where(F.col("landed_at").between(moment(first), moment(last)) if first else F.lit(False))
+
     def updates(self, batch: DataFrame) -> list[Update]:
         entity, stored = self.entity, self.report.read()
         keys = batch.select(self.seen.schema.names).dropna()
-        new_keys = self.shared(keys.distinct().join(prefilter(self.seen.read(), keys), keys.columns, "left_anti"))
+        new_keys = self.shared(keys.distinct().join(self._seen_around(batch), keys.columns, "left_anti"))
 
         counted = batch.groupBy("landed_at").agg(
             F.count("*").alias("row_count"), F.count("*").alias("duplicate_pk"), *blank_counters(entity)

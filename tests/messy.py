@@ -144,6 +144,7 @@ def write_messy_archive(folder: Path, seed: int) -> str:
         entity: [maker.typed_row(entity, maker.key(entity, number)) for number in range(size)]
         for entity, size in sizes.items()
     }
+    sources[CLAIMS].append(maker.typed_row(CLAIMS, "any") | {"claim_id": "", "modified_date": None})
     agent_keys = [maker.key(AGENT, number) for number in range(14)] * 3 + MISSING * (seed % 2)
     return write_archive(
         folder,
