@@ -21,10 +21,14 @@ from claimhouse.session import materialize, materialize_measured
 
 ROLES = ("customer", "agent", "adjuster")
 
-# A tie needs this many shared fraud claims, and a likelihood-ratio statistic that chance gives once in a thousand.
+# A tie needs this many shared fraud claims, and this high a G statistic. However few the claims, the probability of
+# reaching a statistic G by chance is at most exp(-G / 2).
 MIN_SHARED_FRAUDS = 2
 MIN_SURPRISE = 10.83
 
+# Each partner is one more such chance, so the bar rises until a party's risk of any chance tie is at most this.
+MAX_RISK_PER_PARTY = 0.05
+
 # A signal's spread within a peril counts as at least this, so that a near-constant signal cannot dominate.
 MIN_SPREAD = 0.25
 
@@ -53,7 +57,15 @@ def _ties(shared: DataFrame, base_rate: float) -> DataFrame:
     frauds, count = F.sum("fraud"), F.count("*")
     is_excess = (frauds >= MIN_SHARED_FRAUDS) & (frauds > count * base_rate)
     surprise = F.when(is_excess, _surprise(frauds, count, base_rate))
-    return shared.groupBy("one", "other").agg(surprise.alias("surprise")).where(F.col("surprise") >= MIN_SURPRISE)
+    pairs = shared.groupBy("one", "other").agg(count.alias("claims"), surprise.alias("surprise"))
+    pairs = materialize(pairs.where(F.col("claims") >= MIN_SHARED_FRAUDS).drop("claims"), "pairs")
+
+    partners = pairs.select(F.explode(F.array("one", "other")).alias("party")).groupBy("party").count()
+    ties = pairs.where(F.col("surprise") >= MIN_SURPRISE)
+    for end, other_end in (("one", "other"), ("other", "one")):
+        ties = lookup(ties, partners.toDF(end, f"{end}_partners"), end, other_end)
+    risk = F.greatest("one_partners", "other_partners") * F.exp(-F.col("surprise") / 2)
+    return ties.where(risk <= MAX_RISK_PER_PARTY).select(pairs.columns)
 
 
 def _ring_totals(shared: DataFrame, ring_ties: DataFrame) -> DataFrame:
@@ -72,8 +84,8 @@ def _ring_totals(shared: DataFrame, ring_ties: DataFrame) -> DataFrame:
 def fraud_rings(claims: DataFrame, policies: DataFrame, persons: DataFrame) -> DataFrame:
     """One row per member of a ring, with the ring's size, fraud claims, their cost and the strength of its ties.
 
-    Two parties are tied if the claims they share are flagged far more often than the book's. That is a rate, so a
-    house agent is not tied to everyone by volume. A ring is a group connected by ties. `persons` is the result of
+    Two parties are tied if the claims they share are flagged far more often than the book's. Neither many claims nor
+    many partners tie a house agent to anyone. A ring is a group connected by ties. `persons` is the result of
     `identity_clusters`, which keeps someone from hiding behind several customer ids.
     """
     parties, base_rate = materialize_measured(_claim_parties(claims, policies, persons), "parties", F.avg("fraud"))

@@ -57,7 +57,8 @@ def test_a_ring_is_found_even_behind_several_customer_ids(spark, tmp_path, ordin
     ]
 
 
-def test_volume_alone_makes_no_ring(spark, tmp_path, ordinary):
+def test_one_unlucky_customer_among_the_many_of_a_house_agent_makes_no_ring(spark, tmp_path, ordinary):
+    ordinary["bronze_claims"] += [claim(f"again {n}", f"P{n}", fraud_flag="N" if n else "Y") for n in range(600)]
     assert rows_of(fraud_ring_detection(spark, write_archive(tmp_path, **ordinary))) == []
 
 
