@@ -18,6 +18,7 @@ from claimhouse.plans.bronze import SourceSystem, run_bronze_layer
 from claimhouse.plans.bulk_load import bulk_load
 from claimhouse.plans.gold import GoldRun, reset_gold, run_gold_layer
 from claimhouse.plans.master import run_warehouse
+from claimhouse.plans.serving import publish_views
 from claimhouse.plans.silver import SilverOptions, SilverRun, reset_silver, run_silver_layer
 from claimhouse.quality.validation import row_counts
 from claimhouse.reports.dashboard import all_panels
@@ -89,7 +90,8 @@ def run(spark: SparkSession, arguments: Arguments) -> int:
 
 def bronze(spark: SparkSession, arguments: Arguments) -> None:
     """Ingest the sources into Bronze."""
-    for landing in run_bronze_layer(_warehouse(spark, arguments), *_sources(spark, arguments), arguments.at):
+    warehouse = _warehouse(spark, arguments)
+    for landing in run_bronze_layer(warehouse, *_sources(spark, arguments), arguments.at, arguments.lookback_days):
         print(f"bronze_{landing.entity.name:<9} {landing.rows:>15,} rows landed")
 
 
@@ -104,6 +106,11 @@ def gold(spark: SparkSession, arguments: Arguments) -> int:
     return _outcome([], run_gold_layer(_warehouse(spark, arguments), arguments.at.date()))
 
 
+def publish(spark: SparkSession, arguments: Arguments) -> None:
+    """Point views in Spark's catalog at Gold as it is now, for dashboards to query."""
+    publish_views(_warehouse(spark, arguments), arguments.database)
+
+
 def history(spark: SparkSession, arguments: Arguments) -> None:
     """Rebuild policy and claim history from every landing in Bronze."""
     for entity in (POLICY, CLAIMS):
@@ -131,6 +138,14 @@ def status(spark: SparkSession, arguments: Arguments) -> None:
     _show(warehouse.validation_log.read().orderBy("logged_at", ascending=False).select("run_date", "error_message"))
 
 
+def unused(spark: SparkSession, arguments: Arguments) -> None:
+    """List the superseded and unfinished writes, which may be removed while nothing reads or loads the warehouse."""
+    warehouse = _warehouse(spark, arguments)
+    streamed = [table for name in STREAM_JOBS for table in stream_job(warehouse, name).tables]
+    for path in warehouse.unused_paths() + [path for table in streamed for path in table.unused_paths()]:
+        print(path)
+
+
 def dashboard(spark: SparkSession, arguments: Arguments) -> None:
     """Show the dashboard's figures from Gold, now or as they stood on an earlier day."""
     histories = [_warehouse(spark, arguments).gold(entity).read() for entity in (CLAIMS, POLICY)]
@@ -157,8 +172,8 @@ def bulk(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def query(spark: SparkSession, arguments: Arguments) -> None:
-    """Run a ready-made query on an archive."""
-    _show(ready_made_queries()[arguments.name](spark, arguments.archive), arguments.output)
+    """Run a ready-made query on an archive, or a report, audit or model on a warehouse."""
+    _show(ready_made_queries()[arguments.name](spark, arguments.folder), arguments.output)
 
 
 def _warehouse_arguments(command: argparse.ArgumentParser) -> None:
@@ -179,9 +194,12 @@ def _source_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--customers", help="the folder of the customer delivery")
 
 
+def _lookback_argument(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--lookback-days", type=int, default=0, help="also take rows this far behind the mark")
+
+
 def _silver_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--strict", action="store_true", help="stop at an unreadable value")
-    command.add_argument("--lookback-days", type=int, default=0, help="also take rows this far behind the mark")
     command.add_argument("--landed-since", type=date.fromisoformat, help="skip the batches landed before this day")
 
 
@@ -204,13 +222,15 @@ def _parser() -> argparse.ArgumentParser:
             add_arguments(command)
         return command
 
-    add(run, _warehouse_arguments, _time_argument, _source_arguments, _silver_arguments)
-    add(bronze, _warehouse_arguments, _time_argument, _source_arguments)
-    add(silver, _warehouse_arguments, _time_argument, _bronze_argument, _silver_arguments)
+    add(run, _warehouse_arguments, _time_argument, _source_arguments, _lookback_argument, _silver_arguments)
+    add(bronze, _warehouse_arguments, _time_argument, _source_arguments, _lookback_argument)
+    add(silver, _warehouse_arguments, _time_argument, _bronze_argument, _lookback_argument, _silver_arguments)
     add(gold, _warehouse_arguments, _time_argument)
+    add(publish, _warehouse_arguments).add_argument("database", help="the catalog database that is to hold the views")
     add(history, _warehouse_arguments, _bronze_argument)
     add(reset, _warehouse_arguments).add_argument("layer", choices=["silver", "gold"])
     add(status, _warehouse_arguments)
+    add(unused, _warehouse_arguments)
     add(dashboard, _warehouse_arguments).add_argument("--as-of", type=date.fromisoformat, help="an earlier day")
     add(sql, _warehouse_arguments, _output_argument).add_argument("statement")
 
@@ -230,7 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     listing = "\n".join(f"{name}\n    {function.__doc__}" for name, function in queries.items())
     command = add(query, _output_argument, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
     command.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
-    command.add_argument("archive")
+    command.add_argument("folder", help="an archive or a warehouse")
     return parser
 
 

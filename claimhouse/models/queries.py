@@ -1,4 +1,4 @@
-"""The models run on an archive. Each is stored in scratch space and scores business that it has not seen."""
+"""The models run on an archive or a warehouse. Each is stored in scratch space and scores unseen business."""
 
 from __future__ import annotations
 
@@ -9,63 +9,63 @@ from claimhouse.models import claims, investigation, policies, rating, segments
 from claimhouse.periods import SCORING_START, VALUATION_DATE
 from claimhouse.quality.queries import customer_identity_clusters
 from claimhouse.session import scratch_folder
-from claimhouse.sources.archive import Archive
+from claimhouse.sources.warehouse import open_book
 
 
 def fraud_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recent claim's chance of being flagged as fraud, judged at its first notice."""
-    archive = Archive(spark, data_dir)
-    known = archive.first_seen(CLAIMS), archive.first_seen(POLICY)
-    return claims.fraud_scores(*known, archive.current(CLAIMS), SCORING_START, scratch_folder(spark, "model"))
+    book = open_book(spark, data_dir)
+    known = book.first_seen(CLAIMS), book.first_seen(POLICY)
+    return claims.fraud_scores(*known, book.current(CLAIMS), SCORING_START, scratch_folder(spark, "model"))
 
 
 def claim_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each recent claim will settle for, judged at its first notice."""
-    archive = Archive(spark, data_dir)
-    known = archive.first_seen(CLAIMS), archive.first_seen(POLICY)
-    return claims.settlement_predictions(*known, archive.current(CLAIMS), SCORING_START, scratch_folder(spark, "model"))
+    book = open_book(spark, data_dir)
+    known = book.first_seen(CLAIMS), book.first_seen(POLICY)
+    return claims.settlement_predictions(*known, book.current(CLAIMS), SCORING_START, scratch_folder(spark, "model"))
 
 
 def peril_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peril that each recent claim's description suggests, beside the one that was coded."""
-    current = Archive(spark, data_dir).current(CLAIMS)
+    current = open_book(spark, data_dir).current(CLAIMS)
     return claims.peril_suggestions(current, SCORING_START, scratch_folder(spark, "model"))
 
 
 def claim_frequency_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of claims to expect from each recent policy over its time on cover."""
-    archive = Archive(spark, data_dir)
-    book = archive.current(CLAIMS), archive.current(POLICY)
-    return policies.expected_claims(*book, VALUATION_DATE, SCORING_START, scratch_folder(spark, "model"))
+    book = open_book(spark, data_dir)
+    current = book.current(CLAIMS), book.current(POLICY)
+    return policies.expected_claims(*current, VALUATION_DATE, SCORING_START, scratch_folder(spark, "model"))
 
 
 def policy_cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recent policy's chance of being cancelled, judged at its issue."""
-    archive = Archive(spark, data_dir)
-    states = archive.first_seen(POLICY), archive.current(POLICY)
+    book = open_book(spark, data_dir)
+    states = book.first_seen(POLICY), book.current(POLICY)
     return policies.cancellation_scores(*states, SCORING_START, scratch_folder(spark, "model"))
 
 
 def rating_relativities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim-rate factors for line, state and payment plan that reproduce the observed claims."""
-    archive = Archive(spark, data_dir)
-    return rating.balanced_relativities(archive.current(CLAIMS), archive.current(POLICY), VALUATION_DATE)
+    book = open_book(spark, data_dir)
+    return rating.balanced_relativities(book.current(CLAIMS), book.current(POLICY), VALUATION_DATE)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in four segments of similar age, tenure and credit score."""
-    customers = Archive(spark, data_dir).current(CUSTOMER)
+    customers = open_book(spark, data_dir).current(CUSTOMER)
     return segments.segment_customers(customers, VALUATION_DATE, scratch_folder(spark, "model"))
 
 
 def fraud_ring_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, agents and adjusters whom an unusual share of fraud claims ties together."""
-    archive = Archive(spark, data_dir)
+    book = open_book(spark, data_dir)
     persons = customer_identity_clusters(spark, data_dir)
-    return investigation.fraud_rings(archive.current(CLAIMS), archive.current(POLICY), persons)
+    return investigation.fraud_rings(book.current(CLAIMS), book.current(POLICY), persons)
 
 
 def claim_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All claims ranked by how unusual their amounts, delays and edit history are for their peril."""
-    archive = Archive(spark, data_dir)
-    return investigation.unusual_claims(archive.history(CLAIMS), archive.current(POLICY))
+    book = open_book(spark, data_dir)
+    return investigation.unusual_claims(book.history(CLAIMS), book.current(POLICY))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -43,9 +43,14 @@ def ingest_snapshot(warehouse: Warehouse, source: SourceSystem, entity: Entity)
     return Landing(entity, warehouse.bronze_table(entity).replace(to_text(source.extract(entity)))["rows"])
 
 
-def ingest_changes(warehouse: Warehouse, source: SourceSystem, entity: Entity, run_time: datetime) -> Landing:
+def ingest_changes(
+    warehouse: Warehouse, source: SourceSystem, entity: Entity, run_time: datetime, lookback_days: int = 0
+) -> Landing:
     """Land the rows past the entity's mark as one CSV batch, then move the mark to the latest day landed.
 
+    Edit dates have no time of day, so without a lookback an edit made later on the mark's own day is never landed.
+    With one, some rows land twice, which Silver does not mind.
+
     A retry starts from the mark that its first attempt used, even if that attempt went on to move it. Otherwise
     it would replace a full batch with an empty one. For the same reason only the latest run can be retried.
     """
@@ -56,18 +61,23 @@ def ingest_changes(warehouse: Warehouse, source: SourceSystem, entity: Entity, r
     is_retry = name == last.get("batch_name")
     old_mark = datetime.fromisoformat(last["old_mark"]) if is_retry else warehouse.marks.get(entity.name)
 
-    changes = to_text(source.extract(entity, old_mark)).withColumn("batch_name", F.lit(name))
+    changes = source.extract(entity, old_mark - timedelta(days=lookback_days))
+    changes = to_text(changes).withColumn("batch_name", F.lit(name))
     draft = table.stage_addition(changes, latest=F.max(F.col("modified_date").cast("date")))
     landed = draft.noting(batch_name=name, old_mark=old_mark.isoformat()).publish()
+    if landed["latest"] and landed["latest"] > run_time.date():
+        logger.warning("%s has an edit dated %s. Until then, later runs will skip every edit.", name, landed["latest"])
     return Landing(entity, landed["rows"], name, old_mark, warehouse.marks.advance(entity.name, landed["latest"]))
 
 
-def ingest_tables(warehouse: Warehouse, source: SourceSystem, run_time: datetime) -> list[Landing]:
+def ingest_tables(
+    warehouse: Warehouse, source: SourceSystem, run_time: datetime, lookback_days: int = 0
+) -> list[Landing]:
     """Land snapshots of coverages and agents, and the changes to policies and claims."""
 
     def ingest(entity: Entity) -> Landing:
         if entity.incremental:
-            return ingest_changes(warehouse, source, entity, run_time)
+            return ingest_changes(warehouse, source, entity, run_time, lookback_days)
         return ingest_snapshot(warehouse, source, entity)
 
     return in_parallel(warehouse.spark, ingest, DATABASE_ENTITIES)
@@ -86,12 +96,12 @@ def ingest_customers(warehouse: Warehouse, files: DataFrame, run_time: datetime)
 
 
 def run_bronze_layer(
-    warehouse: Warehouse, source: SourceSystem, customer_files: DataFrame, run_time: datetime
+    warehouse: Warehouse, source: SourceSystem, customer_files: DataFrame, run_time: datetime, lookback_days: int = 0
 ) -> list[Landing]:
     """Ingest the source tables and the customer delivery side by side."""
     tables, customers = side_by_side(
         warehouse.spark,
-        lambda: ingest_tables(warehouse, source, run_time),
+        lambda: ingest_tables(warehouse, source, run_time, lookback_days),
         lambda: ingest_customers(warehouse, customer_files, run_time),
     )
     return [*tables, customers]

@@ -34,10 +34,11 @@ def run_warehouse(
     """Create whatever is missing, ingest both feeds, then load Silver and then Gold.
 
     A table that fails validation is skipped while the others go on. An error ends the run before the next layer.
+    The lookback in `options` applies to the ingest as well.
     """
     run_id = uuid.uuid4().hex
     warehouse.create()
-    bronze = run_bronze_layer(warehouse, source, customer_files, run_time)
+    bronze = run_bronze_layer(warehouse, source, customer_files, run_time, options.lookback_days)
     silver = run_silver_layer(warehouse, run_time.date(), options=options, run_id=run_id)
     gold = run_gold_layer(warehouse, run_time.date(), run_id)
     return WarehouseRun(run_id, bronze, silver, gold)

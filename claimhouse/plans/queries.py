@@ -33,6 +33,7 @@ from claimhouse.plans.silver import SilverRun, advance_mark, load_silver, reset_
 from claimhouse.quality.comparison import reconcile
 from claimhouse.quality.integrity import history_audit, stale_dimension_keys
 from claimhouse.reports.dashboard import executive_summary
+from claimhouse.reports.reserving import development_triangle, history_from_versions
 from claimhouse.schemas import COUNT, DATE, INT, TEXT, TIME, TOTAL, columns
 from claimhouse.session import in_parallel, scratch_folder, small_frame
 from claimhouse.sources.archive import Archive
@@ -365,6 +366,11 @@ def fact_claims_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfilled(spark, data_dir, CLAIMS)
 
 
+def loss_triangle_as_booked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loss triangle from stored claim versions: what each year end's books showed, before late edits landed."""
+    return development_triangle(history_from_versions(_backfilled(spark, data_dir, CLAIMS)), VALUATION_DATE.year)
+
+
 def gold_stale_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension keys of current claims that no longer are their policy's after the year-end loads."""
     warehouse = _loaded_to_gold(spark, data_dir, CLAIMS, POLICY)

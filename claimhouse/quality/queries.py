@@ -1,4 +1,4 @@
-"""The quality checks run on an archive."""
+"""The quality checks run on an archive or, unless they need the source tables, on a warehouse."""
 
 from __future__ import annotations
 
@@ -11,12 +11,13 @@ from claimhouse.periods import YEAR_END_RUNS
 from claimhouse.quality import comparison, feeds, identity, integrity, rules, unreadable, validation
 from claimhouse.schemas import DIMENSION_KEYS
 from claimhouse.sources.archive import Archive
+from claimhouse.sources.warehouse import open_book
 
 
 def bronze_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters of each Bronze table, and whether it may be loaded into Silver."""
-    archive = Archive(spark, data_dir)
-    return validation.validation_report({entity: archive.bronze(entity) for entity in ENTITIES})
+    book = open_book(spark, data_dir)
+    return validation.validation_report({entity: book.bronze(entity) for entity in ENTITIES})
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,58 +29,58 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each of the eight known defects occurs among customers, policies and claims."""
-    archive = Archive(spark, data_dir)
-    return feeds.issue_counts(archive.bronze(CUSTOMER), archive.bronze(POLICY), archive.bronze(CLAIMS))
+    book = open_book(spark, data_dir)
+    return feeds.issue_counts(book.bronze(CUSTOMER), book.bronze(POLICY), book.bronze(CLAIMS))
 
 
 def bronze_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values that would stop a strict Silver load, and how many rows hold each."""
-    archive = Archive(spark, data_dir)
+    book = open_book(spark, data_dir)
     landed_as_text = [entity for entity in ENTITIES if not entity.trusted]
-    return stack(unreadable.unreadable_values(entity, archive.bronze(entity)) for entity in landed_as_text)
+    return stack(unreadable.unreadable_values(entity, book.bronze(entity)) for entity in landed_as_text)
 
 
 def rows_behind_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each policy and claims landing, the late rows that a strict high-water mark skips."""
-    archive = Archive(spark, data_dir)
-    return stack(feeds.late_rows(entity, archive.bronze(entity)) for entity in (POLICY, CLAIMS))
+    book = open_book(spark, data_dir)
+    return stack(feeds.late_rows(entity, book.bronze(entity)) for entity in (POLICY, CLAIMS))
 
 
 def approx_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank counts and estimated distinct counts of the id columns in the three large feeds."""
-    archive = Archive(spark, data_dir)
+    book = open_book(spark, data_dir)
     ids = {
         CUSTOMER: ["customer_id"],
         POLICY: ["policy_id", *DIMENSION_KEYS],
         CLAIMS: ["claim_id", "policy_id", "adjuster_id"],
     }
-    return stack(feeds.key_profile(entity, archive.bronze(entity), columns) for entity, columns in ids.items())
+    return stack(feeds.key_profile(entity, book.bronze(entity), columns) for entity, columns in ids.items())
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The policies that hold 1% or more of the claim rows, and the agents that do so of the policy rows."""
-    archive = Archive(spark, data_dir)
+    book = open_book(spark, data_dir)
     examined = {CLAIMS: "policy_id", POLICY: "agent_id"}
-    return stack(feeds.dominant_keys(entity, archive.bronze(entity), column) for entity, column in examined.items())
+    return stack(feeds.dominant_keys(entity, book.bronze(entity), column) for entity, column in examined.items())
 
 
 def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims whose policy does not exist."""
-    archive = Archive(spark, data_dir)
-    return integrity.claims_without_policy(archive.current(CLAIMS), archive.keys(POLICY))
+    book = open_book(spark, data_dir)
+    return integrity.claims_without_policy(book.current(CLAIMS), book.keys(POLICY))
 
 
 def claims_on_cancelled_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims against cancelled policies, marking losses that came after the cancellation."""
-    archive = Archive(spark, data_dir)
-    return integrity.claims_on_cancelled(archive.current(CLAIMS), archive.current(POLICY))
+    book = open_book(spark, data_dir)
+    return integrity.claims_on_cancelled(book.current(CLAIMS), book.current(POLICY))
 
 
 def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank and dangling ids along the four links of the star."""
-    archive = Archive(spark, data_dir)
-    dimensions = {entity.key: archive.keys(entity) for entity in (CUSTOMER, AGENT, COVERAGE)}
-    return integrity.link_report(archive.current(CLAIMS), archive.current(POLICY), dimensions)
+    book = open_book(spark, data_dir)
+    dimensions = {entity.key: book.keys(entity) for entity in (CUSTOMER, AGENT, COVERAGE)}
+    return integrity.link_report(book.current(CLAIMS), book.current(POLICY), dimensions)
 
 
 def source_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,28 +94,28 @@ def source_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataF
 
 def policy_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each policy differs now from what had landed by the previous year-end load."""
-    bronze = Archive(spark, data_dir).bronze(POLICY)
+    bronze = open_book(spark, data_dir).bronze(POLICY)
     before = latest_raw(POLICY, landed_through(bronze, YEAR_END_RUNS[-2]))
     return comparison.policy_changes(before, latest_raw(POLICY, bronze))
 
 
 def duplicate_claim_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims that look like a second filing of the same loss."""
-    return rules.second_filings(Archive(spark, data_dir).current(CLAIMS))
+    return rules.second_filings(open_book(spark, data_dir).current(CLAIMS))
 
 
 def claim_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule on dates, term or limit that a claim breaks."""
-    archive = Archive(spark, data_dir)
-    return rules.claim_violations(archive.current(CLAIMS), archive.current(POLICY))
+    book = open_book(spark, data_dir)
+    return rules.claim_violations(book.current(CLAIMS), book.current(POLICY))
 
 
 def policy_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule on coverage bounds or agent standing that a policy breaks."""
-    archive = Archive(spark, data_dir)
-    return rules.policy_violations(archive.current(POLICY), archive.current(AGENT), archive.current(COVERAGE))
+    book = open_book(spark, data_dir)
+    return rules.policy_violations(book.current(POLICY), book.current(AGENT), book.current(COVERAGE))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids grouped into persons through chains of shared emails and phones."""
-    return identity.identity_clusters(latest_raw(CUSTOMER, Archive(spark, data_dir).bronze(CUSTOMER)))
+    return identity.identity_clusters(latest_raw(CUSTOMER, open_book(spark, data_dir).bronze(CUSTOMER)))

@@ -1,4 +1,4 @@
-"""The reports run on an archive, over the latest record or the daily history of each key."""
+"""The reports run on an archive or a warehouse, over the latest record or the daily history of each key."""
 
 from __future__ import annotations
 
@@ -7,56 +7,56 @@ from pyspark.sql import DataFrame, SparkSession
 from claimhouse.entities import AGENT, CLAIMS, COVERAGE, CUSTOMER, POLICY
 from claimhouse.periods import FIRST_MONTH, VALUATION_DATE
 from claimhouse.reports import dashboard, lifecycle, losses, profitability, renewals, reserving
-from claimhouse.sources.archive import Archive
 from claimhouse.sources.tables import store_in_scratch
+from claimhouse.sources.warehouse import open_book
 
 # Dashboards
 
 
 def executive_summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premium, policies, claims, loss ratio, open claims and mean days to settle, for the whole book."""
-    archive = Archive(spark, data_dir)
-    return dashboard.executive_summary(archive.current(CLAIMS), archive.current(POLICY))
+    book = open_book(spark, data_dir)
+    return dashboard.executive_summary(book.current(CLAIMS), book.current(POLICY))
 
 
 def claims_analysis_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of all, open, fraud and catastrophe claims, and the mean days to settle."""
-    return dashboard.claims_summary(Archive(spark, data_dir).current(CLAIMS))
+    return dashboard.claims_summary(open_book(spark, data_dir).current(CLAIMS))
 
 
 def policies_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of policies in each line of business."""
-    return dashboard.count_policies(Archive(spark, data_dir).current(POLICY), "line_of_business")
+    return dashboard.count_policies(open_book(spark, data_dir).current(POLICY), "line_of_business")
 
 
 def policies_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of policies in each status."""
-    return dashboard.count_policies(Archive(spark, data_dir).current(POLICY), "policy_status")
+    return dashboard.count_policies(open_book(spark, data_dir).current(POLICY), "policy_status")
 
 
 def premium_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policies and annual premium by the state where the insured risk lies."""
-    return dashboard.premium(Archive(spark, data_dir).current(POLICY), "risk_state")
+    return dashboard.premium(open_book(spark, data_dir).current(POLICY), "risk_state")
 
 
 def claims_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of claims in each status."""
-    return dashboard.count_claims(Archive(spark, data_dir).current(CLAIMS), "claim_status")
+    return dashboard.count_claims(open_book(spark, data_dir).current(CLAIMS), "claim_status")
 
 
 def claims_by_peril(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of claims for each cause of loss."""
-    return dashboard.count_claims(Archive(spark, data_dir).current(CLAIMS), "peril_type")
+    return dashboard.count_claims(open_book(spark, data_dir).current(CLAIMS), "peril_type")
 
 
 def claims_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of claims in each calendar month of loss."""
-    return dashboard.count_claims(Archive(spark, data_dir).current(CLAIMS), dashboard.loss_month())
+    return dashboard.count_claims(open_book(spark, data_dir).current(CLAIMS), dashboard.loss_month())
 
 
 def fraud_cat_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of fraud and of catastrophe claims in each status."""
-    return dashboard.fraud_and_catastrophes(Archive(spark, data_dir).current(CLAIMS), "claim_status")
+    return dashboard.fraud_and_catastrophes(open_book(spark, data_dir).current(CLAIMS), "claim_status")
 
 
 # Profitability
@@ -64,32 +64,32 @@ def fraud_cat_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_ratio_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settled losses against premium for each line of business."""
-    archive = Archive(spark, data_dir)
-    return profitability.loss_ratio(archive.current(CLAIMS), archive.current(POLICY), "line_of_business")
+    book = open_book(spark, data_dir)
+    return profitability.loss_ratio(book.current(CLAIMS), book.current(POLICY), "line_of_business")
 
 
 def loss_ratio_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settled losses against premium for every slice by line, state and policy year."""
-    archive = Archive(spark, data_dir)
-    return profitability.loss_ratio_slices(archive.current(CLAIMS), archive.current(POLICY))
+    book = open_book(spark, data_dir)
+    return profitability.loss_ratio_slices(book.current(CLAIMS), book.current(POLICY))
 
 
 def agent_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every agent's premium, cancellations and losses, ranked by premium."""
-    archive = Archive(spark, data_dir)
-    return profitability.agent_scores(archive.current(AGENT), archive.current(CLAIMS), archive.current(POLICY))
+    book = open_book(spark, data_dir)
+    return profitability.agent_scores(book.current(AGENT), book.current(CLAIMS), book.current(POLICY))
 
 
 def customer_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's policies, premium and claims in one row."""
-    archive = Archive(spark, data_dir)
-    customers = archive.current(CUSTOMER)
-    return profitability.customer_portfolios(customers, archive.current(CLAIMS), archive.current(POLICY))
+    book = open_book(spark, data_dir)
+    customers = book.current(CUSTOMER)
+    return profitability.customer_portfolios(customers, book.current(CLAIMS), book.current(POLICY))
 
 
 def earned_premium_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of cover and the premium that they earned, per month and line of business."""
-    return profitability.earned_premium(Archive(spark, data_dir).current(POLICY), VALUATION_DATE)
+    return profitability.earned_premium(open_book(spark, data_dir).current(POLICY), VALUATION_DATE)
 
 
 # Reserving
@@ -97,7 +97,7 @@ def earned_premium_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settled and reserved amounts by loss year and development year."""
-    return reserving.development_triangle(Archive(spark, data_dir).history(CLAIMS), VALUATION_DATE.year)
+    return reserving.development_triangle(open_book(spark, data_dir).history(CLAIMS), VALUATION_DATE.year)
 
 
 def loss_triangle_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,12 +112,12 @@ def chain_ladder_ultimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_reserves_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock of unresolved claims and their reserves at every month end."""
-    return reserving.month_end_stock(Archive(spark, data_dir).history(CLAIMS), FIRST_MONTH, VALUATION_DATE)
+    return reserving.month_end_stock(open_book(spark, data_dir).history(CLAIMS), FIRST_MONTH, VALUATION_DATE)
 
 
 def reserve_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """First reserves against final settlements of closed claims, by peril."""
-    return reserving.first_reserve_adequacy(Archive(spark, data_dir).history(CLAIMS))
+    return reserving.first_reserve_adequacy(open_book(spark, data_dir).history(CLAIMS))
 
 
 # The life of a claim
@@ -125,22 +125,22 @@ def reserve_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reopened_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reopening of a closed or denied claim."""
-    return lifecycle.reopenings(Archive(spark, data_dir).history(CLAIMS))
+    return lifecycle.reopenings(open_book(spark, data_dir).history(CLAIMS))
 
 
 def claim_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves between claim statuses and the days before each."""
-    return lifecycle.status_transitions(Archive(spark, data_dir).history(CLAIMS))
+    return lifecycle.status_transitions(open_book(spark, data_dir).history(CLAIMS))
 
 
 def fnol_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long losses take to be notified, by peril."""
-    return lifecycle.notice_lag_profile(Archive(spark, data_dir).current(CLAIMS))
+    return lifecycle.notice_lag_profile(open_book(spark, data_dir).current(CLAIMS))
 
 
 def claim_closure_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of claims still open after one month up to two years, by peril."""
-    return lifecycle.closure_curve(Archive(spark, data_dir).current(CLAIMS), VALUATION_DATE)
+    return lifecycle.closure_curve(open_book(spark, data_dir).current(CLAIMS), VALUATION_DATE)
 
 
 # Losses
@@ -148,37 +148,37 @@ def claim_closure_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_star_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide reporting table of claims and their four dimensions, as stored."""
-    archive = Archive(spark, data_dir)
-    tables = [archive.current(entity) for entity in (CLAIMS, POLICY, CUSTOMER, AGENT, COVERAGE)]
+    book = open_book(spark, data_dir)
+    tables = [book.current(entity) for entity in (CLAIMS, POLICY, CUSTOMER, AGENT, COVERAGE)]
     return store_in_scratch(losses.star_mart(*tables), "claims_mart").read()
 
 
 def claims_policy_at_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim with the policy terms that stood on the day of its loss."""
-    archive = Archive(spark, data_dir)
-    return losses.terms_at_loss(archive.current(CLAIMS), archive.history(POLICY))
+    book = open_book(spark, data_dir)
+    return losses.terms_at_loss(book.current(CLAIMS), book.history(POLICY))
 
 
 def cat_event_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims and losses for each catastrophe and state."""
-    archive = Archive(spark, data_dir)
-    return losses.catastrophe_losses(archive.current(CLAIMS), archive.current(POLICY))
+    book = open_book(spark, data_dir)
+    return losses.catastrophe_losses(book.current(CLAIMS), book.current(POLICY))
 
 
 def largest_claims_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten costliest claims of each line of business and loss year."""
-    archive = Archive(spark, data_dir)
-    return losses.largest_claims(archive.current(CLAIMS), archive.current(POLICY))
+    book = open_book(spark, data_dir)
+    return losses.largest_claims(book.current(CLAIMS), book.current(POLICY))
 
 
 def approx_settlement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper tail of closed claims' settlements, by peril."""
-    return losses.settlement_quantiles(Archive(spark, data_dir).current(CLAIMS))
+    return losses.settlement_quantiles(open_book(spark, data_dir).current(CLAIMS))
 
 
 def approx_claiming_policies_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of policies with a loss, per month and per trailing twelve months."""
-    return losses.claiming_policies(Archive(spark, data_dir).current(CLAIMS))
+    return losses.claiming_policies(open_book(spark, data_dir).current(CLAIMS))
 
 
 # Renewals
@@ -186,9 +186,9 @@ def approx_claiming_policies_rolling(spark: SparkSession, data_dir: str) -> Data
 
 def policy_renewal_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of ending terms that were renewed, by year and line of business."""
-    return renewals.retention(Archive(spark, data_dir).current(POLICY), VALUATION_DATE)
+    return renewals.retention(open_book(spark, data_dir).current(POLICY), VALUATION_DATE)
 
 
 def policy_renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy traced back through its renewals to the original one."""
-    return renewals.renewal_chains(Archive(spark, data_dir).current(POLICY))
+    return renewals.renewal_chains(open_book(spark, data_dir).current(POLICY))

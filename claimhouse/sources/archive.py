@@ -1,6 +1,6 @@
 """A folder of Parquet tables with a copy of the source systems and of everything landed in Bronze so far.
 
-The ready-made queries, which take `(spark, data_dir)`, all read such a folder. The README lists its tables.
+The ready-made queries, which take `(spark, data_dir)`, can all run on such a folder. The README lists its tables.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from claimhouse import schemas
 from claimhouse.entities import COVERAGE, CUSTOMER, Entity
-from claimhouse.operators.records import daily_history, first_records, known_keys, latest_records
 from claimhouse.operators.shaping import flatten, newer_than
+from claimhouse.sources.book import Book
 
 
 def landed_schema(entity: Entity) -> StructType:
@@ -30,7 +30,7 @@ def flat_rows(entity: Entity, landed: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Archive:
+class Archive(Book):
     spark: SparkSession
     path: str
 
@@ -47,25 +47,8 @@ class Archive:
         return self._read("coverages" if entity is COVERAGE else f"bronze_{entity.name}", landed_schema(entity))
 
     def bronze(self, entity: Entity) -> DataFrame:
-        """Every landed row, flat and uncleansed."""
         return flat_rows(entity, self.landed(entity))
 
-    def current(self, entity: Entity) -> DataFrame:
-        """The cleansed latest record of each key."""
-        return latest_records(entity, self.bronze(entity))
-
-    def keys(self, entity: Entity) -> DataFrame:
-        """The keys of `current`."""
-        return known_keys(entity, self.bronze(entity))
-
-    def first_seen(self, entity: Entity) -> DataFrame:
-        """The cleansed first record of each key."""
-        return first_records(entity, self.bronze(entity))
-
-    def history(self, entity: Entity) -> DataFrame:
-        """The cleansed record of each key for each day on which it was edited."""
-        return daily_history(entity, self.bronze(entity))
-
     def marks(self) -> DataFrame:
         return self._read("load_marks", schemas.MARKS)
 

@@ -64,6 +64,7 @@ class Table:
         self._format = file_format
         self._partition_by = partition_by
         self._root = Folder(spark, path)
+        self.path = self._root.path
         self._ledger = Ledger(spark, self._root / "_ledger")
 
     @property
@@ -167,7 +168,7 @@ class Table:
             return small_frame(self.spark, [], schema)
         reader, paths = self._format.read(self.spark.read, schema), [self._root / folder for folder in folders]
         if self._partition_by:
-            return reader.load(paths, basePath=self._root.path).select(schema.names)
+            return reader.load(paths, basePath=self.path).select(schema.names)
         return reader.load(paths)
 
     def _write(self, rows: DataFrame, path: str) -> None:

@@ -10,15 +10,18 @@ from pyspark.sql.types import StructType
 from claimhouse import schemas
 from claimhouse.entities import CUSTOMER, ENTITIES, INCREMENTAL_ENTITIES, Entity
 from claimhouse.session import scratch_folder
+from claimhouse.sources.archive import Archive
+from claimhouse.sources.book import Book
 from claimhouse.sources.bronze_files import landing_time, moment
 from claimhouse.sources.bucketed import BucketedTable
 from claimhouse.sources.customer_feed import LANDED_LINE, flat_records
+from claimhouse.sources.folders import Folder
 from claimhouse.sources.formats import CSV, JSON_LINES
 from claimhouse.sources.marks import NEVER_LOADED, Marks
 from claimhouse.sources.tables import BatchTable, Table
 
 
-class Warehouse:
+class Warehouse(Book):
     """The tables under one folder. The object holds no state; all that a job needs to go on is stored.
 
     For a large book, set `buckets` to about the number of gigabytes in the largest Silver table. The tables that
@@ -47,7 +50,6 @@ class Warehouse:
         return Table(self.spark, path, entity.bronze, CSV)
 
     def bronze(self, entity: Entity) -> DataFrame:
-        """The landed rows, flat and uncleansed, with landed_at if the entity is loaded incrementally."""
         table = self.bronze_table(entity)
         if entity is CUSTOMER:
             landed_at = datetime.fromisoformat(table.notes.get("landed_at", NEVER_LOADED.isoformat()))
@@ -59,6 +61,13 @@ class Warehouse:
     def silver(self, entity: Entity) -> Table:
         return self._keyed_table(entity, f"silver/{entity.name}", entity.silver)
 
+    def current(self, entity: Entity) -> DataFrame:
+        """Silver already has one cleansed row per key, so reports on a warehouse need not find the latest."""
+        return self.silver(entity).read()
+
+    def keys(self, entity: Entity) -> DataFrame:
+        return self.current(entity).select(entity.key)
+
     def gold(self, entity: Entity) -> Table:
         """Closed versions lie apart from current ones, so that loads and dashboards never have to touch them."""
         partition_by = "is_current" if entity.tracked else None
@@ -95,3 +104,14 @@ class Warehouse:
         """Expose the `contents` to Spark SQL."""
         for name, rows in self.contents().items():
             rows.createOrReplaceTempView(name)
+
+    def unused_paths(self) -> list[str]:
+        """`Table.unused_paths` of every table that the batch loads write."""
+        layers = (self.bronze_table, self.silver, self.gold, self.rebuilt_history)
+        tables = [self.validation_log, *(layer(entity) for layer in layers for entity in ENTITIES)]
+        return [path for table in tables for path in table.unused_paths()]
+
+
+def open_book(spark: SparkSession, path: str) -> Book:
+    """The warehouse or the archive in a folder."""
+    return Warehouse(spark, path) if Folder(spark, path).exists("control/marks") else Archive(spark, path)

@@ -61,6 +61,7 @@ class StatusTotals(StreamJob):
         schema = columns(claim_status=TEXT, **dict.fromkeys(self.COUNTS, COUNT), **dict.fromkeys(self.AMOUNTS, TOTAL))
         self.totals = Table(spark, f"{self.path}/totals", schema)
         self.claims = _latest_state_table(self)
+        self.tables = [self.totals, self.claims]
 
     def updates(self, batch: DataFrame) -> list[Update]:
         arriving = latest_records(CLAIMS, batch).select(self.claims.schema.names)
@@ -102,6 +103,7 @@ class WeeklySurges(StreamJob):
         schema = columns(week_start=DATE, risk_state=TEXT, new_claims=COUNT, cat_claims=COUNT)
         self.counts = Table(spark, f"{self.path}/counts", schema)
         self.seen = Table(spark, f"{self.path}/seen_claims", columns(claim_id=TEXT))
+        self.tables = [self.counts, self.seen]
 
     def updates(self, batch: DataFrame) -> list[Update]:
         new = self.shared(_first_arrivals(batch, "claim_id", self.seen.read()))
@@ -134,6 +136,7 @@ class ClaimAlerts(StreamJob):
         schema = columns(claim_id=TEXT, landed_at=TIME, alert=TEXT, claim_status=TEXT, reserve_amount=MONEY)
         self.alerts = Table(spark, f"{self.path}/alerts", schema)
         self.claims = _latest_state_table(self)
+        self.tables = [self.alerts, self.claims]
 
     def updates(self, batch: DataFrame) -> list[Update]:
         landings, stored = landed_records(CLAIMS, batch), self.claims.read_for(batch.select("claim_id"))
@@ -170,6 +173,7 @@ class PolicyMatch(StreamJob):
         schema = columns(**self.OF_CLAIM, **self.OF_POLICY, match_status=TEXT)
         self.matches = UpsertTable(spark, f"{self.path}/matches", schema, ["claim_id"])
         self.policies = Table(spark, f"{self.path}/first_policies", columns(policy_id=TEXT, **self.OF_POLICY))
+        self.tables = [self.matches, self.policies]
 
     def updates(self, batch: DataFrame) -> list[Update]:
         claim_rows, policy_rows = (batch.where(F.col("entity") == entity.name) for entity in (CLAIMS, POLICY))

@@ -45,6 +45,9 @@ class StreamJob(ABC):
     # The flat Bronze columns that the job reads of each entity.
     inputs: Mapping[Entity, Sequence[str]]
 
+    # The tables that the job writes.
+    tables: Sequence[Table]
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")

@@ -29,6 +29,7 @@ class SilverUpsert(StreamJob):
         self._raw_copies = {name: f"raw_{name}" for name in altered}
         schema = extend(entity.clean, landed_at=TIME, **dict.fromkeys(self._raw_copies.values(), TEXT))
         self.table = UpsertTable(spark, f"{self.path}/silver_{entity.name}", schema, [entity.key])
+        self.tables = [self.table]
 
     def updates(self, batch: DataFrame) -> list[Update]:
         entity, key = self.entity, self.entity.key
@@ -57,6 +58,7 @@ class _History(StreamJob):
         self.inputs = {entity: [*entity.source.names, "landed_at"]}
         schema = extend(entity.history, modified_date=DATE, landed_at=TIME)
         self.table = UpsertTable(spark, f"{self.path}/{entity.gold_name}", schema, [entity.key, "version_no"])
+        self.tables = [self.table]
 
     def landings(self, batch: DataFrame) -> DataFrame:
         """The batch's records, with all of Gold's business columns."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimhouse.entities import Entity
 from claimhouse.operators.shaping import stack
-from claimhouse.session import side_by_side
+from claimhouse.session import in_parallel, side_by_side
 from claimhouse.sources.folders import Folder
 from claimhouse.streaming.job import StreamJob
 
@@ -28,6 +28,10 @@ def _waves(feeds: Iterable[DataFrame], count: int) -> list[Column]:
     return [start & end for start, end in zip(starts, ends)]
 
 
+def _draft(entity: Entity) -> str:
+    return f"next_wave/{entity.name}"
+
+
 def replay(job: StreamJob, landed: Callable[[Entity], DataFrame], waves: int = 3) -> dict[Entity, str]:
     """Feed a new job the rows that `landed` gives, as whole landings in order, and return the inboxes to go on with.
 
@@ -39,20 +43,22 @@ def replay(job: StreamJob, landed: Callable[[Entity], DataFrame], waves: int = 3
     feeds = {entity: landed(entity).drop(*columns) for entity, columns in unread.items()}
     inboxes = {entity: root / f"inbox/{entity.name}" for entity in feeds}
 
-    def write(wave: Column, entity: Entity) -> None:
-        feeds[entity].where(wave).write.parquet(root / f"next_wave/{entity.name}")
+    def write(wave: Column) -> None:
+        in_parallel(job.spark, lambda entity: feeds[entity].where(wave).write.parquet(root / _draft(entity)), feeds)
+
+    def catch_up() -> None:
+        job.start(inboxes).awaitTermination()
 
     def deliver(number: int) -> None:
         for entity in feeds:
             root.make(f"inbox/{entity.name}")
-            root.rename(f"next_wave/{entity.name}", f"inbox/{entity.name}/wave-{number}")
-
-    def catch_up() -> None:
-        job.start(inboxes).awaitTermination()
+            root.rename(_draft(entity), f"inbox/{entity.name}/wave-{number}")
 
-    for number, wave in enumerate(_waves(feeds.values(), waves)):
-        steps = [partial(write, wave, entity) for entity in feeds]
-        side_by_side(job.spark, *steps, *([catch_up] if number else []))
+    first, *later = _waves(feeds.values(), waves)
+    write(first)
+    deliver(0)
+    for number, wave in enumerate(later, start=1):
+        side_by_side(job.spark, catch_up, partial(write, wave))
         deliver(number)
     catch_up()
     return inboxes

@@ -32,6 +32,7 @@ class LandingValidation(StreamJob):
         self.log = Table(spark, f"{self.path}/validation_log", VALIDATION_LOG)
         self.report = Table(spark, f"{self.path}/report", schema)
         self.seen = Table(spark, f"{self.path}/seen_keys", columns(**{entity.key: TEXT}, landed_at=TIME))
+        self.tables = [self.log, self.report, self.seen]
 
     def _seen_around(self, batch: DataFrame) -> DataFrame:
         """The stored keys within the batch's span of landing times. The scan skips the files of other landings."""

@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "3",
+            "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": str(home / "scratch"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.driver.memory": "6g",

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import csv
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
@@ -139,6 +140,16 @@ def stop_at(owner: type, method: str, after_calls: int = 0) -> Iterator[None]:
         yield
 
 
+def run_selected(request: pytest.FixtureRequest, action: Callable[[str], object]) -> dict[str, Future]:
+    """In a fixture: run `action` for the `name` of every selected test that uses it, several at a time.
+
+    One small Spark job after another would leave most cores idle.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(action, name) for name in names}
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
     return max(sizes.values()) / sizes.total()

@@ -52,6 +52,19 @@ def test_each_run_adds_only_what_was_edited_since_the_last(warehouse, source):
     assert landings(warehouse) == [("P1", JANUARY), ("P1", FEBRUARY), ("P2", JANUARY)]
 
 
+@pytest.mark.parametrize(("lookback_days", "rows"), [(0, 0), (1, 2)])
+def test_only_a_lookback_lands_an_edit_made_later_on_the_marks_own_day(warehouse, source, lookback_days, rows):
+    ingest_changes(warehouse, source(P1="2024-01-30", P2="2024-01-31"), POLICY, JANUARY)
+    later = source(P1="2024-01-30", P2="2024-01-31", P3="2024-01-31")
+    assert ingest_changes(warehouse, later, POLICY, FEBRUARY, lookback_days).rows == rows
+    assert warehouse.marks.get("policy") == datetime(2024, 1, 31)
+
+
+def test_an_edit_dated_in_the_future_is_warned_of(warehouse, source, caplog):
+    ingest_changes(warehouse, source(P1="2042-01-30"), POLICY, JANUARY)
+    assert "has an edit dated 2042-01-30" in caplog.text
+
+
 def test_a_retry_replaces_its_own_batch_even_after_the_mark_has_moved(warehouse, source):
     ingest_changes(warehouse, source(P1="2024-01-10"), POLICY, JANUARY)
     ingest_changes(warehouse, source(P1="2024-01-10", P2="2024-01-30"), POLICY, JANUARY)

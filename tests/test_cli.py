@@ -53,7 +53,7 @@ def test_from_delimited_files_to_the_dashboard(spark, command, tmp_path):
     assert business_values() == before
     assert len(before["load_marks"]) == 6
 
-    fill(CLAIMS, settlement_amount="600", modified_date="2024-02-05")
+    fill(CLAIMS, loss_date="2024-01-02", settlement_amount="600", modified_date="2024-02-05")
     command("bronze", house, *sources, "--at", "2024-02-29")
     command("silver", house, "--strict", "--at", "2024-02-29")
     command("gold", house, "--at", "2024-02-29")
@@ -61,6 +61,11 @@ def test_from_delimited_files_to_the_dashboard(spark, command, tmp_path):
     assert "|0.25 " in command("dashboard", house, "--as-of", "2024-02-01")
     assert "2 versions" in command("history", house)
     assert "|Oak " in command("sql", house, "SELECT last_name FROM fact_claims JOIN dim_customer USING (customer_id)")
+    assert "|600.00 " in command("query", "loss_triangle", house)
+
+    unused = command("unused", house).replace("file:", "").split()
+    in_use = [file for rows in Warehouse(spark, str(house)).contents().values() for file in rows.inputFiles()]
+    assert unused and not [path for path in unused if any(path in file for file in in_use)]
 
     command("reset", house, "gold")
     assert rows_of(Warehouse(spark, str(house)).gold(CLAIMS).read()) == []

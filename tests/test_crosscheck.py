@@ -2,40 +2,35 @@
 
 from __future__ import annotations
 
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from claimhouse.catalog import ready_made_queries
 from claimhouse.crosscheck import has_sql
-from tests.support import assert_same_table, large_table_paths, run_sql, settings
+from tests.support import assert_same_table, large_table_paths, run_selected, run_sql, settings
 
 QUERIES = ready_made_queries()
 FIXED = [name for name in QUERIES if has_sql(name)]
 OPEN = [name for name in QUERIES if not has_sql(name)]
 
 
-def run_selected(request, spark, archive: str) -> dict[str, Future]:
-    """Run the queries of the selected tests that use a fixture. One small query alone leaves most cores idle."""
-    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(5) as pool:
-        return {name: pool.submit(lambda query: query(spark, archive).toArrow(), QUERIES[name]) for name in names}
+def run_queries(request, spark, archive: str):
+    return run_selected(request, lambda name: QUERIES[name](spark, archive).toArrow())
 
 
 @pytest.fixture(scope="module")
 def on_sample_book(request, spark, sample_archive):
-    return run_selected(request, spark, sample_archive)
+    return run_queries(request, spark, sample_archive)
 
 
 @pytest.fixture(scope="module")
 def on_messy_book(request, spark, messy_archive):
     with large_table_paths(spark), settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        return run_selected(request, spark, messy_archive)
+        return run_queries(request, spark, messy_archive)
 
 
 @pytest.fixture(scope="module")
 def on_empty_book(request, spark, empty_archive):
-    return run_selected(request, spark, empty_archive)
+    return run_queries(request, spark, empty_archive)
 
 
 @pytest.mark.parametrize("name", FIXED)

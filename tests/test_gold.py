@@ -6,10 +6,11 @@ from datetime import date
 
 import pytest
 
-from claimhouse.entities import CLAIMS, CUSTOMER, ENTITIES, POLICY
+from claimhouse.entities import AGENT, CLAIMS, CUSTOMER, ENTITIES, POLICY
 from claimhouse.operators.merge import OPEN_END
 from claimhouse.plans.backfill import backfill
 from claimhouse.plans.gold import load_gold, reset_gold
+from claimhouse.plans.serving import publish_views
 from claimhouse.plans.silver import load_silver, reset_silver
 from claimhouse.quality.integrity import history_audit, stale_dimension_keys
 from claimhouse.reports.lifecycle import reopenings
@@ -70,6 +71,22 @@ def test_closed_versions_are_not_rewritten_and_the_buckets_may_change(spark, loa
     assert premiums(loaded) == [("P1", JANUARY, FEBRUARY, 100), ("P1", FEBRUARY, MARCH, 2), ("P1", MARCH, OPEN_END, 3)]
 
 
+def test_catalog_views_show_gold_as_last_published(spark, loaded):
+    for day in (FEBRUARY, MARCH):
+        publish_views(loaded, "star")
+        edit(loaded, POLICY, day, "P1", annual_premium=str(day.month))
+        load_gold(loaded, POLICY, day)
+    assert rows_of(spark.table("star.dim_policy"), "annual_premium", "is_current") == [(2, 1), (100, 0)]
+
+    edit(loaded, CUSTOMER, MARCH, "K1")
+    load_gold(loaded, CUSTOMER, MARCH)
+    load_gold(loaded, AGENT, MARCH)
+    publish_views(loaded, "star")
+    for entity in ENTITIES:
+        view, table = spark.table(f"star.{entity.gold_name}"), loaded.gold(entity).read()
+        assert (view.dtypes, rows_of(view)) == (table.dtypes, rows_of(table))
+
+
 def test_a_run_cannot_be_dated_before_the_last(loaded):
     edit(loaded, POLICY, FEBRUARY, "P1", annual_premium="120")
     with pytest.raises(ValueError, match="would overlap"):

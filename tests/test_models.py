@@ -21,7 +21,7 @@ from tests.support import frame, rows_of, run_sql
 
 @pytest.fixture(scope="module")
 def book(data_root) -> str:
-    """The largest sample. The smaller ones hold too few frauds to judge a model by."""
+    """The largest sample, on which chance moves the measures of accuracy least."""
     return str(data_root / "sf0.1")
 
 

@@ -12,14 +12,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from claimhouse.entities import CLAIMS, CUSTOMER, POLICY, Entity
+from claimhouse.operators import joins
 from claimhouse.operators.shaping import stamp_load_date
 from claimhouse.sources import tables
 from claimhouse.sources.archive import Archive
 from claimhouse.sources.tables import Draft, Table
+from claimhouse.sources.warehouse import Warehouse
 from claimhouse.streaming.catalog import stream_job
 from claimhouse.streaming.job import StreamJob
 from tests.messy import LANDINGS
-from tests.support import assert_same_table, rows_of, run_sql, settings, stop_at, write_csv
+from tests.support import assert_same_table, rows_of, run_selected, run_sql, settings, stop_at, write_csv
 
 # Each job and the SQL statement of its final table.
 ANY_ORDER = {
@@ -72,14 +74,23 @@ def landed_between(start: datetime = datetime.min, end: datetime = datetime.max)
     return lambda rows: rows.filter((pc.field("landed_at") >= start) & (pc.field("landed_at") < end))
 
 
+@pytest.fixture(scope="module")
+def fed_shuffled_rows(request, spark, messy_archive):
+    def run(name: str) -> Deliveries:
+        feed = Deliveries(Warehouse.in_scratch(spark), name, messy_archive)
+        for start in range(3):
+            feed.deliver(lambda rows, start=start: rows.take(pa.array(range(start, len(rows), 3))))
+        feed.run(max_files_per_batch=1)
+        return feed
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tables, "MAX_FOLDERS", 1)
+        return run_selected(request, run)
+
+
 @pytest.mark.parametrize("name", ANY_ORDER)
-def test_shuffled_rows_with_compaction_between_batches(warehouse, messy_archive, monkeypatch, name):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 1)
-    feed = Deliveries(warehouse, name, messy_archive)
-    for start in range(3):
-        feed.deliver(lambda rows, start=start: rows.take(pa.array(range(start, len(rows), 3))))
-    feed.run(max_files_per_batch=1)
-    feed.assert_final_table()
+def test_shuffled_rows_with_compaction_between_batches(fed_shuffled_rows, name):
+    fed_shuffled_rows[name].result().assert_final_table()
 
 
 @pytest.mark.parametrize("name", FINAL_TABLES)
@@ -89,8 +100,7 @@ def test_a_batch_is_applied_once_wherever_it_is_stopped(warehouse, messy_archive
     feed.run()
     feed.deliver(landed_between(start=LANDINGS[4]))
 
-    own_tables = len(list(Path(feed.job.path).glob("*/_ledger")))
-    for _ in range(own_tables - 1):
+    for _ in feed.job.tables[1:]:
         with stop_at(Draft, "publish", after_calls=1):
             feed.run()
     with stop_at(Table, "compact"):
@@ -103,16 +113,35 @@ def test_a_batch_is_applied_once_wherever_it_is_stopped(warehouse, messy_archive
         assert rows_of(feed.job.log.read(), "run_date") == rows_of(failed) != []
 
 
+@pytest.fixture(scope="module")
+def fed_a_small_batch(request, spark, sample_archive):
+    def run(name: str) -> Deliveries:
+        feed = Deliveries(Warehouse.in_scratch(spark), name, sample_archive)
+        for portion in (landed_between(end=datetime(2025, 12, 1)), landed_between(start=datetime(2025, 12, 1))):
+            feed.deliver(portion)
+            feed.run()
+        return feed
+
+    def is_batch(rows) -> bool:
+        return not rows.inputFiles()
+
+    with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        patch.setattr(joins, "fits_broadcast", is_batch)
+        return run_selected(request, run)
+
+
 @pytest.mark.parametrize("name", FINAL_TABLES)
-def test_a_small_batch_against_tables_too_large_to_broadcast(spark, warehouse, sample_archive, monkeypatch, name):
-    feed = Deliveries(warehouse, name, sample_archive)
-    feed.deliver(landed_between(end=datetime(2025, 12, 1)))
-    feed.run()
-    feed.deliver(landed_between(start=datetime(2025, 12, 1)))
-    monkeypatch.setattr("claimhouse.operators.joins.fits_broadcast", lambda rows: not rows.inputFiles())
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        feed.run()
-    feed.assert_final_table()
+def test_a_small_batch_against_tables_too_large_to_broadcast(fed_a_small_batch, name):
+    fed_a_small_batch[name].result().assert_final_table()
+
+
+def test_spark_knows_the_size_of_a_batch(warehouse, messy_archive):
+    feed, fits = Deliveries(warehouse, "claim_alerts", messy_archive), []
+    feed.deliver(landed_between())
+    job = feed.job
+    job.process = lambda batch, batch_id: fits.append(joins.fits_broadcast(batch.select("claim_id")))
+    job.start(feed.inboxes).awaitTermination()
+    assert fits == [True]
 
 
 @pytest.mark.parametrize("order", [(CLAIMS, POLICY), (POLICY, CLAIMS)], ids=str)
