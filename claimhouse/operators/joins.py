@@ -20,7 +20,7 @@ def lookup(
     hot keys spread over many tasks by `row_id`.
     """
     key = [key] if isinstance(key, str) else key
-    hot = None if fits_broadcast(dimension) else find_hot_keys(rows, key, row_id)
+    hot = None if fits_broadcast(dimension) or fits_broadcast(rows) else find_hot_keys(rows, key, row_id)
     if hot is None:
         return rows.join(dimension, key, how)
     return hot.spread(rows, row_id).join(hot.replicate(dimension), [*key, SALT], how).drop(SALT)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimhouse.functions.text import ColumnOrName
-from claimhouse.session import materialize
+from claimhouse.session import materialize, shuffle_partitions
 
 BLOCK = "_block"
 
@@ -62,4 +62,7 @@ def with_rank(rows: DataFrame, value: str, row_id: str, output: str) -> DataFram
 
     inside = F.col("_offset") + F.rank().over(Window.partitionBy(BLOCK).orderBy(F.desc(value)))
     across = F.when(F.col("_tie._value").eqNullSafe(F.col(value)), F.col("_tie._rank"))
+
+    # Left to hash the block numbers, Spark would give some tasks several blocks and others none.
+    blocks = blocks.repartitionById(shuffle_partitions(rows.sparkSession), BLOCK)
     return blocks.join(F.broadcast(carried), BLOCK).select(*rows.columns, F.coalesce(across, inside).alias(output))

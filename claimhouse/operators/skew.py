@@ -17,18 +17,22 @@ from pyspark.sql.types import StructType
 
 from claimhouse.functions.text import ColumnOrName
 from claimhouse.schemas import pick
+from claimhouse.session import shuffle_partitions
 
 SALT = "_salt"
 
-# A key is hot from this many rows, as estimated from this share of them.
-ROWS_PER_SLICE = 20_000
+# The sizes of keys are estimated from this share of the rows.
 ESTIMATE_SHARE = 0.01
 
+# A key is hot if it has more rows than this, and more than this share of an average shuffle partition's.
+MIN_HOT_ROWS = 500
+HOT_SHARE_OF_PARTITION = 0.5
+
 # A key that is not among this many biggest holds under 0.1% of the rows, and takes the ordinary path.
 MAX_HOT_KEYS = 1_000
 
-# Slices fall on shuffle partitions by hash. This many for each even out; more would only copy more rows.
-SLICES_PER_PARTITION = 8
+# Slices fall on partitions by hash. They even out if this many make up a partition; finer ones only copy more rows.
+SLICES_PER_PARTITION = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -72,17 +76,21 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], row_id: ColumnOrName | No
     Given a `row_id`, the estimate picks rows by its hash instead of at random. Spark moves that test below any
     deduplication by the same id, so the estimate costs a scan of a few columns and not a second run of the plan.
     """
-    if fits_broadcast(rows):
-        return None
     if row_id is None:
         picked = rows.sample(ESTIMATE_SHARE, seed=0)
     else:
         picked = rows.where(F.xxhash64(row_id).between(0, int(ESTIMATE_SHARE * 2**64)))
     typed_key = pick(rows.schema, *key)
-    sizes = picked.groupBy(_key_hash(typed_key).alias("key")).agg((F.count("*") / ESTIMATE_SHARE).alias("size"))
-    biggest = sizes.where(F.col("size") > ROWS_PER_SLICE).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
+    sizes = picked.select(_key_hash(typed_key).alias("key")).rollup("key").agg(F.count("*").alias("size"))
+    large = sizes.where(F.col("size") > MIN_HOT_ROWS * ESTIMATE_SHARE)
+    biggest = large.orderBy(F.desc("size"), F.asc_nulls_first("key")).take(1 + MAX_HOT_KEYS)
     if not biggest:
         return None
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(math.ceil(biggest[0].size / ROWS_PER_SLICE), SLICES_PER_PARTITION * partitions)
-    return HotKeys(typed_key, tuple(row.key for row in biggest), slices)
+
+    everything, *keys = biggest
+    partition_size = everything.size / shuffle_partitions(rows.sparkSession)
+    hot = [row for row in keys if row.size > HOT_SHARE_OF_PARTITION * partition_size]
+    if not hot:
+        return None
+    slices = math.ceil(SLICES_PER_PARTITION * hot[0].size / partition_size)
+    return HotKeys(typed_key, tuple(row.key for row in hot), slices)

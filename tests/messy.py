@@ -88,7 +88,10 @@ class _Maker:
         return row | {name: row[name] or "x" for name in entity.source.names[:3]}
 
     def feed(self, entity: Entity, keys: int) -> list[dict]:
-        """Each key returns in some landings with a few values changed. Blank keys start only in 2025."""
+        """Each key returns in some landings with a few values changed. Blank keys start only in 2025.
+
+        A third of the rows are copies of one key's.
+        """
         states = {key: self.raw_row(entity, key) for key in [self.key(entity, n) for n in range(keys)] + MISSING}
         rows = []
         for landed_at in LANDINGS:
@@ -103,6 +106,8 @@ class _Maker:
                     if not entity.keyed_landings and self.random.random() < 0.5:
                         changed = self.random.choice(entity.source.names)
                         rows.append(state | {changed: fresh[changed], "landed_at": landed_at})
+        resent = [row for row in rows if row[entity.key] == self.key(entity, 2)]
+        rows += resent * (len(rows) // 2 // max(len(resent), 1))
         self.random.shuffle(rows)
         return rows
 

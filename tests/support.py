@@ -120,7 +120,7 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
     """Make a few rows take the paths meant for huge tables: no broadcasts, salted hot keys and many blocks."""
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with pytest.MonkeyPatch.context() as patch, settings(spark, large):
-        patch.setattr(skew, "ROWS_PER_SLICE", 10)
+        patch.setattr(skew, "MIN_HOT_ROWS", 10)
         patch.setattr(skew, "ESTIMATE_SHARE", 0.4)
         yield
 

@@ -102,6 +102,15 @@ def test_dates_agree_with_python(spark, texts):
     assert apply(spark, parsing.read_date, texts) == {value: read(value) for value in texts}
 
 
+@given(st.lists(st.text(" -.+()0123456789x\t\U0001f4de", max_size=18), min_size=60))
+def test_phones_agree_with_python(spark, texts):
+    def spell(value: str) -> str | None:
+        kept = re.sub(r"[ \-.+()]", "", value)
+        return f"({kept[-10:-7]}) {kept[-7:-4]}-{kept[-4:]}" if value.strip(" ") else None
+
+    assert apply(spark, contact.normalize_phone, texts) == {value: spell(value) for value in texts}
+
+
 def test_cover_ends_at_expiry_cancellation_or_the_valuation_date(spark):
     start = date(2024, 1, 1)
     policies = frame(

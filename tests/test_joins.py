@@ -38,8 +38,12 @@ def test_lookup_spreads_a_hot_key_over_many_tasks(rows, dimension, as_if_large):
     assert largest_partition_share(lookup(rows, dimension, "key", "id")) < 0.25
 
 
-def test_evenly_used_keys_are_not_hot(rows, as_if_large):
-    assert find_hot_keys(rows, ["id"]) is None
+def test_a_key_is_hot_by_its_share_and_not_by_its_count(spark):
+    assert find_hot_keys(spark.range(0), ["id"]) is None
+    assert find_hot_keys(spark.range(1_000_000).selectExpr("id % 100 AS key"), ["key"]) is None
+
+    skewed = spark.range(30_000).selectExpr("nullif(greatest(id, 10000), 10000) AS key")
+    assert rows_of(skewed.where(find_hot_keys(skewed, ["key"]).is_hot()).distinct()) == [(None,)]
 
 
 def test_as_of_lookup_takes_the_last_version_that_had_begun(spark, events, rows, at_any_size):
