@@ -20,6 +20,7 @@ from claimhouse.operators.shaping import stack
 from claimhouse.session import in_parallel
 from claimhouse.sources.archive import flat_rows, landed_schema
 from claimhouse.sources.bronze_files import read_bronze_files
+from claimhouse.sources.folders import Folder
 from claimhouse.sources.tables import Draft, Table
 
 # By default Spark ignores a file that is a week older than the newest one. A late landing must still count.
@@ -72,8 +73,11 @@ class StreamJob(ABC):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. Each table records the batch id with its change, so a replay skips what is done."""
+        applied = {table: table.notes.get("batch_id", -1) for table in self.tables}
+        if max(applied.values()) > batch_id:
+            raise RuntimeError(f"The tables under {self.path} are ahead of its checkpoint. Start in a new folder.")
         try:
-            pending = [update for update in self.updates(batch) if update.table.notes.get("batch_id", -1) < batch_id]
+            pending = [update for update in self.updates(batch) if applied[update.table] < batch_id]
             drafts = in_parallel(self.spark, Update.stage, pending)
         finally:
             while self._cached:
@@ -99,6 +103,8 @@ class StreamJob(ABC):
             max_files_per_batch: This can cut a landing in two, so it is only for the jobs that accept any batches.
             raw_files: The files are CSV or JSON as `read_bronze_files` takes them, not Parquet as in an archive.
         """
+        if any(table.version for table in self.tables) and not Folder(self.spark, self.path).exists("checkpoint"):
+            raise RuntimeError(f"The tables under {self.path} have lost their checkpoint. Start in a new folder.")
         options = {"recursiveFileLookup": True, "maxFileAge": ANY_FILE_AGE}
         if max_files_per_batch:
             options["maxFilesPerTrigger"] = max_files_per_batch

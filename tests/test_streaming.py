@@ -21,7 +21,7 @@ from claimhouse.sources.warehouse import Warehouse
 from claimhouse.streaming.catalog import stream_job
 from claimhouse.streaming.job import StreamJob
 from tests.messy import LANDINGS
-from tests.support import assert_same_table, rows_of, run_selected, run_sql, settings, stop_at, write_csv
+from tests.support import assert_same_table, bronze, rows_of, run_selected, run_sql, settings, stop_at, write_csv
 
 # Each job and the SQL statement of its final table.
 ANY_ORDER = {
@@ -153,6 +153,15 @@ def test_claims_meet_their_policies_when_one_feed_is_far_ahead(warehouse, messy_
     feed.assert_final_table()
 
 
+def test_tables_that_do_not_belong_to_the_checkpoint_are_refused(spark, warehouse, tmp_path):
+    job = stream_job(warehouse, "claim_alerts")
+    job.alerts.stage(job.alerts.read()).noting(batch_id=5).publish()
+    with pytest.raises(RuntimeError, match="lost their checkpoint"):
+        job.start({CLAIMS: str(tmp_path)})
+    with pytest.raises(RuntimeError, match="ahead of its checkpoint"):
+        job.process(bronze(spark, CLAIMS), batch_id=4)
+
+
 def test_a_running_job_picks_up_csv_batches(warehouse, tmp_path):
     job, inbox = stream_job(warehouse, "claim_alerts"), tmp_path / "inbox"
     inbox.mkdir()
