@@ -5,21 +5,21 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimhouse.session import in_parallel, materialize_measured
+from claimhouse.session import materialize_measured
 
 MEASURES = ["age_days", "tenure_days", "credit_score"]
 
-# K-means can settle in a poor local optimum, so it is started this many times and the tightest result is kept.
-STARTS = 4
-
 
 def segment_customers(customers: DataFrame, as_of: date, model_path: str, segments: int = 4) -> DataFrame:
-    """Cluster the customers who have all three measures, and store the scaling and the centres at a new path."""
+    """Cluster the customers who have all three measures, and store the scaling and the centres at a new path.
+
+    Unless two of them differ there is nothing to fit or store, and all are in segment 0.
+    """
     measured = customers.select(
         "customer_id",
         F.datediff(F.lit(as_of), "date_of_birth").alias("age_days"),
@@ -31,15 +31,10 @@ def segment_customers(customers: DataFrame, as_of: date, model_path: str, segmen
     if not differ:
         return measured.withColumn("segment", F.lit(0))
 
-    assemble = VectorAssembler(inputCols=MEASURES, outputCol="measures")
-    scaling = Pipeline(stages=[assemble, StandardScaler(inputCol="measures", outputCol="features", withMean=True)])
-    scaling = scaling.fit(measured)
-    points = scaling.transform(measured)
-
-    def cluster(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment").fit(points)
-
-    fits = in_parallel(customers.sparkSession, cluster, range(STARTS))
-    tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
-    PipelineModel([*scaling.stages, tightest]).save(model_path)
+    stages = [
+        VectorAssembler(inputCols=MEASURES, outputCol="measures"),
+        StandardScaler(inputCol="measures", outputCol="features", withMean=True),
+        KMeans(k=segments, seed=0, maxIter=100, tol=5e-3, predictionCol="segment"),
+    ]
+    Pipeline(stages=stages).fit(measured).save(model_path)
     return PipelineModel.load(model_path).transform(measured).select("customer_id", *MEASURES, "segment")
