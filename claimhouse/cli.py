@@ -255,5 +255,6 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     arguments = _parser().parse_args(argv)
     return arguments.action(build_session(), arguments) or 0

@@ -81,6 +81,7 @@ class Entity:
 
     @property
     def silver_mark(self) -> str:
+        """The name of the mark of the Silver load. That of the ingest is the entity's own name."""
         return f"silver_{self.name}"
 
     def __repr__(self) -> str:

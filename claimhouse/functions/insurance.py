@@ -22,10 +22,12 @@ def orphan_prefix_flag(policy_id: ColumnOrName = "policy_id", prefix: str = ORPH
 
 
 def is_fraud() -> Column:
+    """Whether a claim is flagged as fraud; null if the flag is missing."""
     return F.col("fraud_flag") == YES
 
 
 def is_catastrophe() -> Column:
+    """Whether a claim names a catastrophe; null if the name is missing."""
     return is_filled("cat_event_name")
 
 

@@ -47,10 +47,12 @@ def merge_latest(existing: DataFrame, incoming: DataFrame, key: str, modified: s
 
 
 def current_versions(history: DataFrame) -> DataFrame:
+    """The one version of each key that stands now."""
     return history.where(F.col("is_current") == 1)
 
 
 def closed_versions(history: DataFrame) -> DataFrame:
+    """The versions that have been replaced. They never change again."""
     return history.where(F.col("is_current") == 0)
 
 

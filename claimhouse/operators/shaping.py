@@ -58,6 +58,7 @@ def flatten(rows: DataFrame, paths: Mapping[str, str]) -> DataFrame:
 
 
 def drop_blank_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is neither null, empty nor only spaces."""
     return rows.where(is_filled(key))
 
 

@@ -34,6 +34,7 @@ class SilverOptions:
             edit made later on the mark's own day is missed. Taking a row again changes only its load date.
         landed_since: In a run of the layer, neither validate nor load what landed before this day. Old batches are
             then not even opened, and a bad one no longer fails every later run. All of them must have been loaded.
+            A table with no later landing fails as empty.
     """
 
     strict: bool = False

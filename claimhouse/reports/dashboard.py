@@ -16,26 +16,32 @@ from claimhouse.vocabulary import OPEN
 
 
 def total_premiums() -> Column:
+    """The annual premium of policies of every status."""
     return money_total("annual_premium").alias("total_premiums")
 
 
 def total_policies() -> Column:
+    """The number of policies of every status."""
     return F.count("policy_id").alias("total_policies")
 
 
 def total_claims() -> Column:
+    """The number of claims, with or without a policy."""
     return F.count("claim_id").alias("total_claims")
 
 
 def open_claims(status: str = OPEN) -> Column:
+    """The claims in exactly this status; by default those under review or reopened are not among them."""
     return F.count_if(F.col("claim_status") == status).alias("open_claims")
 
 
 def fraud_claims() -> Column:
+    """The claims that are flagged as fraud."""
     return F.count_if(is_fraud()).alias("fraud_claims")
 
 
 def cat_claims() -> Column:
+    """The claims that name a catastrophe."""
     return F.count_if(is_catastrophe()).alias("cat_claims")
 
 
@@ -45,6 +51,7 @@ def avg_settlement_days(start: str = "loss_date") -> Column:
 
 
 def loss_month() -> Column:
+    """The first day of the month of the loss, to group by."""
     return F.trunc("loss_date", "month").alias("loss_month")
 
 
@@ -65,24 +72,29 @@ def executive_summary(claims: DataFrame, policies: DataFrame) -> DataFrame:
 
 
 def claims_summary(claims: DataFrame) -> DataFrame:
+    """One row with the headline figures of the claims dashboard."""
     return claims.agg(total_claims(), open_claims(), fraud_claims(), cat_claims(), avg_settlement_days())
 
 
 def count_policies(policies: DataFrame, by: ColumnOrName) -> DataFrame:
+    """The policies in each group. Null and empty text are groups of their own."""
     return policies.groupBy(by).agg(F.count("*").alias("policy_count"))
 
 
 def count_claims(claims: DataFrame, by: ColumnOrName) -> DataFrame:
+    """The claims in each group. Null and empty text are groups of their own."""
     return claims.groupBy(by).agg(F.count("*").alias("claim_count"))
 
 
 def premium(policies: DataFrame, by: ColumnOrName) -> DataFrame:
+    """The policies and their annual premium in each group."""
     return policies.groupBy(by).agg(
         F.count("*").alias("policy_count"), money_total("annual_premium").alias("premium_total")
     )
 
 
 def fraud_and_catastrophes(claims: DataFrame, by: ColumnOrName) -> DataFrame:
+    """The fraud and the catastrophe claims in each group. A claim may be both."""
     return claims.groupBy(by).agg(fraud_claims(), cat_claims())
 
 

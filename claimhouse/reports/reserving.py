@@ -17,6 +17,7 @@ from claimhouse.vocabulary import CLOSED, UNRESOLVED
 
 
 def claim_timeline() -> WindowSpec:
+    """The order of one claim's rows in a history."""
     return Window.partitionBy("claim_id").orderBy("modified_date")
 
 

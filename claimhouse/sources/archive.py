@@ -31,6 +31,8 @@ def flat_rows(entity: Entity, landed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Archive(Book):
+    """Serves both as a source system to ingest from and as a book to report on."""
+
     spark: SparkSession
     path: str
 
@@ -50,9 +52,11 @@ class Archive(Book):
         return flat_rows(entity, self.landed(entity))
 
     def marks(self) -> DataFrame:
+        """The high-water marks as they stood when the archive was made."""
         return self._read("load_marks", schemas.MARKS)
 
     def customer_files(self) -> DataFrame:
+        """The `file_name` and `body` of a customer delivery that has not landed yet."""
         return self._read("customer_files", schemas.CUSTOMER_FILES)
 
     def opening_lines(self, entity: Entity) -> DataFrame:

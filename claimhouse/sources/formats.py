@@ -15,6 +15,8 @@ Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
 
 @dataclass(frozen=True)
 class FileFormat:
+    """The Spark data sources that read and write a kind of file, and their options."""
+
     reader: str
     writer: str
     read_options: Mapping[str, object] = field(default_factory=dict)
@@ -25,6 +27,7 @@ class FileFormat:
         return reader.format(self.reader).schema(schema).options(**self.read_options)
 
     def write(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer for the rows in this format."""
         return rows.write.format(self.writer).options(**self.write_options)
 
 

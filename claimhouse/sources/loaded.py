@@ -17,6 +17,8 @@ REJECTED_LINES = columns(file_name=TEXT, line=TEXT, problem=TEXT)
 
 @dataclass(frozen=True)
 class LoadedTables:
+    """What `bulk_load` fills and an ingest then extracts from."""
+
     spark: SparkSession
     path: str
 

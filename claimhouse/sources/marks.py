@@ -27,9 +27,11 @@ class Marks:
         return {name: datetime.fromisoformat(text) for name, text in self._ledger.latest()[1].items()}
 
     def get(self, name: str) -> datetime:
+        """A mark, which is `NEVER_LOADED` if it is missing."""
         return self.all().get(name, NEVER_LOADED)
 
     def read(self) -> DataFrame:
+        """All marks as `table_name` and `last_load_date`."""
         records = [{"table_name": name, "last_load_date": mark} for name, mark in self.all().items()]
         return small_frame(self._spark, records, schemas.MARKS)
 
@@ -51,6 +53,7 @@ class Marks:
         self._change(lambda: dict.fromkeys(names, NEVER_LOADED) | self.all())
 
     def reset(self, names: Iterable[str]) -> None:
+        """Move marks back to the start, so that their next loads take everything."""
         self._change(lambda: dict.fromkeys(names, NEVER_LOADED))
 
     def adopt(self, marks: DataFrame) -> None:

@@ -119,9 +119,11 @@ class Table:
         return self.stage(rows, keep=lambda folder: True, **measures)
 
     def replace(self, rows: DataFrame, **measures: Column) -> dict[str, Any]:
+        """`stage` and publish in one step."""
         return self.stage(rows, **measures).publish()
 
     def add(self, rows: DataFrame, **measures: Column) -> dict[str, Any]:
+        """`stage_addition` and publish in one step."""
         return self.stage_addition(rows, **measures).publish()
 
     def create(self) -> None:

@@ -59,6 +59,7 @@ class Warehouse(Book):
         return table.read()
 
     def silver(self, entity: Entity) -> Table:
+        """One typed, cleansed row per key."""
         return self._keyed_table(entity, f"silver/{entity.name}", entity.silver)
 
     def current(self, entity: Entity) -> DataFrame:

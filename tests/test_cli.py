@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
+from claimhouse.catalog import ready_made_queries
 from claimhouse.cli import VALIDATION_FAILED, main
 from claimhouse.entities import AGENT, CLAIMS, COVERAGE, POLICY
 from claimhouse.sources.warehouse import Warehouse
@@ -83,6 +85,12 @@ def test_files_of_another_tool_and_the_exit_code_of_a_failed_validation(command,
     assert "|K1 " in command("sql", house, "SELECT customer_id FROM stream_claim_history")
 
 
+def test_every_ready_made_query_is_described():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    for name, query in ready_made_queries().items():
+        assert query.__doc__ and f"`{name}`" in readme
+
+
 def test_a_ready_made_query_can_be_saved(spark, command, sample_archive, tmp_path):
     command("query", "table_row_counts", sample_archive, "--output", tmp_path / "counts")
     assert spark.read.parquet(str(tmp_path / "counts")).count() == 9
