@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from claimhouse.catalog import ready_made_queries
-from claimhouse.entities import CLAIMS, DATABASE_ENTITIES, POLICY, Entity
+from claimhouse.entities import CLAIMS, DATABASE_ENTITIES, MARK_NAMES, POLICY, Entity
 from claimhouse.operators.merge import current_versions, versions_on
 from claimhouse.plans.backfill import backfill
 from claimhouse.plans.bronze import SourceSystem, run_bronze_layer
@@ -59,7 +59,8 @@ def _sources(spark: SparkSession, arguments: Arguments) -> tuple[SourceSystem, D
 def _other_bronze(spark: SparkSession, arguments: Arguments) -> Callable[[Entity], DataFrame] | None:
     if not arguments.bronze:
         return None
-    return lambda entity: read_bronze_files(spark.read, f"{arguments.bronze}/{entity.name}", entity)
+    headers = dict(arguments.header or [])
+    return lambda entity: read_bronze_files(spark.read, f"{arguments.bronze}/{entity.name}", entity, headers=headers)
 
 
 def _silver_options(arguments: Arguments) -> SilverOptions:
@@ -130,6 +131,11 @@ def reset(spark: SparkSession, arguments: Arguments) -> None:
     {"silver": reset_silver, "gold": reset_gold}[arguments.layer](_warehouse(spark, arguments))
 
 
+def mark(spark: SparkSession, arguments: Arguments) -> None:
+    """Set a high-water mark, to take over from another system or to load a period again."""
+    _warehouse(spark, arguments).marks.set(arguments.name, arguments.time)
+
+
 def status(spark: SparkSession, arguments: Arguments) -> None:
     """Show the row counts, the marks and the latest validation failures."""
     warehouse = _warehouse(spark, arguments)
@@ -203,8 +209,11 @@ def _silver_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--landed-since", type=date.fromisoformat, help="skip the batches landed before this day")
 
 
-def _bronze_argument(command: argparse.ArgumentParser) -> None:
+def _bronze_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--bronze", help="a Bronze folder that another tool fills, with a subfolder per entity")
+    command.add_argument(
+        "--header", nargs=2, action="append", metavar=("COLUMN", "NAME"), help="what its CSV files call a column"
+    )
 
 
 def _output_argument(command: argparse.ArgumentParser) -> None:
@@ -224,16 +233,20 @@ def _parser() -> argparse.ArgumentParser:
 
     add(run, _warehouse_arguments, _time_argument, _source_arguments, _lookback_argument, _silver_arguments)
     add(bronze, _warehouse_arguments, _time_argument, _source_arguments, _lookback_argument)
-    add(silver, _warehouse_arguments, _time_argument, _bronze_argument, _lookback_argument, _silver_arguments)
+    add(silver, _warehouse_arguments, _time_argument, _bronze_arguments, _lookback_argument, _silver_arguments)
     add(gold, _warehouse_arguments, _time_argument)
     add(publish, _warehouse_arguments).add_argument("database", help="the catalog database that is to hold the views")
-    add(history, _warehouse_arguments, _bronze_argument)
+    add(history, _warehouse_arguments, _bronze_arguments)
     add(reset, _warehouse_arguments).add_argument("layer", choices=["silver", "gold"])
     add(status, _warehouse_arguments)
     add(unused, _warehouse_arguments)
     add(dashboard, _warehouse_arguments).add_argument("--as-of", type=date.fromisoformat, help="an earlier day")
     add(sql, _warehouse_arguments, _output_argument).add_argument("statement")
 
+    command = add(mark, _warehouse_arguments)
+    command.add_argument("name", choices=MARK_NAMES)
+    command.add_argument("time", type=datetime.fromisoformat)
+
     command = add(stream, _warehouse_arguments)
     command.add_argument("job", choices=STREAM_JOBS)
     command.add_argument("inboxes", help="a folder with a subfolder of CSV or JSON files per entity")

@@ -165,3 +165,6 @@ ENTITIES = (COVERAGE, AGENT, CUSTOMER, POLICY, CLAIMS)
 # Customers are delivered as JSON files; the other four are tables of the source database.
 DATABASE_ENTITIES = (COVERAGE, AGENT, POLICY, CLAIMS)
 INCREMENTAL_ENTITIES = tuple(entity for entity in ENTITIES if entity.incremental)
+
+# Each incremental entity has a high-water mark for its ingest and one for its Silver load.
+MARK_NAMES = tuple(name for entity in INCREMENTAL_ENTITIES for name in (entity.name, entity.silver_mark))

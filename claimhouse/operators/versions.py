@@ -15,19 +15,20 @@ from claimhouse.operators.shaping import stack
 
 def timeline(key: str) -> WindowSpec:
     """The order of a key's rows in the result of `successive_states`."""
-    return Window.partitionBy(key).orderBy(F.desc("is_stored"), "landed_at")
+    return Window.partitionBy(key).orderBy(F.desc_nulls_last("_stored_recency"), "landed_at")
 
 
 def successive_states(landings: DataFrame, key: str, stored: DataFrame | None = None) -> DataFrame:
     """The rows that were their key's latest when they landed. Copies and late, older rows are dropped.
 
-    `stored` holds at most one row per key, the state that earlier landings left. It comes first, with
-    `is_stored` set.
+    `stored` holds the states that earlier landings left. The latest of each key comes first, with `is_stored` set,
+    and so outdates any others.
     """
+    recency = F.struct("modified_date", "landed_at")
     rows = landings.withColumn("is_stored", F.lit(False))
     if stored is not None:
         rows = stack([rows, stored.withColumn("is_stored", F.lit(True))])
-    recency = F.struct("modified_date", "landed_at")
+    rows = rows.withColumn("_stored_recency", F.when(F.col("is_stored"), recency))
     best_before = F.max(recency).over(timeline(key).rowsBetween(Window.unboundedPreceding, -1))
     return rows.withColumn("_newer", F.coalesce(recency > best_before, F.lit(True))).where("_newer").drop("_newer")
 
@@ -72,4 +73,4 @@ def build_versions(
             "landed_at": F.col("_landed"),
         }
     )
-    return versions.drop("is_stored", "_opens", "_untouched", "_modified", "_landed")
+    return versions.drop("is_stored", "_stored_recency", "_opens", "_untouched", "_modified", "_landed")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from claimhouse.entities import CUSTOMER, Entity
 from claimhouse.functions.text import ColumnOrName
 from claimhouse.operators.shaping import flatten
-from claimhouse.schemas import CUSTOMER_JSON, CUSTOMER_JSON_PATHS
+from claimhouse.schemas import CUSTOMER_JSON, CUSTOMER_JSON_PATHS, columns
 from claimhouse.sources.formats import CSV, JSON_LINES, Reader
 from claimhouse.sources.marks import NEVER_LOADED
 
@@ -38,7 +39,12 @@ def landing_time(name_or_path: ColumnOrName) -> Column:
 
 
 def read_bronze_files(
-    reader: Reader, path: str, entity: Entity, json_arrays: bool = True, line_end: str | None = None
+    reader: Reader,
+    path: str,
+    entity: Entity,
+    json_arrays: bool = True,
+    line_end: str | None = None,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """All files under a folder as one entity's flat Bronze rows: nested JSON for customers, else CSV with headers.
 
@@ -49,14 +55,18 @@ def read_bronze_files(
         json_arrays: Each JSON file holds one array of records, and not one record per line.
         line_end: How the CSV lines end. By default Spark detects that in each file, but in a CRLF file it then
             also reads a CRLF inside a value as LF.
+        headers: For a column that the CSV files call something else, the name in their header.
     """
+    in_file = {name: (headers or {}).get(name, name) for name in entity.bronze.names}
     if entity is CUSTOMER:
         reader = JSON_LINES.read(reader, CUSTOMER_JSON).option("multiLine", json_arrays)
     else:
-        reader = CSV.read(reader, entity.bronze)
+        reader = CSV.read(reader, columns(**{in_file[field.name]: field.dataType for field in entity.bronze}))
         if line_end:
             reader = reader.option("lineSep", line_end)
     rows = reader.load(path, recursiveFileLookup=True)
     if entity.incremental:
         rows = rows.withColumn("landed_at", landing_time("_metadata.file_path"))
-    return flatten(rows, CUSTOMER_JSON_PATHS) if entity is CUSTOMER else rows
+    if entity is CUSTOMER:
+        return flatten(rows, CUSTOMER_JSON_PATHS)
+    return rows.toDF(*in_file, *rows.columns[len(in_file) :])

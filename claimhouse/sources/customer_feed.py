@@ -16,9 +16,9 @@ LANDED_LINE = columns(file_name=TEXT, record=CUSTOMER_JSON)
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """The files under a folder as `file_name` and `body`."""
+    """The files under a folder as `file_name` and `body`, without the byte order mark that some tools write."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select("_metadata.file_name", F.col("value").alias("body"))
+    return files.select("_metadata.file_name", F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("body"))
 
 
 def is_array_of_objects(body: Column) -> Column:

@@ -48,6 +48,10 @@ class Marks:
             self._change(lambda: {name: max(self.get(name), datetime.combine(day, time.min))})
         return self.get(name)
 
+    def set(self, name: str, mark: datetime) -> None:
+        """Put a mark anywhere. Moving it back makes the next load take the late rows since then."""
+        self._change(lambda: {name: mark})
+
     def create(self, names: Iterable[str]) -> None:
         """Add the marks that are missing, as never loaded."""
         self._change(lambda: dict.fromkeys(names, NEVER_LOADED) | self.all())

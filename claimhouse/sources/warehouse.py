@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimhouse import schemas
-from claimhouse.entities import CUSTOMER, ENTITIES, INCREMENTAL_ENTITIES, Entity
+from claimhouse.entities import CUSTOMER, ENTITIES, MARK_NAMES, Entity
 from claimhouse.session import scratch_folder
 from claimhouse.sources.archive import Archive
 from claimhouse.sources.book import Book
@@ -88,7 +88,7 @@ class Warehouse(Book):
         for entity in ENTITIES:
             self.silver(entity).create()
             self.gold(entity).create()
-        self.marks.create([name for entity in INCREMENTAL_ENTITIES for name in (entity.name, entity.silver_mark)])
+        self.marks.create(MARK_NAMES)
         self.validation_log.create()
 
     def contents(self) -> dict[str, DataFrame]:

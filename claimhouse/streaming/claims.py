@@ -139,7 +139,8 @@ class ClaimAlerts(StreamJob):
         self.tables = [self.alerts, self.claims]
 
     def updates(self, batch: DataFrame) -> list[Update]:
-        landings, stored = landed_records(CLAIMS, batch), self.claims.read_for(batch.select("claim_id"))
+        landings = landed_records(CLAIMS, batch)
+        stored = prefilter(self.claims.read_unmerged(), batch.select("claim_id"))
         order = timeline("claim_id")
         neighbours = {
             "before": F.lag(F.struct("claim_status", "fraud_flag")).over(order),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimhouse.entities import CLAIMS, POLICY, Entity
 from claimhouse.operators.joins import prefilter, with_dimension_keys
+from claimhouse.operators.merge import current_versions
 from claimhouse.operators.records import cleanse, landed_records, latest_raw, recency
 from claimhouse.operators.versions import build_versions
 from claimhouse.schemas import DATE, TEXT, TIME, extend
@@ -66,7 +67,7 @@ class _History(StreamJob):
 
     def updates(self, batch: DataFrame) -> list[Update]:
         key = self.entity.key
-        open_versions = self.table.read_for(batch.select(key)).where(F.col("is_current") == 1)
+        open_versions = prefilter(current_versions(self.table.read_unmerged()), batch.select(key))
         return [Update(self.table, build_versions(self.landings(batch), key, self.entity.tracked, open_versions))]
 
     def result(self) -> DataFrame:

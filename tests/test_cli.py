@@ -80,7 +80,9 @@ def test_files_of_another_tool_and_the_exit_code_of_a_failed_validation(command,
     (landed / "customer").mkdir()
 
     assert command("silver", house, "--bronze", landed, exit_code=VALIDATION_FAILED).count("PASS") == 4
-    assert "Bronze customer failed its check" in command("status", house)
+    command("mark", house, "policy", "2023-04-05T06:07")
+    status = command("status", house)
+    assert "Bronze customer failed its check" in status and "2023-04-05 06:07:00" in status
     command("stream", house, "claim_history", landed)
     assert "|K1 " in command("sql", house, "SELECT customer_id FROM stream_claim_history")
 

@@ -81,6 +81,23 @@ def test_a_csv_file_with_other_headers_is_refused(spark, tmp_path):
         read_bronze_files(spark.read, str(tmp_path), AGENT).collect()
 
 
+def test_a_column_may_go_by_another_name_in_the_files(spark, tmp_path):
+    names = [name.replace("peril_type", "Cause of loss") for name in CLAIMS.source.names]
+    write_csv(tmp_path / "claims.csv", names, {"claim_id": "C1", "Cause of loss": "Fire"})
+    rows = read_bronze_files(spark.read, str(tmp_path), CLAIMS, headers={"peril_type": "Cause of loss"})
+    assert rows_of(rows, "claim_id", "peril_type", "landed_at") == [("C1", "Fire", NEVER_LOADED)]
+
+
+def test_a_byte_order_mark_is_ignored(spark, tmp_path):
+    agents, customers = tmp_path / "agent.csv", tmp_path / "customer.json"
+    write_csv(agents, AGENT.source.names, {"agent_id": "A1"})
+    agents.write_text(agents.read_text(), encoding="utf-8-sig")
+    customers.write_text('[{"id": "K1"}]', encoding="utf-8-sig")
+    assert rows_of(delivery_report(read_delivery(spark, str(customers))), "record_count") == [(1,)]
+    assert rows_of(read_bronze_files(spark.read, str(customers), CUSTOMER), "customer_id") == [("K1",)]
+    assert rows_of(read_bronze_files(spark.read, str(agents), AGENT), "agent_id") == [("A1",)]
+
+
 def test_a_customer_file_counts_only_if_all_of_it_is_an_array_of_objects(spark, warehouse, tmp_path):
     sound = {"empty": "[]", "two": '\n[{"id": "K1", "pet": {"name": "Rex"}}, {"ID": "K2", "profile": null}]\n'}
     broken = {

@@ -47,6 +47,12 @@ def test_a_lookback_recovers_edits_made_on_the_marks_own_day(warehouse, all_land
     assert load_dates(warehouse) == [("edited", FEBRUARY), ("kept", JANUARY), ("on the mark", FEBRUARY)]
 
 
+def test_moving_the_mark_back_recovers_late_rows(warehouse, all_landed):
+    warehouse.marks.set("silver_policy", datetime(2024, 1, 1))
+    assert load_silver(warehouse, POLICY, all_landed, FEBRUARY) == 4
+    assert warehouse.marks.get("silver_policy") == datetime(2024, 2, 1)
+
+
 def test_a_reset_recovers_all_late_rows_and_keeps_the_bronze_marks(warehouse, all_landed):
     warehouse.marks.advance("policy", FEBRUARY)
     reset_silver(warehouse)

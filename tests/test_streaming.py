@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import date, datetime
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -93,6 +94,25 @@ def test_shuffled_rows_with_compaction_between_batches(fed_shuffled_rows, name):
     fed_shuffled_rows[name].result().assert_final_table()
 
 
+@pytest.fixture(scope="module")
+def fed_many_batches(request, spark, messy_archive):
+    def run(name: str) -> Deliveries:
+        feed = Deliveries(Warehouse.in_scratch(spark), name, messy_archive)
+        for start, end in pairwise([*LANDINGS[::2], datetime.max]):
+            feed.deliver(landed_between(start, end))
+            feed.run()
+        return feed
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tables, "MAX_FOLDERS", 3)
+        return run_selected(request, run)
+
+
+@pytest.mark.parametrize("name", IN_LANDING_ORDER)
+def test_many_batches_before_and_after_compaction(fed_many_batches, name):
+    fed_many_batches[name].result().assert_final_table()
+
+
 @pytest.mark.parametrize("name", FINAL_TABLES)
 def test_a_batch_is_applied_once_wherever_it_is_stopped(warehouse, messy_archive, name):
     feed = Deliveries(warehouse, name, messy_archive)
