@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimhouse.operators.skew import find_hot_keys
-
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], n: int, place: str) -> DataFrame:
     """The first `n` rows of each key, numbered from 1 in the column `place`."""
@@ -30,12 +28,15 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return top_per_key(rows, key, [F.asc_nulls_first(name) for name in order], 1, "_place").drop("_place")
 
 
-def thin_hot_keys(rows: DataFrame, key: str, moment: str, order: Sequence[str]) -> DataFrame:
-    """Make rows safe to shuffle by `key`: a hot key keeps only its latest row for each `moment`, the others all.
+def drop_resends(rows: DataFrame, key: str, arrived: str, modified: str) -> DataFrame:
+    """Drop nearly all rows that cannot change their key's state: copies, repeats of the state, and late, older rows.
 
-    Only the hot keys pay for the extra shuffle, which spreads them by moment.
+    Each task judges one stretch of arrival times alone, so a few rows remain where it cannot know what came before.
     """
-    hot = find_hot_keys(rows, [key])
-    if hot is None:
-        return rows
-    return rows.where(~hot.is_hot()).unionByName(latest_per_key(rows.where(hot.is_hot()), [key, moment], order))
+    once = latest_per_key(rows, [key, arrived], [modified])
+    stretches = once.repartitionByRange(key, arrived).withColumn("_stretch", F.spark_partition_id())
+    order = Window.partitionBy(key, "_stretch").orderBy(arrived)
+    states = stretches.withColumn("_is_state", F.col(modified) == F.max(modified).over(order)).where("_is_state")
+    values = F.struct([name for name in rows.columns if name != arrived])
+    changes = states.withColumn("_is_change", ~values.eqNullSafe(F.lag(values).over(order))).where("_is_change")
+    return changes.select(rows.columns)

@@ -6,14 +6,17 @@ its rows. Only the modification date is read before duplicates are dropped; the
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimhouse.entities import Entity
 from claimhouse.functions.parsing import read_date
-from claimhouse.operators.dedup import first_per_key, latest_per_key, thin_hot_keys
+from claimhouse.operators.dedup import drop_resends, first_per_key, latest_per_key
 from claimhouse.operators.shaping import conform, drop_blank_keys
+from claimhouse.operators.skew import thin_hot_keys
 
 
 def cleanse(entity: Entity, rows: DataFrame) -> DataFrame:
@@ -73,11 +76,12 @@ def daily_history(entity: Entity, bronze: DataFrame) -> DataFrame:
     a window over them needs no further shuffle or sort.
     """
     day, *order = recency(entity)
-    rows = thin_hot_keys(keyed_rows(entity, bronze), entity.key, day, order)
-    return cleanse(entity, _dated(latest_per_key(rows.repartition(entity.key), [entity.key, day], order)))
+    last_of_each_day = partial(latest_per_key, key=[entity.key, day], order=order)
+    rows = thin_hot_keys(keyed_rows(entity, bronze), entity.key, last_of_each_day)
+    return cleanse(entity, _dated(last_of_each_day(rows.repartition(entity.key))))
 
 
 def landed_records(entity: Entity, bronze: DataFrame) -> DataFrame:
-    """What each landing of policies or claims reported. Copies may remain, but a hot key has one row per landing."""
-    rows = thin_hot_keys(keyed_rows(entity, bronze), entity.key, "landed_at", ["modified_date"])
-    return cleanse(entity, _dated(rows))
+    """What the landings of policies or claims reported. A hot key keeps little more than its real edits."""
+    real_edits = partial(drop_resends, key=entity.key, arrived="landed_at", modified="modified_date")
+    return cleanse(entity, _dated(thin_hot_keys(keyed_rows(entity, bronze), entity.key, real_edits)))

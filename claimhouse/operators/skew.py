@@ -8,7 +8,7 @@ and it never splits a window.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -94,3 +94,11 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], row_id: ColumnOrName | No
         return None
     slices = math.ceil(SLICES_PER_PARTITION * hot[0].size / partition_size)
     return HotKeys(typed_key, tuple(row.key for row in hot), slices)
+
+
+def thin_hot_keys(rows: DataFrame, key: str, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Make rows safe to shuffle by `key`. Those of hot keys go through `thin`, and the others are left alone."""
+    hot = find_hot_keys(rows, [key])
+    if hot is None:
+        return rows
+    return rows.where(~hot.is_hot()).unionByName(thin(rows.where(hot.is_hot())))

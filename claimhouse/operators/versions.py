@@ -1,7 +1,7 @@
 """History from many landings at once, as if a load had followed each of them.
 
 All windows here share one partitioning and order, so any number of landings costs one shuffle and one sort.
-The input comes from `landed_records`, in which the number of landings bounds the rows of even a hot key.
+The input comes from `landed_records`, which reduces a key that is resent without end to its real edits.
 """
 
 from __future__ import annotations

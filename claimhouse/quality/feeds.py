@@ -71,12 +71,12 @@ def late_rows(entity: Entity, bronze: DataFrame) -> DataFrame:
     landings = rows.groupBy("landed_at").agg(F.max("modified_date").alias("latest"))
     marks = landings.select("landed_at", mark.alias("mark"))
 
-    first_landing = F.min("landed_at").over(Window.partitionBy(entity.key, "modified_date"))
+    sent = rows.distinct().withColumn("is_row", F.lit(True))
+    first_sent = rows.groupBy(entity.key, "modified_date").agg(F.min("landed_at").alias("landed_at"))
     per_day = (
-        rows.distinct()
-        .withColumn("is_unseen", F.col("landed_at") == first_landing)
+        stack([sent, first_sent.withColumn("is_unseen", F.lit(True))])
         .groupBy("landed_at", "modified_date")
-        .agg(F.count("*").alias("rows"), F.count_if("is_unseen").alias("unseen"))
+        .agg(F.count("is_row").alias("rows"), F.count("is_unseen").alias("unseen"))
     )
 
     days_behind = F.datediff("mark", "modified_date")

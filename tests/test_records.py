@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from claimhouse.entities import AGENT, CLAIMS, CUSTOMER
+from claimhouse.entities import AGENT, CLAIMS, CUSTOMER, POLICY
 from claimhouse.operators.records import daily_history, first_records, known_keys, landed_records, latest_records
 from claimhouse.operators.shaping import landed_through, newer_than
+from claimhouse.operators.versions import successive_states
+from claimhouse.plans.backfill import policy_history
+from claimhouse.session import shuffle_partitions
 from tests.support import bronze, frame, landed, rows_of
 
 
@@ -47,8 +50,25 @@ def test_daily_history_has_the_last_word_on_each_day(claims, at_any_size):
 
 
 def test_the_copies_of_a_hot_key_are_dropped_before_its_rows_are_brought_together(claims, as_if_large):
-    statuses = [status for (status,) in rows_of(landed_records(CLAIMS, claims), "claim_status")]
-    assert statuses == ["corrected", "first", "late", "mistaken", "padded key"]
+    records = landed_records(CLAIMS, claims)
+    assert records.where("claim_status = 'corrected'").count() == 1
+    states = [status for (status,) in rows_of(successive_states(records, "claim_id"), "claim_status")]
+    assert states == ["corrected", "first", "mistaken", "padded key"]
+
+
+def test_a_key_that_is_resent_in_countless_landings_keeps_its_history_but_few_of_its_rows(spark, as_if_large):
+    def sent(hour: int) -> dict:
+        """The status changes every 1,000 hours under one edit date. Every third row is a stale one."""
+        edited, status = ("2020-01-01", "stale") if hour % 3 == 2 else ("2023-01-01", "AB"[hour // 1000 % 2])
+        return landed(POLICY, "P1", edited, str(datetime(2024, 1, 1) + timedelta(hours=hour)), policy_status=status)
+
+    rows = bronze(spark, POLICY, *map(sent, range(3000)))
+    assert landed_records(POLICY, rows).count() <= 3 + 2 * shuffle_partitions(spark)
+    assert rows_of(policy_history(rows), "version_no", "policy_status", "scd_start_date") == [
+        (1, "A", date(2024, 1, 1)),
+        (2, "B", date(2024, 2, 11)),
+        (3, "A", date(2024, 3, 24)),
+    ]
 
 
 def test_tied_customer_rows_are_ordered_by_their_raw_values(spark):
