@@ -1,3 +1,7 @@
-"""A property and casualty insurance warehouse on Spark: Bronze, Silver, Gold and the reports on top."""
+"""A property and casualty insurance warehouse on Spark: Bronze, Silver, Gold and the reports on top.
+
+`entities` declares the five kinds of record, and `plans.master.run_warehouse` carries them from the sources to the
+star. `streaming` does the same batch by batch. `quality`, `reports` and `models` work on the result.
+"""
 
 __version__ = "0.1.0"

@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from claimhouse.catalog import ready_made_queries
-from claimhouse.entities import CLAIMS, DATABASE_ENTITIES, MARK_NAMES, POLICY, Entity
+from claimhouse.entities import CLAIMS, CUSTOMER, DATABASE_ENTITIES, MARK_NAMES, POLICY, Entity
 from claimhouse.operators.merge import current_versions, versions_on
 from claimhouse.plans.backfill import backfill
 from claimhouse.plans.bronze import SourceSystem, run_bronze_layer
@@ -25,7 +25,7 @@ from claimhouse.reports.dashboard import all_panels
 from claimhouse.session import build_session
 from claimhouse.sources.archive import Archive
 from claimhouse.sources.bronze_files import read_bronze_files
-from claimhouse.sources.customer_feed import read_delivery
+from claimhouse.sources.customer_feed import read_delivery, unparsed_files
 from claimhouse.sources.database import Database
 from claimhouse.sources.delimited import read_lines
 from claimhouse.sources.loaded import LoadedTables
@@ -137,10 +137,11 @@ def mark(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def status(spark: SparkSession, arguments: Arguments) -> None:
-    """Show the row counts, the marks and the latest validation failures."""
+    """Show the row counts, the marks, the unparsed customer files and the latest validation failures."""
     warehouse = _warehouse(spark, arguments)
     _show(row_counts(warehouse.contents()))
     _show(warehouse.marks.read())
+    _show(unparsed_files(warehouse.bronze_table(CUSTOMER).read()).toDF("unparsed_customer_file"))
     _show(warehouse.validation_log.read().orderBy("logged_at", ascending=False).select("run_date", "error_message"))
 
 

@@ -12,7 +12,7 @@ from claimhouse.vocabulary import NO, ORPHAN_PREFIX, RESOLVED, UNRESOLVED, YES
 
 
 def fnol_lag_days(loss_date: ColumnOrName = "loss_date", fnol_date: ColumnOrName = "fnol_date") -> Column:
-    """Days from a loss to its first notice (FNOL). Negative if the dates are the wrong way round."""
+    """Days from a loss to its first notice (FNOL). Negative if the notice is dated before the loss."""
     return F.datediff(fnol_date, loss_date)
 
 

@@ -22,7 +22,7 @@ from claimhouse.models.regression import MAX_LEVELS
 from claimhouse.reports.profitability import policy_experience
 from claimhouse.session import materialize_measured
 
-# Longer terms are fleet contracts, which are priced one by one and would distort the rates of the rest.
+# Longer terms are fleet policies, which are priced one by one and would distort the rates of the rest.
 MAX_RATED_TERM_MONTHS = 12
 
 # Each rating attribute and the column of its factor.

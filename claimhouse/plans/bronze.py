@@ -14,7 +14,7 @@ from claimhouse.entities import CUSTOMER, DATABASE_ENTITIES, Entity
 from claimhouse.operators.shaping import to_text
 from claimhouse.session import in_parallel, side_by_side
 from claimhouse.sources.bronze_files import batch_name, batch_name_of_row
-from claimhouse.sources.customer_feed import is_unparsed_line, to_landed_lines
+from claimhouse.sources.customer_feed import to_landed_lines, unparsed_file_name
 from claimhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -86,12 +86,15 @@ def ingest_tables(
 def ingest_customers(warehouse: Warehouse, files: DataFrame, run_time: datetime) -> Landing:
     """Replace the customer snapshot with the records of a delivery, given as `file_name` and `body`.
 
-    A file that cannot be parsed gives no records at all. `customer_feed.unparsed_files` names such files.
+    A file that cannot be parsed gives no records at all. Its name is stored with the snapshot, where
+    `customer_feed.unparsed_files` and the status command find it.
     """
-    draft = warehouse.bronze_table(CUSTOMER).stage(to_landed_lines(files), unparsed=F.count_if(is_unparsed_line()))
+    unparsed = unparsed_file_name()
+    table = warehouse.bronze_table(CUSTOMER)
+    draft = table.stage(to_landed_lines(files), unparsed=F.count(unparsed), example=F.min(unparsed))
     landed = draft.noting(landed_at=run_time.isoformat()).publish()
     if landed["unparsed"]:
-        logger.warning("%d customer files are not arrays of JSON objects and were left out.", landed["unparsed"])
+        logger.warning("Left out %(unparsed)d customer files that cannot be parsed, such as %(example)s.", landed)
     return Landing(CUSTOMER, landed["rows"] - landed["unparsed"], unparsed_files=landed["unparsed"])
 
 

@@ -55,9 +55,9 @@ def to_landed_lines(files: DataFrame) -> DataFrame:
     return elements.select(F.concat("opening", "record", F.lit("}")).alias("line"))
 
 
-def is_unparsed_line() -> Column:
-    """Over the result of `to_landed_lines`: whether the line stands for a file that could not be parsed."""
-    return F.col("line").endswith('"record":null}')
+def unparsed_file_name() -> Column:
+    """Over the result of `to_landed_lines`: the name of a file that could not be parsed, and null for a record."""
+    return F.when(F.col("line").endswith('"record":null}'), F.get_json_object("line", "$.file_name"))
 
 
 def flat_records(landed: DataFrame) -> DataFrame:

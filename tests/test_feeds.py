@@ -98,7 +98,7 @@ def test_a_byte_order_mark_is_ignored(spark, tmp_path):
     assert rows_of(read_bronze_files(spark.read, str(agents), AGENT), "agent_id") == [("A1",)]
 
 
-def test_a_customer_file_counts_only_if_all_of_it_is_an_array_of_objects(spark, warehouse, tmp_path):
+def test_a_customer_file_counts_only_if_all_of_it_is_an_array_of_objects(spark, warehouse, tmp_path, caplog):
     sound = {"empty": "[]", "two": '\n[{"id": "K1", "pet": {"name": "Rex"}}, {"ID": "K2", "profile": null}]\n'}
     broken = {
         "cut": '[{"id": "K3"}, {"id": "K4"',
@@ -118,6 +118,7 @@ def test_a_customer_file_counts_only_if_all_of_it_is_an_array_of_objects(spark,
     assert counts == {"empty": 0, "two": 2} | dict.fromkeys(broken)
     landing = ingest_customers(warehouse, files, RUN)
     assert (landing.rows, landing.unparsed_files) == (2, len(broken))
+    assert "7 customer files that cannot be parsed, such as cut" in caplog.text
     assert rows_of(warehouse.bronze(CUSTOMER), "customer_id", "landed_at") == [(None, RUN), ("K1", RUN)]
     assert rows_of(unparsed_files(warehouse.bronze_table(CUSTOMER).read())) == sorted((name,) for name in broken)
     landed_text = spark.read.text(warehouse.bronze(CUSTOMER).inputFiles())
