@@ -18,9 +18,13 @@ OPEN_END = date(9999, 12, 31)
 Tracked = Mapping[str, object]
 
 
-def pair_up(old: DataFrame, new: DataFrame, key: str, how: str = "full") -> DataFrame:
-    """One row per key with each side's whole row in the structs `old` and `new`, null where a side lacks it."""
-    return old.select(key, F.struct("*").alias("old")).join(new.select(key, F.struct("*").alias("new")), key, how)
+def pair_up(old: DataFrame, new: DataFrame, key: str, new_keys_only: bool = False) -> DataFrame:
+    """One row per key with each side's whole row in the structs `old` and `new`, null where a side lacks it.
+
+    With `new_keys_only`, the keys that `new` lacks are left out.
+    """
+    old, new = old.select(key, F.struct("*").alias("old")), new.select(key, F.struct("*").alias("new"))
+    return new.join(old, key, "left") if new_keys_only else old.join(new, key, "full")
 
 
 def tracked_values(tracked: Tracked, prefix: str = "") -> Column:

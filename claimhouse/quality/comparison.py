@@ -24,7 +24,8 @@ def reconcile(entity: Entity, source: DataFrame, warehouse: DataFrame) -> DataFr
     keys found only in the warehouse are not reported.
     """
     names = [entity.key, "modified_date", *entity.tracked]
-    pairs = pair_up(_comparable(entity, warehouse, names), _comparable(entity, source, names), entity.key, "right")
+    old, new = (_comparable(entity, rows, names) for rows in (warehouse, source))
+    pairs = pair_up(old, new, entity.key, new_keys_only=True)
     verdict = (
         F.when(F.col("old").isNull(), "missing")
         .when(F.col("new.modified_date") > F.col("old.modified_date"), "stale")
@@ -41,8 +42,8 @@ def reconcile(entity: Entity, source: DataFrame, warehouse: DataFrame) -> DataFr
 
 def policy_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Class each policy in `after` as new, changed, unchanged, or `untracked`: changed where Gold will not notice."""
-    names = POLICY.star.names
-    pairs = pair_up(_comparable(POLICY, before, names), _comparable(POLICY, after, names), POLICY.key, "right")
+    old, new = (_comparable(POLICY, rows, POLICY.star.names) for rows in (before, after))
+    pairs = pair_up(old, new, POLICY.key, new_keys_only=True)
     is_known = F.col("old").isNotNull()
     change_type = (
         F.when(~is_known, "new")

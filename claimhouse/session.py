@@ -24,8 +24,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A small cached stream batch would otherwise be written as one file per shuffle partition.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Gold writes current and closed versions to two folders. With both open at once, it need not sort them.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.codegen.cache.maxEntries": "2000",

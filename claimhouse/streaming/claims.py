@@ -65,7 +65,7 @@ class StatusTotals(StreamJob):
 
     def updates(self, batch: DataFrame) -> list[Update]:
         arriving = latest_records(CLAIMS, batch).select(self.claims.schema.names)
-        pairs = pair_up(self.claims.read_for(batch.select("claim_id")), arriving, "claim_id", "right")
+        pairs = pair_up(self.claims.read_for(batch.select("claim_id")), arriving, "claim_id", new_keys_only=True)
         old, new = (F.struct([f"{side}.{name}" for name in recency(CLAIMS)]) for side in ("old", "new"))
         changes = self.shared(pairs.where(new > old))
 

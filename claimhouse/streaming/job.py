@@ -26,6 +26,9 @@ from claimhouse.sources.tables import Draft, Table
 # By default Spark ignores a file that is a week older than the newest one. A late landing must still count.
 ANY_FILE_AGE = "36500d"
 
+# Without this setting, even a tiny cached result is written as one file per shuffle partition.
+COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @dataclass(frozen=True)
 class Update:
@@ -76,6 +79,9 @@ class StreamJob(ABC):
         applied = {table: table.notes.get("batch_id", -1) for table in self.tables}
         if max(applied.values()) > batch_id:
             raise RuntimeError(f"The tables under {self.path} are ahead of its checkpoint. Start in a new folder.")
+
+        # A stream has a session of its own, so this does not reach the caller's.
+        batch.sparkSession.conf.set(COALESCE_CACHED, True)
         try:
             pending = [update for update in self.updates(batch) if applied[update.table] < batch_id]
             drafts = in_parallel(self.spark, Update.stage, pending)

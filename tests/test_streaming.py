@@ -20,7 +20,7 @@ from claimhouse.sources.archive import Archive
 from claimhouse.sources.tables import Draft, Table
 from claimhouse.sources.warehouse import Warehouse
 from claimhouse.streaming.catalog import stream_job
-from claimhouse.streaming.job import StreamJob
+from claimhouse.streaming.job import COALESCE_CACHED, StreamJob
 from tests.messy import LANDINGS
 from tests.support import assert_same_table, bronze, rows_of, run_selected, run_sql, settings, stop_at, write_csv
 
@@ -173,6 +173,15 @@ def test_claims_meet_their_policies_when_one_feed_is_far_ahead(warehouse, messy_
     feed.assert_final_table()
 
 
+def test_a_small_batch_writes_few_files_however_many_shuffle_partitions_there_are(spark, warehouse, messy_archive):
+    feed = Deliveries(warehouse, "status_totals", messy_archive)
+    feed.deliver(landed_between())
+    with settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        feed.run()
+    assert len(feed.job.claims.read().inputFiles()) == 1
+    assert spark.conf.get(COALESCE_CACHED) == "false"
+
+
 def test_tables_that_do_not_belong_to_the_checkpoint_are_refused(spark, warehouse, tmp_path):
     job = stream_job(warehouse, "claim_alerts")
     job.alerts.stage(job.alerts.read()).noting(batch_id=5).publish()
