@@ -2,21 +2,96 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimhouse.llm.capture_index import capture_histories
+from claimhouse.llm.decontamination import with_leaks
+from claimhouse.llm.embedding_dedup import dedup_embeddings
 from claimhouse.llm.jaccard_join import jaccard_join
+from claimhouse.llm.language import fit_language_model, identify_language
+from claimhouse.llm.licenses import label_list, scan_licenses
 from claimhouse.llm.line_dedup import dedup_lines
+from claimhouse.llm.mixing import mix_sources, repeating_weights, word_count
+from claimhouse.llm.warc import read_warc, write_warc
+from claimhouse.session import materialize, scratch_folder
+
+SOURCE_WEIGHTS = repeating_weights(1, 2, 3)
+
+# The pages are one crawl, and are archived under its date.
+CRAWL_TIME = datetime(2026, 1, 31, tzinfo=timezone.utc)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of the corpus's own size takes from each document, with sources weighing 1, 2, 3 in turn."""
+    sizes = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
+    mixed = mix_sources(materialize(sizes, "sizes"), SOURCE_WEIGHTS, F.col("size"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's languages. A quarter of the documents is held out of training, to measure accuracy on."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    prediction = identify_language(spark, fit_language_model(docs.where(~held_out)), "text")
+    predicted = docs.select("doc_id", held_out.alias("held_out"), prediction.alias("prediction"))
+    return predicted.select("doc_id", "held_out", "prediction.*")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that came earlier in the corpus, word for word or nearly so."""
     return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it contains benchmark items, which ones, and the greatest share of one."""
+    searched = with_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return searched.select(
+        "doc_id",
+        (F.array_size("leaks") > 0).alias("contaminated"),
+        F.coalesce(F.array_max("leaks.containment"), F.lit(0.0)).alias("containment"),
+        F.col("leaks.item_id").alias("item_ids"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as web archives, read them back and index them: each page's record and place in its history."""
+    archives = scratch_folder(spark, "archives")
+    write_warc(read_table(spark, data_dir, "pages"), archives, F.lit(CRAWL_TIME))
+    index = capture_histories(read_warc(spark, archives, with_payloads=False))
+    return index.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "position", "capture_no"
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group of near duplicates within its label, at a cosine of 0.98."""
+    return dedup_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at a Jaccard similarity of 0.75 between five-word shingles."""
     return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names. The three base names count even where a more precise rule covers them."""
+    scanned = read_table(spark, data_dir, "documents").select("doc_id", scan_licenses("text").alias("scan"))
+    base = F.filter("scan.detections", lambda found: found["kind"] == "base")
+    standing = F.filter("scan.detections", lambda found: ~found["suppressed"])
+    return scanned.select(
+        "doc_id",
+        "scan.n_words",
+        F.array_size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        label_list(base).alias("base_labels"),
+        label_list(F.concat(base, standing)).alias("labels"),
+        F.coalesce(F.array_max(standing["confidence"]), F.lit(0.0)).alias("score"),
+    )
