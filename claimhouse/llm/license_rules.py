@@ -72,7 +72,7 @@ cc0-1.0           SPDX license identifier cc0 1 0
 _WORDINGS = r"""
 mit               permission is HEREBY granted free of charge to any person obtaining a copy of this software
 mit               notice shall be included in all copies or SUBSTANTIAL portions of the software
-mit               to use copy modify merge publish distribute SUBLICENSE and or sell copies of the software
+mit               to use copy modify MERGE publish distribute sublicense and or sell copies of the software
 x11               the name of the x CONSORTIUM shall not be used in advertising
 isc               permission to use copy modify and (?:or )?distribute this software for any purpose with or without FEE
 apache-2.0        licensed to the APACHE software foundation asf under one or more contributor license agreements

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimhouse.session import materialize_measured, scratch_folder
 
 # A quoted value of eight or more characters that is assigned to something, or any long run of key characters.
-CANDIDATE = r"""(?<=["'])(?<=[=:].|[=:] .)[^\s"']{8,}+(?=["'])|(?<![\w+/-])[\w+/-]{16,}+={0,2}"""
+CANDIDATE = r"""(?<=["'])(?:(?<=[=:].)|(?<=[=:] .))[^\s"']{8,}+(?=["'])|(?<![\w+/-])[\w+/-]{16,}+={0,2}"""
 
 CONTEXT_CHARACTERS = 40
 
