@@ -1,6 +1,6 @@
 """Leads for investigators: parties that fraud ties together, and claims unlike others of their kind.
 
-Both are screens that decide where to look first. Among many parties and claims, some stand out by chance alone.
+Both are screens that decide where to look first. Standing out is no proof of fraud.
 """
 
 from __future__ import annotations
@@ -21,13 +21,11 @@ from claimhouse.session import materialize, materialize_measured
 
 ROLES = ("customer", "agent", "adjuster")
 
-# A tie needs this many shared fraud claims, and this high a G statistic. However few the claims, the probability of
-# reaching a statistic G by chance is at most exp(-G / 2).
+# Only pairs that share this many claims are tested, and a tie needs as many of them to be frauds.
 MIN_SHARED_FRAUDS = 2
-MIN_SURPRISE = 10.83
 
-# Each partner is one more such chance, so the bar rises until a party's risk of any chance tie is at most this.
-MAX_RISK_PER_PARTY = 0.05
+# In a book of any size where fraud falls at random, the chance of reporting even one ring is at most this.
+SIGNIFICANCE = 0.05
 
 # A signal's spread within a peril counts as at least this, so that a near-constant signal cannot dominate.
 MIN_SPREAD = 0.25
@@ -53,19 +51,18 @@ def _surprise(frauds: Column, claims: Column, base_rate: float) -> Column:
 
 
 def _ties(shared: DataFrame, base_rate: float) -> DataFrame:
-    """The pairs of parties whose shared claims are flagged far more often than the book's, with their `surprise`."""
+    """The pairs of parties whose shared claims are flagged far more often than the book's.
+
+    However few the claims, a pair reaches a `surprise` of G by chance with probability at most exp(-G / 2). Its
+    `p_value` is that times the number of pairs tested (Bonferroni).
+    """
     frauds, count = F.sum("fraud"), F.count("*")
     is_excess = (frauds >= MIN_SHARED_FRAUDS) & (frauds > count * base_rate)
     surprise = F.when(is_excess, _surprise(frauds, count, base_rate))
     pairs = shared.groupBy("one", "other").agg(count.alias("claims"), surprise.alias("surprise"))
-    pairs = materialize(pairs.where(F.col("claims") >= MIN_SHARED_FRAUDS).drop("claims"), "pairs")
-
-    partners = pairs.select(F.explode(F.array("one", "other")).alias("party")).groupBy("party").count()
-    ties = pairs.where(F.col("surprise") >= MIN_SURPRISE)
-    for end, other_end in (("one", "other"), ("other", "one")):
-        ties = lookup(ties, partners.toDF(end, f"{end}_partners"), end, other_end)
-    risk = F.greatest("one_partners", "other_partners") * F.exp(-F.col("surprise") / 2)
-    return ties.where(risk <= MAX_RISK_PER_PARTY).select(pairs.columns)
+    pairs = pairs.where(F.col("claims") >= MIN_SHARED_FRAUDS).drop("claims")
+    pairs, tested = materialize_measured(pairs, "pairs", F.count("*"))
+    return pairs.withColumn("p_value", tested * F.exp(-F.col("surprise") / 2)).where(F.col("p_value") <= SIGNIFICANCE)
 
 
 def _ring_totals(shared: DataFrame, ring_ties: DataFrame) -> DataFrame:
@@ -77,7 +74,9 @@ def _ring_totals(shared: DataFrame, ring_ties: DataFrame) -> DataFrame:
         .groupBy("component")
         .agg(F.count("*").alias("ring_fraud_claims"), money_total("cost").alias("ring_incurred"))
     )
-    scores = ring_ties.groupBy("component").agg(F.round(F.sum("surprise"), 3).alias("ring_score"))
+    scores = ring_ties.groupBy("component").agg(
+        F.round(F.sum("surprise"), 3).alias("ring_score"), F.min("p_value").alias("ring_p_value")
+    )
     return scores.join(losses, "component")
 
 
@@ -87,6 +86,8 @@ def fraud_rings(claims: DataFrame, policies: DataFrame, persons: DataFrame) -> D
     Two parties are tied if the claims they share are flagged far more often than the book's. Neither many claims nor
     many partners tie a house agent to anyone. A ring is a group connected by ties. `persons` is the result of
     `identity_clusters`, which keeps someone from hiding behind several customer ids.
+
+    `ring_p_value` bounds the chance that any pair in the whole book is as closely tied as the ring's closest by luck.
     """
     parties, base_rate = materialize_measured(_claim_parties(claims, policies, persons), "parties", F.avg("fraud"))
     pairs = [F.struct(F.col(one).alias("one"), F.col(other).alias("other")) for one, other in combinations(ROLES, 2)]
@@ -105,6 +106,7 @@ def fraud_rings(claims: DataFrame, policies: DataFrame, persons: DataFrame) -> D
         "ring_fraud_claims",
         "ring_incurred",
         "ring_score",
+        "ring_p_value",
     )
 
 

@@ -14,8 +14,9 @@ from claimhouse.vocabulary import CANCELLED
 
 
 def underwriting_quality() -> Column:
-    """The underwriting score, which runs from 1 to 100, centred and scaled to about -2 to 2."""
-    return (F.col("underwriting_score").cast("double") - 50) / 25
+    """The underwriting score centred and scaled to about -2 to 2. One off its scale of 1 to 100 counts as unknown."""
+    score = F.col("underwriting_score").cast("double")
+    return F.when(score.between(1, 100), (score - 50) / 25)
 
 
 def _effective_before(day: date) -> Column:

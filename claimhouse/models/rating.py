@@ -7,9 +7,7 @@ and not by the number of policies.
 from __future__ import annotations
 
 from datetime import date
-from itertools import count
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 from claimhouse.functions.insurance import exposure_days
 from claimhouse.functions.measures import or_zero, ratio
 from claimhouse.functions.text import is_filled
-from claimhouse.models.regression import MAX_LEVELS
+from claimhouse.models.regression import SOLVER_LIMIT
 from claimhouse.reports.profitability import policy_experience
 from claimhouse.session import materialize_measured
 
@@ -35,6 +33,10 @@ BALANCE_CLAIMS = 0.01
 SWEEPS_PER_CHECK = 3
 CHECKS_BEFORE_REGRESSION = 4
 
+# Balancing gives up if this many checks in a row bring the worst miss down by less than this share.
+STALLED_CHECKS = 10
+LEAST_PROGRESS = 0.01
+
 
 def rated_experience(claims: DataFrame, policies: DataFrame, as_of: date) -> DataFrame:
     """The ordinary policies that have been on cover, with their `exposure_days` and `claim_count`."""
@@ -60,7 +62,10 @@ def _sweep(cells: DataFrame) -> DataFrame:
 
 
 def _regress(cells: DataFrame) -> DataFrame:
-    """Correct the factors of the commonest levels all at once. A Poisson regression solves the same equations."""
+    """Correct all factors at once, as a Poisson regression solves the same equations.
+
+    A rating plan with more levels than the solver takes is left to the sweeps, which reach the same factors.
+    """
     levels = {factor: F.concat(F.lit(f"{attribute}="), attribute) for attribute, factor in RATING_FACTORS.items()}
     training = cells.where(_fitted_claims() > 0).select(
         F.col("claim_count").alias("label"),
@@ -71,11 +76,13 @@ def _regress(cells: DataFrame) -> DataFrame:
     # Two things would make the fit singular. The scale of each attribute's factors is arbitrary, so a penalty far
     # below the tolerance pins it down. And a level that every cell has is left to the intercept, and so to the sweeps.
     cell_count, claim_count = training.agg(F.count("*"), F.sum("label")).first()
-    stages = [
-        CountVectorizer(inputCol="levels", outputCol="features", vocabSize=MAX_LEVELS, maxDF=cell_count - 1),
-        GeneralizedLinearRegression(family="poisson", offsetCol="offset", regParam=BALANCE_CLAIMS / 100 / claim_count),
-    ]
-    words, regression = Pipeline(stages=stages).fit(training).stages
+    words = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=SOLVER_LIMIT + 1, maxDF=cell_count - 1)
+    words = words.fit(training)
+    if len(words.vocabulary) > SOLVER_LIMIT:
+        return cells
+    penalty = BALANCE_CLAIMS / 100 / claim_count
+    regression = GeneralizedLinearRegression(family="poisson", offsetCol="offset", regParam=penalty)
+    regression = regression.fit(words.transform(training))
     effects = F.map_from_arrays(F.lit(words.vocabulary), F.lit(regression.coefficients.tolist()))
     corrections = {factor: F.exp(or_zero(F.try_element_at(effects, level))) for factor, level in levels.items()}
     return cells.withColumns({factor: F.col(factor) * correction for factor, correction in corrections.items()})
@@ -85,7 +92,7 @@ def balanced_relativities(claims: DataFrame, policies: DataFrame, as_of: date) -
     """Multiplicative claim-rate factors under which every line, state and plan gets as many claims as it had.
 
     This is Bailey's minimum bias method, which usually needs a few sweeps. Where two levels nearly always occur
-    together it would need thousands, so a slow run takes a shortcut before it sweeps on.
+    together it would need thousands, so a slow run takes a shortcut before it sweeps on. One that stalls is an error.
     """
     rated = rated_experience(claims, policies, as_of)
     for attribute in RATING_FACTORS:
@@ -96,13 +103,17 @@ def balanced_relativities(claims: DataFrame, policies: DataFrame, as_of: date) -
         *(F.lit(1.0).alias(factor) for factor in RATING_FACTORS.values()),
     )
 
-    for checks in count(1):
+    misses: list[float] = []
+    while True:
         for _ in range(SWEEPS_PER_CHECK):
             cells = _sweep(cells)
-        cells, unbalanced = materialize_measured(cells, "rating_cells", F.bool_or(F.col("imbalance") > 1))
-        if not unbalanced:
+        cells, miss = materialize_measured(cells, "rating_cells", or_zero(F.max("imbalance")))
+        if miss <= 1:
             break
-        if checks == CHECKS_BEFORE_REGRESSION:
+        if len(misses) >= STALLED_CHECKS and not miss < (1 - LEAST_PROGRESS) * misses[-STALLED_CHECKS]:
+            raise ArithmeticError(f"The rating factors have stopped improving at {miss:.3g} times the tolerance.")
+        misses.append(miss)
+        if len(misses) == CHECKS_BEFORE_REGRESSION:
             cells = _regress(cells)
     fitted = _fitted_claims().alias("fitted_claims")
     return cells.select(*RATING_FACTORS, "exposure_days", "claim_count", fitted, *RATING_FACTORS.values())

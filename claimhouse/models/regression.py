@@ -11,18 +11,16 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimhouse.functions.measures import or_zero
 from claimhouse.functions.text import ColumnOrName, as_column, fold_code
 from claimhouse.session import materialize_measured
 
-# The model gets a coefficient for this many of the most common factor levels. Rarer ones take the base rate.
-MAX_LEVELS = 500
+# MLlib's solver for these models takes no more coefficients than this.
+SOLVER_LIMIT = 4096
 
 # Each coefficient is drawn toward 0 as if by this many neutral observations, so thin levels get little credibility.
 SHRINKAGE = 3.0
 
-# Measures are expected to be of the order of 1. Clipping them keeps the prediction for a wild value finite.
-MEASURE_LIMIT = 8.0
-
 
 @dataclass(frozen=True)
 class Regression:
@@ -30,9 +28,10 @@ class Regression:
 
     Attributes:
         family: `binomial`, `gaussian` or `poisson`, each with its usual link.
-        levels: The categorical inputs. Case and padding do not matter, and null is a level like any other.
-        measures: The numeric inputs. A null one counts as 0 and adds a level of its own, so the model learns what not
-            knowing it means.
+        levels: The categorical inputs. Case and padding do not matter, and null is a level like any other. Every level
+            gets a coefficient; more than the solver can take are an error.
+        measures: The numeric inputs, on a bounded scale such as the logarithm of an amount. A null one counts as 0 and
+            adds a level of its own, so the model learns what not knowing it means.
         offset: A term whose coefficient is fixed at 1, such as the logarithm of the time on cover.
     """
 
@@ -66,26 +65,25 @@ class Regression:
     def _inputs(self) -> list[Column]:
         words = [F.concat_ws("=", F.lit(name), fold_code(level)) for name, level in self.levels.items()]
         words += [F.when(measure.isNull(), f"{name} unknown") for name, measure in self.measures.items()]
-        numbers = [_clipped(measure).alias(f"x_{name}") for name, measure in self.measures.items()]
+        numbers = [or_zero(measure.cast("double")).alias(f"x_{name}") for name, measure in self.measures.items()]
         offset = F.lit(0.0) if self.offset is None else self.offset
         return [F.array_compact(F.array(words)).alias("levels"), *numbers, offset.alias("offset")]
 
     def _fit_inputs(self, training: DataFrame, row_count: int, path: str) -> None:
         numbers = [f"x_{name}" for name in self.measures]
         penalty = SHRINKAGE / max(row_count, 1)
+        training = _with_prior(training, numbers)
+        levels = CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=SOLVER_LIMIT + 1).fit(training)
+        if len(levels.vocabulary) + len(numbers) > SOLVER_LIMIT:
+            raise ValueError(f"{', '.join(self.levels)} have more levels than the solver's {SOLVER_LIMIT}; group them.")
         stages = [
-            CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=MAX_LEVELS),
+            levels,
             VectorAssembler(inputCols=["indicators", *numbers], outputCol="features"),
             GeneralizedLinearRegression(
                 family=self.family, offsetCol="offset", weightCol="weight", regParam=penalty, tol=1e-3
             ),
         ]
-        Pipeline(stages=stages).fit(_with_prior(training, numbers)).save(path)
-
-
-def _clipped(measure: Column) -> Column:
-    number = F.coalesce(measure.cast("double"), F.lit(0.0))
-    return F.greatest(F.least(number, F.lit(MEASURE_LIMIT)), F.lit(-MEASURE_LIMIT))
+        Pipeline(stages=stages).fit(training).save(path)
 
 
 def _with_prior(training: DataFrame, numbers: list[str]) -> DataFrame:

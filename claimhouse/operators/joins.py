@@ -27,14 +27,14 @@ def lookup(
 
 
 def prefilter(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """At least the rows of `table` that agree with a row of `keys`, ahead of a join or window on those columns.
+    """At least the rows of `table` that agree with a row of `keys`, ahead of a join or window that would shuffle them.
 
-    Where a large table meets keys that are small enough to broadcast, it is scanned and only their rows go on to be
-    shuffled. Otherwise all rows are returned, because filtering would cost the very shuffle that it is to save.
+    A table that is bucketed by those columns is filtered where it lies, and only the distinct keys move. One that is
+    small enough to broadcast is returned whole.
     """
-    if fits_broadcast(table) or not fits_broadcast(keys):
+    if fits_broadcast(table):
         return table
-    return table.join(F.broadcast(keys.distinct()), keys.columns, "left_semi").select(table.columns)
+    return table.join(keys.distinct(), keys.columns, "left_semi").select(table.columns)
 
 
 def as_of_lookup(rows: DataFrame, history: DataFrame, key: str, row_id: str, at: str, since: str) -> DataFrame:

@@ -8,7 +8,7 @@ and it never splits a window.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,9 +28,6 @@ ESTIMATE_SHARE = 0.01
 MIN_HOT_ROWS = 500
 HOT_SHARE_OF_PARTITION = 0.5
 
-# A key that is not among this many biggest holds under 0.1% of the rows, and takes the ordinary path.
-MAX_HOT_KEYS = 1_000
-
 # Slices fall on partitions by hash. They even out if this many make up a partition; finer ones only copy more rows.
 SLICES_PER_PARTITION = 16
 
@@ -47,27 +44,32 @@ def _key_hash(key: StructType) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot keys and the number of slices to cut them into. They affect only where rows go, never a result.
+    """The hot keys, each with the number of slices to cut it into. They affect only where rows go, never a result.
 
     Keys are held as hashes, which serves for any number of key columns and for null alike.
     """
 
     key: StructType
-    hashes: tuple[int, ...]
-    slices: int
+    slices: Mapping[int, int]
 
     def is_hot(self) -> Column:
-        return _key_hash(self.key).isin(*self.hashes)
+        return _key_hash(self.key).isin(*self.slices)
+
+    def _slices_of_row(self) -> Column:
+        """Slice counts are powers of two, so a few set lookups find a key's, however many keys there are."""
+        cases = [
+            F.when(_key_hash(self.key).isin([key for key, own in self.slices.items() if own == count]), count)
+            for count in sorted(set(self.slices.values()))
+        ]
+        return F.coalesce(*cases, F.lit(1))
 
     def spread(self, rows: DataFrame, row_id: ColumnOrName) -> DataFrame:
         """Give each row of a hot key one slice. It follows from the row's id, so a retried task agrees."""
-        piece = F.pmod(F.hash(row_id), F.lit(self.slices))
-        return rows.withColumn(SALT, F.when(self.is_hot(), piece).otherwise(0))
+        return rows.withColumn(SALT, F.pmod(F.hash(row_id), self._slices_of_row()))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """Copy each row of a hot key into every slice."""
-        last_piece = F.when(self.is_hot(), self.slices - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)))
+        """Copy each row of a hot key into every slice of that key."""
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._slices_of_row() - 1)))
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str], row_id: ColumnOrName | None = None) -> HotKeys | None:
@@ -83,17 +85,22 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], row_id: ColumnOrName | No
     typed_key = pick(rows.schema, *key)
     sizes = picked.select(_key_hash(typed_key).alias("key")).rollup("key").agg(F.count("*").alias("size"))
     large = sizes.where(F.col("size") > MIN_HOT_ROWS * ESTIMATE_SHARE)
-    biggest = large.orderBy(F.desc("size"), F.asc_nulls_first("key")).take(1 + MAX_HOT_KEYS)
+
+    # No more keys than this can each be hot, so the list is whole and yet does not grow with the data.
+    partitions = shuffle_partitions(rows.sparkSession)
+    most_hot_keys = math.ceil(partitions / HOT_SHARE_OF_PARTITION)
+    biggest = large.orderBy(F.desc("size"), F.asc_nulls_first("key")).take(1 + most_hot_keys)
     if not biggest:
         return None
 
     everything, *keys = biggest
-    partition_size = everything.size / shuffle_partitions(rows.sparkSession)
-    hot = [row for row in keys if row.size > HOT_SHARE_OF_PARTITION * partition_size]
-    if not hot:
-        return None
-    slices = math.ceil(SLICES_PER_PARTITION * hot[0].size / partition_size)
-    return HotKeys(typed_key, tuple(row.key for row in hot), slices)
+    shares = {row.key: row.size * partitions / everything.size for row in keys}
+    slices = {
+        key: 2 ** math.ceil(math.log2(SLICES_PER_PARTITION * share))
+        for key, share in shares.items()
+        if share > HOT_SHARE_OF_PARTITION
+    }
+    return HotKeys(typed_key, slices) if slices else None
 
 
 def thin_hot_keys(rows: DataFrame, key: str, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:

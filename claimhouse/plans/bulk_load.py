@@ -32,9 +32,11 @@ class BulkLoad:
 def bulk_load(target: LoadedTables, entity: Entity, lines: DataFrame, delimiter: str = "|") -> BulkLoad:
     """Replace an entity's table with the first valid line of each key, and set the invalid lines aside.
 
-    `lines` has `file_name`, `position` and `line`.
+    `lines` has `file_name`, `position` and `line`. They are read and parsed once.
     """
-    parsed = parse_lines(entity, lines, delimiter)
+    set_aside = F.when(F.col("problem").isNotNull(), F.col("line")).alias("line")
+    parsed = parse_lines(entity, lines, delimiter).select("file_name", "position", "record", "problem", set_aside)
+    parsed, line_count = materialize_measured(parsed, "parsed_lines", F.count("*"))
     valid = parsed.where(F.col("problem").isNull()).select("record.*", "file_name", "position")
     records = first_per_key(valid, [entity.key], ["file_name", "position"]).select(entity.source.names)
     rejects = parsed.where(F.col("problem").isNotNull()).select(REJECTED_LINES.names)
@@ -42,11 +44,10 @@ def bulk_load(target: LoadedTables, entity: Entity, lines: DataFrame, delimiter:
     measures = {"max_modified": F.max("modified_date")}
     if entity.source[entity.amount].dataType == MONEY:
         measures["amount_total"] = F.sum(entity.amount)
-    loaded, rejected, line_count = side_by_side(
+    loaded, rejected = side_by_side(
         target.spark,
         lambda: target.table(entity).replace(records, **measures),
         lambda: target.rejected(entity).replace(rejects),
-        lines.count,
     )
     return BulkLoad(
         entity=entity.name,

@@ -13,6 +13,7 @@ from claimhouse.functions.measures import count_total, distinct_sketch
 from claimhouse.functions.text import blank_to_null, is_blank, is_filled, is_sentinel
 from claimhouse.operators.records import keyed_rows, latest_records
 from claimhouse.operators.shaping import stack
+from claimhouse.session import materialize
 from claimhouse.sources.marks import NEVER_LOADED
 from claimhouse.vocabulary import CANCELLED
 
@@ -63,22 +64,21 @@ def late_rows(entity: Entity, bronze: DataFrame) -> DataFrame:
     Of those, `on_mark_rows` would be recovered by a lookback of one day, and `unseen_rows` are real losses: no
     earlier landing brought the same key with the same edit date.
     """
-    rows = keyed_rows(entity, bronze).select(entity.key, "modified_date", "landed_at")
+    sent = keyed_rows(entity, bronze).select(entity.key, "modified_date", "landed_at").distinct()
+    is_unseen = F.row_number().over(Window.partitionBy(entity.key, "modified_date").orderBy("landed_at")) == 1
+    per_day = (
+        sent.withColumn("is_unseen", is_unseen)
+        .groupBy("landed_at", "modified_date")
+        .agg(F.count("*").alias("rows"), F.count_if("is_unseen").alias("unseen"))
+    )
+    per_day = materialize(per_day, "landed_days")
 
     # One row per landing, so this unpartitioned window does not grow with the data.
     earlier_landings = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
     mark = F.coalesce(F.max("latest").over(earlier_landings), F.lit(NEVER_LOADED.date()))
-    landings = rows.groupBy("landed_at").agg(F.max("modified_date").alias("latest"))
+    landings = per_day.groupBy("landed_at").agg(F.max("modified_date").alias("latest"))
     marks = landings.select("landed_at", mark.alias("mark"))
 
-    sent = rows.distinct().withColumn("is_row", F.lit(True))
-    first_sent = rows.groupBy(entity.key, "modified_date").agg(F.min("landed_at").alias("landed_at"))
-    per_day = (
-        stack([sent, first_sent.withColumn("is_unseen", F.lit(True))])
-        .groupBy("landed_at", "modified_date")
-        .agg(F.count("is_row").alias("rows"), F.count("is_unseen").alias("unseen"))
-    )
-
     days_behind = F.datediff("mark", "modified_date")
     report = per_day.join(marks, "landed_at").groupBy("landed_at", "mark")
     return report.agg(

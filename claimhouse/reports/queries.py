@@ -101,7 +101,7 @@ def loss_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loss_triangle_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settled amounts with a row per loss year and a column for each development year that the books span."""
+    """Settled amounts with a row per loss year and a column per development year, of the books or any older loss."""
     return reserving.triangle_table(loss_triangle(spark, data_dir), VALUATION_DATE.year - FIRST_MONTH.year + 1)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimhouse.functions.measures import count_total, money_total, ratio
 from claimhouse.functions.text import ColumnOrName
 from claimhouse.operators.shaping import stack
+from claimhouse.session import materialize_measured
 from claimhouse.vocabulary import CLOSED, UNRESOLVED
 
 
@@ -65,8 +66,10 @@ def development_triangle(history: DataFrame, last_year: int) -> DataFrame:
     )
 
 
-def triangle_table(triangle: DataFrame, years: int, value: str = "settled_total") -> DataFrame:
-    """The triangle as actuaries print it: a row per loss year and a column for each of the first `years` years."""
+def triangle_table(triangle: DataFrame, min_years: int = 1, value: str = "settled_total") -> DataFrame:
+    """The triangle as actuaries print it: a row per loss year and a column for every development year that it has."""
+    triangle, oldest = materialize_measured(triangle, "triangle", F.max("development_year"))
+    years = max(min_years, (oldest or 0) + 1)
     table = triangle.groupBy("loss_year").pivot("development_year", list(range(years))).agg(F.first(value))
     return table.toDF("loss_year", *(f"year_{year}" for year in range(years)))
 
