@@ -148,7 +148,7 @@ def fit_secret_forest(
 
 
 def score_findings(findings: DataFrame, forest: SecretForest) -> DataFrame:
-    """Add `score`, the mean of the trees' chances that a finding is a real secret. It replaces a column of that name."""
+    """Add `score`, the mean of the trees' chances that a finding is a secret. It replaces a column of that name."""
     features = [feature.alias(name) for name, feature in _features(forest.dictionary).items()]
 
     # Spark interprets what `aggregate` takes. A plain sum would be compiled into one method too large for the JVM.
@@ -166,8 +166,9 @@ def scan_secrets(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """A row for each candidate: the id, `start`, `length`, `preview`, `score` and `is_secret` (the score reaches
-    `threshold`). The preview shows at most four characters, so that the report is no leak of its own.
+    """A row for each candidate: the id, `start`, `length`, `preview`, `score` and `is_secret`.
+
+    A secret scores `threshold` or more. The preview shows at most four characters, so the report is no leak itself.
 
     Texts of any length are read whole, and one that is null or has no candidate gives no row. A null path suggests
     nothing, and a null id is reported as null. Rows equal in id, path and text count once. Other columns are ignored.

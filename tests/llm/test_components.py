@@ -24,13 +24,13 @@ def test_components_of_paths_and_stars(spark, monkeypatch, last_edges):
 def test_rows_of_a_bucket_meet_in_exactly_one_small_tile(spark):
     def meetings(table, bounds):
         for start, end in pairwise(bounds):
-            pairs = [pair for pair in combinations(table[start:end].to_pylist(), 2) if pair[0]["side"] == -pair[1]["side"]]
-            names = [sorted(row["id"] for row in pair) for pair in pairs]
-            yield pa.record_batch({"pair": pa.array(names, pa.list_(pa.int64())), "size": pa.repeat(end - start, len(names))})
+            for one, other in combinations(table[start:end].sort_by("id").to_pylist(), 2):
+                if one["side"] == -other["side"]:
+                    yield pa.record_batch({"one": [one["id"]], "other": [other["id"]], "size": [end - start]})
 
-    rows = [(number, int(number >= 60), 1 if number >= 60 else 6) for number in range(64)]
+    large, small = range(60), range(60, 64)
+    rows = frame(spark, "id long, bucket long, slices long", *((n, 0, 6) for n in large), *((n, 1, 1) for n in small))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        met = map_tiles(frame(spark, "id long, bucket long, slices long", *rows), "id", meetings, "pair array<long>, size long")
-        met = met.collect()
-    assert Counter(tuple(row.pair) for row in met) == Counter([*combinations(range(60), 2), *combinations(range(60, 64), 2)])
+        met = map_tiles(rows, "id", meetings, "one long, other long, size long").collect()
+    assert Counter(row[:2] for row in met) == Counter([*combinations(large, 2), *combinations(small, 2)])
     assert max(row.size for row in met) < 35

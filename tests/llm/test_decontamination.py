@@ -27,8 +27,8 @@ def test_the_search_equals_trying_every_pair(spark, monkeypatch, block_bytes):
     items = [*enumerate(map(" ".join, worded)), (20, None), (21, "?!"), (22, "Too short")]
     texts = [None, "", "too, SHORT", "this is too short to count", "!! ".join(worded[4] + worded[7]).upper()]
     for item in worded:
-        for size, part in (40_000, item), (300, edited(dice, item, 1)), (0, item[: len(item) * 4 // 5]), (20, item[:-1]):
-            texts.append(" ".join(prose(dice, size // 4) + part + prose(dice, size // 4)))
+        for size, part in (10_000, item), (75, edited(dice, item, 1)), (0, item[: len(item) * 4 // 5]), (5, item[:-1]):
+            texts.append(" ".join(prose(dice, size) + part + prose(dice, size)))
     rows = [(number or None, text, "kept", "replaced") for number, text in enumerate(texts)]
     rows.append(rows[-1])
 

@@ -16,7 +16,8 @@ from claimhouse.llm.words import ALPHANUMERIC, SPACE_SEPARATED, fold, shingle_se
 from tests.llm.support import all_links, shingles
 
 many = settings(max_examples=150)
-texts = st.lists(st.sampled_from(["a", "B", "b", "é", "abcdefgh", " ", "\n", "\x00", ",", "7"]), max_size=30).map("".join)
+pieces = st.sampled_from(["a", "B", "b", "é", "abcdefgh", " ", "\n", "\x00", ",", "7"])
+texts = st.lists(pieces, max_size=30).map("".join)
 
 
 @many

@@ -30,7 +30,13 @@ def predict(spark, model, *texts):
 
 def test_proportions_of_mixed_texts_are_recovered(spark, model):
     dice = random.Random(1)
-    mixtures = [{"aa": 300}, {"bb": 8}, {"aa": 140, "cc": 60}, {"aa": 50, "bb": 100, "cc": 50}, {"cc": 500, "aa": 60_000}]
+    mixtures = [
+        {"aa": 300},
+        {"bb": 8},
+        {"aa": 140, "cc": 60},
+        {"aa": 50, "bb": 100, "cc": 50},
+        {"cc": 500, "aa": 60_000},
+    ]
     texts = [" ".join(word for name, n in mix.items() for word in prose(dice, n, name)).upper() for mix in mixtures]
     for mixture, row in zip(mixtures, predict(spark, model, *texts)):
         shares = {language: count / sum(mixture.values()) for language, count in mixture.items()}

@@ -45,9 +45,8 @@ def test_no_rule_can_match_without_its_keyword():
 
 def test_the_prefilter_loses_nothing(spark):
     texts = [*STATEMENTS, None, "", "filler " * 100_000 + " ".join(STATEMENTS)]
-    scans = on_rows_and_on_none(
-        spark, "text string, scan int", [(text, 1) for text in texts], lambda docs: docs.select(scan_licenses("text").alias("scan"))
-    )
+    scanned = scan_licenses("text").alias("scan")
+    scans = on_rows_and_on_none(spark, "text string", list(zip(texts)), lambda docs: docs.select(scanned))
     for text, (scan,) in zip(texts, scans):
         assert [found.asDict() for found in scan.detections] == detect((text or "").encode(), RULES)
 
@@ -56,9 +55,11 @@ def test_base_phrases_count_wherever_their_words_stand_together(spark, tmp_path)
     dice = random.Random(0)
     phrases = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
     parts = ["MIT", "apache", "General-public", "License", "license", "lesser", "not licensed under", "é", "2"]
-    texts = ["".join(dice.choice(parts) + dice.choice([" ", "_\n", ". ", ""]) for _ in range(n % 40)) for n in range(200)]
+    gaps = [" ", "_\n", ". ", ""]
+    texts = ["".join(dice.choice(parts) + dice.choice(gaps) for _ in range(n % 40)) for n in range(200)]
     texts = [None, *texts, texts[-1]]
-    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts, "scan": texts}), tmp_path / "documents.parquet")
+    docs = pa.table({"doc_id": range(len(texts)), "text": texts, "scan": texts})
+    pq.write_table(docs, tmp_path / "documents.parquet")
 
     for text, row in zip(texts, document_licenses(spark, str(tmp_path)).orderBy("doc_id").collect()):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
@@ -69,5 +70,6 @@ def test_base_phrases_count_wherever_their_words_stand_together(spark, tmp_path)
             if words[start : start + len(phrase.split())] == phrase.split()
         }
         base = sorted(set(places.values()))
-        assert row[1:6] == (len(words), len(places), min(places, default=None), max(places, default=None), ",".join(base))
+        first, last = min(places, default=None), max(places, default=None)
+        assert row[1:6] == (len(words), len(places), first, last, ",".join(base))
         assert set(base) <= set(row.labels.split(",")) and 0 <= row.score <= 1

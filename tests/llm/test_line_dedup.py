@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import compress
 
 from claimhouse.llm import line_dedup as module
 from claimhouse.llm.edit_distance import levenshtein
@@ -28,7 +29,7 @@ def brute_force(texts: list[str], distance: int, similarity: float) -> list[str]
         seen[group_of[line]] += 1
         return seen[group_of[line]] == 1
 
-    return ["\n".join(raw for raw, line in zip(text.split("\n"), own) if is_first(line)) for text, own in zip(texts, lines)]
+    return ["\n".join(compress(text.split("\n"), map(is_first, own))) for text, own in zip(texts, lines)]
 
 
 def test_sliced_blocks_and_clusters_equal_trying_every_pair(spark, as_if_large, monkeypatch):
@@ -39,7 +40,8 @@ def test_sliced_blocks_and_clusters_equal_trying_every_pair(spark, as_if_large,
 
     def line() -> list[str]:
         base = dice.choice(bases)
-        return dice.choice([prose(dice, 20), dice.sample(base, len(base)), *(edited(dice, base, n) for n in (0, 1, 1, 3))])
+        new, shuffled = prose(dice, 20), dice.sample(base, len(base))
+        return dice.choice([new, shuffled, *(edited(dice, base, changes) for changes in (0, 1, 1, 3))])
 
     texts = ["\n".join(" ".join(line()) for _ in range(6)) for _ in range(60)]
     docs = frame(spark, "doc_id long, text string", *enumerate(texts))

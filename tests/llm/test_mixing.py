@@ -34,10 +34,11 @@ def test_odd_rows(spark):
     ]
 
     def mix(docs):
-        return mix_sources(docs.withColumns({"size": F.lit("?"), "lot": F.lit(7)}), repeating_weights(1, 2, 3), word_count("text"))
+        clashing = docs.withColumns({"size": F.lit("?"), "lot": F.lit(7)})
+        return mix_sources(clashing, repeating_weights(1, 2, 3), word_count("text"))
 
     groups = by_source(on_rows_and_on_none(spark, "doc_id long, text string, source string", rows, mix))
-    summary = {name: (rows[0].source_size, rows[0].target, sum(row.taken for row in rows)) for name, rows in groups.items()}
+    summary = {key: (own[0].source_size, own[0].target, sum(row.taken for row in own)) for key, own in groups.items()}
     assert summary == {"B": (6, 18, 18), "a": (500, 388, 400), "é": (0, 0, 0), None: (94, 194, 188)}
     assert {row.lot for rows in groups.values() for row in rows} == {7}
 

@@ -45,7 +45,8 @@ def forest(spark):
 
 
 def test_held_out_findings_are_told_apart(spark, forest):
-    scored = score_findings(frame(spark, FINDINGS, *findings(1, 400)).withColumn("length", F.lit("kept")), forest).collect()
+    held_out = frame(spark, FINDINGS, *findings(1, 400)).withColumn("length", F.lit("kept"))
+    scored = score_findings(held_out, forest).collect()
     assert sum((row.score >= 0.5) == row.is_secret for row in scored) >= 392
     assert {row.length for row in scored} == {"kept"}
 

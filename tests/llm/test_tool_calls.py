@@ -50,11 +50,12 @@ LOG = [
     saying(2, 3, "between"),
     calling(2, 4, call("late", "free")),
     calling(2, 5, call("last", "a")),
-    calling(3, 0, call("x", "y"), call("y", "x"), call("after", "x"), call("self", "self"), call("lost", "nobody", None)),
+    calling(3, 0, call("x", "y"), call("y", "x"), call("after", "x"), call("self", "self"), call("lost", "gone", None)),
     calling(4, 0, call("a", tool="gone"), call(None), call("b", arguments='{"q": '), call("c", tool="find"), None),
     calling(4, 1, call("a")),
     *(result(4, 2, "a", "first"), result(4, 3, "a", "second"), result(4, 4, "free"), result(4, 5, None)),
-    *[saying(None, None, None, None), saying(None, 1, "x" * 500_000), calling(None, 2, call("a")), result(None, 11, "a")] * 2,
+    *[saying(None, None, None, None), saying(None, 1, "x" * 500_000)] * 2,
+    *[calling(None, 2, call("a")), result(None, 11, "a")] * 2,
     *(saying(None, 12, text) for text in ("", "tie")),
 ]
 
@@ -82,7 +83,8 @@ def test_a_transcript_is_canonical_json(chats):
         *(4, 1, [], True),
     )
     for row in chats.values():
-        assert row.transcript == json.dumps(json.loads(row.transcript), sort_keys=True, separators=",:", ensure_ascii=False)
+        parsed = json.loads(row.transcript)
+        assert row.transcript == json.dumps(parsed, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
 def test_calls_follow_what_they_need_and_results_follow_their_calls(chats):
@@ -124,7 +126,8 @@ def test_arguments_are_validated_at_every_depth(spark):
         '{"q": null, "n": "5"}': ["$.q: type", "$.n: type"],
         '{"q": "", "n": 0.5}': ["$.q: minLength", "$.n: type", "$.n: minimum"],
         '{"q": "A", "n": 10, "other": 1}': ["$: additionalProperties", "$.q: pattern", "$.n: exclusiveMaximum"],
-        '{"tags": [1, "1", "b"], "near": {}}': ["$.q: required", "$.tags: maxItems", "$.tags[]: enum", "$.near.x: required"],
+        '{"tags": [1, "1", "b"], "q": "ok"}': ["$.tags: maxItems", "$.tags[]: enum"],
+        '{"near": {}}': ["$.q: required", "$.near.x: required"],
     }
     checked = frame(spark, "json string", *zip(cases)).select("json", violations(F.parse_json("json"), SCHEMA))
     assert dict(checked.collect()) == cases

@@ -38,7 +38,8 @@ def test_odd_pages_survive_the_round_trip(spark):
     def round_trip(pages):
         folder = scratch_folder(spark, "archives")
         write_warc(pages.withColumn("payload", F.lit("clash")), folder, F.lit(NOON))
-        return read_warc(spark, folder).drop("captured_at", "file", "offset", "length").withColumn("payload", F.md5("payload"))
+        read = read_warc(spark, folder).withColumn("payload", F.md5("payload"))
+        return read.drop("captured_at", "file", "offset", "length")
 
     def expected(page_id, _, html, url, original):
         payload = (html or "").encode()
