@@ -4,27 +4,32 @@ from __future__ import annotations
 
 import argparse
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timezone
+from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimhouse.catalog import ready_made_queries
-from claimhouse.entities import CLAIMS, CUSTOMER, DATABASE_ENTITIES, MARK_NAMES, POLICY, Entity
+from claimhouse.entities import CLAIMS, CUSTOMER, DATABASE_ENTITIES, ENTITIES, MARK_NAMES, POLICY, Entity
 from claimhouse.operators.merge import current_versions, versions_on
-from claimhouse.plans.backfill import backfill
+from claimhouse.operators.shaping import landed_through
+from claimhouse.plans.backfill import backfill, publish_rebuilt
 from claimhouse.plans.bronze import SourceSystem, run_bronze_layer
 from claimhouse.plans.bulk_load import bulk_load
 from claimhouse.plans.gold import GoldRun, reset_gold, run_gold_layer
 from claimhouse.plans.master import run_warehouse
+from claimhouse.plans.quarantine import load_with_quarantine
 from claimhouse.plans.serving import publish_views
 from claimhouse.plans.silver import SilverOptions, SilverRun, reset_silver, run_silver_layer
+from claimhouse.plans.surrogate_keys import keyed_star, load_keyed_star
 from claimhouse.quality.validation import row_counts
 from claimhouse.reports.dashboard import all_panels
 from claimhouse.session import build_session
 from claimhouse.sources.archive import Archive
 from claimhouse.sources.bronze_files import read_bronze_files
+from claimhouse.sources.csv_folder import layout_report, read_csv_folder
 from claimhouse.sources.customer_feed import read_delivery, unparsed_files
 from claimhouse.sources.database import Database
 from claimhouse.sources.delimited import read_lines
@@ -45,6 +50,10 @@ def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
     return Warehouse(spark, arguments.warehouse, arguments.buckets)
 
 
+def _entity(arguments: Arguments) -> Entity:
+    return next(entity for entity in DATABASE_ENTITIES if entity.name == arguments.entity)
+
+
 def _sources(spark: SparkSession, arguments: Arguments) -> tuple[SourceSystem, DataFrame]:
     """The source tables and the files of the customer delivery."""
     if not (arguments.customers or arguments.archive):
@@ -60,7 +69,15 @@ def _other_bronze(spark: SparkSession, arguments: Arguments) -> Callable[[Entity
     if not arguments.bronze:
         return None
     headers = dict(arguments.header or [])
-    return lambda entity: read_bronze_files(spark.read, f"{arguments.bronze}/{entity.name}", entity, headers=headers)
+
+    @cache
+    def read(entity: Entity) -> DataFrame:
+        folder = f"{arguments.bronze}/{entity.name}"
+        if entity is CUSTOMER:
+            return read_bronze_files(spark.read, folder, entity, json_arrays=not arguments.json_lines)
+        return read_csv_folder(spark, folder, entity, headers)
+
+    return read
 
 
 def _silver_options(arguments: Arguments) -> SilverOptions:
@@ -74,6 +91,12 @@ def _show(rows: DataFrame, output: str | None = None) -> None:
         rows.show(ROWS_SHOWN, truncate=False)
 
 
+def _show_each(tables: Mapping[str, DataFrame], output: str | None) -> None:
+    for name, rows in tables.items():
+        print(name)
+        _show(rows, output and f"{output}/{name.lower().replace(' ', '_')}")
+
+
 def _outcome(silver: Sequence[SilverRun], gold: Sequence[GoldRun]) -> int:
     loads = [(f"silver_{load.table_name}", load.check_status, load.silver_rows) for load in silver]
     loads += [(load.table_name, load.check_status, load.gold_rows) for load in gold]
@@ -102,9 +125,28 @@ def silver(spark: SparkSession, arguments: Arguments) -> int:
     return _outcome(run_silver_layer(warehouse, arguments.at.date(), _other_bronze(spark, arguments), options), [])
 
 
+def quarantine(spark: SparkSession, arguments: Arguments) -> None:
+    """Load the sound rows of Bronze into Silver and set the others aside, instead of failing their tables."""
+    warehouse, day = _warehouse(spark, arguments), arguments.at.date()
+    read = _other_bronze(spark, arguments) or warehouse.bronze
+    for entity in ENTITIES:
+        landed = landed_through(read(entity), day, arguments.landed_since)
+        rows, set_aside = load_with_quarantine(warehouse, entity, landed, day)
+        print(f"silver_{entity.name:<9} {rows:>15,} rows {set_aside:>15,} quarantined")
+
+
+def layouts(spark: SparkSession, arguments: Arguments) -> None:
+    """List the unknown and absent columns of each CSV batch in a folder that another tool fills."""
+    _show(layout_report(spark, arguments.files, _entity(arguments)).orderBy("batch_name"), arguments.output)
+
+
 def gold(spark: SparkSession, arguments: Arguments) -> int:
     """Validate Silver and load Gold."""
-    return _outcome([], run_gold_layer(_warehouse(spark, arguments), arguments.at.date()))
+    warehouse = _warehouse(spark, arguments)
+    runs = run_gold_layer(warehouse, arguments.at.date())
+    if arguments.surrogate_keys:
+        load_keyed_star(warehouse)
+    return _outcome([], runs)
 
 
 def publish(spark: SparkSession, arguments: Arguments) -> None:
@@ -113,9 +155,12 @@ def publish(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def history(spark: SparkSession, arguments: Arguments) -> None:
-    """Rebuild policy and claim history from every landing in Bronze."""
+    """Rebuild policy and claim history from every landing in Bronze, beside Gold or in its place."""
+    warehouse, read = _warehouse(spark, arguments), _other_bronze(spark, arguments)
+    if arguments.publish:
+        publish_rebuilt(warehouse, read)
     for entity in (POLICY, CLAIMS):
-        versions = backfill(_warehouse(spark, arguments), entity, _other_bronze(spark, arguments))
+        versions = warehouse.gold(entity).notes["rows"] if arguments.publish else backfill(warehouse, entity, read)
         print(f"{entity.gold_name:<16} {versions:>15,} versions")
 
 
@@ -123,7 +168,8 @@ def stream(spark: SparkSession, arguments: Arguments) -> None:
     """Keep a table up to date from Bronze files as they arrive."""
     job = stream_job(_warehouse(spark, arguments), arguments.job)
     inboxes = {entity: f"{arguments.inboxes}/{entity.name}" for entity in job.inputs}
-    job.start(inboxes, arguments.interval, raw_files=not arguments.parquet).awaitTermination()
+    layout = {"raw_files": not arguments.parquet, "json_arrays": not arguments.json_lines}
+    job.start(inboxes, arguments.interval, **layout).awaitTermination()
 
 
 def reset(spark: SparkSession, arguments: Arguments) -> None:
@@ -139,17 +185,22 @@ def mark(spark: SparkSession, arguments: Arguments) -> None:
 def status(spark: SparkSession, arguments: Arguments) -> None:
     """Show the row counts, the marks, the unparsed customer files and the latest validation failures."""
     warehouse = _warehouse(spark, arguments)
-    _show(row_counts(warehouse.contents()))
-    _show(warehouse.marks.read())
-    _show(unparsed_files(warehouse.bronze_table(CUSTOMER).read()).toDF("unparsed_customer_file"))
-    _show(warehouse.validation_log.read().orderBy("logged_at", ascending=False).select("run_date", "error_message"))
+    failures = warehouse.validation_log.read().orderBy("logged_at", ascending=False)
+    tables = {
+        "Row counts": row_counts(warehouse.contents()),
+        "Marks": warehouse.marks.read(),
+        "Unparsed files": unparsed_files(warehouse.bronze_table(CUSTOMER).read()).toDF("unparsed_customer_file"),
+        "Failures": failures.select("run_date", "error_message"),
+    }
+    _show_each(tables, arguments.output)
 
 
 def unused(spark: SparkSession, arguments: Arguments) -> None:
     """List the superseded and unfinished writes, which may be removed while nothing reads or loads the warehouse."""
     warehouse = _warehouse(spark, arguments)
-    streamed = [table for name in STREAM_JOBS for table in stream_job(warehouse, name).tables]
-    for path in warehouse.unused_paths() + [path for table in streamed for path in table.unused_paths()]:
+    tables = [table for name in STREAM_JOBS for table in stream_job(warehouse, name).tables]
+    tables += [keyed_star(warehouse, entity) for entity in ENTITIES]
+    for path in sorted({*warehouse.unused_paths(), *(path for table in tables for path in table.unused_paths())}):
         print(path)
 
 
@@ -157,15 +208,17 @@ def dashboard(spark: SparkSession, arguments: Arguments) -> None:
     """Show the dashboard's figures from Gold, now or as they stood on an earlier day."""
     histories = [_warehouse(spark, arguments).gold(entity).read() for entity in (CLAIMS, POLICY)]
     standing = [versions_on(rows, arguments.as_of) if arguments.as_of else current_versions(rows) for rows in histories]
-    for title, panel in all_panels(*standing).items():
-        print(title)
-        _show(panel.orderBy(panel.columns[0]))
+    panels = {title: panel.orderBy(panel.columns[0]) for title, panel in all_panels(*standing).items()}
+    _show_each(panels, arguments.output)
 
 
 def sql(spark: SparkSession, arguments: Arguments) -> None:
     """Run a Spark SQL statement on the warehouse's tables."""
     warehouse = _warehouse(spark, arguments)
     warehouse.register_views()
+    for entity in ENTITIES:
+        warehouse.quarantine(entity).read().createOrReplaceTempView(f"quarantine_{entity.name}")
+        keyed_star(warehouse, entity).read().createOrReplaceTempView(f"keyed_{entity.gold_name}")
     for name in STREAM_JOBS:
         stream_job(warehouse, name).result().createOrReplaceTempView(f"stream_{name}")
     _show(spark.sql(arguments.statement), arguments.output)
@@ -173,9 +226,8 @@ def sql(spark: SparkSession, arguments: Arguments) -> None:
 
 def bulk(spark: SparkSession, arguments: Arguments) -> None:
     """Fill a source table from delimited files."""
-    entity = next(entity for entity in DATABASE_ENTITIES if entity.name == arguments.entity)
     lines = read_lines(spark, arguments.files)
-    print(bulk_load(LoadedTables(spark, arguments.tables), entity, lines, arguments.delimiter))
+    print(bulk_load(LoadedTables(spark, arguments.tables), _entity(arguments), lines, arguments.delimiter))
 
 
 def query(spark: SparkSession, arguments: Arguments) -> None:
@@ -185,7 +237,7 @@ def query(spark: SparkSession, arguments: Arguments) -> None:
 
 def _warehouse_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("warehouse", help="the warehouse's folder")
-    command.add_argument("--buckets", type=int, help="bucket the large tables by key")
+    command.add_argument("--buckets", type=int, help="of the merged tables (default: the shuffle partitions)")
 
 
 def _time_argument(command: argparse.ArgumentParser) -> None:
@@ -205,9 +257,22 @@ def _lookback_argument(command: argparse.ArgumentParser) -> None:
     command.add_argument("--lookback-days", type=int, default=0, help="also take rows this far behind the mark")
 
 
+def _since_argument(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--landed-since", type=date.fromisoformat, help="skip the batches landed before this day")
+
+
 def _silver_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--strict", action="store_true", help="stop at an unreadable value")
-    command.add_argument("--landed-since", type=date.fromisoformat, help="skip the batches landed before this day")
+    _since_argument(command)
+
+
+def _json_argument(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--json-lines", action="store_true", help="customer files hold a record per line, no array")
+
+
+def _files_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("entity", choices=[entity.name for entity in DATABASE_ENTITIES])
+    command.add_argument("files", help="a file or a folder of files")
 
 
 def _bronze_arguments(command: argparse.ArgumentParser) -> None:
@@ -215,6 +280,7 @@ def _bronze_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--header", nargs=2, action="append", metavar=("COLUMN", "NAME"), help="what its CSV files call a column"
     )
+    _json_argument(command)
 
 
 def _output_argument(command: argparse.ArgumentParser) -> None:
@@ -235,28 +301,34 @@ def _parser() -> argparse.ArgumentParser:
     add(run, _warehouse_arguments, _time_argument, _source_arguments, _lookback_argument, _silver_arguments)
     add(bronze, _warehouse_arguments, _time_argument, _source_arguments, _lookback_argument)
     add(silver, _warehouse_arguments, _time_argument, _bronze_arguments, _lookback_argument, _silver_arguments)
-    add(gold, _warehouse_arguments, _time_argument)
+    add(quarantine, _warehouse_arguments, _time_argument, _bronze_arguments, _since_argument)
+    add(layouts, _files_arguments, _output_argument)
     add(publish, _warehouse_arguments).add_argument("database", help="the catalog database that is to hold the views")
-    add(history, _warehouse_arguments, _bronze_arguments)
     add(reset, _warehouse_arguments).add_argument("layer", choices=["silver", "gold"])
-    add(status, _warehouse_arguments)
+    add(status, _warehouse_arguments, _output_argument)
     add(unused, _warehouse_arguments)
-    add(dashboard, _warehouse_arguments).add_argument("--as-of", type=date.fromisoformat, help="an earlier day")
     add(sql, _warehouse_arguments, _output_argument).add_argument("statement")
 
+    command = add(gold, _warehouse_arguments, _time_argument)
+    command.add_argument("--surrogate-keys", action="store_true", help="also keep a copy of the star with integer keys")
+
+    command = add(history, _warehouse_arguments, _bronze_arguments)
+    command.add_argument("--publish", action="store_true", help="replace Silver and Gold policies and claims with it")
+
+    command = add(dashboard, _warehouse_arguments, _output_argument)
+    command.add_argument("--as-of", type=date.fromisoformat, help="an earlier day")
+
     command = add(mark, _warehouse_arguments)
     command.add_argument("name", choices=MARK_NAMES)
     command.add_argument("time", type=datetime.fromisoformat)
 
-    command = add(stream, _warehouse_arguments)
+    command = add(stream, _warehouse_arguments, _json_argument)
     command.add_argument("job", choices=STREAM_JOBS)
     command.add_argument("inboxes", help="a folder with a subfolder of CSV or JSON files per entity")
     command.add_argument("--parquet", action="store_true", help="the files are Parquet, as in an archive")
     command.add_argument("--interval", help='keep running and look for files this often, such as "1 minute"')
 
-    command = add(bulk)
-    command.add_argument("entity", choices=[entity.name for entity in DATABASE_ENTITIES])
-    command.add_argument("files", help="a file or a folder of files")
+    command = add(bulk, _files_arguments)
     command.add_argument("tables", help="the folder of the source tables")
     command.add_argument("--delimiter", default="|")
 

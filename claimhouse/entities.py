@@ -79,6 +79,11 @@ class Entity:
         """Landing-by-landing history is numbered, because one day can open several versions."""
         return extend(self.star, version_no=INT, **VALIDITY)
 
+    @property
+    def gold_state(self) -> StructType:
+        """Gold with history as it is stored. A current version also says how recent its key's latest row is."""
+        return extend(self.gold, version_no=INT, modified_date=DATE, landed_at=schemas.TIME)
+
     @property
     def silver_mark(self) -> str:
         """The name of the mark of the Silver load. That of the ingest is the entity's own name."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -30,8 +31,8 @@ class Regression:
         family: `binomial`, `gaussian` or `poisson`, each with its usual link.
         levels: The categorical inputs. Case and padding do not matter, and null is a level like any other. Every level
             gets a coefficient; more than the solver can take are an error.
-        measures: The numeric inputs, on a bounded scale such as the logarithm of an amount. A null one counts as 0 and
-            adds a level of its own, so the model learns what not knowing it means.
+        measures: The numeric inputs, taken at any size. One that is null or not finite counts as 0 and adds a level of
+            its own, so the model learns what not knowing it means.
         offset: A term whose coefficient is fixed at 1, such as the logarithm of the time on cover.
     """
 
@@ -64,8 +65,9 @@ class Regression:
 
     def _inputs(self) -> list[Column]:
         words = [F.concat_ws("=", F.lit(name), fold_code(level)) for name, level in self.levels.items()]
-        words += [F.when(measure.isNull(), f"{name} unknown") for name, measure in self.measures.items()]
-        numbers = [or_zero(measure.cast("double")).alias(f"x_{name}") for name, measure in self.measures.items()]
+        known = {name: _finite(measure.cast("double")) for name, measure in self.measures.items()}
+        words += [F.when(measure.isNull(), f"{name} unknown") for name, measure in known.items()]
+        numbers = [or_zero(measure).alias(f"x_{name}") for name, measure in known.items()]
         offset = F.lit(0.0) if self.offset is None else self.offset
         return [F.array_compact(F.array(words)).alias("levels"), *numbers, offset.alias("offset")]
 
@@ -86,6 +88,10 @@ class Regression:
         Pipeline(stages=stages).fit(training).save(path)
 
 
+def _finite(number: Column) -> Column:
+    return F.when(F.abs(number) < math.inf, number)
+
+
 def _with_prior(training: DataFrame, numbers: list[str]) -> DataFrame:
     """Two all but weightless rows, labelled 0 and 1, keep the fit defined for a new book with one outcome or none."""
     prior = training.sparkSession.range(0, 2, numPartitions=1).select(

@@ -5,7 +5,7 @@ Keys are unique on both sides, so each merge is a single full outer join that ca
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # The end date of a version that has not been replaced.
 OPEN_END = date(9999, 12, 31)
 
+# What tells a stream whether a row is newer than a key's stored state.
+RECENCY = ("modified_date", "landed_at")
+
 # Tracked columns, each with the value that null compares as, or None if null equals only null.
 Tracked = Mapping[str, object]
 
@@ -42,10 +45,16 @@ def has_changed(tracked: Tracked) -> Column:
     return tracked_values(tracked, "old.") != tracked_values(tracked, "new.")
 
 
-def merge_latest(existing: DataFrame, incoming: DataFrame, key: str, modified: str = "modified_date") -> DataFrame:
-    """Upsert without history. The newer row wins whole, the incoming one on a tie, and no key is removed."""
+def merge_latest(
+    existing: DataFrame, incoming: DataFrame, key: str, order: Sequence[str] = ("modified_date",)
+) -> DataFrame:
+    """Upsert without history. The row that is later by `order` wins whole, the incoming one on a tie.
+
+    Nulls are earliest, and no key is removed.
+    """
     old, new = F.col("old"), F.col("new")
-    keep_old = new.isNull() | F.coalesce(old[modified] > new[modified], old[modified].isNotNull())
+    old_rank, new_rank = (F.struct([side[name].alias(name) for name in order]) for side in (old, new))
+    keep_old = new.isNull() | (old_rank > new_rank)
     pairs = pair_up(existing, incoming.select(existing.columns), key)
     return pairs.select(F.when(keep_old, old).otherwise(new).alias("winner")).select("winner.*")
 
@@ -68,15 +77,22 @@ def versions_on(history: DataFrame, day: date) -> DataFrame:
 def advance_versions(current: DataFrame, source: DataFrame, key: str, tracked: Tracked, run_date: date) -> DataFrame:
     """What becomes of the current versions: each is kept, or closed and followed by one with the source's values.
 
-    New keys open their first version. Keys that the source lacks are kept, so the source may be partial.
+    New keys open their first version. Keys that the source lacks are kept, so the source may be partial. Where
+    `current` has a `version_no` it is counted on, and a version that is kept takes on the source's `RECENCY` columns.
     """
     validity = {"scd_start_date": F.lit(run_date), "scd_end_date": F.lit(OPEN_END), "is_current": F.lit(1)}
-    old, new = F.col("old"), F.col("new")
+    kept = old = F.col("old")
+    successor = new = F.col("new")
+    if "version_no" in current.columns:
+        validity["version_no"] = F.lit(1)
+        successor = new.withField("version_no", F.coalesce(old["version_no"], F.lit(1)) + 1)
+        for name in RECENCY:
+            kept = kept.withField(name, F.coalesce(new[name], old[name]))
     closed = old.withField("scd_end_date", F.lit(run_date)).withField("is_current", F.lit(0))
     versions = (
         F.when(old.isNull(), F.array(new))
-        .when(new.isNotNull() & has_changed(tracked), F.array(closed, new))
-        .otherwise(F.array(old))
+        .when(new.isNotNull() & has_changed(tracked), F.array(closed, successor))
+        .otherwise(F.array(kept))
     )
     return pair_up(current, source.withColumns(validity).select(current.columns), key).select(F.inline(versions))
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from claimhouse.functions.parsing import READERS, read_date
 from claimhouse.functions.text import ColumnOrName, empty_to_null, is_filled
+from claimhouse.periods import NEVER_LOADED
 from claimhouse.schemas import BIT, TEXT
 
 
@@ -77,11 +78,14 @@ def newer_than(rows: DataFrame, mark: datetime, column: str = "modified_date") -
 
 
 def landed_through(rows: DataFrame, day: date, since: date | None = None) -> DataFrame:
-    """The rows that had landed by the end of a day. A snapshot has no landing times and is always seen whole."""
+    """The rows that had landed by the end of a day. Snapshots and files without a landing time are always seen."""
     if "landed_at" not in rows.columns:
         return rows
     rows = rows.where(F.col("landed_at") < F.date_add(F.lit(day), 1).cast("timestamp_ntz"))
-    return rows if since is None else rows.where(F.col("landed_at") >= F.lit(since).cast("timestamp_ntz"))
+    if since is None:
+        return rows
+    start, unstamped = (F.lit(each).cast("timestamp_ntz") for each in (since, NEVER_LOADED.date()))
+    return rows.where((F.col("landed_at") >= start) | (F.col("landed_at") == unstamped))
 
 
 def stamp_load_date(rows: DataFrame, column: str, run_date: date) -> DataFrame:

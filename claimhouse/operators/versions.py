@@ -9,26 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimhouse.operators.merge import OPEN_END, Tracked, tracked_values
+from claimhouse.operators.merge import OPEN_END, RECENCY, Tracked, tracked_values
 from claimhouse.operators.shaping import stack
 
 
 def timeline(key: str) -> WindowSpec:
     """The order of a key's rows in the result of `successive_states`."""
-    return Window.partitionBy(key).orderBy(F.desc_nulls_last("_stored_recency"), "landed_at")
+    return Window.partitionBy(key).orderBy(F.desc("is_stored"), "landed_at")
 
 
 def successive_states(landings: DataFrame, key: str, stored: DataFrame | None = None) -> DataFrame:
     """The rows that were their key's latest when they landed. Copies and late, older rows are dropped.
 
-    `stored` holds the states that earlier landings left. The latest of each key comes first, with `is_stored` set,
-    and so outdates any others.
+    `stored` holds the state that earlier landings left for each key. It comes first, with `is_stored` set.
     """
-    recency = F.struct("modified_date", "landed_at")
+    recency = F.struct(*RECENCY)
     rows = landings.withColumn("is_stored", F.lit(False))
     if stored is not None:
         rows = stack([rows, stored.withColumn("is_stored", F.lit(True))])
-    rows = rows.withColumn("_stored_recency", F.when(F.col("is_stored"), recency))
     best_before = F.max(recency).over(timeline(key).rowsBetween(Window.unboundedPreceding, -1))
     return rows.withColumn("_newer", F.coalesce(recency > best_before, F.lit(True))).where("_newer").drop("_newer")
 
@@ -39,8 +37,8 @@ def build_versions(
     """One row for a key's first state and for each change of a tracked column, numbered and with its period.
 
     A version has the values of the state that opened it, except that `modified_date` and `landed_at` are those
-    of the key's latest state. Pass the current rows of an earlier result as `open_versions` to go on from there;
-    the keys whose state the landings leave as it was are then not returned.
+    of the key's latest state. Pass the current rows of an earlier result as `open_versions` to go on from there.
+    If they are partitioned by key just as the landings are, neither is shuffled.
     """
     order = timeline(key)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -55,13 +53,12 @@ def build_versions(
         .withColumns(
             {
                 "_opens": ~values.eqNullSafe(F.lag(values).over(order)),
-                "_untouched": F.last("is_stored").over(whole),
                 "_modified": F.last("modified_date").over(whole),
                 "_landed": F.last("landed_at").over(whole),
                 "scd_start_date": start,
             }
         )
-        .where(F.col("_opens") & ~F.col("_untouched"))
+        .where("_opens")
     )
     next_start = F.lead("scd_start_date").over(order)
     versions = openings.withColumns(
@@ -73,4 +70,4 @@ def build_versions(
             "landed_at": F.col("_landed"),
         }
     )
-    return versions.drop("is_stored", "_stored_recency", "_opens", "_untouched", "_modified", "_landed")
+    return versions.drop("is_stored", "_opens", "_modified", "_landed")

@@ -11,8 +11,17 @@ FIRST_MONTH = date(2021, 1, 1)
 # The year ends on which Silver and Gold are loaded.
 YEAR_END_RUNS = (date(2023, 12, 31), date(2024, 12, 31), VALUATION_DATE)
 
+# Streams take over from rebuilt history after this day.
+STREAM_HANDOVER = date(2024, 12, 31)
+
+# The day on which the opening files filled the source tables.
+OPENING_LOAD = datetime(2021, 12, 31, 22, 0, 0)
+
 # The next ingest from the source systems.
 NEXT_INGEST = datetime(2026, 1, 31, 22, 0, 0)
 
 # Models learn from business before this day and score the business from it on.
 SCORING_START = date(2024, 1, 1)
+
+# The mark of a table that was never loaded, and the landing time of a file whose name gives none.
+NEVER_LOADED = datetime(1900, 1, 1)

@@ -3,41 +3,77 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.entities import CLAIMS, POLICY, Entity
 from claimhouse.operators.joins import as_of_lookup
-from claimhouse.operators.records import landed_records
+from claimhouse.operators.records import landed_records, latest_records
 from claimhouse.operators.versions import build_versions, successive_states
-from claimhouse.schemas import DIMENSION_KEYS
+from claimhouse.plans.gold import stage_versions
+from claimhouse.plans.silver import stage_silver
+from claimhouse.schemas import DIMENSION_KEYS, TIME
+from claimhouse.session import in_parallel
+from claimhouse.sources.tables import Draft
 from claimhouse.sources.warehouse import Warehouse
 
+Bronze = Callable[[Entity], DataFrame]
 
-def policy_history(bronze_policy: DataFrame) -> DataFrame:
-    """Every version of every policy. No mark applies, but a late row older than the state changes nothing."""
-    versions = build_versions(landed_records(POLICY, bronze_policy), POLICY.key, POLICY.tracked)
-    return versions.select(POLICY.history.names)
 
-
-def claim_history(bronze_claims: DataFrame, bronze_policy: DataFrame) -> DataFrame:
-    """Every version of every claim, with the dimension keys that its policy had when the version opened."""
-    landings = landed_records(CLAIMS, bronze_claims).withColumn("opened_at", F.col("landed_at"))
-    versions = build_versions(landings, CLAIMS.key, CLAIMS.tracked)
-    policy_states = successive_states(landed_records(POLICY, bronze_policy), POLICY.key)
+def with_keys_at(claims: DataFrame, policy_states: DataFrame, at: str) -> DataFrame:
+    """Give each claim row the dimension keys of its policy's latest state that had landed by the time in `at`."""
     keys = policy_states.select("policy_id", "landed_at", *DIMENSION_KEYS)
-    keyed = as_of_lookup(versions, keys, "policy_id", row_id="claim_id", at="opened_at", since="landed_at")
-    return keyed.select(CLAIMS.history.names)
+    return as_of_lookup(claims, keys, "policy_id", row_id="claim_id", at=at, since="landed_at")
 
 
-def backfill(warehouse: Warehouse, entity: Entity, bronze: Callable[[Entity], DataFrame] | None = None) -> int:
-    """Replace the rebuilt history of policies or claims, and return its number of versions.
+def rebuilt_versions(entity: Entity, bronze: Bronze) -> DataFrame:
+    """Every version of every policy or claim. No mark applies, but a late row older than the state changes nothing.
 
-    `bronze` gives an entity's rows if they are not the warehouse's own.
+    A claim's version has the dimension keys that its policy had when the version opened.
     """
     if not entity.tracked:
         raise ValueError(f"{entity.gold_name} keeps no history.")
-    bronze = bronze or warehouse.bronze
-    versions = claim_history(bronze(CLAIMS), bronze(POLICY)) if entity is CLAIMS else policy_history(bronze(POLICY))
-    return warehouse.rebuilt_history(entity).replace(versions)["rows"]
+    if entity is POLICY:
+        return build_versions(landed_records(POLICY, bronze(POLICY)), POLICY.key, POLICY.tracked)
+    feeds = {each: bronze(each) for each in (CLAIMS, POLICY)}
+    claims, policies = in_parallel(feeds[CLAIMS].sparkSession, lambda each: landed_records(each, feeds[each]), feeds)
+    versions = build_versions(claims.withColumn("opened_at", F.col("landed_at")), CLAIMS.key, CLAIMS.tracked)
+    return with_keys_at(versions, successive_states(policies, POLICY.key), "opened_at")
+
+
+def backfill(warehouse: Warehouse, entity: Entity, bronze: Bronze | None = None) -> int:
+    """Replace the rebuilt history of policies or claims, beside Gold, and return its number of versions.
+
+    `bronze` gives an entity's rows if they are not the warehouse's own.
+    """
+    versions = rebuilt_versions(entity, bronze or warehouse.bronze)
+    return warehouse.rebuilt_history(entity).replace(versions.select(entity.history.names))["rows"]
+
+
+def stage_rebuilt_silver(warehouse: Warehouse, entity: Entity, bronze: Bronze) -> Draft:
+    """Write each key's latest record as the whole Silver table, dated as if it had been loaded when it landed."""
+    table = warehouse.silver(entity, landed_at=TIME)
+    rows = latest_records(entity, bronze(entity)).withColumn("silver_load_date", F.col("landed_at").cast("date"))
+    return stage_silver(table, table.align(rows.select(table.schema.names)))
+
+
+def _stage_rebuilt_gold(warehouse: Warehouse, entity: Entity, bronze: Bronze) -> Draft:
+    table = warehouse.gold(entity, with_state=True)
+    rows = rebuilt_versions(entity, bronze).withColumn("gold_load_date", F.col("scd_start_date"))
+    return stage_versions(table, table.align(rows.select(table.schema.names)), keep_closed=False)
+
+
+def publish_rebuilt(warehouse: Warehouse, bronze: Bronze | None = None) -> None:
+    """Rebuild policies and claims and make them the warehouse's own Silver and Gold, for loads or streams to continue.
+
+    Nothing is published until all four tables are written, and the marks move last.
+    """
+    bronze, entities = bronze or warehouse.bronze, (POLICY, CLAIMS)
+    steps = list(product((stage_rebuilt_silver, _stage_rebuilt_gold), entities))
+    drafts = in_parallel(warehouse.spark, lambda step: step[0](warehouse, step[1], bronze), steps)
+    warehouse.marks.reset([entity.silver_mark for entity in entities])
+    published = [draft.publish() for draft in drafts]
+    for entity, silver in zip(entities, published):
+        warehouse.marks.advance(entity.silver_mark, silver["latest"])

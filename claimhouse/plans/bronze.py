@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Protocol
@@ -10,11 +11,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimhouse.entities import CUSTOMER, DATABASE_ENTITIES, Entity
+from claimhouse.entities import CUSTOMER, DATABASE_ENTITIES, ENTITIES, Entity
 from claimhouse.operators.shaping import to_text
 from claimhouse.session import in_parallel, side_by_side
 from claimhouse.sources.bronze_files import batch_name, batch_name_of_row
-from claimhouse.sources.customer_feed import to_landed_lines, unparsed_file_name
+from claimhouse.sources.customer_feed import records_to_landed_lines, to_landed_lines, unparsed_file_name
 from claimhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -61,9 +62,8 @@ def ingest_changes(
     is_retry = name == last.get("batch_name")
     old_mark = datetime.fromisoformat(last["old_mark"]) if is_retry else warehouse.marks.get(entity.name)
 
-    changes = source.extract(entity, old_mark - timedelta(days=lookback_days))
-    changes = to_text(changes).withColumn("batch_name", F.lit(name))
-    draft = table.stage_addition(changes, latest=F.max(F.col("modified_date").cast("date")))
+    changes = to_text(source.extract(entity, old_mark - timedelta(days=lookback_days)))
+    draft = table.stage_partition(changes, name, latest=F.max(F.col("modified_date").cast("date")))
     landed = draft.noting(batch_name=name, old_mark=old_mark.isoformat()).publish()
     if landed["latest"] and landed["latest"] > run_time.date():
         logger.warning("%s has an edit dated %s. Until then, later runs will skip every edit.", name, landed["latest"])
@@ -117,3 +117,17 @@ def import_landings(warehouse: Warehouse, entity: Entity, landed: DataFrame) ->
     """
     batches = landed.select(*entity.bronze.names, batch_name_of_row(entity).alias("batch_name"))
     return warehouse.bronze_table(entity).add(batches.hint("rebalance", "batch_name"))["rows"]
+
+
+def import_bronze(warehouse: Warehouse, bronze: Callable[[Entity], DataFrame]) -> None:
+    """Take over all that was landed elsewhere. Customer records become one snapshot, without their landing times."""
+
+    def store(entity: Entity) -> None:
+        if entity is CUSTOMER:
+            warehouse.bronze_table(entity).replace(records_to_landed_lines(bronze(entity), "imported"))
+        elif entity.incremental:
+            import_landings(warehouse, entity, bronze(entity))
+        else:
+            warehouse.bronze_table(entity).replace(to_text(bronze(entity)))
+
+    in_parallel(warehouse.spark, store, ENTITIES)

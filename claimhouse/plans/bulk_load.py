@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimhouse.entities import Entity
 from claimhouse.operators.dedup import first_per_key
 from claimhouse.schemas import MONEY
-from claimhouse.session import side_by_side
+from claimhouse.session import materialize_measured, side_by_side
 from claimhouse.sources.delimited import parse_lines
 from claimhouse.sources.loaded import REJECTED_LINES, LoadedTables
 

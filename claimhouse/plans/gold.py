@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimhouse.entities import CLAIMS, ENTITIES, POLICY, Entity
-from claimhouse.operators.joins import with_dimension_keys
+from claimhouse.operators.joins import prefilter, with_dimension_keys
 from claimhouse.operators.merge import advance_versions, merge_latest
 from claimhouse.operators.shaping import conform, stamp_load_date
 from claimhouse.quality.validation import SILVER_GATE, log_failures, validate_silver, verdict
+from claimhouse.schemas import DATE, DIMENSION_KEYS, TIME, extend
 from claimhouse.session import in_parallel
 from claimhouse.sources.tables import Draft, Table
 from claimhouse.sources.warehouse import Warehouse
@@ -40,7 +41,7 @@ class GoldRun:
 def _changed_since(silver: Table, version: int) -> DataFrame:
     """The Silver rows that loads have brought since an earlier version of the table.
 
-    Each load stamps its rows with its date. After any other kind of change, such as a reset, all rows count.
+    Each load stamps its rows with its date. After any other kind of change, a reset or a stream, all rows count.
     """
     rows = silver.read()
     run_dates = [change.get("run_date") for change in silver.changes_since(version)] if version else []
@@ -52,32 +53,42 @@ def _changed_since(silver: Table, version: int) -> DataFrame:
 def _star_rows(warehouse: Warehouse, entity: Entity, silver_rows: DataFrame, run_date: date) -> DataFrame:
     """Silver rows in Gold's columns. Claims take their dimension keys from Silver policies as those stand."""
     if entity is CLAIMS:
-        silver_rows = with_dimension_keys(silver_rows, warehouse.silver(POLICY).read())
-    return stamp_load_date(conform(silver_rows, entity.star), "gold_load_date", run_date)
+        policies = warehouse.silver(POLICY).read().select(POLICY.key, *DIMENSION_KEYS)
+        silver_rows = with_dimension_keys(silver_rows, prefilter(policies, silver_rows.select(POLICY.key)))
+    schema = extend(entity.star, modified_date=DATE, landed_at=TIME) if entity.tracked else entity.star
+    return stamp_load_date(conform(silver_rows, schema), "gold_load_date", run_date)
 
 
-def _stage_versions(table: Table, entity: Entity, source: DataFrame, run_date: date) -> Draft:
-    """Versions closed by earlier runs are neither read nor rewritten, so a run does not slow as history grows."""
-    before = table.notes
-    if run_date.isoformat() < before.get("run_date", ""):
-        raise ValueError(f"{entity.gold_name} was loaded on {before['run_date']}; a run on {run_date} would overlap.")
+def stage_versions(table: Table, versions: DataFrame, keep_closed: bool = True) -> Draft:
+    """Write all current versions and the newly closed ones.
+
+    Versions closed earlier are neither read nor rewritten, so a load does not slow as history grows.
+    """
+    before = table.notes if keep_closed else {}
     draft = table.stage(
-        advance_versions(table.read_partition(1), source, entity.key, entity.tracked, run_date),
-        keep=lambda folder: folder.endswith("is_current=0"),
+        versions,
+        keep=lambda folder: keep_closed and folder.endswith("is_current=0"),
         current=F.count_if(F.col("is_current") == 1),
+        last_start=F.max("scd_start_date").cast("string"),
+    )
+    return draft.noting(
+        rows=before.get("rows", 0) - before.get("current_rows", 0) + draft.measures["rows"],
+        current_rows=draft.measures["current"],
+        run_date=max(before.get("run_date", ""), draft.measures["last_start"] or ""),
     )
-    closed_before = before.get("rows", 0) - before.get("current_rows", 0)
-    return draft.noting(rows=closed_before + draft.measures["rows"], current_rows=draft.measures["current"])
 
 
 def stage_gold(warehouse: Warehouse, entity: Entity, run_date: date) -> Draft:
     """The first half of `load_gold`: write the table's next state without handing it to readers."""
-    table, silver = warehouse.gold(entity), warehouse.silver(entity)
-    silver_version = silver.version
-    silver_rows = _changed_since(silver, table.notes.get("silver_version", 0)) if entity.tracked else silver.read()
+    table, silver = warehouse.gold(entity, with_state=True), warehouse.silver(entity, landed_at=TIME)
+    before, silver_version = table.notes, silver.version
+    if entity.tracked and run_date.isoformat() < before.get("run_date", ""):
+        raise ValueError(f"{entity.gold_name} was loaded on {before['run_date']}; a run on {run_date} would overlap.")
+    silver_rows = _changed_since(silver, before.get("silver_version", 0)) if entity.tracked else silver.read()
     source = table.align(_star_rows(warehouse, entity, silver_rows, run_date))
     if entity.tracked:
-        draft = _stage_versions(table, entity, source, run_date)
+        advanced = advance_versions(table.read_partition(1), source, entity.key, entity.tracked, run_date)
+        draft = stage_versions(table, advanced)
     else:
         draft = table.stage(merge_latest(table.read(), source, entity.key) if entity.incremental else source)
         draft = draft.noting(rows=draft.measures["rows"], current_rows=draft.measures["rows"])

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from claimhouse.plans.bronze import Landing, SourceSystem, run_bronze_layer
+from claimhouse.plans.bronze import Landing, SourceSystem, import_bronze, run_bronze_layer
 from claimhouse.plans.gold import GoldRun, run_gold_layer
 from claimhouse.plans.silver import SilverOptions, SilverRun, run_silver_layer
+from claimhouse.session import side_by_side
+from claimhouse.sources.book import Book
 from claimhouse.sources.warehouse import Warehouse
 
 
@@ -42,3 +45,21 @@ def run_warehouse(
     silver = run_silver_layer(warehouse, run_time.date(), options=options, run_id=run_id)
     gold = run_gold_layer(warehouse, run_time.date(), run_id)
     return WarehouseRun(run_id, bronze, silver, gold)
+
+
+def catch_up(warehouse: Warehouse, book: Book, run_dates: Sequence[date]) -> list[GoldRun]:
+    """Validate and load Silver and Gold on each of some past days, from what a book had landed by then."""
+    runs = []
+    for run_date in run_dates:
+        run_id = uuid.uuid4().hex
+        run_silver_layer(warehouse, run_date, book.bronze, run_id=run_id)
+        runs += run_gold_layer(warehouse, run_date, run_id)
+    return runs
+
+
+def migrate(warehouse: Warehouse, book: Book, run_dates: Sequence[date]) -> None:
+    """Fill a new warehouse from another book: store all its Bronze rows, and `catch_up` on them."""
+    warehouse.create()
+    side_by_side(
+        warehouse.spark, lambda: import_bronze(warehouse, book.bronze), lambda: catch_up(warehouse, book, run_dates)
+    )

@@ -1,23 +1,35 @@
-"""The load jobs run on an archive. Each fills a new warehouse in scratch space and returns what it stored."""
+"""The load jobs run on an archive. Each fills a new warehouse in scratch space and returns what it stored.
+
+The audits among them inspect a warehouse's stored tables. Given an archive instead, they first load one from it.
+"""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from claimhouse.entities import AGENT, CLAIMS, COVERAGE, CUSTOMER, DATABASE_ENTITIES, ENTITIES, POLICY, Entity
+from claimhouse.entities import (
+    AGENT,
+    CLAIMS,
+    COVERAGE,
+    CUSTOMER,
+    DATABASE_ENTITIES,
+    ENTITIES,
+    INCREMENTAL_ENTITIES,
+    POLICY,
+    Entity,
+)
 from claimhouse.functions.measures import money_total
-from claimhouse.operators.merge import versions_on
-from claimhouse.operators.records import cleanse, latest_raw
+from claimhouse.operators.records import cleanse, latest_records
 from claimhouse.operators.shaping import landed_through, stack
-from claimhouse.periods import NEXT_INGEST, VALUATION_DATE, YEAR_END_RUNS
-from claimhouse.plans.backfill import backfill, claim_history, policy_history
+from claimhouse.periods import NEXT_INGEST, OPENING_LOAD, VALUATION_DATE, YEAR_END_RUNS
+from claimhouse.plans.backfill import backfill, publish_rebuilt
 from claimhouse.plans.bronze import (
     Landing,
     import_landings,
@@ -26,28 +38,49 @@ from claimhouse.plans.bronze import (
     ingest_snapshot,
     ingest_tables,
 )
-from claimhouse.plans.bulk_load import bulk_load
-from claimhouse.plans.gold import GoldRun, load_gold, reset_gold, run_gold_layer, stage_gold
-from claimhouse.plans.master import run_warehouse
-from claimhouse.plans.silver import SilverRun, advance_mark, load_silver, reset_silver, run_silver_layer, write_silver
-from claimhouse.quality.comparison import reconcile
+from claimhouse.plans.bulk_load import BulkLoad, bulk_load
+from claimhouse.plans.gold import GoldRun, load_gold, reset_gold, stage_gold
+from claimhouse.plans.master import WarehouseRun, catch_up, migrate, run_warehouse
+from claimhouse.plans.quarantine import load_outcomes, load_with_quarantine
+from claimhouse.plans.silver import (
+    SilverOptions,
+    SilverRun,
+    advance_mark,
+    load_silver,
+    reset_silver,
+    run_silver_layer,
+    write_silver,
+)
+from claimhouse.plans.surrogate_keys import keyed_star, load_keyed_star
+from claimhouse.quality.audit import audit_warehouse
+from claimhouse.quality.comparison import silver_drift
 from claimhouse.quality.integrity import history_audit, stale_dimension_keys
-from claimhouse.reports.dashboard import executive_summary
+from claimhouse.reports.dashboard import executive_summary_by_day
 from claimhouse.reports.reserving import development_triangle, history_from_versions
-from claimhouse.schemas import COUNT, DATE, INT, TEXT, TIME, TOTAL, columns
+from claimhouse.schemas import COUNT, CUSTOMER_FILES, DATE, DIMENSION_KEYS, INT, MONEY, TEXT, TIME, TOTAL, columns
 from claimhouse.session import in_parallel, scratch_folder, small_frame
 from claimhouse.sources.archive import Archive
 from claimhouse.sources.customer_feed import delivery_report, flat_records
 from claimhouse.sources.delimited import parse_lines
 from claimhouse.sources.loaded import LoadedTables
 from claimhouse.sources.tables import Table
-from claimhouse.sources.warehouse import Warehouse
+from claimhouse.sources.warehouse import Warehouse, open_book
 
 
 def _open(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Archive]:
     return Warehouse.in_scratch(spark), Archive(spark, data_dir)
 
 
+def _stored(spark: SparkSession, folder: str, load: Callable[[Warehouse, Archive], object]) -> Warehouse:
+    """The warehouse in a folder or, if that holds an archive, a new one that `load` fills from it."""
+    book = open_book(spark, folder)
+    if isinstance(book, Warehouse):
+        return book
+    warehouse = Warehouse.in_scratch(spark)
+    load(warehouse, book)
+    return warehouse
+
+
 def _report(spark: SparkSession, records: Iterable, **types: DataType) -> DataFrame:
     return small_frame(spark, [asdict(record) for record in records], columns(**types))
 
@@ -56,11 +89,14 @@ def _constant(name: str, value: object, kind: DataType) -> Column:
     return F.lit(None if value is None else str(value)).cast(kind.simpleString()).alias(name)
 
 
-def _load_silver(warehouse: Warehouse, archive: Archive, entities: Sequence[Entity], run_date: date) -> list[int]:
+def _load_silver(
+    warehouse: Warehouse, archive: Archive, entities: Sequence[Entity], run_date: date, lookback_days: int = 0
+) -> list[int]:
     """Load Silver tables from the rows landed through a day, without validation, and return their row counts."""
 
     def load(entity: Entity) -> int:
-        return load_silver(warehouse, entity, landed_through(archive.bronze(entity), run_date), run_date)
+        landed = landed_through(archive.bronze(entity), run_date)
+        return load_silver(warehouse, entity, landed, run_date, SilverOptions(lookback_days=lookback_days))
 
     return in_parallel(warehouse.spark, load, entities)
 
@@ -77,12 +113,16 @@ def _run_dates(entity: Entity) -> Sequence[date]:
 # Sources and Bronze
 
 
+def _opened_sources(archive: Archive) -> tuple[LoadedTables, list[BulkLoad]]:
+    target = LoadedTables(archive.spark, scratch_folder(archive.spark, "source"))
+    return target, in_parallel(
+        archive.spark, lambda entity: bulk_load(target, entity, archive.opening_lines(entity)), DATABASE_ENTITIES
+    )
+
+
 def source_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the four source tables from their opening files, and account for every line."""
-    archive, target = Archive(spark, data_dir), LoadedTables(spark, scratch_folder(spark, "source"))
-    loads = in_parallel(
-        spark, lambda entity: bulk_load(target, entity, archive.opening_lines(entity)), DATABASE_ENTITIES
-    )
+    _, loads = _opened_sources(Archive(spark, data_dir))
     counts = dict.fromkeys(["loaded_rows", "rejected_lines", "duplicate_lines"], COUNT)
     return _report(spark, loads, entity=TEXT, **counts, max_modified=DATE, amount_total=TOTAL)
 
@@ -189,6 +229,36 @@ def silver_claims_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return _silver_table(spark, data_dir, CLAIMS)
 
 
+def silver_lookback_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three merged Silver tables in brief, after year-end loads that look a day back to catch same-day edits."""
+    warehouse, archive = _open(spark, data_dir)
+    for run_date in YEAR_END_RUNS:
+        _load_silver(warehouse, archive, INCREMENTAL_ENTITIES, run_date, lookback_days=1)
+
+    def brief(entity: Entity, detail: str, amount: str | Column) -> DataFrame:
+        rows = warehouse.silver(entity).read().select(F.lit(entity.name), entity.key, "modified_date", detail, amount)
+        return rows.toDF("table_name", "record_id", "modified_date", "detail", "amount")
+
+    return stack(
+        [
+            brief(CUSTOMER, "occupation", F.lit(None).cast(MONEY)),
+            brief(POLICY, "policy_status", "annual_premium"),
+            brief(CLAIMS, "claim_status", "reserve_amount"),
+        ]
+    )
+
+
+def silver_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sound rows of each text feed and quarantine the others, and count the rows of each outcome."""
+    warehouse, archive = _open(spark, data_dir)
+
+    def load(entity: Entity) -> DataFrame:
+        load_with_quarantine(warehouse, entity, archive.bronze(entity), VALUATION_DATE)
+        return load_outcomes(warehouse, entity, archive.bronze(entity), VALUATION_DATE)
+
+    return stack(in_parallel(spark, load, [entity for entity in ENTITIES if not entity.trusted]))
+
+
 def silver_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated year-end runs of the whole Silver layer: each table's status, row counts and mark."""
     warehouse, archive = _open(spark, data_dir)
@@ -234,18 +304,21 @@ def load_marks_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, moves, table_name=TEXT, old_mark=TIME, pending_rows=COUNT, pending_keys=COUNT, new_mark=TIME)
 
 
-def silver_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The policies and claims that the year-end loads left missing or out of date, as their rows came too late."""
-    warehouse, archive = _open(spark, data_dir)
+def _load_year_ends(warehouse: Warehouse, archive: Archive, to_gold: Sequence[Entity] = ()) -> None:
+    """Load policies and claims into Silver at each year end, and those of them in `to_gold` into Gold."""
     for run_date in YEAR_END_RUNS:
         _load_silver(warehouse, archive, [POLICY, CLAIMS], run_date)
+        _load_gold(warehouse, to_gold, run_date)
+
+
+def silver_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The policies and claims that Silver lacks, holds in an older edit, or holds in any way unlike Bronze."""
+    warehouse, book = _stored(spark, data_dir, _load_year_ends), open_book(spark, data_dir)
 
     def drift(entity: Entity) -> DataFrame:
-        latest = latest_raw(entity, landed_through(archive.bronze(entity), VALUATION_DATE))
-        return reconcile(entity, latest, warehouse.silver(entity).read())
+        return silver_drift(entity, latest_records(entity, book.bronze(entity)), warehouse.silver(entity).read())
 
-    sides = {"source_modified": "bronze_modified", "warehouse_modified": "silver_modified"}
-    return stack(map(drift, [POLICY, CLAIMS])).withColumnsRenamed(sides)
+    return stack(map(drift, [POLICY, CLAIMS]))
 
 
 def customer_contact_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,16 +330,12 @@ def customer_contact_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
 # Gold
 
 
-def _loaded_to_gold(spark: SparkSession, data_dir: str, entity: Entity, *also_needs: Entity) -> Warehouse:
+def _gold_table(spark: SparkSession, data_dir: str, entity: Entity, *also_needs: Entity) -> DataFrame:
     warehouse, archive = _open(spark, data_dir)
     for run_date in _run_dates(entity):
         _load_silver(warehouse, archive, [entity, *also_needs], run_date)
         load_gold(warehouse, entity, run_date)
-    return warehouse
-
-
-def _gold_table(spark: SparkSession, data_dir: str, entity: Entity, *also_needs: Entity) -> DataFrame:
-    return _loaded_to_gold(spark, data_dir, entity, *also_needs).gold(entity).read()
+    return warehouse.gold(entity).read()
 
 
 def dim_coverage_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,20 +363,22 @@ def fact_claims_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold_table(spark, data_dir, CLAIMS, POLICY)
 
 
-def _run_both_layers(warehouse: Warehouse, archive: Archive) -> list[GoldRun]:
-    runs = []
+def gold_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each claim version after the year-end loads, with the surrogate keys of the dimension rows of its time."""
+    warehouse, archive = _open(spark, data_dir)
     for run_date in YEAR_END_RUNS:
-        run_id = uuid.uuid4().hex
-        run_silver_layer(warehouse, run_date, archive.bronze, run_id=run_id)
-        runs += run_gold_layer(warehouse, run_date, run_id)
-    return runs
+        _load_silver(warehouse, archive, ENTITIES, run_date)
+        _load_gold(warehouse, ENTITIES, run_date)
+        load_keyed_star(warehouse)
+    ids = ["claim_id", "scd_start_date", "policy_id", *DIMENSION_KEYS, "policy_start_date"]
+    return keyed_star(warehouse, CLAIMS).read().select(*ids, "policy_key", "customer_key", "agent_key", "coverage_key")
 
 
 def gold_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated year-end runs of both layers: each Gold table's status and row counts."""
     return _report(
         spark,
-        _run_both_layers(*_open(spark, data_dir)),
+        catch_up(*_open(spark, data_dir), YEAR_END_RUNS),
         run_date=DATE,
         table_name=TEXT,
         silver_rows=COUNT,
@@ -321,7 +392,7 @@ def gold_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures that the validated year-end runs of both layers leave in the log."""
     warehouse, archive = _open(spark, data_dir)
-    _run_both_layers(warehouse, archive)
+    catch_up(warehouse, archive, YEAR_END_RUNS)
     return warehouse.validation_log.read().drop("logged_at")
 
 
@@ -372,58 +443,75 @@ def loss_triangle_as_booked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_stale_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimension keys of current claims that no longer are their policy's after the year-end loads."""
-    warehouse = _loaded_to_gold(spark, data_dir, CLAIMS, POLICY)
+    """The dimension keys of current claims that no longer are their policy's."""
+    warehouse = _stored(spark, data_dir, partial(_load_year_ends, to_gold=[CLAIMS]))
     return stale_dimension_keys(warehouse.gold(CLAIMS).read_partition(1), warehouse.silver(POLICY).read())
 
 
 def gold_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the rebuilt policy and claim histories for gaps, overlaps and keys without one current version."""
-    archive = Archive(spark, data_dir)
-    policies, claims = archive.bronze(POLICY), archive.bronze(CLAIMS)
-    histories = {POLICY: policy_history(policies), CLAIMS: claim_history(claims, policies)}
-    return stack(history_audit(entity, versions) for entity, versions in histories.items())
+    """Check the stored policy and claim histories for gaps, overlaps and keys without one current version."""
+    warehouse = _stored(spark, data_dir, lambda new, archive: publish_rebuilt(new, archive.bronze))
+    return stack(history_audit(entity, warehouse.gold(entity).read()) for entity in (POLICY, CLAIMS))
 
 
 def gold_kpis_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The executive dashboard as it stood after each year-end load, read back from the final Gold history."""
-    warehouse, archive = _open(spark, data_dir)
-    for run_date in YEAR_END_RUNS:
-        _load_silver(warehouse, archive, [POLICY, CLAIMS], run_date)
-        _load_gold(warehouse, [POLICY, CLAIMS], run_date)
-    claims, policies = warehouse.gold(CLAIMS).read(), warehouse.gold(POLICY).read()
-
-    def dashboard_on(day: date) -> DataFrame:
-        figures = executive_summary(versions_on(claims, day), versions_on(policies, day))
-        return figures.select(F.lit(day).alias("as_of"), "*")
-
-    return stack(map(dashboard_on, YEAR_END_RUNS))
+    """The executive dashboard as it stood on the day of each load, read back from the stored Gold history."""
+    warehouse = _stored(spark, data_dir, partial(_load_year_ends, to_gold=[POLICY, CLAIMS]))
+    fact, dimension = warehouse.gold(CLAIMS), warehouse.gold(POLICY)
+    days = {change.get("run_date") for table in (fact, dimension) for change in table.changes_since(0)}
+    return executive_summary_by_day(fact.read(), dimension.read(), [date.fromisoformat(day) for day in days if day])
 
 
 # The whole warehouse
 
 
-def warehouse_master_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a new warehouse from its sources to the star, and reconcile each entity's rows across the layers."""
-    warehouse, archive = _open(spark, data_dir)
-    run = run_warehouse(warehouse, archive, archive.customer_files(), NEXT_INGEST)
+def _reconciled(warehouse: Warehouse, run: WarehouseRun) -> DataFrame:
+    """Each entity's statuses, rows and mark as a run has just left them, with the amount in its current Gold rows."""
 
     def describe(entity: Entity, silver: SilverRun, gold: GoldRun) -> DataFrame:
-        rows = warehouse.gold(entity).read()
+        table = warehouse.gold(entity)
+        rows = table.read_partition(1) if entity.tracked else table.read()
         amount = money_total(entity.amount) if entity.amount in rows.columns else F.lit(None).cast(TOTAL)
         return rows.agg(
+            _constant("run_date", silver.run_date, DATE),
             _constant("entity", entity.name, TEXT),
             _constant("bronze_rows", silver.bronze_rows, COUNT),
             _constant("bronze_status", silver.check_status, TEXT),
             _constant("silver_rows", gold.silver_rows, COUNT),
             _constant("silver_status", gold.check_status, TEXT),
-            F.count("*").alias("gold_rows"),
+            _constant("silver_mark", silver.mark, TIME),
+            _constant("gold_rows", gold.gold_rows, COUNT),
+            F.count("*").alias("current_rows"),
             amount.alias("gold_amount"),
         )
 
     return stack(map(describe, ENTITIES, run.silver, run.gold))
 
 
+def warehouse_master_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a new warehouse from its sources to the star, and reconcile each entity's rows across the layers."""
+    warehouse, archive = _open(spark, data_dir)
+    run = run_warehouse(warehouse, archive, archive.customer_files(), NEXT_INGEST)
+    return _reconciled(warehouse, run).drop("run_date", "silver_mark", "current_rows")
+
+
+def warehouse_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run one warehouse on the opening files, on today's sources and on a quiet night, and reconcile after each."""
+    path, archive = scratch_folder(spark, "warehouse"), Archive(spark, data_dir)
+    runs = [
+        (_opened_sources(archive)[0], small_frame(spark, [], CUSTOMER_FILES), OPENING_LOAD),
+        (archive, archive.customer_files(), NEXT_INGEST),
+        (archive, archive.customer_files(), NEXT_INGEST + timedelta(days=1)),
+    ]
+    reports = [_reconciled(Warehouse(spark, path), run_warehouse(Warehouse(spark, path), *run)) for run in runs]
+    return stack(reports).drop("silver_status")
+
+
+def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the stored Bronze, Silver and Gold of each entity id by id, and count the damaged histories."""
+    return audit_warehouse(_stored(spark, data_dir, partial(migrate, run_dates=YEAR_END_RUNS)))
+
+
 def warehouse_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: two year-end runs stop halfway and start again. Returns the fact's totals per period."""
     path, archive = scratch_folder(spark, "warehouse"), Archive(spark, data_dir)

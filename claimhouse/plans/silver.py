@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimhouse.entities import ENTITIES, INCREMENTAL_ENTITIES, Entity
@@ -16,10 +16,11 @@ from claimhouse.functions.parsing import read_date
 from claimhouse.operators.merge import merge_latest
 from claimhouse.operators.records import keyed_rows, latest_records
 from claimhouse.operators.shaping import drop_blank_keys, landed_through, newer_than, stamp_load_date
+from claimhouse.periods import NEVER_LOADED
 from claimhouse.quality.unreadable import require_readable
 from claimhouse.quality.validation import BRONZE_GATE, log_failures, validate_bronze, verdict
 from claimhouse.session import in_parallel
-from claimhouse.sources.marks import NEVER_LOADED
+from claimhouse.sources.tables import Draft, Table
 from claimhouse.sources.warehouse import Warehouse
 from claimhouse.vocabulary import PASS
 
@@ -34,7 +35,7 @@ class SilverOptions:
             edit made later on the mark's own day is missed. Taking a row again changes only its load date.
         landed_since: In a run of the layer, neither validate nor load what landed before this day. Old batches are
             then not even opened, and a bad one no longer fails every later run. All of them must have been loaded.
-            A table with no later landing fails as empty.
+            A feed with nothing new passes and is left alone, unless its Silver table is empty too.
     """
 
     strict: bool = False
@@ -79,12 +80,18 @@ def _require_readable(entity: Entity, bronze: DataFrame, mark: datetime) -> None
     require_readable(entity, rows)
 
 
+def stage_silver(table: Table, rows: DataFrame) -> Draft:
+    """Write all rows of a Silver table, measuring their number and `latest` edit date."""
+    draft = table.stage(rows, latest=F.max("modified_date"))
+    return draft.noting(rows=draft.measures["rows"])
+
+
 def write_silver(
     warehouse: Warehouse, entity: Entity, bronze: DataFrame, run_date: date, options: SilverOptions = SilverOptions()
 ) -> dict[str, Any]:
     """The first half of `load_silver`: replace the table, and return its `rows` and `latest` edit date."""
     table = warehouse.silver(entity)
-    mark = max(warehouse.marks.get(entity.silver_mark) - timedelta(days=options.lookback_days), NEVER_LOADED)
+    mark = warehouse.marks.get(entity.silver_mark) - timedelta(days=options.lookback_days)
     if options.strict:
         _require_readable(entity, bronze, mark)
 
@@ -93,8 +100,7 @@ def write_silver(
         rows = merge_latest(table.read(), table.align(rows), entity.key)
     if entity.restamped:
         rows = stamp_load_date(rows, "silver_load_date", run_date)
-    draft = table.stage(rows, latest=F.max("modified_date"))
-    return draft.noting(run_date=run_date.isoformat(), rows=draft.measures["rows"]).publish()
+    return stage_silver(table, rows).noting(run_date=run_date.isoformat()).publish()
 
 
 def load_silver(
@@ -120,12 +126,18 @@ def run_silver_layer(
     """
     spark, bronze = warehouse.spark, bronze or warehouse.bronze
     seen = {entity: landed_through(bronze(entity), run_date, options.landed_since) for entity in ENTITIES}
-    verdicts = dict(zip(seen, in_parallel(spark, lambda entity: verdict(validate_bronze(entity, seen[entity])), seen)))
+
+    def check(entity: Entity) -> Row:
+        checked = verdict(validate_bronze(entity, seen[entity]))
+        may_be_quiet = options.landed_since and entity.incremental and warehouse.silver(entity).notes.get("rows")
+        return Row(**checked.asDict() | {"check_status": PASS}) if may_be_quiet and not checked.row_count else checked
+
+    verdicts = dict(zip(ENTITIES, in_parallel(spark, check, ENTITIES)))
     log_failures(warehouse.validation_log, BRONZE_GATE, verdicts, run_id or uuid.uuid4().hex, run_date)
 
     def load(entity: Entity) -> SilverRun:
         checked = verdicts[entity]
-        if checked.check_status == PASS:
+        if checked.check_status == PASS and checked.row_count:
             load_silver(warehouse, entity, seen[entity], run_date, options)
         stored_rows = warehouse.silver(entity).notes.get("rows", 0)
         mark = warehouse.marks.get(entity.silver_mark) if entity.incremental else None

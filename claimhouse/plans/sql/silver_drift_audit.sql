@@ -1,22 +1,17 @@
--- uses: dated_policies, dated_claims, silver_policy_merge, silver_claims_merge
-WITH compared(table_name, record_id, bronze_modified, silver_modified, landed_at, differs) AS (
-    SELECT 'policy', policy_id, b.modified_date, s.modified_date, landed_at,
-           b.annual_premium IS DISTINCT FROM s.annual_premium OR b.coverage_limit IS DISTINCT FROM s.coverage_limit
-           OR nullif(b.policy_status, '') IS DISTINCT FROM nullif(s.policy_status, '')
-    FROM dated_policies b LEFT JOIN silver_policy_merge s USING (policy_id)
+-- uses: current_policies, current_claims, silver_policy_merge, silver_claims_merge
+WITH policies AS (SELECT * EXCLUDE (silver_load_date) FROM silver_policy_merge),
+claims AS (SELECT * EXCLUDE (silver_load_date) FROM silver_claims_merge),
+unlike(table_name, record_id, bronze_modified, silver_modified) AS (
+    SELECT 'policy', policy_id, b.modified_date, policies.modified_date
+    FROM (SELECT COLUMNS(lambda name: name <> 'landed_at') FROM current_policies EXCEPT FROM policies) b
+    LEFT JOIN policies USING (policy_id)
     UNION ALL
-    SELECT 'claims', claim_id, b.modified_date, s.modified_date, landed_at,
-           nullif(b.claim_status, '') IS DISTINCT FROM nullif(s.claim_status, '')
-           OR coalesce(b.reserve_amount, 0) <> coalesce(s.reserve_amount, 0)
-           OR coalesce(b.settlement_amount, 0) <> coalesce(s.settlement_amount, 0)
-           OR coalesce(nullif(b.fraud_flag, ''), 'N') <> coalesce(nullif(s.fraud_flag, ''), 'N')
-    FROM dated_claims b LEFT JOIN silver_claims_merge s USING (claim_id)
+    SELECT 'claims', claim_id, b.modified_date, claims.modified_date
+    FROM (SELECT COLUMNS(lambda name: name <> 'landed_at') FROM current_claims EXCEPT FROM claims) b
+    LEFT JOIN claims USING (claim_id)
 )
 SELECT table_name, record_id,
        CASE WHEN silver_modified IS NULL THEN 'missing' WHEN bronze_modified > silver_modified THEN 'stale'
-            WHEN differs THEN 'differs' END AS verdict,
+            ELSE 'differs' END AS verdict,
        bronze_modified, silver_modified
-FROM compared
-WHERE landed_at < DATE '2026-01-01'
-QUALIFY row_number() OVER (PARTITION BY table_name, record_id ORDER BY bronze_modified DESC, landed_at DESC) = 1
-    AND verdict IS NOT NULL
+FROM unlike

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.entities import POLICY, Entity
@@ -17,29 +17,40 @@ def _comparable(entity: Entity, rows: DataFrame, names: list[str]) -> DataFrame:
     return empty_text_to_null(conform(rows, pick(entity.clean, *names), readers), entity.key)
 
 
-def reconcile(entity: Entity, source: DataFrame, warehouse: DataFrame) -> DataFrame:
-    """The source rows that the warehouse lacks, holds in an older edit, or holds with other tracked values.
-
-    The last kind was edited without a new modified_date, which no mark can notice. Sources archive old rows, so
-    keys found only in the warehouse are not reported.
-    """
-    names = [entity.key, "modified_date", *entity.tracked]
-    old, new = (_comparable(entity, rows, names) for rows in (warehouse, source))
-    pairs = pair_up(old, new, entity.key, new_keys_only=True)
+def _verdicts(entity: Entity, pairs: DataFrame, differs: Column, new_side: str, old_side: str) -> DataFrame:
     verdict = (
         F.when(F.col("old").isNull(), "missing")
         .when(F.col("new.modified_date") > F.col("old.modified_date"), "stale")
-        .when(has_changed(entity.tracked), "differs")
+        .when(differs, "differs")
     )
     return pairs.select(
         F.lit(entity.name).alias("table_name"),
         F.col(entity.key).alias("record_id"),
         verdict.alias("verdict"),
-        F.col("new.modified_date").alias("source_modified"),
-        F.col("old.modified_date").alias("warehouse_modified"),
+        F.col("new.modified_date").alias(f"{new_side}_modified"),
+        F.col("old.modified_date").alias(f"{old_side}_modified"),
     ).where(F.col("verdict").isNotNull())
 
 
+def reconcile(entity: Entity, source: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """The source rows that the warehouse lacks, holds in an older edit, or holds with other tracked values.
+
+    The last kind was edited without a new modified_date, which no mark can notice. Sources archive old rows, so
+    keys found only in the warehouse are not reported.
+    """
+    names = [entity.key, "modified_date", *entity.tracked]
+    old, new = (_comparable(entity, rows, names) for rows in (warehouse, source))
+    pairs = pair_up(old, new, entity.key, new_keys_only=True)
+    return _verdicts(entity, pairs, has_changed(entity.tracked), "source", "warehouse")
+
+
+def silver_drift(entity: Entity, latest: DataFrame, silver: DataFrame) -> DataFrame:
+    """The latest cleansed Bronze records that Silver lacks, holds in an older edit, or holds with any other value."""
+    old, new = (rows.select(entity.clean.names) for rows in (silver, latest))
+    pairs = pair_up(old, new, entity.key, new_keys_only=True)
+    return _verdicts(entity, pairs, F.col("old") != F.col("new"), "bronze", "silver")
+
+
 def policy_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Class each policy in `after` as new, changed, unchanged, or `untracked`: changed where Gold will not notice."""
     old, new = (_comparable(POLICY, rows, POLICY.star.names) for rows in (before, after))

@@ -13,8 +13,8 @@ from claimhouse.functions.measures import count_total, distinct_sketch
 from claimhouse.functions.text import blank_to_null, is_blank, is_filled, is_sentinel
 from claimhouse.operators.records import keyed_rows, latest_records
 from claimhouse.operators.shaping import stack
+from claimhouse.periods import NEVER_LOADED
 from claimhouse.session import materialize
-from claimhouse.sources.marks import NEVER_LOADED
 from claimhouse.vocabulary import CANCELLED
 
 # The frequent-items sketch tracks this many values for each one it may report, which keeps every count within

@@ -11,7 +11,7 @@ from claimhouse.periods import YEAR_END_RUNS
 from claimhouse.quality import comparison, feeds, identity, integrity, rules, unreadable, validation
 from claimhouse.schemas import DIMENSION_KEYS
 from claimhouse.sources.archive import Archive
-from claimhouse.sources.warehouse import open_book
+from claimhouse.sources.warehouse import Warehouse, open_book
 
 
 def bronze_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,10 +21,12 @@ def bronze_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows in each source table and each Bronze table."""
-    archive = Archive(spark, data_dir)
-    sources = {f"source_{entity.name}": archive.extract(entity) for entity in DATABASE_ENTITIES}
-    return validation.row_counts(sources | {f"bronze_{entity.name}": archive.bronze(entity) for entity in ENTITIES})
+    """The number of rows in each table: a warehouse's Bronze, Silver and Gold, or an archive's sources and Bronze."""
+    book = open_book(spark, data_dir)
+    if isinstance(book, Warehouse):
+        return validation.row_counts(book.contents())
+    sources = {f"source_{entity.name}": book.extract(entity) for entity in DATABASE_ENTITIES}
+    return validation.row_counts(sources | {f"bronze_{entity.name}": book.bronze(entity) for entity in ENTITIES})
 
 
 def quality_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:

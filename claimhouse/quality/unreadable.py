@@ -26,10 +26,17 @@ def _finding(entity: Entity, name: str) -> Column:
     return F.when(unreadable, F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value")))
 
 
+def _findings(entity: Entity) -> list[Column]:
+    return [_finding(entity, field.name) for field in entity.clean if _is_parsed(entity, field.name)]
+
+
+def has_unreadable_value(entity: Entity) -> Column:
+    return F.coalesce(*_findings(entity)).isNotNull()
+
+
 def unreadable_cells(entity: Entity, bronze: DataFrame) -> DataFrame:
     """`column_name` and `raw_value` of every unreadable value in a feed that is landed as text."""
-    findings = [_finding(entity, field.name) for field in entity.clean if _is_parsed(entity, field.name)]
-    return bronze.select(F.inline(F.array(findings))).where(F.col("column_name").isNotNull())
+    return bronze.select(F.inline(F.array(_findings(entity)))).where(F.col("column_name").isNotNull())
 
 
 def _is_parsed(entity: Entity, name: str) -> bool:

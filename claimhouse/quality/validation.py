@@ -105,4 +105,3 @@ def log_failures(log: Table, gate: Gate, verdicts: Mapping[Entity, Row], run_id:
     schema = columns(entity=TEXT, table_name=TEXT, row_count=COUNT, null_pk=COUNT, check_status=TEXT)
     checks = small_frame(log.spark, records, schema).withColumns({"run_id": F.lit(run_id), "run_date": F.lit(run_date)})
     log.add(failure_records(checks, gate))
-    log.compact()

@@ -5,13 +5,18 @@ Each figure is an aggregate expression, so it can be sliced by any column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimhouse.functions.insurance import is_catastrophe, is_fraud
-from claimhouse.functions.measures import money_total, ratio
+from claimhouse.functions.measures import money_total, or_zero, ratio
 from claimhouse.functions.text import ColumnOrName
 from claimhouse.operators.shaping import stack
+from claimhouse.schemas import DATE, TOTAL, columns
+from claimhouse.session import small_frame
 from claimhouse.vocabulary import OPEN
 
 
@@ -71,6 +76,40 @@ def executive_summary(claims: DataFrame, policies: DataFrame) -> DataFrame:
     )
 
 
+def executive_summary_by_day(fact: DataFrame, dim_policy: DataFrame, days: Sequence[date]) -> DataFrame:
+    """`executive_summary` as it stood at the end of each day, from one pass over the Gold histories.
+
+    A version adds its figures on the day it starts and takes them back on the day it ends. The running totals have
+    one row per day, so their unpartitioned window does not grow with the book.
+    """
+    days_to_close = F.datediff("close_date", "loss_date")
+    figures = {
+        "premiums": F.col("annual_premium"),
+        "policies": F.col("is_policy"),
+        "claims": F.col("claim_id").isNotNull().cast("long"),
+        "settled": F.col("settlement_amount"),
+        "open": (F.col("claim_status") == OPEN).cast("long"),
+        "closed": days_to_close.isNotNull().cast("long"),
+        "days": days_to_close.cast("long"),
+    }
+    ends = F.explode(F.create_map(F.lit(1), "scd_start_date", F.lit(-1), "scd_end_date")).alias("sign", "as_of")
+    changes = stack([fact, dim_policy.withColumn("is_policy", F.lit(1))]).select("*", ends)
+    asked = small_frame(fact.sparkSession, [{"as_of": day} for day in days], columns(as_of=DATE))
+    daily = stack([changes, asked]).groupBy("as_of")
+    daily = daily.agg(*(F.sum(figure * F.col("sign")).alias(name) for name, figure in figures.items()))
+    standing = daily.withColumns({name: or_zero(F.sum(name).over(Window.orderBy("as_of"))) for name in figures})
+    premiums, settled = F.col("premiums").cast(TOTAL), F.col("settled").cast(TOTAL)
+    return standing.where(F.col("as_of").isin(list(days))).select(
+        "as_of",
+        premiums.alias("total_premiums"),
+        F.col("policies").alias("total_policies"),
+        F.col("claims").alias("total_claims"),
+        ratio(settled, premiums).alias("loss_ratio"),
+        F.col("open").alias("open_claims"),
+        ratio(F.col("days"), F.col("closed")).alias("avg_settlement_days"),
+    )
+
+
 def claims_summary(claims: DataFrame) -> DataFrame:
     """One row with the headline figures of the claims dashboard."""
     return claims.agg(total_claims(), open_claims(), fraud_claims(), cat_claims(), avg_settlement_days())

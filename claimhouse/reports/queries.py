@@ -105,6 +105,12 @@ def loss_triangle_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reserving.triangle_table(loss_triangle(spark, data_dir), VALUATION_DATE.year - FIRST_MONTH.year + 1)
 
 
+def claim_transaction_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ledger of every change in a claim's paid and reserve balances."""
+    ledger = reserving.transaction_ledger(open_book(spark, data_dir).bronze(CLAIMS))
+    return store_in_scratch(ledger, "claim_ledger").read()
+
+
 def chain_ladder_ultimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each loss year will finally cost if it develops as the earlier ones did."""
     return reserving.chain_ladder(loss_triangle(spark, data_dir))

@@ -10,9 +10,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimhouse.functions.measures import count_total, money_total, ratio
-from claimhouse.functions.text import ColumnOrName
+from claimhouse.entities import CLAIMS
+from claimhouse.functions.measures import count_total, money_total, or_zero, ratio
+from claimhouse.functions.text import ColumnOrName, is_blank
+from claimhouse.operators.records import daily_history
 from claimhouse.operators.shaping import stack
+from claimhouse.schemas import MONEY, TOTAL
 from claimhouse.session import materialize_measured
 from claimhouse.vocabulary import CLOSED, UNRESOLVED
 
@@ -33,6 +36,31 @@ def history_from_versions(fact: DataFrame) -> DataFrame:
     return lasting.withColumn("modified_date", F.col("scd_start_date"))
 
 
+def transaction_ledger(bronze_claims: DataFrame) -> DataFrame:
+    """Each claim's balances as dated movements, which unlike the balances can be added up over a calendar period.
+
+    A blank reserve is 0. A blank settlement, or an amount that cannot be read, leaves its balance as it was.
+    """
+    history = daily_history(CLAIMS, bronze_claims.withColumn("no_reserve", is_blank("reserve_amount")))
+    stated = {
+        "paid": F.col("settlement_amount"),
+        "reserve": F.when(F.col("no_reserve"), 0).otherwise(F.col("reserve_amount")),
+    }
+    for name, amount in stated.items():
+        balance = f"{name}_balance"
+        history = history.withColumn(balance, or_zero(F.last(amount, True).over(claim_timeline())).cast(MONEY))
+        change = F.col(balance) - or_zero(F.lag(balance).over(claim_timeline()))
+        history = history.withColumn(f"{name}_change", change.cast(TOTAL))
+    return history.where("paid_change != 0 OR reserve_change != 0").select(
+        "claim_id",
+        F.row_number().over(claim_timeline()).alias("transaction_no"),
+        F.col("modified_date").alias("transaction_date"),
+        *("policy_id", "loss_date", "claim_status", "paid_change", "reserve_change"),
+        (F.col("paid_change") + F.col("reserve_change")).cast(TOTAL).alias("incurred_change"),
+        *("paid_balance", "reserve_balance"),
+    )
+
+
 def _spread_over_periods(spans: DataFrame, by: list[str], *totals: Column) -> DataFrame:
     """Repeat the totals of rows that stand from period `first` through `last`, once for each such `period`.
 

@@ -7,13 +7,15 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from claimhouse.entities import CUSTOMER, Entity
 from claimhouse.functions.text import ColumnOrName
 from claimhouse.operators.shaping import flatten
+from claimhouse.periods import NEVER_LOADED
 from claimhouse.schemas import CUSTOMER_JSON, CUSTOMER_JSON_PATHS, columns
+from claimhouse.sources.customer_feed import is_array_of_objects
 from claimhouse.sources.formats import CSV, JSON_LINES, Reader
-from claimhouse.sources.marks import NEVER_LOADED
 
 
 def moment(value: datetime) -> Column:
@@ -38,6 +40,19 @@ def landing_time(name_or_path: ColumnOrName) -> Column:
     return F.when(stamp != "", F.to_timestamp_ntz(stamp, F.lit("yyyyMMddHHmmss"))).otherwise(moment(NEVER_LOADED))
 
 
+def _customer_arrays(reader: Reader, path: str) -> DataFrame:
+    """Spark's JSON reader would take the first value of any file and ignore the rest, so each body is checked."""
+    files = reader.text(path, wholetext=True, recursiveFileLookup=True)
+    body = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
+    problem = F.format_string("%s is not one whole JSON array of objects.", "_metadata.file_path")
+    records = F.when(is_array_of_objects(body), F.from_json(body, ArrayType(CUSTOMER_JSON)))
+    return files.select(F.inline(records.otherwise(F.raise_error(problem))), landed_at_of_file())
+
+
+def landed_at_of_file() -> Column:
+    return landing_time("_metadata.file_path").alias("landed_at")
+
+
 def read_bronze_files(
     reader: Reader,
     path: str,
@@ -48,7 +63,8 @@ def read_bronze_files(
 ) -> DataFrame:
     """All files under a folder as one entity's flat Bronze rows: nested JSON for customers, else CSV with headers.
 
-    An incremental entity takes landed_at from the batch name in each file's path.
+    An incremental entity takes landed_at from the batch name in each file's path. A file of another layout is refused
+    by name; `read_csv_folder` takes CSV files whose columns have drifted.
 
     Args:
         reader: `spark.read` or `spark.readStream`.
@@ -57,16 +73,15 @@ def read_bronze_files(
             also reads a CRLF inside a value as LF.
         headers: For a column that the CSV files call something else, the name in their header.
     """
-    in_file = {name: (headers or {}).get(name, name) for name in entity.bronze.names}
     if entity is CUSTOMER:
-        reader = JSON_LINES.read(reader, CUSTOMER_JSON).option("multiLine", json_arrays)
-    else:
-        reader = CSV.read(reader, columns(**{in_file[field.name]: field.dataType for field in entity.bronze}))
-        if line_end:
-            reader = reader.option("lineSep", line_end)
-    rows = reader.load(path, recursiveFileLookup=True)
+        if json_arrays:
+            return flatten(_customer_arrays(reader, path), CUSTOMER_JSON_PATHS)
+        rows = JSON_LINES.read(reader, CUSTOMER_JSON).load(path, recursiveFileLookup=True, mode="FAILFAST")
+        return flatten(rows.select("*", landed_at_of_file()), CUSTOMER_JSON_PATHS)
+
+    in_file = {(headers or {}).get(field.name, field.name): field.dataType for field in entity.bronze}
+    reader = CSV.read(reader, columns(**in_file))
+    rows = (reader.option("lineSep", line_end) if line_end else reader).load(path, recursiveFileLookup=True)
     if entity.incremental:
-        rows = rows.withColumn("landed_at", landing_time("_metadata.file_path"))
-    if entity is CUSTOMER:
-        return flatten(rows, CUSTOMER_JSON_PATHS)
-    return rows.toDF(*in_file, *rows.columns[len(in_file) :])
+        rows = rows.select("*", landed_at_of_file())
+    return rows.toDF(*entity.bronze.names, *rows.columns[len(in_file) :])

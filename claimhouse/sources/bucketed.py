@@ -45,20 +45,20 @@ class BucketedTable(Table):
             writer.saveAsTable(name, partitionBy=self._partition_by, path=path)
         Folder(self.spark, path).write_text("_buckets", str(self._buckets))
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         """A single folder is declared with the buckets it was written in, which need not be today's number."""
         write, _, partition = folders[0].partition("/") if len(folders) == 1 else ("", "", "")
         if not write or not self._root.exists(f"{write}/_buckets"):
-            return super()._scan(folders, schema)
+            return super()._scan(folders)
         buckets = int(self._root.read_text(f"{write}/_buckets"))
         location = (self._root / folders[0]).replace("\\", "\\\\").replace("'", "\\'")
         with self._external_table() as name:
             self.spark.sql(
-                f"CREATE TABLE {name} ({without(schema, self._partition_by).toDDL()}) USING parquet "
+                f"CREATE TABLE {name} ({without(self.schema, self._partition_by).toDDL()}) USING parquet "
                 f"CLUSTERED BY ({self._key}) INTO {buckets} BUCKETS LOCATION '{location}'"
             )
             rows = self.spark.table(name)
         if partition:
             column, _, value = partition.partition("=")
-            rows = rows.withColumn(column, F.lit(value).cast(schema[column].dataType))
-        return rows.select(schema.names)
+            rows = rows.withColumn(column, F.lit(value).cast(self.schema[column].dataType))
+        return rows.select(self.schema.names)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimhouse.operators.shaping import flatten
 from claimhouse.schemas import CUSTOMER_JSON, CUSTOMER_JSON_PATHS, TEXT, columns
@@ -55,6 +56,21 @@ def to_landed_lines(files: DataFrame) -> DataFrame:
     return elements.select(F.concat("opening", "record", F.lit("}")).alias("line"))
 
 
+def records_to_landed_lines(records: DataFrame, file_name: str) -> DataFrame:
+    """Flat text records as the lines that a delivery of them would have landed."""
+    flat = {path: name for name, path in CUSTOMER_JSON_PATHS.items()}
+
+    def nested(schema: StructType, parent: str = "") -> Column:
+        values = [
+            F.col(flat[parent + field.name]) if field.dataType == TEXT else nested(field.dataType, f"{field.name}.")
+            for field in schema
+        ]
+        return F.struct([value.alias(name) for value, name in zip(values, schema.names)])
+
+    line = F.struct(F.lit(file_name).alias("file_name"), nested(CUSTOMER_JSON).alias("record"))
+    return records.select(F.to_json(line).alias("line"))
+
+
 def unparsed_file_name() -> Column:
     """Over the result of `to_landed_lines`: the name of a file that could not be parsed, and null for a record."""
     return F.when(F.col("line").endswith('"record":null}'), F.get_json_object("line", "$.file_name"))

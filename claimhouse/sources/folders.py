@@ -30,9 +30,6 @@ class Folder:
         entries = self._system.listStatus(self._locate(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
-    def size_in_bytes(self, name: str) -> int:
-        return self._system.getContentSummary(self._locate(name)).getLength()
-
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that must still be free."""
         if self.exists(new_name):

@@ -9,11 +9,10 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from claimhouse import schemas
+from claimhouse.periods import NEVER_LOADED
 from claimhouse.session import small_frame
 from claimhouse.sources.ledger import Ledger
 
-NEVER_LOADED = datetime(1900, 1, 1)
-
 
 class Marks:
     """The marks table. It has one entry per load, so it is kept in a ledger and read without a Spark job."""

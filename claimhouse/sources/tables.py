@@ -21,9 +21,6 @@ from claimhouse.sources.folders import Folder
 from claimhouse.sources.formats import PARQUET, FileFormat
 from claimhouse.sources.ledger import Ledger
 
-# `Table.compact` leaves a table alone until it has more folders than this.
-MAX_FOLDERS = 16
-
 
 @dataclass(frozen=True)
 class Draft:
@@ -88,12 +85,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the DataFrame."""
-        return self._scan(self.folders, self.schema)
+        return self._scan(self.folders)
 
     def read_partition(self, value: object) -> DataFrame:
         """One partition, without even listing the files of the others."""
         suffix = f"/{self._partition_by}={value}"
-        return self._scan([folder for folder in self.folders if folder.endswith(suffix)], self.schema)
+        return self._scan([folder for folder in self.folders if folder.endswith(suffix)])
 
     def align(self, rows: DataFrame) -> DataFrame:
         """Partition rows as the table is stored, if that lets them be joined to it without moving the table."""
@@ -118,6 +115,11 @@ class Table:
         """Write rows that are to be added to the table."""
         return self.stage(rows, keep=lambda folder: True, **measures)
 
+    def stage_partition(self, rows: DataFrame, value: object, **measures: Column) -> Draft:
+        """Write rows that are to replace one partition. If there are none, the partition goes."""
+        suffix, rows = f"/{self._partition_by}={value}", rows.withColumn(self._partition_by, F.lit(value))
+        return self.stage(rows, keep=lambda folder: not folder.endswith(suffix), **measures)
+
     def replace(self, rows: DataFrame, **measures: Column) -> dict[str, Any]:
         """`stage` and publish in one step."""
         return self.stage(rows, **measures).publish()
@@ -135,21 +137,6 @@ class Table:
         """Publish the empty table and forget its notes. Its files stay where they are."""
         self._ledger.append(self._entry([], {}), self.version)
 
-    def compact(self) -> None:
-        """Merge the newest folders of an unpartitioned table that many additions have scattered.
-
-        An older folder joins in only if it is at most twice as large as all after it, so over the table's life
-        each row is rewritten a logarithmic number of times.
-        """
-        folders = self.folders
-        if len(folders) <= MAX_FOLDERS:
-            return
-        sizes = [self._root.size_in_bytes(folder) for folder in folders]
-        cut = len(folders) - 2
-        while cut > 0 and sizes[cut - 1] <= 2 * sum(sizes[cut:]):
-            cut -= 1
-        self.stage(self._merged(folders[cut:]), keep=lambda folder: folder in folders[:cut]).publish()
-
     def unused_paths(self) -> list[str]:
         """The superseded and unfinished writes, for a retention job to remove while no load is running."""
         writes = [name for name in self._root.subfolders("") if name.startswith("write=")]
@@ -162,15 +149,12 @@ class Table:
     def _entry(self, folders: list[str], notes: dict[str, Any]) -> dict[str, Any]:
         return {"schema": self.schema.simpleString(), "folders": folders, "notes": notes}
 
-    def _merged(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(folders, self.schema)
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return small_frame(self.spark, [], schema)
-        reader, paths = self._format.read(self.spark.read, schema), [self._root / folder for folder in folders]
+            return small_frame(self.spark, [], self.schema)
+        reader, paths = self._format.read(self.spark.read, self.schema), [self._root / folder for folder in folders]
         if self._partition_by:
-            return reader.load(paths, basePath=self.path).select(schema.names)
+            return reader.load(paths, basePath=self.path).select(self.schema.names)
         return reader.load(paths)
 
     def _write(self, rows: DataFrame, path: str) -> None:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from claimhouse import schemas
 from claimhouse.entities import CUSTOMER, ENTITIES, MARK_NAMES, Entity
-from claimhouse.session import scratch_folder
+from claimhouse.periods import NEVER_LOADED
+from claimhouse.session import scratch_folder, shuffle_partitions
 from claimhouse.sources.archive import Archive
 from claimhouse.sources.book import Book
 from claimhouse.sources.bronze_files import landing_time, moment
@@ -17,23 +18,23 @@ from claimhouse.sources.bucketed import BucketedTable
 from claimhouse.sources.customer_feed import LANDED_LINE, flat_records
 from claimhouse.sources.folders import Folder
 from claimhouse.sources.formats import CSV, JSON_LINES
-from claimhouse.sources.marks import NEVER_LOADED, Marks
+from claimhouse.sources.marks import Marks
 from claimhouse.sources.tables import BatchTable, Table
 
 
 class Warehouse(Book):
     """The tables under one folder. The object holds no state; all that a job needs to go on is stored.
 
-    For a large book, set `buckets` to about the number of gigabytes in the largest Silver table. The tables that
-    are merged into are then bucketed by key, and no load shuffles what is already stored. It may change between runs.
+    The tables that are merged into are bucketed by key, so no load or stream shuffles what is already stored. There
+    are as many `buckets` as shuffle partitions, unless you say otherwise; the number may change between runs.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets
+        self.buckets = buckets or shuffle_partitions(spark)
         self.path = str(path).rstrip("/")
         self.marks = Marks(spark, f"{self.path}/control/marks")
-        self.validation_log = Table(spark, f"{self.path}/control/validation_log", schemas.VALIDATION_LOG)
+        self.validation_log = self.table("control/validation_log", schemas.VALIDATION_LOG)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -58,9 +59,16 @@ class Warehouse(Book):
             return table.read().withColumn("landed_at", landing_time("batch_name")).drop("batch_name")
         return table.read()
 
-    def silver(self, entity: Entity) -> Table:
-        """One typed, cleansed row per key."""
-        return self._keyed_table(entity, f"silver/{entity.name}", entity.silver)
+    def silver(self, entity: Entity, **more: DataType) -> Table:
+        """One typed, cleansed row per key. Streams store `more` columns, which are null after a batch load."""
+        path, schema = f"silver/{entity.name}", schemas.extend(entity.silver, **more)
+        return self.keyed_table(path, schema) if entity.incremental else self.table(path, schema)
+
+    def quarantine(self, entity: Entity) -> Table:
+        """The raw rows that row-by-row validation kept out of Silver, by run."""
+        landed = {"landed_at": schemas.TIME} if entity.incremental else {}
+        schema = schemas.extend(entity.bronze, **landed, reason=schemas.TEXT, run_date=schemas.DATE)
+        return self.table(f"quarantine/{entity.name}", schema, "run_date")
 
     def current(self, entity: Entity) -> DataFrame:
         """Silver already has one cleansed row per key, so reports on a warehouse need not find the latest."""
@@ -69,20 +77,27 @@ class Warehouse(Book):
     def keys(self, entity: Entity) -> DataFrame:
         return self.current(entity).select(entity.key)
 
-    def gold(self, entity: Entity) -> Table:
-        """Closed versions lie apart from current ones, so that loads and dashboards never have to touch them."""
-        partition_by = "is_current" if entity.tracked else None
-        return self._keyed_table(entity, f"gold/{entity.gold_name}", entity.gold, partition_by)
+    def gold(self, entity: Entity, with_state: bool = False) -> Table:
+        """Closed versions lie apart from current ones, so that loads and dashboards never have to touch them.
+
+        Jobs that write a table with history open it `with_state`; see `Entity.gold_state`.
+        """
+        path = f"gold/{entity.gold_name}"
+        if entity.tracked:
+            return self.keyed_table(path, entity.gold_state if with_state else entity.gold, "is_current")
+        return self.keyed_table(path, entity.gold) if entity.incremental else self.table(path, entity.gold)
 
     def rebuilt_history(self, entity: Entity) -> Table:
-        """What a backfill leaves: policy or claim versions by landing, where Gold has them by load."""
-        return Table(self.spark, f"{self.path}/history/{entity.gold_name}", entity.history)
+        """What a backfill leaves: policy or claim versions by landing, where batch loads give Gold one per load."""
+        return self.table(f"history/{entity.gold_name}", entity.history)
 
-    def _keyed_table(self, entity: Entity, name: str, schema: StructType, partition_by: str | None = None) -> Table:
-        if self.buckets and entity.incremental:
-            return BucketedTable(self.spark, f"{self.path}/{name}", schema, self.buckets, partition_by)
+    def table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.path}/{name}", schema, partition_by=partition_by)
 
+    def keyed_table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
+        """A table bucketed by its first column."""
+        return BucketedTable(self.spark, f"{self.path}/{name}", schema, self.buckets, partition_by)
+
     def create(self) -> None:
         """Set up whatever is missing: empty Silver and Gold tables, the marks and the validation log."""
         for entity in ENTITIES:
@@ -108,11 +123,12 @@ class Warehouse(Book):
 
     def unused_paths(self) -> list[str]:
         """`Table.unused_paths` of every table that the batch loads write."""
-        layers = (self.bronze_table, self.silver, self.gold, self.rebuilt_history)
+        layers = (self.bronze_table, self.silver, self.quarantine, self.gold, self.rebuilt_history)
         tables = [self.validation_log, *(layer(entity) for layer in layers for entity in ENTITIES)]
         return [path for table in tables for path in table.unused_paths()]
 
 
 def open_book(spark: SparkSession, path: str) -> Book:
     """The warehouse or the archive in a folder."""
-    return Warehouse(spark, path) if Folder(spark, path).exists("control/marks") else Archive(spark, path)
+    is_warehouse = any(map(Folder(spark, path).exists, ("control/marks", "silver", "gold")))
+    return Warehouse(spark, path) if is_warehouse else Archive(spark, path)

@@ -3,29 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from claimhouse.entities import CLAIMS, CUSTOMER, POLICY
 from claimhouse.sources.warehouse import Warehouse
 from claimhouse.streaming.claims import ClaimAlerts, PolicyMatch, StatusTotals, WeeklySurges
 from claimhouse.streaming.job import StreamJob
-from claimhouse.streaming.layers import ClaimHistory, PolicyHistory, SilverUpsert
+from claimhouse.streaming.layers import ClaimHistory, LiveStar, PolicyHistory, SilverUpsert
 from claimhouse.streaming.validation import LandingValidation
 
 STREAM_JOBS: dict[str, Callable[[Warehouse, str], StreamJob]] = {
-    "silver_customer": lambda house, path: SilverUpsert(house.spark, path, CUSTOMER),
-    "silver_policy": lambda house, path: SilverUpsert(house.spark, path, POLICY),
-    "silver_claims": lambda house, path: SilverUpsert(house.spark, path, CLAIMS),
-    "policy_history": lambda house, path: PolicyHistory(house.spark, path),
-    "claim_history": lambda house, path: ClaimHistory(house.spark, path, house.silver(POLICY)),
-    "policy_validation": lambda house, path: LandingValidation(house.spark, path, POLICY),
-    "claim_validation": lambda house, path: LandingValidation(house.spark, path, CLAIMS),
-    "status_totals": lambda house, path: StatusTotals(house.spark, path),
-    "weekly_surges": lambda house, path: WeeklySurges(house.spark, path, house.silver(POLICY)),
-    "claim_alerts": lambda house, path: ClaimAlerts(house.spark, path),
-    "policy_match": lambda house, path: PolicyMatch(house.spark, path),
+    "star": LiveStar,
+    "silver_customer": partial(SilverUpsert, entity=CUSTOMER),
+    "silver_policy": partial(SilverUpsert, entity=POLICY),
+    "silver_claims": partial(SilverUpsert, entity=CLAIMS),
+    "policy_history": PolicyHistory,
+    "claim_history": ClaimHistory,
+    "policy_validation": partial(LandingValidation, entity=POLICY),
+    "claim_validation": partial(LandingValidation, entity=CLAIMS),
+    "status_totals": StatusTotals,
+    "weekly_surges": WeeklySurges,
+    "claim_alerts": ClaimAlerts,
+    "policy_match": PolicyMatch,
 }
 
 
 def stream_job(warehouse: Warehouse, name: str) -> StreamJob:
     """The job with its tables and checkpoint inside the warehouse. Those that need policies take them from Silver."""
-    return STREAM_JOBS[name](warehouse, f"{warehouse.path}/streams/{name}")
+    return STREAM_JOBS[name](warehouse, name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.entities import CLAIMS, POLICY
@@ -11,27 +11,31 @@ from claimhouse.functions.measures import count_total, money_total
 from claimhouse.functions.parsing import read_date
 from claimhouse.operators.dedup import first_per_key
 from claimhouse.operators.joins import prefilter, with_policy
-from claimhouse.operators.merge import pair_up
+from claimhouse.operators.merge import merge_latest, pair_up
 from claimhouse.operators.records import landed_records, latest_records, recency
 from claimhouse.operators.shaping import drop_blank_keys, stack
 from claimhouse.operators.versions import successive_states, timeline
 from claimhouse.schemas import COUNT, DATE, DIMENSION_KEYS, MONEY, TEXT, TIME, TOTAL, columns, extend, pick
 from claimhouse.sources.tables import Table
-from claimhouse.sources.upserts import UpsertTable
+from claimhouse.sources.warehouse import Warehouse
 from claimhouse.streaming.job import StreamJob, Update
 from claimhouse.vocabulary import YES
 
 
-def _latest_state_table(job: StreamJob) -> UpsertTable:
+def _latest_state_table(job: StreamJob) -> Table:
     """A table for each claim's latest values of the columns that the job reads."""
     schema = pick(extend(CLAIMS.clean, landed_at=TIME), *job.inputs[CLAIMS])
-    return UpsertTable(job.spark, f"{job.path}/latest_claims", schema, ["claim_id"])
+    return job.warehouse.keyed_table(f"{job.folder}/latest_claims", schema)
 
 
-def _first_arrivals(batch: DataFrame, key: str, seen: DataFrame) -> DataFrame:
-    """The first landed row of each key in the batch that is not among those seen before."""
-    seen_keys = prefilter(seen.select(key), batch.select(key))
-    return first_per_key(drop_blank_keys(batch, key), [key], ["landed_at"]).join(seen_keys, key, "left_anti")
+def _first_arrivals(rows: DataFrame, key: str, seen: Table) -> DataFrame:
+    """The first landed row of each key that is not among those seen before."""
+    first = first_per_key(drop_blank_keys(rows, key), [key], ["landed_at"])
+    return seen.align(first).join(seen.read().select(key), key, "left_anti")
+
+
+def _with_new_keys(table: Table, new: DataFrame) -> Update:
+    return Update(table, merge_latest(table.read(), table.align(new), table.schema.names[0], table.schema.names[:1]))
 
 
 class StatusTotals(StreamJob):
@@ -56,23 +60,23 @@ class StatusTotals(StreamJob):
     COUNTS = ("claim_count", "fraud_claims", "cat_claims")
     AMOUNTS = ("reserve_total", "settlement_total")
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self, warehouse: Warehouse, name: str):
+        super().__init__(warehouse, name)
         schema = columns(claim_status=TEXT, **dict.fromkeys(self.COUNTS, COUNT), **dict.fromkeys(self.AMOUNTS, TOTAL))
-        self.totals = Table(spark, f"{self.path}/totals", schema)
+        self.totals = warehouse.table(f"{self.folder}/totals", schema)
         self.claims = _latest_state_table(self)
         self.tables = [self.totals, self.claims]
 
     def updates(self, batch: DataFrame) -> list[Update]:
-        arriving = latest_records(CLAIMS, batch).select(self.claims.schema.names)
-        pairs = pair_up(self.claims.read_for(batch.select("claim_id")), arriving, "claim_id", new_keys_only=True)
+        stored = self.claims.read()
+        arriving = self.claims.align(self.shared(latest_records(CLAIMS, batch).select(stored.columns)))
+        pairs = pair_up(stored, arriving, "claim_id", new_keys_only=True)
         old, new = (F.struct([f"{side}.{name}" for name in recency(CLAIMS)]) for side in ("old", "new"))
-        changes = self.shared(pairs.where(new > old))
+        signed = F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old")).alias("sign", "claim")
+        changes = pairs.where(new > old).select(signed).where(F.col("claim").isNotNull()).select("sign", "claim.*")
 
-        added = changes.select(F.lit(1).alias("sign"), "new.*")
-        withdrawn = changes.where(F.col("old").isNotNull()).select(F.lit(-1).alias("sign"), "old.*")
         sign = F.col("sign")
-        deltas = stack([added, withdrawn]).select(
+        deltas = changes.select(
             "claim_status",
             sign.alias("claim_count"),
             F.when(is_fraud(), sign).alias("fraud_claims"),
@@ -83,7 +87,8 @@ class StatusTotals(StreamJob):
         sums = [count_total(name).alias(name) for name in self.COUNTS]
         sums += [money_total(name).alias(name) for name in self.AMOUNTS]
         totals = stack([deltas, self.totals.read()]).groupBy("claim_status").agg(*sums)
-        return [Update(self.totals, totals.where(F.col("claim_count") > 0), replace=True), Update(self.claims, added)]
+        latest = merge_latest(stored, arriving, "claim_id", recency(CLAIMS))
+        return [Update(self.totals, totals.where(F.col("claim_count") > 0)), Update(self.claims, latest)]
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -97,18 +102,18 @@ class WeeklySurges(StreamJob):
 
     inputs = {CLAIMS: ["claim_id", "policy_id", "loss_date", "cat_event_name", "landed_at"]}
 
-    def __init__(self, spark: SparkSession, path: str, policies: Table):
-        super().__init__(spark, path)
-        self.policies = policies
+    def __init__(self, warehouse: Warehouse, name: str):
+        super().__init__(warehouse, name)
         schema = columns(week_start=DATE, risk_state=TEXT, new_claims=COUNT, cat_claims=COUNT)
-        self.counts = Table(spark, f"{self.path}/counts", schema)
-        self.seen = Table(spark, f"{self.path}/seen_claims", columns(claim_id=TEXT))
+        self.counts = warehouse.table(f"{self.folder}/counts", schema)
+        self.seen = warehouse.keyed_table(f"{self.folder}/seen_claims", columns(claim_id=TEXT))
         self.tables = [self.counts, self.seen]
 
     def updates(self, batch: DataFrame) -> list[Update]:
-        new = self.shared(_first_arrivals(batch, "claim_id", self.seen.read()))
+        new = self.shared(_first_arrivals(batch, "claim_id", self.seen))
         losses = new.withColumn("loss_date", read_date("loss_date")).where(F.col("loss_date").isNotNull())
-        located = with_policy(losses, prefilter(self.policies.read(), batch.select("policy_id")), "risk_state")
+        policies = self.warehouse.silver(POLICY).read().select("policy_id", "risk_state")
+        located = with_policy(losses, prefilter(policies, losses.select("policy_id")), "risk_state")
         additions = located.select(
             F.date_sub("loss_date", F.weekday("loss_date")).alias("week_start"),
             "risk_state",
@@ -120,7 +125,7 @@ class WeeklySurges(StreamJob):
             .groupBy("week_start", "risk_state")
             .agg(count_total("new_claims").alias("new_claims"), count_total("cat_claims").alias("cat_claims"))
         )
-        return [Update(self.counts, counts, replace=True), Update(self.seen, new)]
+        return [Update(self.counts, counts), _with_new_keys(self.seen, new)]
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -131,16 +136,16 @@ class ClaimAlerts(StreamJob):
 
     inputs = {CLAIMS: ["claim_id", "claim_status", "reserve_amount", "fraud_flag", "modified_date", "landed_at"]}
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self, warehouse: Warehouse, name: str):
+        super().__init__(warehouse, name)
         schema = columns(claim_id=TEXT, landed_at=TIME, alert=TEXT, claim_status=TEXT, reserve_amount=MONEY)
-        self.alerts = Table(spark, f"{self.path}/alerts", schema)
+        self.alerts = warehouse.table(f"{self.folder}/alerts", schema)
         self.claims = _latest_state_table(self)
         self.tables = [self.alerts, self.claims]
 
     def updates(self, batch: DataFrame) -> list[Update]:
-        landings = landed_records(CLAIMS, batch)
-        stored = prefilter(self.claims.read_unmerged(), batch.select("claim_id"))
+        batch, stored = self.shared(batch), self.claims.read()
+        landings = self.claims.align(landed_records(CLAIMS, batch))
         order = timeline("claim_id")
         neighbours = {
             "before": F.lag(F.struct("claim_status", "fraud_flag")).over(order),
@@ -153,7 +158,8 @@ class ClaimAlerts(StreamJob):
             F.when(is_fraud() & ~F.col("before.fraud_flag").eqNullSafe(YES), "fraud"),
         )
         alerts = steps.withColumn("alert", F.explode(raised)).where(F.col("alert").isNotNull())
-        return [Update(self.alerts, alerts), Update(self.claims, steps.where("is_latest"))]
+        latest = merge_latest(stored, self.claims.align(steps.where("is_latest")), "claim_id")
+        return [Update(self.alerts, alerts, Table.stage_addition), Update(self.claims, latest)]
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -169,22 +175,22 @@ class PolicyMatch(StreamJob):
     OF_CLAIM = {"claim_id": TEXT, "policy_id": TEXT, "claim_landed_at": TIME}
     OF_POLICY = {**dict.fromkeys(DIMENSION_KEYS, TEXT), "policy_landed_at": TIME}
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self, warehouse: Warehouse, name: str):
+        super().__init__(warehouse, name)
         schema = columns(**self.OF_CLAIM, **self.OF_POLICY, match_status=TEXT)
-        self.matches = UpsertTable(spark, f"{self.path}/matches", schema, ["claim_id"])
-        self.policies = Table(spark, f"{self.path}/first_policies", columns(policy_id=TEXT, **self.OF_POLICY))
+        self.matches = warehouse.keyed_table(f"{self.folder}/matches", schema)
+        self.policies = warehouse.keyed_table(f"{self.folder}/policies", columns(policy_id=TEXT, **self.OF_POLICY))
         self.tables = [self.matches, self.policies]
 
     def updates(self, batch: DataFrame) -> list[Update]:
-        claim_rows, policy_rows = (batch.where(F.col("entity") == entity.name) for entity in (CLAIMS, POLICY))
-        known_policies, known_claims = self.policies.read(), self.matches.read_unmerged()
-        new_policies = _first_arrivals(policy_rows, "policy_id", known_policies)
+        batch = self.shared(batch)
+        claim_rows, policy_rows = (self.rows_of(entity, batch) for entity in (CLAIMS, POLICY))
+        known_policies, known_claims = self.policies.read(), self.matches.read()
+        new_policies = _first_arrivals(policy_rows, "policy_id", self.policies)
         new_policies = self.shared(new_policies.withColumnRenamed("landed_at", "policy_landed_at"))
-        new_claims = _first_arrivals(claim_rows, "claim_id", known_claims)
-        new_claims = new_claims.withColumnRenamed("landed_at", "claim_landed_at").select(*self.OF_CLAIM)
+        new_claims = _first_arrivals(claim_rows, "claim_id", self.matches)
+        new_claims = new_claims.withColumnRenamed("landed_at", "claim_landed_at")
 
-        # A policy is new only once, so a claim that was ever stored as its orphan is still waiting for it.
         orphans = known_claims.where(F.col("match_status") == "orphan").select(*self.OF_CLAIM)
         resolved = with_policy(orphans, new_policies, *self.OF_POLICY, how="inner")
         policies = stack([new_policies, prefilter(known_policies, claim_rows.select("policy_id"))])
@@ -192,7 +198,9 @@ class PolicyMatch(StreamJob):
 
         is_late = F.col("policy_landed_at") > F.col("claim_landed_at")
         status = F.when(is_late, "late").when(~is_late, "on_time").otherwise("orphan")
-        return [Update(self.matches, matched.withColumn("match_status", status)), Update(self.policies, new_policies)]
+        matched = self.matches.align(matched.withColumn("match_status", status))
+        matches = merge_latest(known_claims, matched, "claim_id", ["policy_landed_at"])
+        return [Update(self.matches, matches), _with_new_keys(self.policies, new_policies)]
 
     def result(self) -> DataFrame:
         return self.matches.read()

@@ -1,17 +1,17 @@
 """What all streaming jobs share: file streams in, and stored tables out, each changed exactly once per batch.
 
-A claim can change years after it was last seen, so no watermark could ever release its state. The jobs therefore
-keep state in Parquet tables, which can be queried and which outgrow any state store, and each batch writes only
-the keys that it touches.
+A claim can change years after it was last seen, so no watermark could ever release its state, and dashboards must be
+able to read it. The jobs therefore keep state in Parquet tables bucketed by key. A batch is shuffled to the buckets and
+merged where they lie.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +22,7 @@ from claimhouse.sources.archive import flat_rows, landed_schema
 from claimhouse.sources.bronze_files import read_bronze_files
 from claimhouse.sources.folders import Folder
 from claimhouse.sources.tables import Draft, Table
+from claimhouse.sources.warehouse import Warehouse
 
 # By default Spark ignores a file that is a week older than the newest one. A late landing must still count.
 ANY_FILE_AGE = "36500d"
@@ -32,19 +33,18 @@ COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 @dataclass(frozen=True)
 class Update:
-    """Rows to add to a table or, with `replace`, to take the place of all of it."""
+    """Rows for a table and the way to write them. By default they take the place of all of it."""
 
     table: Table
     rows: DataFrame
-    replace: bool = False
+    write: Callable[[Table, DataFrame], Draft] = Table.stage
 
     def stage(self) -> Draft:
-        rows = self.rows.select(self.table.schema.names)
-        return self.table.stage(rows) if self.replace else self.table.stage_addition(rows)
+        return self.write(self.table, self.rows.select(self.table.schema.names))
 
 
 class StreamJob(ABC):
-    """A job whose tables and checkpoint all live under one folder, and belong together."""
+    """A job of a warehouse. Its checkpoint and its own tables live in the folder `streams/<name>`."""
 
     # The flat Bronze columns that the job reads of each entity.
     inputs: Mapping[Entity, Sequence[str]]
@@ -52,9 +52,11 @@ class StreamJob(ABC):
     # The tables that the job writes.
     tables: Sequence[Table]
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = str(path).rstrip("/")
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.warehouse, self.spark = warehouse, warehouse.spark
+        self.folder = f"streams/{name}"
+        self.path = f"{warehouse.path}/{self.folder}"
+        self.batch_note = f"{name}_batch_id"
         self._cached: list[DataFrame] = []
 
     @abstractmethod
@@ -70,15 +72,19 @@ class StreamJob(ABC):
         """The job's output as stored so far."""
 
     def shared(self, rows: DataFrame) -> DataFrame:
-        """Compute rows that several updates need only once. They stay cached until the batch is done."""
+        """Compute rows that are needed several times only once. They stay cached until the batch is done."""
         self._cached.append(rows.persist())
         return rows
 
+    def rows_of(self, entity: Entity, batch: DataFrame) -> DataFrame:
+        """One entity's part of a batch."""
+        return batch.where(F.col("entity") == entity.name).select(*self.inputs[entity])
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. Each table records the batch id with its change, so a replay skips what is done."""
-        applied = {table: table.notes.get("batch_id", -1) for table in self.tables}
+        applied = {table: table.notes.get(self.batch_note, -1) for table in self.tables}
         if max(applied.values()) > batch_id:
-            raise RuntimeError(f"The tables under {self.path} are ahead of its checkpoint. Start in a new folder.")
+            raise RuntimeError(f"The tables of {self.path} are ahead of its checkpoint. Start under a new name.")
 
         # A stream has a session of its own, so this does not reach the caller's.
         batch.sparkSession.conf.set(COALESCE_CACHED, True)
@@ -89,9 +95,7 @@ class StreamJob(ABC):
             while self._cached:
                 self._cached.pop().unpersist()
         for draft in drafts:
-            draft.noting(batch_id=batch_id).publish()
-        for update in pending:
-            update.table.compact()
+            draft.noting(**{self.batch_note: batch_id}).publish()
 
     def start(
         self,
@@ -99,6 +103,7 @@ class StreamJob(ABC):
         interval: str | None = None,
         max_files_per_batch: int | None = None,
         raw_files: bool = False,
+        json_arrays: bool = True,
     ) -> StreamingQuery:
         """Process the files under each entity's inbox that the checkpoint has not seen.
 
@@ -108,9 +113,11 @@ class StreamJob(ABC):
             interval: How often to look for more, such as "1 minute". Without it the query ends once it has caught up.
             max_files_per_batch: This can cut a landing in two, so it is only for the jobs that accept any batches.
             raw_files: The files are CSV or JSON as `read_bronze_files` takes them, not Parquet as in an archive.
+            json_arrays: Each raw customer file holds one array of records, and not one record per line.
         """
-        if any(table.version for table in self.tables) and not Folder(self.spark, self.path).exists("checkpoint"):
-            raise RuntimeError(f"The tables under {self.path} have lost their checkpoint. Start in a new folder.")
+        has_run = any(self.batch_note in table.notes for table in self.tables)
+        if has_run and not Folder(self.spark, self.path).exists("checkpoint"):
+            raise RuntimeError(f"The tables of {self.path} have lost their checkpoint. Start under a new name.")
         options = {"recursiveFileLookup": True, "maxFileAge": ANY_FILE_AGE}
         if max_files_per_batch:
             options["maxFilesPerTrigger"] = max_files_per_batch
@@ -118,7 +125,7 @@ class StreamJob(ABC):
         def read(entity: Entity) -> DataFrame:
             reader = self.spark.readStream.options(**options)
             if raw_files:
-                rows = read_bronze_files(reader, inboxes[entity], entity)
+                rows = read_bronze_files(reader, inboxes[entity], entity, json_arrays)
             else:
                 rows = flat_rows(entity, reader.schema(landed_schema(entity)).parquet(inboxes[entity]))
             return rows.select(*self.inputs[entity], F.lit(entity.name).alias("entity"))

@@ -1,74 +1,89 @@
-"""Silver and Gold tables maintained from streams. No mark applies, so late rows always count."""
+"""The warehouse's own Silver and Gold tables, kept current from streams. No mark applies, so late rows always count.
+
+A streamed row is dated as if it had been loaded on the day it landed. Streams and batch loads may take turns on a
+table, and each goes on from what the other stored.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.entities import CLAIMS, POLICY, Entity
 from claimhouse.operators.joins import prefilter, with_dimension_keys
-from claimhouse.operators.merge import current_versions
+from claimhouse.operators.merge import RECENCY, merge_latest
 from claimhouse.operators.records import cleanse, landed_records, latest_raw, recency
-from claimhouse.operators.versions import build_versions
-from claimhouse.schemas import DATE, TEXT, TIME, extend
+from claimhouse.operators.versions import build_versions, successive_states
+from claimhouse.periods import NEVER_LOADED
+from claimhouse.plans.backfill import with_keys_at
+from claimhouse.plans.gold import stage_versions
+from claimhouse.plans.silver import stage_silver
+from claimhouse.schemas import DIMENSION_KEYS, TEXT, TIME
+from claimhouse.sources.bronze_files import moment
 from claimhouse.sources.tables import Table
-from claimhouse.sources.upserts import UpsertTable
+from claimhouse.sources.warehouse import Warehouse
 from claimhouse.streaming.job import StreamJob, Update
 
 
+def _whole_rows(*entities: Entity) -> dict[Entity, list[str]]:
+    return {entity: [*entity.source.names, "landed_at"] for entity in entities}
+
+
+def _raw_copies(entity: Entity) -> dict[str, str]:
+    """Where raw values break ties, those that cleansing alters are stored as well, for later batches to meet."""
+    tie_breakers = [name for name in recency(entity) if name not in RECENCY]
+    altered = [name for name in tie_breakers if name in entity.cleansers or entity.clean[name].dataType != TEXT]
+    return {name: f"raw_{name}" for name in altered}
+
+
+def _silver_table(warehouse: Warehouse, entity: Entity) -> Table:
+    return warehouse.silver(entity, landed_at=TIME, **dict.fromkeys(_raw_copies(entity).values(), TEXT))
+
+
+def _silver_update(table: Table, entity: Entity, bronze: DataFrame) -> Update:
+    raw = _raw_copies(entity)
+    added = {copy: F.col(name) for name, copy in raw.items()} | {"silver_load_date": F.col("landed_at").cast("date")}
+    arriving = cleanse(entity, latest_raw(entity, bronze).withColumns(added))
+    order = [raw.get(name, name) for name in recency(entity)]
+    return Update(table, merge_latest(table.read(), table.align(arriving), entity.key, order), stage_silver)
+
+
+def _gold_update(table: Table, entity: Entity, landings: DataFrame) -> Update:
+    versions = build_versions(table.align(landings), entity.key, entity.tracked, table.read_partition(1))
+    dated = versions.withColumn("gold_load_date", F.coalesce("gold_load_date", "scd_start_date"))
+    return Update(table, dated, stage_versions)
+
+
 class SilverUpsert(StreamJob):
-    """Keeps the latest cleansed row of each key. Rows may arrive in any order and any batches."""
-
-    def __init__(self, spark: SparkSession, path: str, entity: Entity):
-        super().__init__(spark, path)
-        self.entity = entity
-        self.inputs = {entity: [*entity.source.names, "landed_at"]}
-
-        # Where raw values break ties, those that cleansing alters are stored as well, for later batches to meet.
-        tie_breakers = [name for name in recency(entity) if name not in ("modified_date", "landed_at")]
-        altered = [name for name in tie_breakers if name in entity.cleansers or entity.clean[name].dataType != TEXT]
-        self._raw_copies = {name: f"raw_{name}" for name in altered}
-        schema = extend(entity.clean, landed_at=TIME, **dict.fromkeys(self._raw_copies.values(), TEXT))
-        self.table = UpsertTable(spark, f"{self.path}/silver_{entity.name}", schema, [entity.key])
+    """Keeps the latest cleansed row of each key in Silver. Rows may arrive in any order and any batches."""
+
+    def __init__(self, warehouse: Warehouse, name: str, entity: Entity):
+        super().__init__(warehouse, name)
+        self.entity, self.inputs = entity, _whole_rows(entity)
+        self.table = _silver_table(warehouse, entity)
         self.tables = [self.table]
 
     def updates(self, batch: DataFrame) -> list[Update]:
-        entity, key = self.entity, self.entity.key
-        raw_copies = [F.col(name).alias(raw) for name, raw in self._raw_copies.items()]
-        arriving = cleanse(entity, latest_raw(entity, batch).select("*", *raw_copies))
-
-        rank = F.struct([self._raw_copies.get(name, name) for name in recency(entity)])
-        stored = self.table.read_for(batch.select(key)).select(key, rank.alias("stored_rank"))
-        is_newer = F.col("stored_rank").isNull() | (rank > F.col("stored_rank"))
-        return [Update(self.table, arriving.join(stored, key, "left").where(is_newer))]
+        return [_silver_update(self.table, self.entity, batch)]
 
     def result(self) -> DataFrame:
         return self.table.read().select(*self.entity.clean.names, "landed_at")
 
 
 class _History(StreamJob):
-    """Keeps a version per change of a tracked column. Batches must hold whole landings, in the order they landed.
+    """Keeps a Gold version per change of a tracked column. Batches must hold whole landings, in the order they landed.
 
     A key's current version also carries the edit date and landing time of its latest row, which is all the state
-    needed to tell a late row from a new one.
+    needed to tell a late row from a new one. Closed versions are only ever added to.
     """
 
-    def __init__(self, spark: SparkSession, path: str, entity: Entity):
-        super().__init__(spark, path)
-        self.entity = entity
-        self.inputs = {entity: [*entity.source.names, "landed_at"]}
-        schema = extend(entity.history, modified_date=DATE, landed_at=TIME)
-        self.table = UpsertTable(spark, f"{self.path}/{entity.gold_name}", schema, [entity.key, "version_no"])
-        self.tables = [self.table]
-
-    def landings(self, batch: DataFrame) -> DataFrame:
-        """The batch's records, with all of Gold's business columns."""
-        return landed_records(self.entity, batch)
+    entity: Entity
 
-    def updates(self, batch: DataFrame) -> list[Update]:
-        key = self.entity.key
-        open_versions = prefilter(current_versions(self.table.read_unmerged()), batch.select(key))
-        return [Update(self.table, build_versions(self.landings(batch), key, self.entity.tracked, open_versions))]
+    def __init__(self, warehouse: Warehouse, name: str):
+        super().__init__(warehouse, name)
+        self.inputs = _whole_rows(self.entity)
+        self.table = warehouse.gold(self.entity, with_state=True)
+        self.tables = [self.table]
 
     def result(self) -> DataFrame:
         return self.table.read().select(self.entity.history.names)
@@ -77,17 +92,49 @@ class _History(StreamJob):
 class PolicyHistory(_History):
     """The policy dimension, equal to what a backfill of the same landings gives."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, POLICY)
+    entity = POLICY
+
+    def updates(self, batch: DataFrame) -> list[Update]:
+        return [_gold_update(self.table, POLICY, landed_records(POLICY, self.shared(batch)))]
 
 
 class ClaimHistory(_History):
-    """The claims fact. New versions take their dimension keys from `policies` as that table stands at the time."""
+    """The claims fact. New versions take their dimension keys from Silver policies as those stand at the time."""
+
+    entity = CLAIMS
+
+    def updates(self, batch: DataFrame) -> list[Update]:
+        batch, policies = self.shared(batch), self.warehouse.silver(POLICY).read().select("policy_id", *DIMENSION_KEYS)
+        landings = with_dimension_keys(landed_records(CLAIMS, batch), prefilter(policies, batch.select("policy_id")))
+        return [_gold_update(self.table, CLAIMS, landings)]
+
 
-    def __init__(self, spark: SparkSession, path: str, policies: Table):
-        super().__init__(spark, path, CLAIMS)
-        self.policies = policies
+class LiveStar(_History):
+    """Policies and claims in both Silver and Gold, equal to what `publish_rebuilt` gives for the same landings.
+
+    Landings must come in order across both feeds. The result is the claims fact.
+    """
 
-    def landings(self, batch: DataFrame) -> DataFrame:
-        policies = prefilter(self.policies.read(), batch.select("policy_id"))
-        return with_dimension_keys(super().landings(batch), policies)
+    entity = CLAIMS
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        super().__init__(warehouse, name)
+        self.inputs = _whole_rows(CLAIMS, POLICY)
+        self.dimension = warehouse.gold(POLICY, with_state=True)
+        self.silver = {entity: _silver_table(warehouse, entity) for entity in self.inputs}
+        self.tables = [self.table, self.dimension, *self.silver.values()]
+
+    def updates(self, batch: DataFrame) -> list[Update]:
+        batch = self.shared(batch)
+        bronze = {entity: self.rows_of(entity, batch) for entity in self.inputs}
+        claims, policies = (landed_records(entity, bronze[entity]) for entity in (CLAIMS, POLICY))
+
+        known = self.silver[POLICY].read().select("policy_id", *RECENCY, *DIMENSION_KEYS)
+        known = prefilter(known, bronze[CLAIMS].select("policy_id"))
+        known = known.withColumn("landed_at", F.coalesce("landed_at", moment(NEVER_LOADED)))
+        policy_states = successive_states(policies.select(known.columns), "policy_id", known)
+        return [
+            _gold_update(self.table, CLAIMS, with_keys_at(claims, policy_states, "landed_at")),
+            _gold_update(self.dimension, POLICY, policies),
+            *(_silver_update(table, entity, bronze[entity]) for entity, table in self.silver.items()),
+        ]

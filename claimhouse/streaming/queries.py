@@ -3,71 +3,89 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from claimhouse.entities import CLAIMS, CUSTOMER, POLICY
-from claimhouse.schemas import DIMENSION_KEYS
-from claimhouse.session import scratch_folder
+from pyspark.sql import functions as F
+
+from claimhouse.entities import CLAIMS, POLICY, Entity
+from claimhouse.functions.measures import money_total
+from claimhouse.functions.text import is_blank
+from claimhouse.operators.shaping import landed_through, stack
+from claimhouse.periods import STREAM_HANDOVER
+from claimhouse.plans.backfill import publish_rebuilt, stage_rebuilt_silver
 from claimhouse.sources.archive import Archive
-from claimhouse.sources.tables import Table, store_in_scratch
-from claimhouse.streaming.claims import ClaimAlerts, PolicyMatch, StatusTotals, WeeklySurges
-from claimhouse.streaming.job import StreamJob
-from claimhouse.streaming.layers import ClaimHistory, PolicyHistory, SilverUpsert
+from claimhouse.sources.warehouse import Warehouse
+from claimhouse.streaming.catalog import stream_job
 from claimhouse.streaming.replay import replay
-from claimhouse.streaming.validation import LandingValidation
 
 
-def _caught_up(archive: Archive, job_type: type[StreamJob], *settings: object) -> DataFrame:
-    job = job_type(archive.spark, scratch_folder(archive.spark, "stream"), *settings)
+def _caught_up(archive: Archive, name: str, needs_policies: bool = False) -> DataFrame:
+    warehouse = Warehouse.in_scratch(archive.spark)
+    if needs_policies:
+        stage_rebuilt_silver(warehouse, POLICY, archive.bronze).publish()
+    job = stream_job(warehouse, name)
     replay(job, archive.landed)
     return job.result()
 
 
-def _stored_policies(archive: Archive, *columns: str) -> Table:
-    return store_in_scratch(archive.current(POLICY).select("policy_id", *columns), "policies")
-
-
 def stream_silver_claims_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver claims, merged batch by batch."""
-    return _caught_up(Archive(spark, data_dir), SilverUpsert, CLAIMS)
+    return _caught_up(Archive(spark, data_dir), "silver_claims")
 
 
 def stream_silver_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver customers, flattened and merged batch by batch."""
-    return _caught_up(Archive(spark, data_dir), SilverUpsert, CUSTOMER).drop("landed_at")
+    return _caught_up(Archive(spark, data_dir), "silver_customer").drop("landed_at")
 
 
 def stream_dim_policy_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policy history, with versions closed and opened batch by batch."""
-    return _caught_up(Archive(spark, data_dir), PolicyHistory)
+    return _caught_up(Archive(spark, data_dir), "policy_history")
 
 
 def stream_fact_claims_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim history, with versions closed and opened batch by batch and keyed to the latest policies."""
-    archive = Archive(spark, data_dir)
-    return _caught_up(archive, ClaimHistory, _stored_policies(archive, *DIMENSION_KEYS))
+    return _caught_up(Archive(spark, data_dir), "claim_history", needs_policies=True)
 
 
 def stream_policy_landing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters and status of each policy landing."""
-    return _caught_up(Archive(spark, data_dir), LandingValidation, POLICY)
+    return _caught_up(Archive(spark, data_dir), "policy_validation")
 
 
 def stream_claim_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim counts and amounts per status, corrected as claims change."""
-    return _caught_up(Archive(spark, data_dir), StatusTotals)
+    return _caught_up(Archive(spark, data_dir), "status_totals")
 
 
 def stream_weekly_loss_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly seen claims per week of loss and state."""
-    archive = Archive(spark, data_dir)
-    return _caught_up(archive, WeeklySurges, _stored_policies(archive, "risk_state"))
+    return _caught_up(Archive(spark, data_dir), "weekly_surges", needs_policies=True)
 
 
 def stream_claim_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert that a landing raised by reopening a claim or flagging it as fraud."""
-    return _caught_up(Archive(spark, data_dir), ClaimAlerts)
+    return _caught_up(Archive(spark, data_dir), "claim_alerts")
 
 
 def stream_claim_policy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim with its policy, and whether that landed in time, late or never."""
-    return _caught_up(Archive(spark, data_dir), PolicyMatch)
+    return _caught_up(Archive(spark, data_dir), "policy_match")
+
+
+def stream_warehouse_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish history rebuilt up to the handover, stream the rest into the same tables, and summarise their Gold."""
+    warehouse, archive = Warehouse.in_scratch(spark), Archive(spark, data_dir)
+    publish_rebuilt(warehouse, lambda entity: landed_through(archive.bronze(entity), STREAM_HANDOVER))
+    is_later = F.col("landed_at") >= F.date_add(F.lit(STREAM_HANDOVER), 1).cast("timestamp_ntz")
+    replay(stream_job(warehouse, "star"), lambda entity: archive.landed(entity).where(is_later))
+
+    def summary(entity: Entity, status: str) -> DataFrame:
+        is_current = F.col("is_current") == 1
+        groups = [F.lit(entity.gold_name).alias("table_name"), "scd_start_date", F.col(status).alias("status")]
+        return warehouse.gold(entity).read().groupBy(groups).agg(
+            F.count("*").alias("version_count"),
+            F.count_if(is_current).alias("current_count"),
+            F.count_if(is_blank("customer_id")).alias("blank_customers"),
+            money_total(F.when(is_current, F.col(entity.amount))).alias("current_amount"),
+        )
+
+    return stack([summary(POLICY, "policy_status"), summary(CLAIMS, "claim_status")])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.entities import Entity
@@ -12,6 +12,7 @@ from claimhouse.quality.validation import LANDING_GATE, blank_counters, bronze_s
 from claimhouse.schemas import COUNT, TEXT, TIME, VALIDATION_LOG, columns
 from claimhouse.sources.bronze_files import moment
 from claimhouse.sources.tables import Table
+from claimhouse.sources.warehouse import Warehouse
 from claimhouse.streaming.job import StreamJob, Update
 from claimhouse.vocabulary import FAIL
 
@@ -23,15 +24,15 @@ class LandingValidation(StreamJob):
     a batch's rows less the keys that are new to their landing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, entity: Entity):
-        super().__init__(spark, path)
+    def __init__(self, warehouse: Warehouse, name: str, entity: Entity):
+        super().__init__(warehouse, name)
         self.entity = entity
         self.inputs = {entity: [entity.key, *entity.profiled.values(), "landed_at"]}
         self._counters = ["row_count", "null_pk", "duplicate_pk", *entity.profiled]
         schema = columns(landed_at=TIME, **dict.fromkeys(self._counters, COUNT), check_status=TEXT)
-        self.log = Table(spark, f"{self.path}/validation_log", VALIDATION_LOG)
-        self.report = Table(spark, f"{self.path}/report", schema)
-        self.seen = Table(spark, f"{self.path}/seen_keys", columns(**{entity.key: TEXT}, landed_at=TIME))
+        self.log = warehouse.table(f"{self.folder}/validation_log", VALIDATION_LOG)
+        self.report = warehouse.table(f"{self.folder}/report", schema)
+        self.seen = warehouse.table(f"{self.folder}/seen_keys", columns(**{entity.key: TEXT}, landed_at=TIME))
         self.tables = [self.log, self.report, self.seen]
 
     def _seen_around(self, batch: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ class LandingValidation(StreamJob):
         return seen.where(F.col("landed_at").between(moment(first), moment(last)) if first else F.lit(False))
 
     def updates(self, batch: DataFrame) -> list[Update]:
-        entity, stored = self.entity, self.report.read()
+        entity, batch, stored = self.entity, self.shared(batch), self.report.read()
         keys = batch.select(self.seen.schema.names).dropna()
         new_keys = self.shared(keys.distinct().join(self._seen_around(batch), keys.columns, "left_anti"))
 
@@ -66,9 +67,9 @@ class LandingValidation(StreamJob):
             }
         )
         return [
-            Update(self.log, failure_records(unlogged, LANDING_GATE)),
-            Update(self.report, report, replace=True),
-            Update(self.seen, new_keys),
+            Update(self.log, failure_records(unlogged, LANDING_GATE), Table.stage_addition),
+            Update(self.report, report),
+            Update(self.seen, new_keys, Table.stage_addition),
         ]
 
     def result(self) -> DataFrame:

@@ -126,12 +126,14 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def stop_at(owner: type, method: str, after_calls: int = 0) -> Iterator[None]:
-    """Kill the job in the block when it gets to a method, as a lost machine would."""
+def stop_at(owner: type, method: str, after_calls: int = 0, when_done: bool = False) -> Iterator[None]:
+    """Kill the job in the block when it gets to a method, or to the method's end, as a lost machine would."""
     real, calls = getattr(owner, method), count()
 
     def stopping(*arguments, **keywords):
         if next(calls) >= after_calls:
+            if when_done:
+                real(*arguments, **keywords)
             raise RuntimeError("stopped by the test")
         return real(*arguments, **keywords)
 

@@ -8,9 +8,10 @@ from decimal import Decimal
 import pytest
 
 from claimhouse.entities import AGENT, POLICY
+from claimhouse.periods import NEVER_LOADED
 from claimhouse.plans.bronze import ingest_changes, ingest_snapshot
 from claimhouse.sources.archive import Archive
-from claimhouse.sources.marks import NEVER_LOADED, Marks
+from claimhouse.sources.marks import Marks
 from claimhouse.sources.tables import Draft
 from tests.support import rows_of, stop_at, write_archive
 

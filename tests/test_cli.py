@@ -96,3 +96,24 @@ def test_every_ready_made_query_is_described():
 def test_a_ready_made_query_can_be_saved(spark, command, sample_archive, tmp_path):
     command("query", "table_row_counts", sample_archive, "--output", tmp_path / "counts")
     assert spark.read.parquet(str(tmp_path / "counts")).count() == 9
+
+
+def test_from_drifted_files_to_a_keyed_star_and_a_stored_dashboard(spark, command, tmp_path):
+    house, files = tmp_path / "warehouse", tmp_path / "files"
+    for entity, record in RECORDS.items():
+        record = record | {"modified_date": "2024-01-05"}
+        blank = [record | {"claim_id": ""}] if entity is CLAIMS else []
+        write_csv(files / entity.name / f"{entity.name}_20240110000000.csv", list(record)[::-1], record, *blank)
+    (files / "customer").mkdir()
+    (files / "customer/all.json").write_text('{"id": "K1", "meta": {"modifiedDate": "2024-01-05"}}\n{"id": "K2"}')
+    other = ["--bronze", files, "--json-lines"]
+
+    assert "loss_date" in command("layouts", "claims", files / "claims")
+    assert command("quarantine", house, *other, "--at", "2024-01-31").count(" 1 quarantined") == 2
+    command("history", house, *other, "--publish")
+    command("gold", house, "--surrogate-keys", "--at", "2024-01-31")
+    keyed = "SELECT scd_start_date FROM keyed_fact_claims WHERE policy_key > 0 AND customer_key > 0 AND agent_key = 0"
+    assert "2024-01-10" in command("sql", house, keyed)
+    command("dashboard", house, "--output", tmp_path / "panels")
+    panels = [spark.read.parquet(str(folder)) for folder in (tmp_path / "panels").iterdir()]
+    assert [panel.first().loss_ratio for panel in panels if "total_premiums" in panel.columns][0] == 0.25

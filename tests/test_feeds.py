@@ -12,13 +12,14 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from claimhouse.entities import AGENT, CLAIMS, COVERAGE, CUSTOMER
+from claimhouse.periods import NEVER_LOADED
 from claimhouse.plans.bronze import ingest_customers
 from claimhouse.plans.bulk_load import BulkLoad, bulk_load
 from claimhouse.sources.bronze_files import read_bronze_files
+from claimhouse.sources.csv_folder import layout_report, read_csv_folder
 from claimhouse.sources.customer_feed import delivery_report, read_delivery, unparsed_files
 from claimhouse.sources.delimited import read_lines
 from claimhouse.sources.loaded import LoadedTables
-from claimhouse.sources.marks import NEVER_LOADED
 from tests.support import bronze, frame, rows_of, settings, write_csv
 
 RUN = datetime(2026, 1, 31, 22)
@@ -147,3 +148,43 @@ def test_bulk_load_keeps_the_first_valid_line_of_each_key_across_file_splits(spa
         "unreadable modified_date",
         "wrong field count",
     ]
+
+
+def test_json_lines_load_whole_and_a_file_of_another_layout_is_refused_by_name(spark, tmp_path):
+    # The second file is cut off on purpose.
+    for name, body in {"lines": '{"id": "K1"}\n{"id": "K2"}\n{"id": "K3"}', "cut": '[{"id": "K1"},\n{"id'}.items():
+        (tmp_path / f"{name}.json").write_text(body)
+        with pytest.raises(Exception, match=f"{name}.json is not one whole JSON array"):
+            read_bronze_files(spark.read, str(tmp_path / f"{name}.json"), CUSTOMER).count()
+
+    lines, cut = (
+        read_bronze_files(spark.read, f"{tmp_path}/{name}", CUSTOMER, json_arrays=False)
+        for name in ("lines.json", "cut.json")
+    )
+    assert rows_of(lines, "customer_id") == [("K1",), ("K2",), ("K3",)]
+    with pytest.raises(Exception, match="cut.json"):
+        cut.collect()
+
+
+def test_drifted_csv_columns_are_bound_by_name(spark, tmp_path):
+    folder, names = tmp_path / "a 100% odd folder", CLAIMS.source.names
+    note = 'say "so",\r\n twice\\'
+    write_csv(folder / "claims_20240101000000.csv", names[::-1], {"claim_id": "C1", "adjuster_notes": note})
+    write_csv(folder / "[2]/claims_20240201000000.csv", ["tool", "id"], {"tool": "x", "id": "C2"}, line_end="\n")
+    write_csv(folder / "claims_20240301000000.csv", names)
+
+    rows = read_csv_folder(spark, str(folder), CLAIMS, {"claim_id": "id"})
+    assert rows.columns == [*names, "landed_at"]
+    values = rows.selectExpr("claim_id", "adjuster_notes", "month(landed_at)")
+    assert rows_of(values) == [("C1", note, 1), ("C2", None, 2)]
+    assert rows_of(layout_report(spark, str(folder), CLAIMS, {"claim_id": "id"}))[:2] == [
+        ("claims_20240101000000", [], []),
+        ("claims_20240201000000", ["tool"], names[1:]),
+    ]
+
+
+@pytest.mark.parametrize("header", ["agent_email", "agent_id,agent_email,agent_email"])
+def test_a_header_without_the_key_or_with_a_repeat_is_refused_by_name(spark, tmp_path, header):
+    (tmp_path / "wrong.csv").write_text(f"{header}\n")
+    with pytest.raises(ValueError, match="wrong.csv"):
+        read_csv_folder(spark, str(tmp_path), AGENT)

@@ -7,10 +7,14 @@ from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimhouse.entities import CLAIMS, CUSTOMER, POLICY
+from claimhouse.models.investigation import fraud_rings
 from claimhouse.models.queries import claim_anomaly_ranking, fraud_ring_detection
-from tests.support import landed, rows_of, write_archive
+from claimhouse.session import in_parallel
+from claimhouse.sources.archive import Archive
+from tests.support import frame, landed, rows_of, write_archive
 
 
 def policy(key: str, customer: str | None, agent: str | None) -> dict:
@@ -52,8 +56,13 @@ def test_a_ring_is_found_even_behind_several_customer_ids(spark, tmp_path, ordin
     assert rows_of(rings, "member_role", "member_id") == members
 
     three_ties_of_three_frauds = 3 * 2 * 3 * math.log(605 / 16)
+    among_six_pairs = 6 * (16 / 605) ** 3
     assert rows_of(rings.drop("member_role", "member_id").distinct()) == [
-        ("adjuster:bribed", 3, 3, Decimal(3000), pytest.approx(three_ties_of_three_frauds, abs=0.001))
+        (
+            *("adjuster:bribed", 3, 3, Decimal(3000)),
+            pytest.approx(three_ties_of_three_frauds, abs=0.001),
+            pytest.approx(among_six_pairs),
+        )
     ]
 
 
@@ -76,3 +85,14 @@ def test_odd_claims_rank_first_with_the_reason(spark, tmp_path, ordinary, at_any
     reasons = ranking[ranking.anomaly_rank <= 3].main_reason.to_dict()
     assert reasons.pop("huge") in ("high incurred", "high percent_of_limit")
     assert reasons == {"slow": "high notice_lag", "restless": "high edits"}
+
+
+def test_fraud_flags_dealt_at_random_make_next_to_no_rings(spark, data_root):
+    archive, persons = Archive(spark, str(data_root / "sf0.1")), frame(spark, "customer_id string, cluster_id string")
+
+    def members(seed: int) -> int:
+        flag = F.when(F.pmod(F.xxhash64("claim_id", F.lit(seed)), F.lit(40)) == 0, "Y")
+        claims = archive.current(CLAIMS).withColumn("fraud_flag", flag)
+        return fraud_rings(claims, archive.current(POLICY), persons).count()
+
+    assert sum(in_parallel(spark, members, range(4))) <= 2

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from claimhouse.operators import skew
 from claimhouse.operators.joins import as_of_lookup, lookup, prefilter
 from claimhouse.operators.skew import find_hot_keys
 from tests.support import frame, largest_partition_share, plan_of, rows_of, settings
@@ -63,8 +64,18 @@ def test_as_of_lookup_spreads_a_hot_key_over_many_tasks(spark, rows, as_if_large
     assert largest_partition_share(as_of_lookup(rows, history, "key", row_id="id", at="at", since="since")) < 0.25
 
 
-def test_prefilter_broadcasts_keys_only_while_they_are_small(spark, rows):
+def test_prefilter_keeps_the_rows_of_the_keys_unless_the_table_is_small(spark, rows):
     few = frame(spark, "id int", (3,), (3,), (None,), (-1,))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         assert rows_of(prefilter(rows, few)) == rows_of(rows.where("id = 3"))
-        assert "Join" not in plan_of(prefilter(rows, rows.select("id")))
+        assert "Broadcast" not in plan_of(prefilter(rows, rows.select("id")))
+        assert "Join" not in plan_of(prefilter(few, rows.select("id")))
+
+
+def test_every_hot_key_is_split_by_its_own_size(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ESTIMATE_SHARE", 1.0)
+    skewed = spark.range(1_350_000).selectExpr("IF(id < 900000, id % 1500, -1) AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "8000"}):
+        hot = find_hot_keys(skewed, ["key"])
+    copies = hot.replicate(spark.range(-1, 1600).toDF("key")).groupBy("key").count().toDF("key", "copies")
+    assert rows_of(copies.groupBy("copies").count()) == [(1, 100), (64, 1500), (65_536, 1)]

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimhouse.entities import CLAIMS, POLICY
-from claimhouse.models import claims, queries, rating
+from claimhouse.models import claims, policies, queries, rating, regression
 from claimhouse.models.regression import Regression
 from claimhouse.models.segments import MEASURES, segment_customers
 from claimhouse.periods import SCORING_START, VALUATION_DATE
@@ -160,3 +160,42 @@ def test_outcomes_of_scored_claims_never_affect_a_prediction(spark, sample_archi
     tampered = backtest(*known, trained.union(scored.withColumns(other)), SCORING_START, str(tmp_path / "tampered"))
     before, after = (dict(rows_of(result, "claim_id", result.columns[-1])) for result in (honest, tampered))
     assert after == pytest.approx(before)
+
+
+def test_every_level_is_learned_and_large_measures_are_not_cut(spark, tmp_path, monkeypatch):
+    effects = {f"level {number}": 5.0 if number % 2 else -5.0 for number in range(600)}
+    training = frame(spark, "kind string, effect double", *effects.items()).crossJoin(spark.range(50).toDF("size"))
+    model, path = Regression("gaussian", {"kind": "kind"}, {"size": F.col("size")}), str(tmp_path / "model")
+    model.fit(training, F.col("effect") + F.col("size") / 10, path)
+    assert model.score(training, path).where("abs(prediction - effect - size / 10) > 0.5").isEmpty()
+
+    monkeypatch.setattr(regression, "SOLVER_LIMIT", 600)
+    with pytest.raises(ValueError, match="more levels"):
+        model.fit(training, "effect", str(tmp_path / "too wide"))
+
+
+def test_outcomes_of_scored_policies_never_affect_a_prediction(spark, sample_archive, tmp_path):
+    archive = Archive(spark, sample_archive)
+    book, losses = archive.current(POLICY), archive.current(CLAIMS)
+
+    def cancellations(name: str, outcomes) -> dict:
+        scores = policies.cancellation_scores(archive.first_seen(POLICY), outcomes, SCORING_START, f"{tmp_path}/{name}")
+        return dict(rows_of(scores, "policy_id", scores.columns[-1]))
+
+    def frequencies(name: str, outcomes) -> dict:
+        scores = policies.expected_claims(outcomes, book, VALUATION_DATE, SCORING_START, f"{tmp_path}/{name}")
+        return dict(rows_of(scores, "policy_id", scores.columns[-1]))
+
+    honest = cancellations("a", book)
+    status = F.when(F.col("policy_id").isin(*honest), "Cancelled").otherwise(F.col("policy_status"))
+    assert cancellations("b", book.withColumn("policy_status", status)) == pytest.approx(honest)
+
+    honest = frequencies("c", losses)
+    assert frequencies("d", losses.where(~F.col("policy_id").isin(*honest))) == pytest.approx(honest)
+
+
+def test_balancing_that_makes_no_progress_is_an_error(spark, sample_archive, monkeypatch):
+    monkeypatch.setattr(rating, "_sweep", lambda cells: cells.withColumn("imbalance", F.lit(5.0)))
+    monkeypatch.setattr(rating, "STALLED_CHECKS", 2)
+    with pytest.raises(ArithmeticError, match="stopped improving"):
+        queries.rating_relativities(spark, sample_archive)

@@ -10,7 +10,7 @@ import pytest
 from claimhouse.catalog import ready_made_queries
 from claimhouse.entities import CLAIMS, POLICY
 from claimhouse.operators.shaping import landed_through
-from claimhouse.plans.backfill import policy_history
+from claimhouse.plans.backfill import rebuilt_versions
 from claimhouse.plans.bronze import import_landings
 from claimhouse.plans.gold import load_gold
 from claimhouse.plans.silver import incoming_records, load_silver
@@ -19,7 +19,7 @@ from claimhouse.reports import queries as reports
 from claimhouse.sources.archive import Archive
 from claimhouse.sources.tables import Table
 from claimhouse.sources.warehouse import Warehouse
-from tests.support import bronze, landed, plan_of
+from tests.support import bronze, landed, plan_of, settings
 
 READ_ONLY = {
     name: query
@@ -52,7 +52,7 @@ def test_the_loss_ratio_joins_without_a_shuffle_of_its_own(spark, sample_archive
 
 def test_history_costs_one_shuffle_and_one_sort(spark, sample_archive):
     by_day = plan_of(reports.reopened_claims(spark, sample_archive))
-    by_landing = plan_of(policy_history(Archive(spark, sample_archive).bronze(POLICY)))
+    by_landing = plan_of(rebuilt_versions(POLICY, Archive(spark, sample_archive).bronze))
     assert (shuffle_keys(by_day), by_day.count("Sort [")) == (["claim_id"], 1)
     assert (shuffle_keys(by_landing), by_landing.count("Sort [")) == (["policy_id"], 1)
 
@@ -72,8 +72,8 @@ def test_batches_outside_the_landing_days_are_not_opened(spark, warehouse):
     assert seen.count() == 1
 
 
-def test_with_buckets_a_merge_is_one_join_that_shuffles_no_stored_row(spark, tmp_path, monkeypatch, as_if_large):
-    warehouse, plans, stage = Warehouse(spark, str(tmp_path), buckets=3), [], Table.stage
+def test_a_merge_is_one_join_that_shuffles_no_stored_row(spark, tmp_path, monkeypatch, as_if_large):
+    warehouse, plans, stage = Warehouse(spark, str(tmp_path)), [], Table.stage
 
     def recording_stage(table, rows, *arguments, **keywords):
         plans.append(plan_of(rows))
@@ -86,3 +86,35 @@ def test_with_buckets_a_merge_is_one_join_that_shuffles_no_stored_row(spark, tmp
     silver, gold = plans[-2:]
     assert (silver.count("Join"), silver.count("Bucketed: true")) == (1, 1)
     assert (gold.count("Join"), gold.count("Bucketed: true"), shuffle_keys(gold)) == (1, 2, [])
+
+
+def stored_scans(plan: str, path: str) -> list[tuple[str, list[str]]]:
+    """Each scan of the table in a folder, with the operators above it."""
+    scans, above = [], []
+    for line in filter(None, plan.splitlines()):
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [*(entry for entry in above if entry[0] < depth), (depth, line[depth:])]
+        if "FileScan" in line and f"{path}/" in line:
+            scans.append((line, [operator for _, operator in above]))
+    return scans
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["dim_customer_scd1", "fact_claims_scd2", "stream_silver_claims_upsert", "stream_fact_claims_scd2"],
+)
+def test_ready_made_loads_and_streams_neither_shuffle_their_targets_nor_scan_closed_versions(
+    spark, messy_archive, monkeypatch, as_if_large, name
+):
+    scans, stage = [], Table.stage
+
+    def recording_stage(table, rows, *arguments, **keywords):
+        scans.extend(stored_scans(plan_of(rows), table.path))
+        return stage(table, rows, *arguments, **keywords)
+
+    monkeypatch.setattr(Table, "stage", recording_stage)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        ready_made_queries()[name](spark, messy_archive)
+    assert len(scans) >= 2
+    for scan, above in scans:
+        assert "is_current=0" not in scan and not [operator for operator in above if "Exchange" in operator]

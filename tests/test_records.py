@@ -10,7 +10,7 @@ from claimhouse.entities import AGENT, CLAIMS, CUSTOMER, POLICY
 from claimhouse.operators.records import daily_history, first_records, known_keys, landed_records, latest_records
 from claimhouse.operators.shaping import landed_through, newer_than
 from claimhouse.operators.versions import successive_states
-from claimhouse.plans.backfill import policy_history
+from claimhouse.plans.backfill import rebuilt_versions
 from claimhouse.session import shuffle_partitions
 from tests.support import bronze, frame, landed, rows_of
 
@@ -64,7 +64,7 @@ def test_a_key_that_is_resent_in_countless_landings_keeps_its_history_but_few_of
 
     rows = bronze(spark, POLICY, *map(sent, range(3000)))
     assert landed_records(POLICY, rows).count() <= 3 + 2 * shuffle_partitions(spark)
-    assert rows_of(policy_history(rows), "version_no", "policy_status", "scd_start_date") == [
+    assert rows_of(rebuilt_versions(POLICY, lambda entity: rows), "version_no", "policy_status", "scd_start_date") == [
         (1, "A", date(2024, 1, 1)),
         (2, "B", date(2024, 2, 11)),
         (3, "A", date(2024, 3, 24)),

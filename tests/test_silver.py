@@ -7,11 +7,12 @@ from datetime import date, datetime
 import pytest
 
 from claimhouse.entities import AGENT, CLAIMS, CUSTOMER, ENTITIES, POLICY
+from claimhouse.periods import NEVER_LOADED
 from claimhouse.plans.bronze import import_landings
 from claimhouse.plans.silver import SilverOptions, load_silver, reset_silver, run_silver_layer
 from claimhouse.quality.unreadable import UnreadableValueError
 from claimhouse.quality.validation import validate_bronze
-from claimhouse.sources.marks import NEVER_LOADED, Marks
+from claimhouse.sources.marks import Marks
 from claimhouse.sources.tables import Draft
 from tests.support import bronze, landed, rows_of, stop_at
 

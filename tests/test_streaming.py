@@ -15,14 +15,27 @@ import pytest
 from claimhouse.entities import CLAIMS, CUSTOMER, POLICY, Entity
 from claimhouse.operators import joins
 from claimhouse.operators.shaping import stamp_load_date
-from claimhouse.sources import tables
-from claimhouse.sources.archive import Archive
-from claimhouse.sources.tables import Draft, Table
+from claimhouse.plans.gold import load_gold
+from claimhouse.plans.silver import load_silver
+from claimhouse.reports.queries import claims_by_status
+from claimhouse.sources.archive import Archive, landed_schema
+from claimhouse.sources.tables import Draft
 from claimhouse.sources.warehouse import Warehouse
 from claimhouse.streaming.catalog import stream_job
 from claimhouse.streaming.job import COALESCE_CACHED, StreamJob
 from tests.messy import LANDINGS
-from tests.support import assert_same_table, bronze, rows_of, run_selected, run_sql, settings, stop_at, write_csv
+from tests.support import (
+    assert_same_table,
+    bronze,
+    landed,
+    rows_of,
+    run_selected,
+    run_sql,
+    settings,
+    stop_at,
+    write_csv,
+    write_parquet,
+)
 
 # Each job and the SQL statement of its final table.
 ANY_ORDER = {
@@ -34,6 +47,7 @@ ANY_ORDER = {
 IN_LANDING_ORDER = {
     "policy_history": "stream_dim_policy_scd2",
     "claim_history": "stream_fact_claims_scd2",
+    "star": "fact_claims_backfill",
     "weekly_surges": "stream_weekly_loss_surges",
     "claim_alerts": "stream_claim_alerts",
     "policy_match": "stream_claim_policy_match",
@@ -84,13 +98,11 @@ def fed_shuffled_rows(request, spark, messy_archive):
         feed.run(max_files_per_batch=1)
         return feed
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tables, "MAX_FOLDERS", 1)
-        return run_selected(request, run)
+    return run_selected(request, run)
 
 
 @pytest.mark.parametrize("name", ANY_ORDER)
-def test_shuffled_rows_with_compaction_between_batches(fed_shuffled_rows, name):
+def test_shuffled_rows(fed_shuffled_rows, name):
     fed_shuffled_rows[name].result().assert_final_table()
 
 
@@ -103,13 +115,11 @@ def fed_many_batches(request, spark, messy_archive):
             feed.run()
         return feed
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tables, "MAX_FOLDERS", 3)
-        return run_selected(request, run)
+    return run_selected(request, run)
 
 
 @pytest.mark.parametrize("name", IN_LANDING_ORDER)
-def test_many_batches_before_and_after_compaction(fed_many_batches, name):
+def test_many_batches(fed_many_batches, name):
     fed_many_batches[name].result().assert_final_table()
 
 
@@ -123,7 +133,7 @@ def test_a_batch_is_applied_once_wherever_it_is_stopped(warehouse, messy_archive
     for _ in feed.job.tables[1:]:
         with stop_at(Draft, "publish", after_calls=1):
             feed.run()
-    with stop_at(Table, "compact"):
+    with stop_at(StreamJob, "process", when_done=True):
         feed.run()
     feed.run()
 
@@ -178,13 +188,14 @@ def test_a_small_batch_writes_few_files_however_many_shuffle_partitions_there_ar
     feed.deliver(landed_between())
     with settings(spark, {"spark.sql.shuffle.partitions": "100"}):
         feed.run()
-    assert len(feed.job.claims.read().inputFiles()) == 1
+    assert len(feed.job.totals.read().inputFiles()) == 1
+    assert len(feed.job.claims.read().inputFiles()) <= warehouse.buckets
     assert spark.conf.get(COALESCE_CACHED) == "false"
 
 
 def test_tables_that_do_not_belong_to_the_checkpoint_are_refused(spark, warehouse, tmp_path):
     job = stream_job(warehouse, "claim_alerts")
-    job.alerts.stage(job.alerts.read()).noting(batch_id=5).publish()
+    job.alerts.stage(job.alerts.read()).noting(**{job.batch_note: 5}).publish()
     with pytest.raises(RuntimeError, match="lost their checkpoint"):
         job.start({CLAIMS: str(tmp_path)})
     with pytest.raises(RuntimeError, match="ahead of its checkpoint"):
@@ -213,3 +224,27 @@ def test_customers_can_be_streamed_from_json_arrays(warehouse, tmp_path):
     (inbox / "customer_20240115220000.json").write_text(json.dumps(records, indent=1))
     job.start({CUSTOMER: str(inbox)}, raw_files=True).awaitTermination()
     assert rows_of(job.result(), "customer_id", "address_state") == [("K1", "TX")]
+
+
+def test_streams_and_batch_loads_take_turns_on_the_warehouses_own_tables(spark, warehouse, tmp_path):
+    def claim(status: str, edited: str, landed_at: str) -> dict:
+        return landed(CLAIMS, "C1", f"2024-{edited}", f"2024-{landed_at}", claim_status=status)
+
+    def stream(name: str, *records: dict) -> None:
+        write_parquet(tmp_path / name / "rows.parquet", list(records), landed_schema(CLAIMS))
+        stream_job(warehouse, name).start({CLAIMS: str(tmp_path / name)}).awaitTermination()
+
+    stream("silver_claims", claim("Open", "01-05", "01-31"))
+    assert rows_of(claims_by_status(spark, warehouse.path)) == [("Open", 1)]
+    load_gold(warehouse, CLAIMS, date(2024, 2, 1))
+    load_silver(warehouse, CLAIMS, bronze(spark, CLAIMS, claim("Open", "02-20", "02-28")), date(2024, 3, 1))
+    load_gold(warehouse, CLAIMS, date(2024, 3, 1))
+
+    late_and_older = claim("Denied", "02-10", "03-15")
+    stream("claim_history", late_and_older, claim("Closed", "03-20", "03-31"))
+    fact = warehouse.gold(CLAIMS, with_state=True)
+    assert rows_of(fact.read(), "version_no", "claim_status", "scd_start_date", "gold_load_date", "is_current") == [
+        (1, "Open", date(2024, 2, 1), date(2024, 2, 1), 0),
+        (2, "Closed", date(2024, 3, 31), date(2024, 3, 31), 1),
+    ]
+    assert (fact.notes["rows"], fact.notes["current_rows"]) == (2, 1)

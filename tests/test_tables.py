@@ -8,13 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimhouse.periods import NEVER_LOADED
 from claimhouse.session import in_parallel
-from claimhouse.sources import tables
 from claimhouse.sources.bucketed import BucketedTable
 from claimhouse.sources.ledger import ConcurrentWriteError, Ledger
-from claimhouse.sources.marks import NEVER_LOADED, Marks
+from claimhouse.sources.marks import Marks
 from claimhouse.sources.tables import Table
-from claimhouse.sources.upserts import UpsertTable
 from tests.support import frame, rows_of
 
 DDL = "id string, value int"
@@ -78,19 +77,11 @@ def test_superseded_writes_are_listed_but_not_removed(spark, open_table):
     assert rows_of(spark.read.parquet(*table.unused_paths()), "id") == [("old",)]
 
 
-def test_upserts_survive_compaction(spark, path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
-    table = UpsertTable(spark, path, StructType.fromDDL(DDL), ["id"])
-    expected = {f"bulk {number}": number for number in range(5000)}
-    table.add(frame(spark, DDL, *expected.items()))
-    for value in (3, 1, None, 2):
-        changes = {"bulk 7": value, f"new {value}": value}
-        table.add(frame(spark, DDL, *changes.items()))
-        table.compact()
-        expected |= changes
-        assert rows_of(table.read()) == sorted(expected.items())
-    assert len(table.folders) == 2
-    assert table.folders[0].startswith("write=v1-"), "small additions must not cause the bulk to be rewritten"
+def test_a_partition_is_replaced_alone_even_by_no_rows(spark, path):
+    table = Table(spark, path, StructType.fromDDL(DDL), partition_by="value")
+    for value, ids in ((1, ["a"]), (2, ["b"]), (3, ["c"]), (1, ["d"]), (2, [])):
+        table.stage_partition(frame(spark, "id string", *zip(ids)), value).publish()
+    assert rows_of(table.read()) == [("c", 3), ("d", 1)]
 
 
 def test_a_new_reader_finds_the_newest_ledger_entry(spark, path):
