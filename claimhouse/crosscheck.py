@@ -30,5 +30,6 @@ def _steps(name: str) -> dict[str, list[str]]:
 
 def sql_for(name: str) -> str:
     """One complete statement for a query, with the steps it uses as common table expressions."""
-    steps = TopologicalSorter(_steps(name)).static_order()
-    return "WITH " + ",\n".join(f"{step} AS (\n{_text(step)})" for step in steps) + f"\nSELECT * FROM {name}"
+    *steps, _ = TopologicalSorter(_steps(name)).static_order()
+    named = ",\n".join(f"{step} AS (\n{_text(step)})" for step in steps)
+    return f"WITH {named}\nSELECT * FROM (\n{_text(name)})" if steps else _text(name)
