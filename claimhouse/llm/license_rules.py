@@ -24,7 +24,10 @@ class Rule(NamedTuple):
 
 
 def parse_rules(kind: str, priority: int, confidence: float, table: str) -> list[Rule]:
-    """Read a table of rules. In a pattern, `#2` stands for the ways to write version 2 or 2.0, and `#2.1` for 2.1."""
+    """Read a table of rules.
+
+    In a pattern, `#2` stands for the ways to write version 2 or 2.0, `#2.1` for 2.1, and `license` for both spellings.
+    """
 
     def version(number: re.Match) -> str:
         return f"(?:version |ver |v ?)?{number[1]}" + (f" {number[2]}" if number[2] else "(?: 0|(?! [1-9] ))")
@@ -33,7 +36,8 @@ def parse_rules(kind: str, priority: int, confidence: float, table: str) -> list
     for line in table.strip().splitlines():
         label, pattern = line.split(maxsplit=1)
         [keyword] = re.findall(r"\b[A-Z][A-Z0-9]*\b", pattern)
-        pattern = re.sub(r"#(\d)(?:\.(\d))?", version, pattern.lower()).replace("license", "licen[sc]e")
+        pattern = re.sub(r"#(\d)(?:\.(\d))?", version, pattern.lower())
+        pattern = re.sub(r"\blicense", "licen[sc]e", pattern)
         rules.append(Rule(kind, label, keyword.lower(), pattern, priority, confidence))
     return rules
 
