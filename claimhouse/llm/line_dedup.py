@@ -161,6 +161,16 @@ def _removals(texts: DataFrame, distance: int, similarity: float) -> DataFrame:
     return removed.groupBy("document").agg(F.collect_set("line_no").alias("removed"))
 
 
+def _without_lines(text: Column, numbers: Column) -> Column:
+    """The lines are a lambda's variable. As a column, a caller's filter would make Spark split anew for each line."""
+
+    def rejoin(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), numbers)
+        return F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
+
+    return F.transform(F.array(F.split(text, "\n")), rejoin)[0]
+
+
 def dedup_lines(
     docs: DataFrame, distance: int = 3, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -184,9 +194,7 @@ def dedup_lines(
 
     text, removed = F.col("row")[text_col].cast("string"), F.col("removed")
     rows = docs.select(F.struct("*").alias("row"), document).join(removals.hint("shuffle_hash"), "document", "left")
-    rows = rows.withColumn("lines", F.when(removed.isNotNull(), F.split(text, "\n")))
-    staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), removed)
-    rewritten = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
-    row = F.col("row").withField(f"`{text_col}`", F.coalesce(rewritten, text))
+    rewritten = F.when(removed.isNull(), text).otherwise(_without_lines(text, removed))
+    row = F.col("row").withField(f"`{text_col}`", rewritten)
     row = row.withField("lines_removed", F.coalesce(F.array_size(removed), F.lit(0)).cast("long"))
     return rows.select(row.alias("row")).select("row.*")

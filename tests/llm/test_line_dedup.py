@@ -67,5 +67,6 @@ def test_odd_rows(spark):
         (8, " ".join(edited(dice, long, 1)) + "\nend", "end", 1),
         (9, many, "again", 49_999),
     ]
-    result = on_rows_and_on_none(spark, DOCS, [(*case[:2], "kept", "replaced") for case in cases], dedup_lines)
+    rows = [(*case[:2], "kept", "replaced") for case in cases]
+    result = on_rows_and_on_none(spark, DOCS, rows, lambda docs: dedup_lines(docs).where("NOT text <=> 'filtered'"))
     assert Counter(map(tuple, result)) == Counter((doc_id, text, "kept", removed) for doc_id, _, text, removed in cases)
