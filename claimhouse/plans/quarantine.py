@@ -36,14 +36,14 @@ def load_with_quarantine(warehouse: Warehouse, entity: Entity, bronze: DataFrame
     A repeated run replaces what it quarantined before. The quarantine is published first, so no row is ever in neither.
     """
     silver, quarantine = warehouse.silver(entity), warehouse.quarantine(entity)
-    judged = bronze.withColumn("reason", quarantine_reason(entity))
-    rows = latest_records(entity, judged.where(F.col("reason").isNull()))
+    checked = bronze.withColumn("reason", quarantine_reason(entity))
+    rows = latest_records(entity, checked.where(F.col("reason").isNull()))
     rows = silver.align(stamp_load_date(rows, "silver_load_date", run_date).select(entity.silver.names))
     if entity.incremental:
         rows = merge_latest(silver.read(), rows, entity.key)
     set_aside, loaded = side_by_side(
         warehouse.spark,
-        lambda: quarantine.stage_partition(judged.where(F.col("reason").isNotNull()), run_date),
+        lambda: quarantine.stage_partition(checked.where(F.col("reason").isNotNull()), run_date),
         lambda: stage_silver(silver, rows).noting(run_date=run_date.isoformat()),
     )
     quarantined = set_aside.publish()["rows"]

@@ -35,7 +35,8 @@ def _first_arrivals(rows: DataFrame, key: str, seen: Table) -> DataFrame:
 
 
 def _with_new_keys(table: Table, new: DataFrame) -> Update:
-    return Update(table, merge_latest(table.read(), table.align(new), table.schema.names[0], table.schema.names[:1]))
+    """The update that adds rows whose keys the table does not have yet."""
+    return Update(table, stack([table.read(), table.align(new.select(table.schema.names))]))
 
 
 class StatusTotals(StreamJob):
