@@ -1,13 +1,14 @@
 """Finding credentials in text, with a random forest to remove the false alarms.
 
-A broad pattern proposes candidates. The forest is fitted by MLlib on findings that people have labelled, and then
-written out as SQL, so that scanning a corpus takes nothing but DataFrame expressions.
+A broad pattern proposes candidates. The forest is fitted by MLlib on findings that people have labelled, and its trees
+are then walked by array functions, so that scanning a corpus takes nothing but DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -41,12 +42,24 @@ PATH_HINTS = {
 }
 
 
+@dataclass(frozen=True)
+class Node:
+    """A step in a tree: go `left` if the `feature` is at most `cut`, else `right`. A leaf leads to itself."""
+
+    chance: float
+    left: int
+    right: int
+    feature: int = 0
+    cut: float = 0.0
+
+
 @dataclass(frozen=True)
 class SecretForest:
-    """The words that count as known, and each tree as a SQL expression that gives the chance of a secret."""
+    """The words that count as known, and the nodes of each tree, root first, with their chances of a secret."""
 
     dictionary: tuple[str, ...]
-    trees: tuple[str, ...]
+    trees: Sequence[Sequence[Node]]
+    depth: int
 
 
 def common_words(docs: DataFrame, count: int = 500, text_col: str = "text") -> list[str]:
@@ -109,12 +122,12 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
     return {name: feature.cast("double") for name, feature in features.items()}
 
 
-def _as_sql(nodes: Mapping[int, Row], names: Sequence[str], number: int = 0) -> str:
-    node = nodes[number]
-    if node.leftChild < 0:
-        return f"{node.impurityStats[1] / (sum(node.impurityStats) or 1)!r}D"
-    test = f"{names[node.split.featureIndex]} <= {node.split.leftCategoriesOrThreshold[0]!r}D"
-    return f"IF({test}, {_as_sql(nodes, names, node.leftChild)}, {_as_sql(nodes, names, node.rightChild)})"
+def _node(stored: Row) -> Node:
+    chance = round(stored.impurityStats[1] / (sum(stored.impurityStats) or 1), 4)
+    if stored.leftChild < 0:
+        return Node(chance, stored.id, stored.id)
+    split = stored.split
+    return Node(chance, stored.leftChild, stored.rightChild, split.featureIndex, split.leftCategoriesOrThreshold[0])
 
 
 def fit_secret_forest(
@@ -134,28 +147,37 @@ def fit_secret_forest(
     examples = chosen.select(lot.alias("lot"), label, *(feature.alias(name) for name, feature in features.items()))
     examples, count = materialize_measured(examples, "labelled-findings", F.count("*"))
     if not count:
-        return SecretForest(dictionary, ("1D",))
+        return SecretForest(dictionary, [[Node(1.0, 0, 0)]], 0)
 
     # Bagging draws by position, so the bounded sample is put in one fixed order to make fits repeatable.
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=0)
     folder = scratch_folder(spark, "secret-forest")
     learner.fit(vectors.coalesce(1).sortWithinPartitions("lot")).save(folder)
-    nodes: dict[int, dict[int, Row]] = {tree: {} for tree in range(trees)}
-    for tree, node in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect():
-        nodes[tree][node.id] = node
-    return SecretForest(dictionary, tuple(_as_sql(tree, list(features)) for tree in nodes.values()))
+    stored = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
+    stored.sort(key=lambda node: node.id)
+    nodes = [[_node(node) for node in stored if node.treeID == tree] for tree in range(trees)]
+    return SecretForest(dictionary, nodes, depth)
 
 
 def score_findings(findings: DataFrame, forest: SecretForest) -> DataFrame:
     """Add `score`, the mean of the trees' chances that a finding is a secret. It replaces a column of that name."""
-    features = [feature.alias(name) for name, feature in _features(forest.dictionary).items()]
+    written = json.dumps([[asdict(node) for node in tree] for tree in forest.trees], separators=(",", ":"))
+    trees = F.from_json(F.lit(written), "array<array<struct<chance:double,left:int,right:int,feature:int,cut:double>>>")
+
+    def vote(features: Column) -> Column:
+        def leaf(tree: Column) -> Column:
+            def descend(node: Column, _: Column) -> Column:
+                goes_left = F.get(features, node["feature"]) <= node["cut"]
+                return F.get(tree, F.when(goes_left, node["left"]).otherwise(node["right"]))
+
+            return F.aggregate(F.array_repeat(F.lit(0), forest.depth), F.get(tree, 0), descend)
+
+        return F.aggregate(trees, F.lit(0.0), lambda total, tree: total + leaf(tree)["chance"]) / len(forest.trees)
 
-    # Spark interprets what `aggregate` takes. A plain sum would be compiled into one method too large for the JVM.
-    votes = F.aggregate(F.array(*map(F.expr, forest.trees)), F.lit(0.0), lambda total, vote: total + vote)
-    score = F.round(votes / len(forest.trees), 6)
-    described = findings.select(F.struct("*").alias("row"), *features)
-    return described.select(F.col("row").withField("score", score).alias("row")).select("row.*")
+    # As a lambda's variable, the features are computed once and not at every node.
+    features = F.array(*_features(forest.dictionary).values())
+    return findings.withColumn("score", F.round(F.transform(F.array(features), vote)[0], 6))
 
 
 def scan_secrets(
