@@ -42,18 +42,20 @@ def to_list_array(lists: Lists) -> pa.Array:
     return pa.ListArray.from_arrays(lists.bounds.astype(np.int32), lists.values)
 
 
-def pack(lists: Lists) -> pa.Array:
-    """Lists of 64-bit numbers as binary values, which Spark moves without looking at each number."""
-    buffers = [None, pa.py_buffer((lists.bounds * 8).astype(np.int32)), pa.py_buffer(lists.values)]
+def pack(lists: Lists, width: int = 8) -> pa.Array:
+    """Lists of 64-bit numbers, cut to their top `width` bytes, as binary values that Spark moves in one piece."""
+    data = np.ascontiguousarray(lists.values.view(np.uint8).reshape(-1, 8)[:, 8 - width :]).ravel()
+    buffers = [None, pa.py_buffer((lists.bounds * width).astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
 
 
-def unpack(packed: pa.ChunkedArray) -> Lists:
-    """The inverse of `pack`."""
+def unpack(packed: pa.ChunkedArray, width: int = 8) -> Lists:
+    """The inverse of `pack`, with zeros for the bytes that were cut."""
     whole = packed.cast(pa.large_binary()).combine_chunks()
     _, offsets, data = whole.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(whole) + 1, 8 * whole.offset) // 8
-    return Lists(np.frombuffer(data or b"", np.int64, bounds[-1])[bounds[0] :], bounds - bounds[0])
+    bounds = np.frombuffer(offsets, np.int64, len(whole) + 1, 8 * whole.offset)
+    tops = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].reshape(-1, width)
+    return Lists(np.pad(tops, ((0, 0), (8 - width, 0))).ravel().view(np.int64), (bounds - bounds[0]) // width)
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:

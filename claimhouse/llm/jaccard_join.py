@@ -36,6 +36,9 @@ ESTIMATE_SHARE = 0.01
 POSTINGS_PER_BUCKET = 1 << 20
 POSTED_BYTES = 1 << 21
 
+# A shingle's bucket says part of its hash, so only this many bytes of it need to travel there.
+SHINGLE_BYTES = 6
+
 # A slice of a bucket holds about this many texts or this many shingles, whichever comes first.
 SLICE_TEXTS = 1024
 SLICE_SHINGLES = 1 << 19
@@ -83,15 +86,15 @@ def _estimate(texts: DataFrame, width: int) -> tuple[int, np.ndarray]:
     picked, total = materialize_measured(picked, "shingle-sample", F.count("*"))
     limit = max(total / partitions, POSTINGS_PER_BUCKET * ESTIMATE_SHARE) / 2
     hot = picked.groupBy("shingle").count().where(F.col("count") > limit).collect() if total > limit else []
-    rounds = math.ceil(total / ESTIMATE_SHARE / POSTINGS_PER_BUCKET / partitions)
-    return partitions * max(rounds, 1), np.array([row.shingle for row in hot], np.int64)
+    per_partition = math.ceil(total / ESTIMATE_SHARE / POSTINGS_PER_BUCKET / partitions)
+    return partitions * max(per_partition, 1), np.array([row.shingle for row in hot], np.int64)
 
 
-def _parcels(buckets: np.ndarray, keys: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
+def _parcels(buckets: np.ndarray, keys: np.ndarray, tokens: np.ndarray, width: int = 8) -> pa.RecordBatch:
     """Postings as one row for each bucket."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     bounds = run_bounds(buckets[order])
-    columns = {"keys": pack(Lists(keys[order], bounds)), "tokens": pack(Lists(tokens[order], bounds))}
+    columns = {"keys": pack(Lists(keys[order], bounds)), "tokens": pack(Lists(tokens[order], bounds), width)}
     return pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int32)} | columns)
 
 
@@ -108,7 +111,7 @@ def _post(batches: Iterable[pa.RecordBatch], width: int, buckets: int, hot: np.n
             known_tokens = np.concatenate([sets.sizes, _tokens(shingles[passing], HOT_LEVEL)])
             yield _parcels(buckets + known_keys % buckets, known_keys, known_tokens)
             shingles, owners = np.delete(shingles, passing), np.delete(owners, passing)
-            yield _parcels(shingles % buckets, owners, shingles)
+            yield _parcels(shingles % buckets, owners, shingles, SHINGLE_BYTES)
 
 
 def _distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,11 +123,14 @@ def _distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, n
 def _count(table: pa.Table, bounds: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """Return each shingle that several texts have to those texts, as a token."""
     for start, end in pairwise(bounds):
-        keys, tokens = (unpack(table[name][start:end]).values for name in ("keys", "tokens"))
-        if table["bucket"][start].as_py() < buckets:
-            ordered = np.sort(tokens)
-            repeated, _ = HashIndex(np.unique(ordered[1:][ordered[1:] == ordered[:-1]])).find(tokens)
-            shingles, keys = _distinct_pairs(tokens[repeated], keys[repeated])
+        bucket, keys = table["bucket"][start].as_py(), unpack(table["keys"][start:end]).values
+        if bucket >= buckets:
+            tokens = unpack(table["tokens"][start:end]).values
+        else:
+            shingles = mix(unpack(table["tokens"][start:end], SHINGLE_BYTES).values + bucket)
+            ordered = np.sort(shingles)
+            repeated, _ = HashIndex(np.unique(ordered[1:][ordered[1:] == ordered[:-1]])).find(shingles)
+            shingles, keys = _distinct_pairs(shingles[repeated], keys[repeated])
             holders = np.diff(run_bounds(shingles))
             levels = np.repeat(np.minimum(np.log2(holders).astype(np.int64), HOT_LEVEL), holders)
             keys, tokens = keys[levels > 0], _tokens(shingles, levels)[levels > 0]
@@ -263,8 +269,8 @@ def _classify(docs: DataFrame, threshold: float, width: int, id_col: str, text_c
     originals = materialize(originals.join(profiles.select("key", "size"), "key"), "originals")
 
     members = profiles.where(F.col("group").isNotNull())
-    counted = members.drop("prefix").join(originals.select("key", "copies"), "key")
-    visitors = counted.join(_visits(members, ratio), "group")
+    routes = members.select("key", "group").join(_visits(members, ratio), "group")
+    visitors = routes.join(originals.select("key", "copies"), "key").join(members.drop("group", "prefix"), "key")
     links = materialize(map_tiles(visitors, "key", partial(_verify, threshold=ratio), LINKS), "links")
 
     has_words = F.col("size") > 0
@@ -292,8 +298,8 @@ def jaccard_join(
     with each other and get the same result. A null id links as any other, but names a component only if that has no
     other. Other columns are ignored. Texts of any length are read whole.
 
-    Texts and shingles are told apart by hashes of 64 and 58 bits; otherwise the result is exact. Identical texts are
-    compared once. Different ones that are all alike take time in proportion to their links, spread over many tasks.
+    Texts and shingles are told apart by hashes of 64 and over 48 bits; otherwise the result is exact. Identical texts
+    are compared once. Different ones that are all alike take time in proportion to their links, spread over many tasks.
     """
     return _classify(docs, threshold, width, id_col, text_col).drop("key").withColumnRenamed("id", id_col)
 
