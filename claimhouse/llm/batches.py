@@ -85,14 +85,18 @@ def map_groups(partitioned: DataFrame, keys: Sequence[str], work: GroupWork, sch
     return partitioned.sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
-def map_tiles(rows: DataFrame, row_id: str, work: GroupWork, schema: str) -> DataFrame:
-    """Let any two rows of a `bucket` meet in exactly one tile, however large the bucket, and `map_groups` the tiles.
+def all_slices(rows: DataFrame, row_id: str) -> DataFrame:
+    """Cut each bucket into its number of `slices`, so that in `map_tiles` any two of its rows meet exactly once."""
+    return rows.withColumns({"slice": F.pmod(F.xxhash64(row_id), "slices"), "partners": F.col("slices")})
 
-    The column `slices` says into how many parts to cut a row's bucket. A tile holds one part, with `side` 0, or two,
-    with sides -1 and 1. Two rows meet where their sides add up to 0.
+
+def map_tiles(rows: DataFrame, work: GroupWork, schema: str) -> DataFrame:
+    """Pair each row's `slice` with the first `partners` slices of its `bucket`, and `map_groups` these tiles.
+
+    A tile holds one slice, with `side` 0, or two, with sides -1 and 1. Two rows meet where their sides add up to 0.
     """
-    own, other = F.pmod(F.xxhash64(row_id), "slices"), F.col("other_slice")
-    copies = rows.withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    tile = F.least(own, other) * F.col("slices") + F.greatest(own, other)
+    own, other = F.col("slice"), F.col("partner")
+    copies = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+    tile = F.shiftleft(F.least(own, other), 32) + F.greatest(own, other)
     tiled = copies.withColumns({"tile": tile, "side": F.signum(own - other).cast("byte")})
-    return map_groups(tiled.drop("slices", "other_slice").repartition(*TILE), TILE, work, schema)
+    return map_groups(tiled.drop("slice", "slices", "partner", "partners").repartition(*TILE), TILE, work, schema)

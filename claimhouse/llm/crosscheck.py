@@ -1,6 +1,6 @@
 """Independent DuckDB statements of the corpus queries whose results are fixed. They compare shingles as text."""
 
-NEAR_DUPLICATE_DOCUMENTS = r"""
+JACCARD_JOIN = r"""
 WITH RECURSIVE words AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
@@ -34,13 +34,19 @@ FROM sizes JOIN reachable USING (doc_id)
 GROUP BY sizes.doc_id, size
 """
 
+NEAR_DUPLICATE_DOCUMENTS = f"SELECT * EXCLUDE (n_links) FROM ({JACCARD_JOIN})"
+
 BENCHMARK_LEAKS = r"""
 WITH texts AS (
     SELECT 'document' AS side, doc_id AS id, text FROM documents
     UNION ALL
     SELECT 'item', item_id, text FROM benchmark
 ), words AS (
-    SELECT side, id, regexp_extract_all(replace(lower(text), 'ß', 'ss'), '[\pL\pN]+') AS words FROM texts
+    SELECT side, id, regexp_extract_all(regexp_replace(
+        replace(lower(text), 'ß', 'ss'),
+        '[\p{Thai}\p{Lao}\p{Myanmar}\p{Khmer}\p{Hiragana}\p{Katakana}\p{Han}]', ' \0 ', 'g'
+    ), '[\pL\pM\pN]+') AS words
+    FROM texts
 ), shingles AS (
     SELECT DISTINCT side, id, array_to_string(words[place:place + 4], ' ') AS shingle
     FROM (SELECT *, unnest(range(1, greatest(len(words) - 3, 2))) AS place FROM words WHERE len(words) > 0)

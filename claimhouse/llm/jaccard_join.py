@@ -9,6 +9,8 @@ Mamoulis, "Spatio-textual similarity joins", 2012).
 2. Give each group a home bucket, named after one shingle of its prefix, which near copies mostly agree on.
 3. Send a group as a guest to the earlier buckets where it shares a prefix shingle with a group of a fitting size.
 4. In tiles of each bucket, filter the pairs of groups, expand them to their members and count common shingles.
+
+Where only the groups of near duplicates are wanted, a large bucket skips the pairs that are already connected.
 """
 
 from __future__ import annotations
@@ -21,12 +23,23 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimhouse.llm.arrays import HashIndex, Lists, bounds_of, mix, run_bounds
-from claimhouse.llm.batches import as_bytes, column, map_groups, map_tiles, pack, text_chunks, to_list_array, unpack
+from claimhouse.llm.batches import (
+    all_slices,
+    as_bytes,
+    column,
+    map_groups,
+    map_tiles,
+    pack,
+    text_chunks,
+    to_list_array,
+    unpack,
+)
 from claimhouse.llm.components import LINKS, Forest, duplicate_groups
+from claimhouse.llm.crowds import connecting_links
 from claimhouse.llm.words import SPACE_SEPARATED, shingle_sets, word_hashes
 from claimhouse.operators.joins import lookup
 from claimhouse.session import materialize, materialize_measured, shuffle_partitions, side_by_side
@@ -176,12 +189,17 @@ def _profiles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     return materialize(rows, "shingle-profiles")
 
 
+def _load() -> Column:
+    """The share of a slice that a text fills."""
+    return F.greatest(F.lit(1 / SLICE_TEXTS), F.col("size") / SLICE_SHINGLES)
+
+
 def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The buckets that each group must go to, with their numbers of `slices`."""
-    load = F.greatest(F.lit(1 / SLICE_TEXTS), F.col("size") / SLICE_SHINGLES)
     groups = members.groupBy("group", "home", "size", "prefix").agg(
-        F.count("*").alias("texts"), F.sum(load).alias("load")
+        F.count("*").alias("texts"), F.sum(_load()).alias("load")
     )
+    groups = materialize(groups, "prefix-groups")
     postings = groups.select("group", "home", "size", "texts", "load", F.explode("prefix").alias("token"))
     hosts = postings.groupBy("token", F.col("home").alias("bucket")).agg(
         F.min("size").alias("least"), F.max("size").alias("most")
@@ -256,7 +274,25 @@ def _verify(table: pa.Table, bounds: np.ndarray, threshold: Fraction) -> Iterato
     yield forest.to_batch()
 
 
-def _classify(docs: DataFrame, threshold: float, width: int, id_col: str, text_col: str) -> DataFrame:
+def _links(profiles: DataFrame, originals: DataFrame, threshold: Fraction, count_links: bool) -> DataFrame:
+    """What `Forest` emits, stored: for every link once, or else for enough links to connect the same texts."""
+    members = profiles.where(F.col("group").isNotNull())
+    routes = members.select("key", "group").join(_visits(members, threshold), "group")
+    contents = members.drop("group", "prefix")
+    link = partial(map_tiles, work=partial(_verify, threshold=threshold), schema=LINKS)
+    if count_links:
+        visitors = routes.join(originals.select("key", "copies"), "key").join(contents, "key")
+        return materialize(link(all_slices(visitors, "key")), "links")
+
+    # A scout may be a guest, so in a large bucket every text counts as at home. Finding a link twice does no harm.
+    home = F.when(F.col("slices") > 1, F.col("bucket")).otherwise(F.col("home"))
+    visitors = routes.join(contents, "key").withColumns({"home": home, "copies": F.lit(1)})
+    return connecting_links(materialize(visitors, "visitors"), "key", _load(), link)
+
+
+def _classify(
+    docs: DataFrame, threshold: float, width: int, id_col: str, text_col: str, count_links: bool = False
+) -> DataFrame:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must lie in (0, 1], and a shingle needs at least one word.")
     ratio = Fraction(threshold).limit_denominator(10**6)
@@ -267,20 +303,17 @@ def _classify(docs: DataFrame, threshold: float, width: int, id_col: str, text_c
     )
     originals = rows.groupBy("key").agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
     originals = materialize(originals.join(profiles.select("key", "size"), "key"), "originals")
-
-    members = profiles.where(F.col("group").isNotNull())
-    routes = members.select("key", "group").join(_visits(members, ratio), "group")
-    visitors = routes.join(originals.select("key", "copies"), "key").join(members.drop("group", "prefix"), "key")
-    links = materialize(map_tiles(visitors, "key", partial(_verify, threshold=ratio), LINKS), "links")
+    links = _links(profiles, originals, ratio, count_links)
 
     has_words = F.col("size") > 0
+    counted = [F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links")] if count_links else []
     is_first = F.col("id").eqNullSafe(F.col("component_id")) & (F.col("key") == F.col("component_key"))
     return lookup(rows, duplicate_groups(originals, links), "key", "id").select(
         "id",
         "key",
         F.col("size").alias("n_shingles"),
         F.when(has_words, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
-        F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"),
+        *counted,
         (is_first | ~has_words).alias("kept"),
     )
 
@@ -301,6 +334,17 @@ def jaccard_join(
     Texts and shingles are told apart by hashes of 64 and over 48 bits; otherwise the result is exact. Identical texts
     are compared once. Different ones that are all alike take time in proportion to their links, spread over many tasks.
     """
+    counted = _classify(docs, threshold, width, id_col, text_col, count_links=True)
+    return counted.drop("key").withColumnRenamed("id", id_col)
+
+
+def near_duplicate_groups(
+    docs: DataFrame, threshold: float = 0.75, width: int = 5, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Exactly the rows of `jaccard_join`, also for nulls, repeats and long texts, but without `n_links`.
+
+    As the links need not be counted, the near copies of one template take time in proportion to their number.
+    """
     return _classify(docs, threshold, width, id_col, text_col).drop("key").withColumnRenamed("id", id_col)
 
 

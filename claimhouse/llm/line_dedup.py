@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.llm.arrays import Lists, least_connected, mix, ranges
-from claimhouse.llm.batches import as_bytes, column, map_tiles, text_chunks
+from claimhouse.llm.batches import all_slices, as_bytes, column, map_tiles, text_chunks
 from claimhouse.llm.components import components
+from claimhouse.llm.crowds import connecting_links
 from claimhouse.llm.edit_distance import are_similar
 from claimhouse.llm.simhash import ALL_BITS, close_pairs, pigeonholes, simhashes
 from claimhouse.llm.words import ALPHANUMERIC, fold, sequence_hashes, split_words, word_hashes
@@ -94,7 +95,8 @@ def _clusters(lines: DataFrame, distance: int) -> DataFrame:
     picked = prints.where(F.pmod(F.xxhash64("print"), F.lit(round(1 / ESTIMATE_SHARE))) == 0)
     sizes = picked.groupBy("bucket").agg(F.ceil(F.count("*") / (ESTIMATE_SHARE * SLICE_PRINTS)).alias("slices"))
     sliced = lookup(prints, materialize(sizes.where("slices > 1"), "hot-blocks"), "bucket", "print").fillna(1, "slices")
-    return map_tiles(sliced, "print", partial(_cluster, distance=distance), "bucket long, print long").distinct()
+    cluster = partial(_cluster, distance=distance)
+    return map_tiles(all_slices(sliced, "print"), cluster, "bucket long, print long").distinct()
 
 
 def _read_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +142,7 @@ def _links(texts: DataFrame, lines: DataFrame, distance: int, similarity: float)
     sizes = read.groupBy("bucket").agg(F.ceil(F.sum(load)).alias("slices"))
     sliced = lookup(read, materialize(sizes.where("slices > 1"), "hot-clusters"), "bucket", "line").fillna(1, "slices")
     verify = partial(_verify, distance=distance, similarity=similarity)
-    return materialize(map_tiles(sliced, "line", verify, "line long, root long"), "line-links")
+    return connecting_links(sliced, "line", load, partial(map_tiles, work=verify, schema="line long, root long"))
 
 
 def _removals(texts: DataFrame, distance: int, similarity: float) -> DataFrame:

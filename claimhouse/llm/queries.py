@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimhouse.llm.capture_index import capture_histories
 from claimhouse.llm.decontamination import with_leaks
 from claimhouse.llm.embedding_dedup import dedup_embeddings
-from claimhouse.llm.jaccard_join import jaccard_join
+from claimhouse.llm.jaccard_join import near_duplicate_groups
 from claimhouse.llm.language import fit_language_model, identify_language
 from claimhouse.llm.licenses import label_list, scan_licenses
 from claimhouse.llm.line_dedup import dedup_lines
@@ -77,7 +77,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at a Jaccard similarity of 0.75 between five-word shingles."""
-    return jaccard_join(read_table(spark, data_dir, "documents"))
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from collections import Counter
 import pytest
 
 from claimhouse.llm import jaccard_join as module
-from claimhouse.llm.crosscheck import NEAR_DUPLICATE_DOCUMENTS
-from claimhouse.llm.jaccard_join import drop_near_duplicates, jaccard_join
-from claimhouse.llm.queries import near_duplicate_documents
+from claimhouse.llm.crosscheck import JACCARD_JOIN, NEAR_DUPLICATE_DOCUMENTS
+from claimhouse.llm.jaccard_join import drop_near_duplicates, jaccard_join, near_duplicate_groups
+from claimhouse.llm.queries import near_duplicate_documents, read_table
 from tests.llm.support import all_links, edited, least_id, on_rows_and_on_none, prose, run_duckdb, shingles
 from tests.support import frame, rows_of
 
@@ -46,6 +46,13 @@ def test_the_join_equals_trying_every_pair(spark):
     assert Counter(row[:4] for row in result) == brute_force(corpus(), 75, 5)
 
 
+@pytest.mark.parametrize("slice_texts", [1024, 16])
+def test_the_groups_alone_equal_trying_every_pair(spark, monkeypatch, slice_texts):
+    monkeypatch.setattr(module, "SLICE_TEXTS", slice_texts)
+    result = on_rows_and_on_none(spark, DOCS, corpus(), near_duplicate_groups)
+    assert Counter(row[:3] for row in result) == Counter(row[:3] for row in brute_force(corpus(), 75, 5).elements())
+
+
 def test_hot_shingles_and_sliced_buckets_change_nothing(spark, as_if_large, monkeypatch):
     for name, value in {"SLICE_TEXTS": 25, "DENSE_COLUMNS": 16, "DENSE_ONE_IN": 8}.items():
         monkeypatch.setattr(module, name, value)
@@ -78,3 +85,8 @@ def test_a_threshold_of_zero_is_refused(spark):
 def test_the_sample_matches_sql(spark, sample_archive):
     expected = sorted(run_duckdb(sample_archive, NEAR_DUPLICATE_DOCUMENTS))
     assert rows_of(near_duplicate_documents(spark, sample_archive)) == expected
+
+
+def test_the_link_counts_of_the_sample_match_sql(spark, sample_archive):
+    joined = jaccard_join(read_table(spark, sample_archive, "documents"))
+    assert rows_of(joined) == sorted(run_duckdb(sample_archive, JACCARD_JOIN))
