@@ -128,7 +128,8 @@ def with_leaks(
 
     Containment is the share of an item's distinct `width`-word shingles that the document has, ignoring case and
     punctuation. No pair below `threshold` is reported, and one that reaches it is missed with a chance of at most
-    about `miss_rate`. An item of fewer words matches only a document of just those words.
+    about `miss_rate`. An item of fewer words matches only a document of just those words. In Chinese, Japanese, Thai
+    and other scripts without spaces, each character counts as a word.
 
     Every row is returned, and the list, sorted by item, replaces a column of the same name. A text on either side
     that is null or has no words matches nothing. Repeated items count once, and one without an id is listed as null.

@@ -24,21 +24,32 @@ def _alphabet(separators: bytes) -> bytes:
 SPACE_SEPARATED = _alphabet(string.whitespace.encode())
 ALPHANUMERIC = _alphabet(bytes(code for code in range(128) if not chr(code).isalnum()))
 
-# The Latin-1 signs and the general and East Asian punctuation, and the bytes that they start with in UTF-8.
-_WIDE_PUNCTUATION = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u3003\u3008-\u301f]")
-_PUNCTUATION_LEADS = b"\xc2\xe2\xe3"
+# The Latin-1 signs and the general, East Asian and full-width punctuation, and the bytes that they start with in UTF-8.
+_WIDE_PUNCTUATION = re.compile(
+    r"[\x80-\xbf\u2000-\u206f\u3000-\u3003\u3008-\u301f\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
+)
+_PUNCTUATION_LEADS = b"\xc2\xe2\xe3\xef"
+
+# The scripts that put no space between words (Thai, Lao, Burmese, Khmer, kana and ideographs), and their first bytes.
+_UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]+")
+_UNSPACED_LEADS = b"\xe0\xe1\xe3\xe4\xe5\xe6\xe7\xe8\xe9"
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
 def fold(text: bytes) -> bytes:
-    """Remove case and punctuation outside ASCII, which an alphabet cannot see."""
+    """Remove case and punctuation outside ASCII, which an alphabet cannot see.
+
+    In a script without spaces, each character becomes a word. Otherwise a whole sentence would be one.
+    """
     if text.isascii():
         return text
     folded = text.decode(errors="replace").casefold()
     if any(lead in text for lead in _PUNCTUATION_LEADS):
         folded = _WIDE_PUNCTUATION.sub(" ", folded)
+    if any(lead in text for lead in _UNSPACED_LEADS):
+        folded = _UNSPACED.sub(lambda run: f" {' '.join(run[0])} ", folded)
     return folded.encode()
 
 

@@ -22,6 +22,10 @@ def prose(dice: random.Random, count: int, language: str = "aa") -> list[str]:
     return ["".join(dice.choices(SYLLABLES[language], k=dice.randint(2, 5))) for _ in range(count)]
 
 
+def ideographs(dice: random.Random, count: int) -> str:
+    return "".join(chr(0x4E00 + dice.randrange(3000)) for _ in range(count))
+
+
 def edited(dice: random.Random, words: Sequence[str], changes: int) -> list[str]:
     places = set(dice.sample(range(len(words)), changes))
     return [prose(dice, 1)[0] if place in places else word for place, word in enumerate(words)]

@@ -8,7 +8,7 @@ from claimhouse.llm import decontamination as module
 from claimhouse.llm.crosscheck import BENCHMARK_LEAKS
 from claimhouse.llm.decontamination import drop_contaminated, signature_bits, with_leaks
 from claimhouse.llm.queries import benchmark_leaks
-from tests.llm.support import edited, on_rows_and_on_none, prose, run_duckdb, shingles
+from tests.llm.support import edited, ideographs, on_rows_and_on_none, prose, run_duckdb, shingles
 from tests.support import frame, rows_of
 
 DOCS = "doc_id long, text string, row string, leaks string"
@@ -50,6 +50,13 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert rows_of(drop_contaminated(docs, frame(spark, ITEMS))) == rows_of(docs)
 
 
+def test_an_item_is_found_inside_a_text_without_spaces(spark):
+    dice = random.Random(4)
+    item, before, after = (ideographs(dice, count) for count in (30, 2000, 2000))
+    docs = frame(spark, "doc_id long, text string", (1, f"{before}{item[:9]}，{item[9:]}{after}"), (2, before + after))
+    assert [row.doc_id for row in drop_contaminated(docs, frame(spark, ITEMS, (0, item))).collect()] == [2]
+
+
 def test_signatures_grow_with_the_document_and_shrink_with_the_item():
     assert signature_bits(200, 2**12, 1e-6) < signature_bits(200, 2**16, 1e-6) < 16 < signature_bits(3, 2**16, 1e-6)
 

@@ -36,6 +36,11 @@ def test_folding_removes_wide_punctuation_and_case_and_survives_broken_utf8():
     assert fold(b"a\xff\nb").count(b"\n") == 1
 
 
+def test_each_character_of_a_script_without_spaces_is_a_word():
+    words = split_words(fold("用Spark读，カナ！ไทย 한국어".encode()), ALPHANUMERIC)
+    assert b" ".join(words).decode() == "用 spark 读 カ ナ ไ ท ย 한국어"
+
+
 def plain_levenshtein(one: str, other: str) -> int:
     row = list(range(len(other) + 1))
     for character in one:

@@ -7,7 +7,7 @@ from claimhouse.llm.edit_distance import levenshtein
 from claimhouse.llm.line_dedup import ALPHABET, dedup_lines, normalize_line
 from claimhouse.llm.simhash import simhashes
 from claimhouse.llm.words import word_hashes
-from tests.llm.support import all_links, edited, on_rows_and_on_none, prose
+from tests.llm.support import all_links, edited, ideographs, on_rows_and_on_none, prose
 from tests.support import frame
 
 DOCS = "doc_id long, text string, lines string, lines_removed string"
@@ -54,6 +54,7 @@ def test_odd_rows(spark):
     dice = random.Random(1)
     long = prose(dice, 5000)
     many = "\n".join(["again"] * 50_000)
+    unspaced = ideographs(dice, 1000)
     cases = [
         (None, "Été: page 3 of 10\nnameless", "nameless", 1),
         (1, "été page 7 of 12\n\n---\nfirst\nFIRST!\r\n", "été page 7 of 12\n\n---\nfirst\n", 1),
@@ -66,6 +67,8 @@ def test_odd_rows(spark):
         (7, " ".join(long), " ".join(long), 0),
         (8, " ".join(edited(dice, long, 1)) + "\nend", "end", 1),
         (9, many, "again", 49_999),
+        (10, unspaced, unspaced, 0),
+        (11, unspaced[:400] + unspaced[401:], "", 1),
     ]
     rows = [(*case[:2], "kept", "replaced") for case in cases]
     result = on_rows_and_on_none(spark, DOCS, rows, lambda docs: dedup_lines(docs).where("NOT text <=> 'filtered'"))
