@@ -2,11 +2,34 @@
 
 from __future__ import annotations
 
-from itertools import product
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise, product
+
+import numpy as np
+
+from claimhouse.llm.arrays import Lists, bounds_of, ranges, run_bounds
 
 # After a mismatch, the numbers of words to skip on each side in search of agreement, the fewest first.
 _SKIPS = sorted(product(range(5), repeat=2), key=lambda skip: (max(skip), -min(skip)))[1:]
 
+# A block of a line leaves one bit of 64 for the carry. Characters fall into classes, and one more class pads lines.
+_BLOCK, _CLASSES = 63, 48
+_RARE = _CLASSES - 1
+_WHOLE_BLOCK = np.uint64((1 << _BLOCK) - 1)
+
+# Pairs are screened in batches of this size. With fewer than so many for each block, one by one is faster.
+_BATCH_CHARACTERS, _LEAST_PAIRS_PER_BLOCK = 1 << 21, 8
+
+
+def code_points(texts: Sequence[str]) -> Lists:
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    return Lists(np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32), bounds_of(sizes))
+
+
+def allowed_edits(length: np.ndarray | int, similarity: float) -> np.ndarray:
+    """The most edits between two similar lines, of which the longer has this length."""
+    return np.int64((1 - similarity) * length + 1e-9)
+
 
 def levenshtein(one: str, other: str) -> int:
     """The least number of insertions, deletions and substitutions, by bit vectors (Myers, 1999)."""
@@ -42,7 +65,97 @@ def _upper_bound(one: list[str], other: list[str]) -> int:
 
 def are_similar(one: str, other: str, similarity: float) -> bool:
     """Whether one minus the edit distance over the greater length is `similarity` or more."""
-    allowed = int((1 - similarity) * max(len(one), len(other)) + 1e-9)
+    allowed = int(allowed_edits(max(len(one), len(other)), similarity))
     if abs(len(one) - len(other)) > allowed:
         return False
     return _upper_bound(one.split(" "), other.split(" ")) <= allowed or levenshtein(one, other) <= allowed
+
+
+class Screen:
+    """Decides most of many pairs of lines at once, as `are_similar` would. No line may be empty.
+
+    It goes by character counts, then common subsequences (Crochemore et al., 2001), then edit distances. The rare
+    characters share one class. That can only hide edits, and only if both lines have some.
+    """
+
+    def __init__(self, texts: Sequence[str], similarity: float):
+        lines = code_points(texts)
+        frequencies = np.bincount(lines.values, minlength=_RARE)
+        class_of = np.full(len(frequencies), _RARE, np.uint8)
+        class_of[np.argsort(-frequencies)[:_RARE]] = np.arange(_RARE)
+        self.lines, self.similarity = Lists(class_of[lines.values], lines.bounds), similarity
+        self.blocks = -(-lines.sizes // _BLOCK)
+        self.first_block = bounds_of(self.blocks)
+        skipped = _BLOCK * ranges(0, self.blocks)
+        starts, left = np.repeat(lines.starts, self.blocks) + skipped, np.repeat(lines.sizes, self.blocks) - skipped
+        # Where each block has each class. The last row stays empty, and stands for the blocks past a line's end.
+        self.places = np.zeros((len(starts) + 1, _CLASSES + 1), np.uint64)
+        for place in range(_BLOCK):
+            reached = np.flatnonzero(left > place)
+            self.places[reached, self.lines.values[starts[reached] + place]] |= np.uint64(1 << place)
+        self.counts = np.add.reduceat(np.bitwise_count(self.places), self.first_block[:-1], dtype=np.int32)
+
+    def _cells(self, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By place and pair: where a block's table has the character's class, and whether the line is that long."""
+        places = np.arange(self.lines.sizes[other].max())
+        inside = places < self.lines.sizes[other, None]
+        classes = self.lines.values.take(self.lines.starts[other, None] + places, mode="clip")
+        classes[~inside] = _CLASSES
+        return np.ascontiguousarray(classes.T) + np.arange(len(other)) * (_CLASSES + 1), inside.T
+
+    def _bands(self, one: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray, slice]]:
+        """For each block: its table, its length in each line, and the places that lie within `reach` of it."""
+        for block in range(self.blocks[one].max()):
+            lengths = np.clip(self.lines.sizes[one] - block * _BLOCK, 0, _BLOCK).astype(np.uint64)
+            table = self.places[np.where(lengths, self.first_block[one] + block, -1)].ravel()
+            yield table, lengths, slice(max(block * _BLOCK - reach, 0), (block + 1) * _BLOCK + reach)
+
+    def _unmatched(self, one: np.ndarray, other: np.ndarray, reach: int) -> np.ndarray:
+        """The characters of the longer line outside the longest common subsequence. Each takes an edit."""
+        cells, _ = self._cells(other)
+        carries, common = np.zeros(cells.shape, np.uint64), np.zeros(len(one), np.int64)
+        for table, _, band in self._bands(one, reach):
+            unmatched = np.full(len(one), _WHOLE_BLOCK)
+            for cell, carry in zip(cells[band], carries[band]):
+                matched = table[cell] & unmatched
+                total = unmatched + matched + carry
+                np.right_shift(total, _BLOCK, out=carry)
+                unmatched = total & _WHOLE_BLOCK | unmatched ^ matched
+            common += _BLOCK - np.bitwise_count(unmatched)
+        return np.maximum(self.lines.sizes[one], self.lines.sizes[other]) - common
+
+    def _edits(self, one: np.ndarray, other: np.ndarray, reach: int) -> np.ndarray:
+        """`levenshtein` between classes where it is at most `reach`, and otherwise some greater number."""
+        cells, inside = self._cells(other)
+        gained, lost = np.ones(cells.shape, np.uint64), np.zeros(cells.shape, np.uint64)
+        for table, lengths, band in self._bands(one, reach):
+            rises, falls = np.full(len(one), _WHOLE_BLOCK), np.zeros(len(one), np.uint64)
+            for cell, gain, loss in zip(cells[band], gained[band], lost[band]):
+                equal = table[cell] | falls | loss
+                level = (((equal & rises) + rises) ^ rises) | equal
+                gains, losses = (falls | ~(level | rises)) << 1 | gain, (rises & level) << 1 | loss
+                rises, falls = losses | ~(level | gains), gains & level
+                np.bitwise_and(gains >> lengths, 1, out=gain)
+                np.bitwise_and(losses >> lengths, 1, out=loss)
+        return self.lines.sizes[one] + (gained - lost).view(np.int64).sum(axis=0, where=inside)
+
+    def _within(self, one: np.ndarray, other: np.ndarray, measure: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each pair stays within its allowed edits as far as is known, and whether it was measured."""
+        longer = np.maximum(self.lines.sizes[one], self.lines.sizes[other])
+        allowed, measured = allowed_edits(longer, self.similarity), np.zeros(len(one), bool)
+        passed = longer - np.minimum(self.counts[one], self.counts[other]).sum(axis=1) <= allowed
+        order = np.flatnonzero(passed)[np.argsort(longer[passed])]
+        batches = run_bounds(np.frexp(longer[order])[1], np.cumsum(longer[order]) // _BATCH_CHARACTERS)
+        for start, end in pairwise(batches.tolist()):
+            pairs = order[start:end]
+            if len(pairs) >= _LEAST_PAIRS_PER_BLOCK * self.blocks[one[pairs]].max():
+                passed[pairs] = measure(one[pairs], other[pairs], allowed[pairs[-1]]) <= allowed[pairs]
+                measured[pairs] = True
+        return passed, measured
+
+    def passes(self, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each pair of line numbers may be similar, and whether it surely is."""
+        passed, sure = self._within(one, other, self._unmatched)[0], np.zeros(len(one), bool)
+        left = np.flatnonzero(passed)
+        passed[left], sure[left] = self._within(one[left], other[left], self._edits)
+        return passed, passed & sure & ((self.counts[one, _RARE] == 0) | (self.counts[other, _RARE] == 0))

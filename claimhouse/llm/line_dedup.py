@@ -1,8 +1,8 @@
 """Removing lines that repeat across a corpus, word for word or nearly so.
 
 1. Normalise and fingerprint every line. From here on, lines travel as two numbers.
-2. Join the distinct SimHash fingerprints on pigeonhole blocks, to find clusters of close ones.
-3. Fetch the text of only those lines, and link the close ones whose edit similarity is high enough.
+2. Find clusters of lines that share one of their `line_keys` or, if asked, have close SimHash fingerprints.
+3. Fetch the text of only those lines, and link those of a cluster whose edit similarity is high enough.
 4. Keep the first occurrence in each connected group, and cut the others out of their documents.
 """
 
@@ -10,26 +10,36 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimhouse.llm.arrays import Lists, least_connected, mix, ranges
-from claimhouse.llm.batches import all_slices, as_bytes, column, map_tiles, text_chunks
+from claimhouse.llm.arrays import Lists, least_connected, mix, ranges, run_bounds
+from claimhouse.llm.batches import all_slices, as_bytes, column, map_groups, map_tiles, pack, text_chunks, unpack
 from claimhouse.llm.components import components
 from claimhouse.llm.crowds import connecting_links
-from claimhouse.llm.edit_distance import are_similar
+from claimhouse.llm.edit_distance import Screen, are_similar, code_points
+from claimhouse.llm.line_keys import line_keys
 from claimhouse.llm.simhash import ALL_BITS, close_pairs, pigeonholes, simhashes
 from claimhouse.llm.words import ALPHANUMERIC, fold, sequence_hashes, split_words, word_hashes
 from claimhouse.operators.joins import lookup
-from claimhouse.session import materialize
+from claimhouse.session import materialize, shuffle_partitions
 
 # Every digit reads as 0, so that dates and counters do not tell boilerplate apart.
 ALPHABET = ALPHANUMERIC.translate(bytes.maketrans(b"123456789", b"0" * 9))
 
+# A posting is one number: some bits of a key, then this many of a line's hash. Other bits of the key pick its shard.
+# Keys or lines that agree in these bits by chance only cost a comparison.
+PRINT_BITS = 36
+PRINT_MASK = (1 << PRINT_BITS) - 1
+
+# There is a shard of postings for so many lines, and a task sends its postings off once it holds so many.
+SHARD_LINES = 2048
+HELD_POSTINGS = 1 << 20
+
 # A slice of a block's bucket holds about this many fingerprints, by an estimate from this share of them.
 SLICE_PRINTS = 1 << 21
 ESTIMATE_SHARE = 0.01
@@ -38,13 +48,16 @@ ESTIMATE_SHARE = 0.01
 SLICE_LINES = 4096
 SLICE_BYTES = 1 << 23
 
+# About this many pairs of lines are screened at a time.
+HELD_PAIRS = 1 << 18
+
 
 def normalize_line(line: bytes) -> bytes:
     """A line as it is compared: without case and punctuation, its words one space apart and its digits 0."""
     return b" ".join(split_words(fold(line), ALPHABET))
 
 
-def _fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fingerprint(batches: Iterable[pa.RecordBatch], by_simhash: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_chunks(batch["text"]):
             lines = [fold(text).split(b"\n") for text in texts]
@@ -53,17 +66,61 @@ def _fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             worded = np.flatnonzero(words.sizes)
             words = Lists(words.values, np.append(words.starts[worded], len(words.values)))
             owners = np.repeat(np.arange(rows.start, rows.stop), counts)[worded]
+            hashes = sequence_hashes(words)
             yield pa.record_batch(
                 {
                     "id": batch["id"].take(owners),
                     "document": batch["document"].take(owners),
                     "line_no": ranges(0, counts)[worded].astype(np.int32),
-                    "line": sequence_hashes(words).view(np.int64),
-                    "print": simhashes(words).view(np.int64),
+                    "line": hashes.view(np.int64),
+                    "print": (simhashes(words) if by_simhash else hashes & PRINT_MASK).view(np.int64),
                 }
             )
 
 
+def _by_shard(held: list[tuple[np.ndarray, np.ndarray]], shards: int) -> pa.RecordBatch:
+    keys, prints = map(np.concatenate, zip(*held))
+    shard = ((keys & PRINT_MASK) % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    postings = Lists((keys >> PRINT_BITS << PRINT_BITS | prints)[order], run_bounds(shard[order]))
+    return pa.record_batch({"shard": shard[order[postings.starts]].astype(np.int64), "postings": pack(postings)})
+
+
+def _post(batches: Iterable[pa.RecordBatch], similarity: float, shards: int) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        for _, texts in text_chunks(batch["text"]):
+            if lines := list({normalize_line(line) for text in texts for line in text.split(b"\n")} - {b""}):
+                rows, keys = line_keys(code_points([line.decode() for line in lines]), similarity)
+                held.append((keys, sequence_hashes(word_hashes(lines, ALPHABET))[rows] & PRINT_MASK))
+            if sum(len(keys) for keys, _ in held) >= HELD_POSTINGS:
+                yield _by_shard(held, shards)
+                held = []
+    if held:
+        yield _by_shard(held, shards)
+
+
+def _share_keys(table: pa.Table, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Name the lines that share a key after their least fingerprint, so that near copies get few clusters."""
+    for start, end in pairwise(bounds.tolist()):
+        postings = np.sort(unpack(table["postings"][start:end]).values)
+        postings = postings[run_bounds(postings)[:-1]]
+        holders = Lists(postings & PRINT_MASK, run_bounds(postings >> PRINT_BITS))
+        shared = holders.take(np.flatnonzero(holders.sizes > 1))
+        names = shared.values[shared.starts]
+        yield pa.record_batch({"bucket": names[shared.owners()], "print": shared.values})
+
+
+def _key_clusters(texts: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The fingerprints of the lines that share a key or a fingerprint, each with its clusters as `bucket`."""
+    spark = texts.sparkSession
+    shards = max(lines.count() // SHARD_LINES, 8 * shuffle_partitions(spark))
+    post = partial(_post, similarity=similarity, shards=shards)
+    postings = texts.select("text").mapInArrow(post, "shard long, postings binary").repartition("shard")
+    ambiguous = lines.groupBy("print").count().where("count > 1").select(F.col("print").alias("bucket"), "print")
+    return map_groups(postings, ["shard"], _share_keys, "bucket long, print long").union(ambiguous)
+
+
 def _cluster(table: pa.Table, bounds: np.ndarray, distance: int) -> Iterator[pa.RecordBatch]:
     """Name each cluster of close fingerprints after its members, so that blocks that find the same one agree."""
     prints = column(table, "print").view(np.uint64)
@@ -96,47 +153,80 @@ def _clusters(lines: DataFrame, distance: int) -> DataFrame:
     sizes = picked.groupBy("bucket").agg(F.ceil(F.count("*") / (ESTIMATE_SHARE * SLICE_PRINTS)).alias("slices"))
     sliced = lookup(prints, materialize(sizes.where("slices > 1"), "hot-blocks"), "bucket", "print").fillna(1, "slices")
     cluster = partial(_cluster, distance=distance)
-    return map_tiles(all_slices(sliced, "print"), cluster, "bucket long, print long").distinct()
+    return map_tiles(all_slices(sliced, "print"), cluster, "bucket long, print long")
 
 
 def _read_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"bucket": pa.int64(), "print": pa.int64(), "line": pa.int64(), "text": pa.string()})
     for batch in batches:
         for rows, texts in text_chunks(batch["text"]):
-            found = []
-            for text, wanted in zip(texts, batch["wanted"][rows].to_pylist()):
+            wanted, found = batch["wanted"][rows].flatten(), []
+            numbers = iter(wanted.field("line_no").to_pylist())
+            for text, count in zip(texts, batch["wanted"][rows].value_lengths().to_pylist()):
                 lines = text.split(b"\n")
-                found += [each | {"text": normalize_line(lines[each["line_no"]])} for each in wanted]
-            yield pa.RecordBatch.from_pylist(found, schema)
+                found += [normalize_line(lines[number]) for number in islice(numbers, count)]
+            known = {name: wanted.field(name) for name in ("buckets", "print", "line")}
+            yield pa.record_batch(known | {"text": pa.array(found, pa.string())})
 
 
-def _verify(table: pa.Table, bounds: np.ndarray, distance: int, similarity: float) -> Iterator[pa.RecordBatch]:
-    """A spanning forest of each tile's links. Lines that are already connected are not compared."""
-    prints, lines, sides = column(table, "print").view(np.uint64), column(table, "line"), column(table, "side")
-    texts, trees = table["text"].to_pylist(), lines.copy()
-    for start, end in pairwise(bounds.tolist()):
-        for row in range(start + 1, end):
-            earlier, so_far = slice(start, row), trees[start : row + 1]
-            is_close = np.bitwise_count(prints[earlier] ^ prints[row]) <= distance
-            untried = start + np.flatnonzero(is_close & (sides[earlier] == -sides[row]))
-            while len(untried):
-                other, untried = untried[0], untried[1:]
-                if are_similar(texts[row], texts[other], similarity):
-                    kept, merged = sorted((trees[row], trees[other]))
-                    so_far[so_far == merged] = kept
-                    untried = untried[trees[untried] != kept]
-    yield pa.record_batch({"line": lines[trees != lines], "root": trees[trees != lines]})
-
-
-def _links(texts: DataFrame, lines: DataFrame, distance: int, similarity: float) -> DataFrame:
+def _unconnected(bounds: np.ndarray, sides: np.ndarray, trees: np.ndarray) -> Iterator[np.ndarray]:
+    """The pairs of rows that meet in a tile and lie in different `trees`, which the caller merges as they come.
+
+    The first lots are small, because they mostly connect near copies before their other pairs come up.
+    """
+    rows, ends = np.arange(len(sides)), np.repeat(bounds[1:], np.diff(bounds))
+    held, count, last = [], 0, np.diff(bounds).max() - 1
+    for shift in range(1, last + 1):
+        rows = rows[rows + shift < ends[rows]]
+        one = rows[(trees[rows] != trees[shift:][rows]) & (sides[rows] == -sides[shift:][rows])]
+        held.append(np.stack([one, one + shift]))
+        count += len(one)
+        if count >= HELD_PAIRS or shift in (1, 3, 16, last):
+            yield np.hstack(held)
+            held, count = [], 0
+
+
+def _root(merged: dict[int, int], tree: int) -> int:
+    while tree in merged:
+        merged[tree] = merged.get(merged[tree], merged[tree])
+        tree = merged[tree]
+    return tree
+
+
+def _verify(table: pa.Table, bounds: np.ndarray, distance: int | None, similarity: float) -> Iterator[pa.RecordBatch]:
+    """A spanning forest of the tiles' links. Lines that are already connected are not compared."""
+    lines, firsts, line_of = np.unique(column(table, "line"), return_index=True, return_inverse=True)
+    prints, texts = column(table, "print").view(np.uint64)[firsts], table["text"].take(firsts).to_pylist()
+    screen, roots, trees = Screen(texts, similarity), np.arange(len(lines)), line_of.copy()
+    for rows in _unconnected(bounds, column(table, "side"), trees):
+        lower, upper = np.sort(line_of[rows], axis=0)
+        pairs = np.stack(np.divmod(np.unique(lower * len(lines) + upper), len(lines)))
+        if distance is not None:
+            pairs = pairs[:, np.bitwise_count(prints[pairs[0]] ^ prints[pairs[1]]) <= distance]
+        passed, sure = screen.passes(*pairs)
+        pairs, merged = pairs[:, passed], {}
+        for is_sure, one, other, *ends in zip(sure[passed].tolist(), *pairs.tolist(), *roots[pairs].tolist()):
+            kept, lost = sorted(_root(merged, end) for end in ends)
+            if kept != lost and (is_sure or are_similar(texts[one], texts[other], similarity)):
+                merged[lost] = kept
+        if merged:
+            roots = least_connected(len(lines), *np.array(list(merged.items())).T)[roots]
+            trees[:] = roots[line_of]
+    linked = lines[roots] != lines
+    yield pa.record_batch({"line": lines[linked], "root": lines[roots][linked]})
+
+
+def _links(texts: DataFrame, lines: DataFrame, distance: int | None, similarity: float) -> DataFrame:
     """Stored edges that connect the distinct lines as all their links would."""
-    suspects = lines.join(materialize(_clusters(lines, distance), "clusters"), "print")
+    clusters = _key_clusters(texts, lines, similarity) if distance is None else _clusters(lines, distance)
+    clusters = materialize(clusters.groupBy("print").agg(F.collect_set("bucket").alias("buckets")), "clusters")
+    suspects = lines.join(clusters.hint("shuffle_hash"), "print")
     wanted = suspects.groupBy("first.document").agg(
-        F.collect_list(F.struct("bucket", "print", "line", "first.line_no")).alias("wanted")
+        F.collect_list(F.struct("buckets", "print", "line", "first.line_no")).alias("wanted")
     )
     holders = texts.select("document", "text").join(wanted.hint("shuffle_hash"), "document")
-    read = holders.mapInArrow(_read_lines, "bucket long, print long, line long, text string")
+    read = holders.mapInArrow(_read_lines, "buckets array<long>, print long, line long, text string")
     read = materialize(read.distinct(), "suspect-lines")
+    read = read.select(F.explode("buckets").alias("bucket"), "print", "line", "text")
 
     load = F.greatest(F.lit(1 / SLICE_LINES), F.octet_length("text") / SLICE_BYTES)
     sizes = read.groupBy("bucket").agg(F.ceil(F.sum(load)).alias("slices"))
@@ -145,10 +235,11 @@ def _links(texts: DataFrame, lines: DataFrame, distance: int, similarity: float)
     return connecting_links(sliced, "line", load, partial(map_tiles, work=verify, schema="line long, root long"))
 
 
-def _removals(texts: DataFrame, distance: int, similarity: float) -> DataFrame:
+def _removals(texts: DataFrame, distance: int | None, similarity: float) -> DataFrame:
     """For each document that loses lines, their numbers."""
     schema = f"id {texts.schema['id'].dataType.simpleString()}, document long, line_no int, line long, print long"
-    occurrences = materialize(texts.mapInArrow(_fingerprint, schema), "line-occurrences")
+    fingerprint = partial(_fingerprint, by_simhash=distance is not None)
+    occurrences = materialize(texts.mapInArrow(fingerprint, schema), "line-occurrences")
     place = F.struct(F.isnull("id").alias("nameless"), "id", "document", "line_no")
     lines = occurrences.groupBy("line", "print").agg(F.min(place).alias("first"), (F.count("*") > 1).alias("repeats"))
     lines = materialize(lines, "lines")
@@ -174,21 +265,28 @@ def _without_lines(text: Column, numbers: Column) -> Column:
 
 
 def dedup_lines(
-    docs: DataFrame, distance: int = 3, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    distance: int | None = None,
+    similarity: float = 0.8,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Keep one occurrence of every group of like lines: the one with the least id, then the least line number.
 
-    Lines end at a line feed and are compared as `normalize_line` leaves them. Two are linked if their SimHash
-    fingerprints differ in at most `distance` of 64 bits and their edit similarity is `similarity` or more. A group
-    is all that links connect. One changed word moves a short line's fingerprint further than a long line's, so raise
-    `distance` to catch more of the short ones.
+    Lines end at a line feed and are compared as `normalize_line` leaves them. Two are linked if their `line_keys`
+    bring them together and their edit similarity is `similarity` or more. A group is all that links connect. From 0.8
+    up, similar lines of up to 14 characters always share a key, and longer ones nearly always do if words were
+    changed, added or dropped. Edits that are strewn over most of a line's words can leave it no key in common.
+
+    A `distance` asks for a cheaper search instead, which compares only lines whose SimHash fingerprints differ in at
+    most that many of 64 bits. It misses most short lines with a changed word.
 
     Returns every row with its text rewritten and `lines_removed`, which replaces a column of that name. Lines
     without words always stay, a null text stays null, and a text that loses every line becomes empty. Null ids come
     last. Rows equal in id and text are one document and get the same result; different texts under one id are
     ordered by their hashes. Lines and texts of any length are read whole, and told apart by 64-bit hashes.
     """
-    if not 1 <= distance < 32 or not 0 <= similarity <= 1:
+    if (distance is not None and not 1 <= distance < 32) or not 0 <= similarity <= 1:
         raise ValueError("The distance must lie between 1 and 31 bits, and the similarity between 0 and 1.")
     document = F.xxhash64(id_col, as_bytes(text_col)).alias("document")
     texts = docs.select(F.col(id_col).alias("id"), document, as_bytes(text_col).alias("text"))

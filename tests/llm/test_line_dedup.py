@@ -2,8 +2,11 @@ import random
 from collections import Counter
 from itertools import compress
 
+import numpy as np
+import pytest
+
 from claimhouse.llm import line_dedup as module
-from claimhouse.llm.edit_distance import levenshtein
+from claimhouse.llm.edit_distance import Screen, levenshtein
 from claimhouse.llm.line_dedup import ALPHABET, dedup_lines, normalize_line
 from claimhouse.llm.simhash import simhashes
 from claimhouse.llm.words import word_hashes
@@ -50,6 +53,35 @@ def test_sliced_blocks_and_clusters_equal_trying_every_pair(spark, as_if_large,
     assert brute_force(texts, 5, 0) != expected != brute_force(texts, 5, 1)
 
 
+@pytest.mark.parametrize("slice_lines", [4096, 2])
+def test_edited_lines_of_any_length_are_found_as_by_edit_similarity_alone(spark, monkeypatch, slice_lines):
+    monkeypatch.setattr(module, "SLICE_LINES", slice_lines)
+    dice = random.Random(7)
+    # The lines and their damaged copies are made up for the test.
+    lines = ["login", "logon", "contact us", "contract us", "read more now", "read more nowish"]
+    for count in (3, 8, 12, 16, 25, 50, 120) * 2:
+        words = prose(dice, count)
+        copies = words, edited(dice, words, 1 + count // 12), words[1:], dice.sample(words, count)
+        lines += map(" ".join, copies)
+    dice.shuffle(lines)
+    texts = ["\n".join(lines[start::20]) for start in range(20)]
+    docs = frame(spark, "doc_id long, text string", *enumerate(texts))
+    assert [row.text for row in dedup_lines(docs).orderBy("doc_id").collect()] == brute_force(texts, 64, 0.8)
+
+
+def test_the_screen_passes_every_similar_pair_and_is_sure_of_no_other():
+    dice = random.Random(3)
+    bases = [prose(dice, count) for count in (4, 9, 20, 60)]
+    lines = [" ".join(edited(dice, base, dice.randrange(len(base) // 2))[dice.randrange(3) :]) for base in bases * 20]
+    lines += [ideographs(dice, 30) for _ in range(30)]
+    one, other = np.triu_indices(len(lines), 1)
+    pairs = [(lines[i], lines[j]) for i, j in zip(one, other)]
+    similar = np.array([5 * levenshtein(*pair) <= max(map(len, pair)) for pair in pairs])
+    passed, sure = Screen(lines, 0.8).passes(one, other)
+    assert passed[similar].all() and similar[sure].all() and sure.any()
+    assert passed[other < 80].sum() < 2 * similar.sum()
+
+
 def test_odd_rows(spark):
     dice = random.Random(1)
     long = prose(dice, 5000)
