@@ -70,5 +70,17 @@ def test_the_filtering_stages_keep_the_columns_and_recount_characters(runs):
     assert "INGLY!" not in runs[0]["line_dedup"]["text"][2].as_py()
 
 
+def test_a_copy_with_a_changed_word_in_several_lines_leaves_only_its_own_text(spark, tmp_path):
+    dice = random.Random(1)
+    # The original and its damaged copy are made up for the test.
+    lines, own = [prose(dice, count) for count in (12, 16, 20, 25, 30, 50) * 3], " ".join(prose(dice, 20))
+    original = "\n".join(map(" ".join, lines))
+    copy = "\n".join(" ".join(edited(dice, line, number % 2)) for number, line in enumerate(lines))
+    folder = write_corpus(tmp_path, {1: original, 2: copy, 3: f"{copy}\n{own}"}, "")
+    docs = corpus_pipeline.remove_repeated_lines(spark, read_table(spark, folder, "documents"), folder)
+    kept = corpus_pipeline.remove_near_duplicates(spark, materialize(docs, "lines"), folder)
+    assert {row.doc_id: row.text for row in kept.collect()} == {1: original, 3: own}
+
+
 def test_an_empty_corpus_gives_an_empty_mix(runs):
     assert runs[1].num_rows == 0 and runs[1].schema.names == runs[0]["source_mixing"].schema.names
