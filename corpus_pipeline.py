@@ -14,6 +14,7 @@ from claimhouse.llm.jaccard_join import drop_near_duplicates
 from claimhouse.llm.language import fit_language_model, identify_language
 from claimhouse.llm.line_dedup import dedup_lines
 from claimhouse.llm.mixing import mix_sources, repeat_copies, word_count
+from claimhouse.llm.passages import with_passages
 from claimhouse.llm.queries import SOURCE_WEIGHTS, read_table
 from claimhouse.session import materialize
 
@@ -49,8 +50,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Texts without words stay, as all do without a benchmark."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain a benchmark item, or a passage of one whose other lines may have been cut.
+
+    Texts without words stay, as all do without a benchmark.
+    """
+    return drop_contaminated(docs, with_passages(read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_to_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
