@@ -17,8 +17,29 @@ from pyspark.sql import functions as F
 
 from claimhouse.session import materialize_measured, scratch_folder
 
-# A quoted value of eight or more characters that is assigned to something, or any long run of key characters.
-CANDIDATE = r"""(?<=["'])(?:(?<=[=:].)|(?<=[=:] .))[^\s"']{8,}+(?=["'])|(?<![\w+/-])[\w+/-]{16,}+={0,2}"""
+# How the name of a credential ends, and the most characters that may stand between it and an unquoted value.
+CREDENTIAL_NAMES = "auth authorization credential credentials key pass passphrase passwd password pwd secret token"
+WIDEST_ASSIGNMENT = 32
+
+# A match is the value alone, and a look-behind has one width, so there is one for each name and each distance.
+_NAMED = "(?i:" + "|".join(f"(?<={name})" for name in CREDENTIAL_NAMES.split()) + ")"
+_ASSIGNED = "|".join(
+    rf"""(?<=(?=["']?[ \t]*+[=:]){_NAMED}["'=: \t]{{{width}}})""" for width in range(1, WIDEST_ASSIGNMENT + 1)
+)
+_AFTER_CREDENTIAL = rf"(?:(?<=[=:])|(?<=[=: \t][ \t]))(?:{_ASSIGNED})|(?<=(?i:bearer)[ \t])"
+
+CANDIDATE = "|".join(
+    [
+        # A quoted value of eight or more characters that is assigned to something.
+        r"""(?<=["'])(?:(?<=[=:].)|(?<=[=:] .))[^\s"']{8,}+(?=["'])""",
+        # An unquoted one after a credential's name, up to a space or the next setting.
+        rf"""(?<=[=: \t])(?=[^\s"'=]\S{{7}})(?:{_AFTER_CREDENTIAL})(?:(?![&;,]\w++=|[,;](?!\S))[^\s"']){{8,}}+""",
+        # The password in a URL.
+        r"""(?<=:)(?<!mailto:)[^\s"'/:]+(?=@[\w\[])""",
+        # Any long run of key characters.
+        r"(?<![\w+/-])[\w+/-]{16,}+={0,2}",
+    ]
+)
 
 CONTEXT_CHARACTERS = 40
 

@@ -8,7 +8,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from claimhouse.llm.secret_scan import CANDIDATE, common_words, fit_secret_forest, scan_secrets, score_findings
+from claimhouse.llm.secret_scan import (
+    CANDIDATE,
+    common_words,
+    find_candidates,
+    fit_secret_forest,
+    scan_secrets,
+    score_findings,
+)
 from tests.llm.support import on_rows_and_on_none
 from tests.support import frame, plan_of
 
@@ -75,6 +82,18 @@ def test_a_scan_reports_every_candidate_at_its_place(spark, forest):
     assert all(len(row.preview) <= 7 for row in found)
 
 
+def test_short_and_punctuated_passwords_are_candidates_without_quotes(spark):
+    # The settings and passwords are made up for the test.
+    settings = ["clientSecret={}", "Authorization: Bearer {}", "DB_PASSWORD = {}\nPORT=1", "password:    {} # old"]
+    settings += ["postgres://app:{}@db/main", "/login?token={}&page=2", 'api_key = "{}"', "password: '{}'"]
+    values = ["q7Lm2xW9aZ!7", "p@ss.w0r", "0f3a" * 10, "q7Lm2xW9aZq7Lm2xW9aZ#1", "a!" * 20_000]
+    planted = [(setting.format(value), value) for setting in settings for value in values]
+    texts = [text for text, _ in planted] + ["the password something", "note: something", "pwd=short", "mailto:a@b.c"]
+    found = find_candidates(frame(spark, "doc_id long, text string", *enumerate(texts)), F.lit("")).collect()
+    expected = [(number, text.index(value), value) for number, (text, value) in enumerate(planted)]
+    assert sorted((row.id, row.start, row.value) for row in found) == expected
+
+
 @pytest.mark.parametrize("labelled, score", [([], 1.0), ([("a", "", "", "", False)], 0.0)])
 def test_a_forest_from_no_findings_or_one_class(spark, labelled, score):
     fitted = fit_secret_forest(frame(spark, FINDINGS, *labelled), trees=2)
