@@ -47,9 +47,14 @@ WITH texts AS (
         '[\p{Thai}\p{Lao}\p{Myanmar}\p{Khmer}\p{Hiragana}\p{Katakana}\p{Han}]', ' \0 ', 'g'
     ), '[\pL\pM\pN]+') AS words
     FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM words WHERE side = 'item' AND len(words) > 0
 ), shingles AS (
-    SELECT DISTINCT side, id, array_to_string(words[place:place + 4], ' ') AS shingle
-    FROM (SELECT *, unnest(range(1, greatest(len(words) - 3, 2))) AS place FROM words WHERE len(words) > 0)
+    SELECT DISTINCT side, id, array_to_string(words[place:place + width - 1], ' ') AS shingle
+    FROM (
+        SELECT *, unnest(range(1, len(words) - width + 2)) AS place
+        FROM words, widths WHERE side = 'document' OR width = least(len(words), 5)
+    )
 ), items AS (
     SELECT id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE side = 'item'
 ), leaks AS (

@@ -4,6 +4,7 @@ An item that lies wholly inside a long document still has a tiny Jaccard similar
 partitioned by size, and each pair of partitions gets signatures just long enough for the least similarity that the
 containment threshold allows there (Zhu et al., "LSH Ensemble", 2016). A signature holds the least shingle hash in each
 of its bins (Li, Owen and Zhang, "One permutation hashing", 2012). A pair that agrees in a bin is verified exactly.
+An item too short for one shingle is looked up among all the document's runs of as many words.
 
 The benchmark goes to the documents in blocks of bounded size, so the corpus is never shuffled.
 """
@@ -28,8 +29,8 @@ from claimhouse.session import materialize
 BLOCK_BYTES = 1 << 24
 
 
-def _sets(texts: list[bytes], width: int) -> Lists:
-    return shingle_sets(word_hashes([fold(text) for text in texts], ALPHANUMERIC), width)
+def _words(texts: list[bytes]) -> Lists:
+    return word_hashes([fold(text) for text in texts], ALPHANUMERIC)
 
 
 def _partitions(sets: Lists) -> dict[int, np.ndarray]:
@@ -94,18 +95,39 @@ class _Ensemble:
         return doc[leaked], item[leaked], containment[leaked]
 
 
+class _Phrases:
+    """The items of a block that have exactly `width` words."""
+
+    def __init__(self, words: Lists, width: int):
+        self.width, self.items = width, np.flatnonzero(words.sizes == width)
+        self.index = HashIndex(shingle_sets(words.take(self.items), width).values)
+
+    def search(self, words: Lists) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The document, item and containment of each pair in which the document has the item word for word."""
+        runs = shingle_sets(words, self.width)
+        in_docs, in_items = self.index.find(runs.values)
+        return runs.owner_at(in_docs), self.items[in_items], np.ones(len(in_docs))
+
+
 def _leaks_of_block(text: Column, block: DataFrame, threshold: float, width: int, miss_rate: float) -> Column:
     items = block.toArrow()
-    sets = _sets(items["text"].to_pylist(), width)
-    shared = block.sparkSession.sparkContext.broadcast((items["item_id"].combine_chunks(), sets.values, sets.bounds))
+    item_words = _words(items["text"].to_pylist())
+    sets, is_short = shingle_sets(item_words, width), item_words.sizes < width
+    sets = sets.where(~is_short[sets.owners()])
+    short = [_Phrases(item_words, size) for size in np.unique(item_words.sizes[is_short]).tolist() if size]
+    shared = block.sparkSession.sparkContext.broadcast((items["item_id"].combine_chunks(), sets, short))
 
     @F.arrow_udf("array<struct<item_id: long, containment: double>>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        item_ids, *item_sets = shared.value
-        ensemble = _Ensemble(Lists(*item_sets), threshold, miss_rate)
+        item_ids, item_sets, phrases = shared.value
+        ensemble = _Ensemble(item_sets, threshold, miss_rate)
 
         def leaks(texts: list[bytes]) -> pa.Array:
-            doc, item, containment = ensemble.search(_sets(texts, width))
+            words = _words(texts)
+            pairs = [ensemble.search(shingle_sets(words, width)), *(each.search(words) for each in phrases)]
+            doc, item, containment = map(np.concatenate, zip(*pairs))
+            order = np.argsort(doc)
+            doc, item, containment = doc[order], item[order], containment[order]
             found = pa.StructArray.from_arrays([item_ids.take(item), containment], ["item_id", "containment"])
             return pa.ListArray.from_arrays(np.searchsorted(doc, np.arange(len(texts) + 1)).astype(np.int32), found)
 
@@ -128,8 +150,8 @@ def with_leaks(
 
     Containment is the share of an item's distinct `width`-word shingles that the document has, ignoring case and
     punctuation. No pair below `threshold` is reported, and one that reaches it is missed with a chance of at most
-    about `miss_rate`. An item of fewer words matches only a document of just those words. In Chinese, Japanese, Thai
-    and other scripts without spaces, each character counts as a word.
+    about `miss_rate`. An item of fewer words is contained wherever they all stand in a row. In Chinese, Japanese,
+    Thai and other scripts without spaces, each character counts as a word.
 
     Every row is returned, and the list, sorted by item, replaces a column of the same name. A text on either side
     that is null or has no words matches nothing. Repeated items count once, and one without an id is listed as null.

@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from claimhouse.llm import decontamination as module
@@ -15,8 +17,8 @@ DOCS = "doc_id long, text string, row string, leaks string"
 ITEMS = "item_id long, text string"
 
 
-def shingles_of(text: str | None) -> set:
-    return shingles(re.findall(r"[^\W_]+", (text or "").casefold()))
+def shingles_of(text: str | None, width: int = 5) -> set:
+    return shingles(re.findall(r"[^\W_]+", (text or "").casefold()), width)
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 24, 4000])
@@ -36,7 +38,7 @@ def test_the_search_equals_trying_every_pair(spark, monkeypatch, block_bytes):
     result = on_rows_and_on_none(spark, DOCS, rows, lambda docs: with_leaks(docs, benchmark))
 
     def leaks(text: str | None) -> tuple:
-        held = shingles_of(text)
+        held = set().union(*(shingles_of(text, width) for width in range(1, 6)))
         shares = ((number, len(sought & held) / len(sought)) for number, item in items if (sought := shingles_of(item)))
         return tuple(pair for pair in shares if pair[1] >= 0.75)
 
@@ -57,6 +59,16 @@ def test_an_item_is_found_inside_a_text_without_spaces(spark):
     assert [row.doc_id for row in drop_contaminated(docs, frame(spark, ITEMS, (0, item))).collect()] == [2]
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark, tmp_path):
+    items = ["Zed", "b c", "c d e", "d e f g", "a b c d e", "?"]
+    texts = ["a B, c d e f g h", "c b d e f", "zed zed", "zeds b", "c", None]
+    pq.write_table(pa.table({"item_id": range(6), "text": items}), tmp_path / "benchmark.parquet")
+    pq.write_table(pa.table({"doc_id": range(6), "text": texts}), tmp_path / "documents.parquet")
+    leaks = benchmark_leaks(spark, str(tmp_path))
+    assert [row.item_ids for row in leaks.orderBy("doc_id").collect()] == [[1, 2, 3, 4], [], [0], [], [], []]
+    assert rows_of(leaks) == sorted(run_duckdb(str(tmp_path), BENCHMARK_LEAKS))
+
+
 def test_signatures_grow_with_the_document_and_shrink_with_the_item():
     assert signature_bits(200, 2**12, 1e-6) < signature_bits(200, 2**16, 1e-6) < 16 < signature_bits(3, 2**16, 1e-6)
 
