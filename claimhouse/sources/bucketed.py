@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimhouse.operators.shaping import stack
 from claimhouse.schemas import without
 from claimhouse.sources.folders import Folder
 from claimhouse.sources.tables import Table
 
+# Every folder that is read by bucket adds a scan to the plan. Beyond this many, the older ones are shuffled instead.
+SCANS_BY_BUCKET = 8
+
 
 class BucketedTable(Table):
     """A Parquet table written in hash buckets of its key, so that a merge shuffles only the incoming rows.
@@ -31,6 +35,14 @@ class BucketedTable(Table):
     def align(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self._buckets, self._key)
 
+    def read_aligned(self) -> DataFrame:
+        """Spark keeps the buckets through a union only if the key bears no table's name, so it is renamed meanwhile."""
+        folders, key = self.folders, "_bucket_key"
+        older, recent = folders[:-SCANS_BY_BUCKET], folders[-SCANS_BY_BUCKET:]
+        parts = [part for part in (older, *([folder] for folder in recent)) if part] or [[]]
+        scans = (self._scan(part).withColumnRenamed(self._key, key).repartition(self._buckets, key) for part in parts)
+        return stack(scans).repartition(self._buckets, key).withColumnRenamed(key, self._key)
+
     @contextmanager
     def _external_table(self) -> Iterator[str]:
         name = f"claimhouse_{uuid.uuid4().hex}"

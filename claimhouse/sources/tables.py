@@ -96,6 +96,10 @@ class Table:
         """Partition rows as the table is stored, if that lets them be joined to it without moving the table."""
         return rows
 
+    def read_aligned(self) -> DataFrame:
+        """The whole table, partitioned as `align` leaves rows."""
+        return self.align(self.read())
+
     def stage(self, rows: DataFrame, keep: Callable[[str], bool] | None = None, **measures: Column) -> Draft:
         """Write rows that are to replace the table, apart from the present folders that `keep` accepts.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -26,6 +27,7 @@ from claimhouse.entities import AGENT, CLAIMS, COVERAGE, CUSTOMER, POLICY, Entit
 from claimhouse.operators import skew
 from claimhouse.session import small_frame
 from claimhouse.sources.archive import landed_schema
+from claimhouse.sources.tables import Table
 
 ARCHIVE_TABLES = {
     "coverages": COVERAGE.source,
@@ -159,3 +161,23 @@ def largest_partition_share(rows: DataFrame) -> float:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_writes() -> Iterator[dict[str, DataFrame]]:
+    """The rows that the block last staged for each table, by names such as `gold/fact_claims`."""
+    writes, stage = {}, Table.stage
+
+    def recording(table, rows, *arguments, **keywords):
+        writes["/".join(table.path.split("/")[-2:])] = rows
+        return stage(table, rows, *arguments, **keywords)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "stage", recording)
+        yield writes
+
+
+def inputs_of(operator: str, rows: DataFrame) -> list[str]:
+    """The columns that enter the plan's operators of one kind, once for each operator."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return re.findall(r"(\w+)#", " ".join(re.findall(rf"\) {operator}\nInput (.*)", plan)))
