@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimhouse.functions.text import ColumnOrName
-from claimhouse.operators.shaping import stack
+from claimhouse.operators.shaping import bundle, stack, unbundle
 from claimhouse.operators.skew import SALT, find_hot_keys, fits_broadcast
 from claimhouse.schemas import DIMENSION_KEYS
 
@@ -44,7 +44,7 @@ def as_of_lookup(rows: DataFrame, history: DataFrame, key: str, row_id: str, at:
     are sorted into one timeline per key, so no row is ever paired with a version that it does not take.
     """
     values = [name for name in history.columns if name not in (key, since)]
-    events = rows.withColumn("_time", F.col(at))
+    events = bundle(rows.withColumn("_time", F.col(at)), [key, row_id, "_time"])
     states = history.select(key, F.col(since).alias("_time"), F.struct(values).alias("_state"))
     group = [key]
     if hot := find_hot_keys(rows, group, row_id):
@@ -53,7 +53,7 @@ def as_of_lookup(rows: DataFrame, history: DataFrame, key: str, row_id: str, at:
     is_event = F.col("_state").isNull()
     so_far = Window.partitionBy(*group).orderBy("_time", is_event).rowsBetween(Window.unboundedPreceding, 0)
     matched = stack([events, states]).withColumn("_match", F.last("_state", ignorenulls=True).over(so_far))
-    return matched.where(is_event).select(*rows.columns, "_match.*")
+    return unbundle(matched.where(is_event)).select(*rows.columns, "_match.*")
 
 
 def with_policy(claims: DataFrame, policies: DataFrame, *columns: ColumnOrName, how: str = "left") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimhouse.operators.merge import OPEN_END, RECENCY, Tracked, tracked_values
-from claimhouse.operators.shaping import stack
+from claimhouse.operators.shaping import bundle, stack, unbundle
 
 
 def timeline(key: str) -> WindowSpec:
@@ -18,17 +18,23 @@ def timeline(key: str) -> WindowSpec:
     return Window.partitionBy(key).orderBy(F.desc("is_stored"), "landed_at")
 
 
+def _with_stored(landings: DataFrame, stored: DataFrame | None) -> DataFrame:
+    rows = landings.withColumn("is_stored", F.lit(False))
+    return rows if stored is None else stack([rows, stored.withColumn("is_stored", F.lit(True))])
+
+
+def _latest_so_far(rows: DataFrame, key: str) -> DataFrame:
+    recency = F.struct(*RECENCY)
+    best_before = F.max(recency).over(timeline(key).rowsBetween(Window.unboundedPreceding, -1))
+    return rows.withColumn("_newer", F.coalesce(recency > best_before, F.lit(True))).where("_newer").drop("_newer")
+
+
 def successive_states(landings: DataFrame, key: str, stored: DataFrame | None = None) -> DataFrame:
     """The rows that were their key's latest when they landed. Copies and late, older rows are dropped.
 
     `stored` holds the state that earlier landings left for each key. It comes first, with `is_stored` set.
     """
-    recency = F.struct(*RECENCY)
-    rows = landings.withColumn("is_stored", F.lit(False))
-    if stored is not None:
-        rows = stack([rows, stored.withColumn("is_stored", F.lit(True))])
-    best_before = F.max(recency).over(timeline(key).rowsBetween(Window.unboundedPreceding, -1))
-    return rows.withColumn("_newer", F.coalesce(recency > best_before, F.lit(True))).where("_newer").drop("_newer")
+    return _latest_so_far(_with_stored(landings, stored), key)
 
 
 def build_versions(
@@ -48,8 +54,10 @@ def build_versions(
         start = F.coalesce("scd_start_date", start)
         first_number = F.coalesce(F.first("version_no").over(order), first_number)
 
+    rows = _with_stored(landings, open_versions)
+    numbering = ["scd_start_date", "version_no", "scd_end_date", "is_current"]
     openings = (
-        successive_states(landings, key, open_versions)
+        _latest_so_far(bundle(rows, [key, "is_stored", *RECENCY, *tracked, *numbering]), key)
         .withColumns(
             {
                 "_opens": ~values.eqNullSafe(F.lag(values).over(order)),
@@ -70,4 +78,4 @@ def build_versions(
             "landed_at": F.col("_landed"),
         }
     )
-    return versions.drop("is_stored", "_opens", "_modified", "_landed")
+    return unbundle(versions).select(*dict.fromkeys(rows.columns + numbering)).drop("is_stored")

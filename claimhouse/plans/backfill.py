@@ -22,6 +22,12 @@ from claimhouse.sources.warehouse import Warehouse
 Bronze = Callable[[Entity], DataFrame]
 
 
+def history_records(entity: Entity, bronze: DataFrame) -> DataFrame:
+    """`landed_records` with only the columns that Gold keeps, so that no others are carried through the shuffles."""
+    records = landed_records(entity, bronze)
+    return records.select([name for name in records.columns if name in entity.gold_state.names])
+
+
 def with_keys_at(claims: DataFrame, policy_states: DataFrame, at: str) -> DataFrame:
     """Give each claim row the dimension keys of its policy's latest state that had landed by the time in `at`."""
     keys = policy_states.select("policy_id", "landed_at", *DIMENSION_KEYS)
@@ -36,11 +42,11 @@ def rebuilt_versions(entity: Entity, bronze: Bronze) -> DataFrame:
     if not entity.tracked:
         raise ValueError(f"{entity.gold_name} keeps no history.")
     if entity is POLICY:
-        return build_versions(landed_records(POLICY, bronze(POLICY)), POLICY.key, POLICY.tracked)
+        return build_versions(history_records(POLICY, bronze(POLICY)), POLICY.key, POLICY.tracked)
     feeds = {each: bronze(each) for each in (CLAIMS, POLICY)}
-    claims, policies = in_parallel(feeds[CLAIMS].sparkSession, lambda each: landed_records(each, feeds[each]), feeds)
-    versions = build_versions(claims.withColumn("opened_at", F.col("landed_at")), CLAIMS.key, CLAIMS.tracked)
-    return with_keys_at(versions, successive_states(policies, POLICY.key), "opened_at")
+    claims, policies = in_parallel(feeds[CLAIMS].sparkSession, lambda each: history_records(each, feeds[each]), feeds)
+    keyed = with_keys_at(claims, successive_states(policies, POLICY.key), "landed_at")
+    return build_versions(keyed, CLAIMS.key, CLAIMS.tracked)
 
 
 def backfill(warehouse: Warehouse, entity: Entity, bronze: Bronze | None = None) -> int:
