@@ -20,6 +20,9 @@ RECENCY = ("modified_date", "landed_at")
 # Tracked columns, each with the value that null compares as, or None if null equals only null.
 Tracked = Mapping[str, object]
 
+# What a run can do with a version.
+_KEPT, _CLOSED, _OPENED = range(3)
+
 
 def pair_up(old: DataFrame, new: DataFrame, key: str, new_keys_only: bool = False) -> DataFrame:
     """One row per key with each side's whole row in the structs `old` and `new`, null where a side lacks it.
@@ -81,20 +84,26 @@ def advance_versions(current: DataFrame, source: DataFrame, key: str, tracked: T
     `current` has a `version_no` it is counted on, and a version that is kept takes on the source's `RECENCY` columns.
     """
     validity = {"scd_start_date": F.lit(run_date), "scd_end_date": F.lit(OPEN_END), "is_current": F.lit(1)}
-    kept = old = F.col("old")
-    successor = new = F.col("new")
+    old, new, row, fate = map(F.col, ("old", "new", "row", "fate"))
+    revised = {
+        "scd_end_date": F.when(fate == _CLOSED, F.lit(run_date)).otherwise(row["scd_end_date"]),
+        "is_current": F.when(fate == _CLOSED, 0).otherwise(row["is_current"]),
+    }
     if "version_no" in current.columns:
         validity["version_no"] = F.lit(1)
-        successor = new.withField("version_no", F.coalesce(old["version_no"], F.lit(1)) + 1)
-        for name in RECENCY:
-            kept = kept.withField(name, F.coalesce(new[name], old[name]))
-    closed = old.withField("scd_end_date", F.lit(run_date)).withField("is_current", F.lit(0))
-    versions = (
-        F.when(old.isNull(), F.array(new))
-        .when(new.isNotNull() & has_changed(tracked), F.array(closed, successor))
-        .otherwise(F.array(kept))
+        follows, next_number = (fate == _OPENED) & old.isNotNull(), F.coalesce(old["version_no"], F.lit(1)) + 1
+        revised["version_no"] = F.when(follows, next_number).otherwise(row["version_no"])
+        revised |= {name: F.coalesce(F.when(fate == _KEPT, new[name]), row[name]) for name in RECENCY}
+    fates = (
+        F.when(old.isNull(), F.lit([_OPENED]))
+        .when(new.isNotNull() & has_changed(tracked), F.lit([_CLOSED, _OPENED]))
+        .otherwise(F.lit([_KEPT]))
     )
-    return pair_up(current, source.withColumns(validity).select(current.columns), key).select(F.inline(versions))
+
+    # Each version takes one side's row as it is. Editing the rows inside an array would rebuild them field by field.
+    pairs = pair_up(current, source.withColumns(validity).select(current.columns), key)
+    rows = pairs.withColumn("fate", F.explode(fates)).withColumn("row", F.when(fate == _OPENED, new).otherwise(old))
+    return rows.select([revised.get(name, row[name]).alias(name) for name in current.columns])
 
 
 def scd2_merge(target: DataFrame, source: DataFrame, key: str, tracked: Tracked, run_date: date) -> DataFrame:

@@ -51,10 +51,15 @@ def _changed_since(silver: Table, version: int) -> DataFrame:
 
 
 def _star_rows(warehouse: Warehouse, entity: Entity, silver_rows: DataFrame, run_date: date) -> DataFrame:
-    """Silver rows in Gold's columns. Claims take their dimension keys from Silver policies as those stand."""
+    """Silver rows in Gold's columns. Claims take their dimension keys from Silver policies as those stand.
+
+    Only a claim's ids travel to its policy and back. The rest of it stays in its bucket.
+    """
     if entity is CLAIMS:
         policies = warehouse.silver(POLICY).read().select(POLICY.key, *DIMENSION_KEYS)
-        silver_rows = with_dimension_keys(silver_rows, prefilter(policies, silver_rows.select(POLICY.key)))
+        ids = silver_rows.select(CLAIMS.key, POLICY.key)
+        keys = with_dimension_keys(ids, prefilter(policies, ids.select(POLICY.key))).drop(POLICY.key)
+        silver_rows = silver_rows.join(warehouse.silver(CLAIMS).align(keys), CLAIMS.key, "left")
     schema = extend(entity.star, modified_date=DATE, landed_at=TIME) if entity.tracked else entity.star
     return stamp_load_date(conform(silver_rows, schema), "gold_load_date", run_date)
 

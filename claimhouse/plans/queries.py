@@ -58,7 +58,7 @@ from claimhouse.quality.integrity import history_audit, stale_dimension_keys
 from claimhouse.reports.dashboard import executive_summary_by_day
 from claimhouse.reports.reserving import development_triangle, history_from_versions
 from claimhouse.schemas import COUNT, CUSTOMER_FILES, DATE, DIMENSION_KEYS, INT, MONEY, TEXT, TIME, TOTAL, columns
-from claimhouse.session import in_parallel, scratch_folder, small_frame
+from claimhouse.session import in_parallel, scratch_folder, side_by_side, small_frame
 from claimhouse.sources.archive import Archive
 from claimhouse.sources.customer_feed import delivery_report, flat_records
 from claimhouse.sources.delimited import parse_lines
@@ -366,10 +366,12 @@ def fact_claims_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim version after the year-end loads, with the surrogate keys of the dimension rows of its time."""
     warehouse, archive = _open(spark, data_dir)
-    for run_date in YEAR_END_RUNS:
-        _load_silver(warehouse, archive, ENTITIES, run_date)
+    silver_loads = [partial(_load_silver, warehouse, archive, ENTITIES, run_date) for run_date in YEAR_END_RUNS]
+    silver_loads[0]()
+    for following, run_date in enumerate(YEAR_END_RUNS, start=1):
         _load_gold(warehouse, ENTITIES, run_date)
-        load_keyed_star(warehouse)
+        # Keys come from Gold alone, so the following run's Silver load need not wait for them.
+        side_by_side(spark, partial(load_keyed_star, warehouse), *silver_loads[following : following + 1])
     ids = ["claim_id", "scd_start_date", "policy_id", *DIMENSION_KEYS, "policy_start_date"]
     return keyed_star(warehouse, CLAIMS).read().select(*ids, "policy_key", "customer_key", "agent_key", "coverage_key")
 

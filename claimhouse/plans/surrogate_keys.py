@@ -13,7 +13,7 @@ from claimhouse.entities import AGENT, CLAIMS, COVERAGE, CUSTOMER, POLICY, Entit
 from claimhouse.operators.joins import lookup, prefilter
 from claimhouse.operators.merge import current_versions
 from claimhouse.schemas import BIT, COUNT, DATE, INT, extend
-from claimhouse.session import in_parallel, materialize
+from claimhouse.session import in_parallel, materialize, side_by_side
 from claimhouse.sources.tables import Table
 from claimhouse.sources.warehouse import Warehouse
 
@@ -22,6 +22,7 @@ DIMENSIONS = (POLICY, CUSTOMER, AGENT, COVERAGE)
 # The key of a claim whose dimension row did not exist.
 UNKNOWN = 0
 
+_FACT_VERSION = (CLAIMS.key, "scd_start_date", "version_no")
 _FACT_KEYS = {"policy_start_date": DATE} | {f"{entity.name}_key": COUNT for entity in DIMENSIONS}
 
 
@@ -33,17 +34,16 @@ def keyed_star(warehouse: Warehouse, entity: Entity) -> Table:
     return open_table(f"keyed/{entity.gold_name}", schema)
 
 
-def _paired(warehouse: Warehouse, entity: Entity, stored: DataFrame, how: str) -> DataFrame:
+def _paired(entity: Entity, gold: DataFrame, stored: DataFrame, how: str) -> DataFrame:
     """Each Gold row as `gold` with its earlier copy as `stored`.
 
     Versions are told apart by a comparison that is no join key, so that the buckets by id serve the join.
     """
-    gold = warehouse.gold(entity, with_state=True).read()
     is_same = F.col(f"gold.{entity.key}") == F.col(f"stored.{entity.key}")
     if entity.tracked:
         new, old = (F.struct(f"{side}.scd_start_date", f"{side}.version_no") for side in ("gold", "stored"))
         is_same &= new.between(old, old)
-    return keyed_star(warehouse, entity).align(gold).alias("gold").join(stored.alias("stored"), is_same, how)
+    return gold.alias("gold").join(stored.alias("stored"), is_same, how)
 
 
 def _key_dimension(warehouse: Warehouse, entity: Entity) -> DataFrame:
@@ -56,7 +56,8 @@ def _key_dimension(warehouse: Warehouse, entity: Entity) -> DataFrame:
         own.get(name, F.when(in_gold, F.col(f"gold.{name}")).otherwise(F.col(f"stored.{name}"))).alias(name)
         for name in table.schema.names
     ]
-    draft = table.stage(_paired(warehouse, entity, table.read(), "full").select(values), last_key=F.max(key))
+    gold = warehouse.gold(entity, with_state=True).read_aligned()
+    draft = table.stage(_paired(entity, gold, table.read(), "full").select(values), last_key=F.max(key))
     draft.noting(last_key=draft.measures["last_key"]).publish()
     rows = table.read().where("in_gold")
     if entity is POLICY:
@@ -65,15 +66,23 @@ def _key_dimension(warehouse: Warehouse, entity: Entity) -> DataFrame:
 
 
 def load_keyed_star(warehouse: Warehouse) -> None:
-    """Bring the keyed star up to date with Gold. Run it after each Gold load; running it again changes no key."""
-    dimensions = in_parallel(warehouse.spark, lambda entity: _key_dimension(warehouse, entity), DIMENSIONS)
-    table = keyed_star(warehouse, CLAIMS)
-    names = [name if name in _FACT_KEYS else f"gold.{name}" for name in table.schema.names]
-    versions = _paired(warehouse, CLAIMS, table.read(), "left").select(names)
+    """Bring the keyed star up to date with Gold. Run it after each Gold load; running it again changes no key.
+
+    The keys are found from the claims' ids alone, and then brought to the buckets in which the whole rows lie.
+    """
+    table, gold = keyed_star(warehouse, CLAIMS), warehouse.gold(CLAIMS, with_state=True)
+    known = table.read().select(*_FACT_VERSION, *_FACT_KEYS)
+    ids = gold.read().select(*_FACT_VERSION, *(entity.key for entity in DIMENSIONS))
+    dimensions, new = side_by_side(
+        warehouse.spark,
+        lambda: in_parallel(warehouse.spark, lambda entity: _key_dimension(warehouse, entity), DIMENSIONS),
+        lambda: materialize(_paired(CLAIMS, ids, known, "left_anti"), "unkeyed_claims"),
+    )
 
-    new = materialize(versions.where(F.col("policy_key").isNull()).drop(*_FACT_KEYS), "unkeyed_claims")
     keyed = new
     for entity, current in zip(DIMENSIONS, dimensions):
         keyed = lookup(keyed, prefilter(current, new.select(entity.key)), entity.key, CLAIMS.key)
         keyed = keyed.fillna(UNKNOWN, f"{entity.name}_key")
-    table.replace(versions.where(F.col("policy_key").isNotNull()).unionByName(table.align(keyed)))
+    keys = table.align(known.unionByName(keyed.select(known.columns)))
+    names = [name if name in _FACT_KEYS else f"gold.{name}" for name in table.schema.names]
+    table.replace(_paired(CLAIMS, gold.read_aligned(), keys, "left").select(names))
