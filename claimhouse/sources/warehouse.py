@@ -42,13 +42,13 @@ class Warehouse(Book):
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def bronze_table(self, entity: Entity) -> Table:
-        """A JSON snapshot of customers, CSV batches of policies and claims, and CSV snapshots of the rest."""
+        """A JSON snapshot of customers, CSV batches of policies and claims, and CSV snapshots of the rest, in gzip."""
         path = f"{self.path}/bronze/{entity.name}"
         if entity is CUSTOMER:
-            return Table(self.spark, path, LANDED_LINE, JSON_LINES)
+            return Table(self.spark, path, LANDED_LINE, JSON_LINES.gzipped())
         if entity.incremental:
-            return BatchTable(self.spark, path, schemas.extend(entity.bronze, batch_name=schemas.TEXT), CSV)
-        return Table(self.spark, path, entity.bronze, CSV)
+            return BatchTable(self.spark, path, schemas.extend(entity.bronze, batch_name=schemas.TEXT), CSV.gzipped())
+        return Table(self.spark, path, entity.bronze, CSV.gzipped())
 
     def bronze(self, entity: Entity) -> DataFrame:
         table = self.bronze_table(entity)
