@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from claimhouse.entities import CLAIMS, POLICY, Entity
 from claimhouse.operators.joins import prefilter, with_dimension_keys
 from claimhouse.operators.merge import RECENCY, merge_latest
-from claimhouse.operators.records import cleanse, landed_records, latest_raw, recency
+from claimhouse.operators.records import cleanse, latest_raw, recency
+from claimhouse.operators.shaping import drop_blank_keys, stack
 from claimhouse.operators.versions import build_versions, successive_states
 from claimhouse.periods import NEVER_LOADED
-from claimhouse.plans.backfill import with_keys_at
+from claimhouse.plans.backfill import history_records, with_keys_at
 from claimhouse.plans.gold import stage_versions
 from claimhouse.plans.silver import stage_silver
 from claimhouse.schemas import DIMENSION_KEYS, TEXT, TIME
@@ -48,8 +49,12 @@ def _silver_update(table: Table, entity: Entity, bronze: DataFrame) -> Update:
     return Update(table, merge_latest(table.read(), table.align(arriving), entity.key, order), stage_silver)
 
 
-def _gold_update(table: Table, entity: Entity, landings: DataFrame) -> Update:
-    versions = build_versions(table.align(landings), entity.key, entity.tracked, table.read_partition(1))
+def _gold_update(table: Table, entity: Entity, bronze: DataFrame, landings: DataFrame) -> Update:
+    """Only the versions whose key is in `bronze` are sorted in with its `landings`. The others are just copied."""
+    current = table.read_partition(1).fillna(1, "version_no")
+    keys = table.align(drop_blank_keys(bronze, entity.key).select(entity.key).distinct()).hint("shuffle_hash")
+    named, others = (current.join(keys, entity.key, how) for how in ("left_semi", "left_anti"))
+    versions = stack([build_versions(table.align(landings), entity.key, entity.tracked, named), others])
     dated = versions.withColumn("gold_load_date", F.coalesce("gold_load_date", "scd_start_date"))
     return Update(table, dated, stage_versions)
 
@@ -95,7 +100,8 @@ class PolicyHistory(_History):
     entity = POLICY
 
     def updates(self, batch: DataFrame) -> list[Update]:
-        return [_gold_update(self.table, POLICY, landed_records(POLICY, self.shared(batch)))]
+        batch = self.shared(batch)
+        return [_gold_update(self.table, POLICY, batch, history_records(POLICY, batch))]
 
 
 class ClaimHistory(_History):
@@ -105,8 +111,8 @@ class ClaimHistory(_History):
 
     def updates(self, batch: DataFrame) -> list[Update]:
         batch, policies = self.shared(batch), self.warehouse.silver(POLICY).read().select("policy_id", *DIMENSION_KEYS)
-        landings = with_dimension_keys(landed_records(CLAIMS, batch), prefilter(policies, batch.select("policy_id")))
-        return [_gold_update(self.table, CLAIMS, landings)]
+        landings = with_dimension_keys(history_records(CLAIMS, batch), prefilter(policies, batch.select("policy_id")))
+        return [_gold_update(self.table, CLAIMS, batch, landings)]
 
 
 class LiveStar(_History):
@@ -127,14 +133,14 @@ class LiveStar(_History):
     def updates(self, batch: DataFrame) -> list[Update]:
         batch = self.shared(batch)
         bronze = {entity: self.rows_of(entity, batch) for entity in self.inputs}
-        claims, policies = (landed_records(entity, bronze[entity]) for entity in (CLAIMS, POLICY))
+        claims, policies = (history_records(entity, bronze[entity]) for entity in (CLAIMS, POLICY))
 
         known = self.silver[POLICY].read().select("policy_id", *RECENCY, *DIMENSION_KEYS)
         known = prefilter(known, bronze[CLAIMS].select("policy_id"))
         known = known.withColumn("landed_at", F.coalesce("landed_at", moment(NEVER_LOADED)))
         policy_states = successive_states(policies.select(known.columns), "policy_id", known)
         return [
-            _gold_update(self.table, CLAIMS, with_keys_at(claims, policy_states, "landed_at")),
-            _gold_update(self.dimension, POLICY, policies),
+            _gold_update(self.table, CLAIMS, bronze[CLAIMS], with_keys_at(claims, policy_states, "landed_at")),
+            _gold_update(self.dimension, POLICY, bronze[POLICY], policies),
             *(_silver_update(table, entity, bronze[entity]) for entity, table in self.silver.items()),
         ]
