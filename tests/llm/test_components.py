@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from claimhouse.llm import components as module
-from claimhouse.llm.batches import map_tiles
+from claimhouse.llm.batches import all_slices, map_tiles
 from tests.llm.support import all_links
 from tests.support import frame, rows_of, settings
 
@@ -31,6 +31,6 @@ def test_rows_of_a_bucket_meet_in_exactly_one_small_tile(spark):
     large, small = range(60), range(60, 64)
     rows = frame(spark, "id long, bucket long, slices long", *((n, 0, 6) for n in large), *((n, 1, 1) for n in small))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        met = map_tiles(rows, "id", meetings, "one long, other long, size long").collect()
+        met = map_tiles(all_slices(rows, "id"), meetings, "one long, other long, size long").collect()
     assert Counter(row[:2] for row in met) == Counter([*combinations(large, 2), *combinations(small, 2)])
     assert max(row.size for row in met) < 35
