@@ -58,12 +58,12 @@ def unpack(packed: pa.ChunkedArray, width: int = 8) -> Lists:
     return Lists(np.pad(tops, ((0, 0), (8 - width, 0))).ravel().view(np.int64), (bounds - bounds[0]) // width)
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], least_bytes: int = 0) -> Iterator[pa.Table]:
     """Cut sorted batches anew, so that no group is divided."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         last_start = run_bounds(*(column(batch, key) for key in keys))[-2]
-        if last_start:
+        if last_start and sum(each.nbytes for each in (*held, batch)) >= least_bytes:
             yield pa.Table.from_batches([*held, batch[:last_start]])
             held = []
         held.append(batch[last_start:])
@@ -71,15 +71,17 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Ite
         yield pa.Table.from_batches(held)
 
 
-def map_groups(partitioned: DataFrame, keys: Sequence[str], work: GroupWork, schema: str) -> DataFrame:
+def map_groups(
+    partitioned: DataFrame, keys: Sequence[str], work: GroupWork, schema: str, least_bytes: int = 0
+) -> DataFrame:
     """Call `work` with tables of whole groups and the groups' bounds in them.
 
     The rows must be partitioned by their integer `keys`, and the caller must keep each group small. Unlike with
-    `applyInArrow`, tiny groups share one transfer to Python.
+    `applyInArrow`, tiny groups share one transfer to Python. Transfers are gathered until they hold `least_bytes`.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches, keys):
+        for table in _whole_groups(batches, keys, least_bytes):
             yield from work(table, run_bounds(*(column(table, key) for key in keys)))
 
     return partitioned.sortWithinPartitions(*keys).mapInArrow(run, schema)
@@ -90,7 +92,7 @@ def all_slices(rows: DataFrame, row_id: str) -> DataFrame:
     return rows.withColumns({"slice": F.pmod(F.xxhash64(row_id), "slices"), "partners": F.col("slices")})
 
 
-def map_tiles(rows: DataFrame, work: GroupWork, schema: str) -> DataFrame:
+def map_tiles(rows: DataFrame, work: GroupWork, schema: str, least_bytes: int = 0) -> DataFrame:
     """Pair each row's `slice` with the first `partners` slices of its `bucket`, and `map_groups` these tiles.
 
     A tile holds one slice, with `side` 0, or two, with sides -1 and 1. Two rows meet where their sides add up to 0.
@@ -99,4 +101,5 @@ def map_tiles(rows: DataFrame, work: GroupWork, schema: str) -> DataFrame:
     copies = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     tile = F.shiftleft(F.least(own, other), 32) + F.greatest(own, other)
     tiled = copies.withColumns({"tile": tile, "side": F.signum(own - other).cast("byte")})
-    return map_groups(tiled.drop("slice", "slices", "partner", "partners").repartition(*TILE), TILE, work, schema)
+    tiles = tiled.drop("slice", "slices", "partner", "partners").repartition(*TILE)
+    return map_groups(tiles, TILE, work, schema, least_bytes)

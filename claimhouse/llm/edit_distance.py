@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise, product
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from claimhouse.llm.arrays import Lists, bounds_of, ranges, run_bounds
+from claimhouse.llm.arrays import Lists, bounds_of, run_bounds
 
 # After a mismatch, the numbers of words to skip on each side in search of agreement, the fewest first.
 _SKIPS = sorted(product(range(5), repeat=2), key=lambda skip: (max(skip), -min(skip)))[1:]
@@ -15,10 +16,17 @@ _SKIPS = sorted(product(range(5), repeat=2), key=lambda skip: (max(skip), -min(s
 # A block of a line leaves one bit of 64 for the carry. Characters fall into classes, and one more class pads lines.
 _BLOCK, _CLASSES = 63, 48
 _RARE = _CLASSES - 1
-_WHOLE_BLOCK = np.uint64((1 << _BLOCK) - 1)
+_ONE, _CARRY_BIT, _WHOLE_BLOCK = (np.array(value, np.uint64) for value in (1, _BLOCK, (1 << _BLOCK) - 1))
 
-# Pairs are screened in batches of this size. With fewer than so many for each block, one by one is faster.
-_BATCH_CHARACTERS, _LEAST_PAIRS_PER_BLOCK = 1 << 21, 8
+# Pairs are measured in batches of this size. With fewer pairs than this, one by one is faster.
+_BATCH_CHARACTERS, _LEAST_PAIRS = 1 << 20, 8
+
+# A walk along two lines takes strides of this many characters. After a mismatch, it skips up to so many on each side.
+_STRIDE, _LOOKAHEAD, _WALKED_PAIRS = 64, 32, 1 << 12
+_NEARNESS = (_LOOKAHEAD - np.maximum.outer(np.arange(_LOOKAHEAD), np.arange(_LOOKAHEAD))).astype(np.uint8).ravel()
+
+# Unrelated lines use up their allowed edits within this many times as many characters.
+_TELLING_LENGTH = 3
 
 
 def code_points(texts: Sequence[str]) -> Lists:
@@ -71,11 +79,16 @@ def are_similar(one: str, other: str, similarity: float) -> bool:
     return _upper_bound(one.split(" "), other.split(" ")) <= allowed or levenshtein(one, other) <= allowed
 
 
+def _blocks(sizes: np.ndarray) -> int:
+    return -(-int(sizes.max()) // _BLOCK)
+
+
 class Screen:
     """Decides most of many pairs of lines at once, as `are_similar` would. No line may be empty.
 
-    It goes by character counts, then common subsequences (Crochemore et al., 2001), then edit distances. The rare
-    characters share one class. That can only hide edits, and only if both lines have some.
+    Character counts and common subsequences (Crochemore et al., 2001) rule pairs out, a walk along both lines proves
+    near copies, and edit distances settle the rest. The rare characters share one class. That can only hide edits,
+    and only if both lines have some. In the private methods, `one` is the longer line of each pair.
     """
 
     def __init__(self, texts: Sequence[str], similarity: float):
@@ -83,79 +96,133 @@ class Screen:
         frequencies = np.bincount(lines.values, minlength=_RARE)
         class_of = np.full(len(frequencies), _RARE, np.uint8)
         class_of[np.argsort(-frequencies)[:_RARE]] = np.arange(_RARE)
-        self.lines, self.similarity = Lists(class_of[lines.values], lines.bounds), similarity
-        self.blocks = -(-lines.sizes // _BLOCK)
-        self.first_block = bounds_of(self.blocks)
-        skipped = _BLOCK * ranges(0, self.blocks)
-        starts, left = np.repeat(lines.starts, self.blocks) + skipped, np.repeat(lines.sizes, self.blocks) - skipped
-        # Where each block has each class. The last row stays empty, and stands for the blocks past a line's end.
-        self.places = np.zeros((len(starts) + 1, _CLASSES + 1), np.uint64)
-        for place in range(_BLOCK):
-            reached = np.flatnonzero(left > place)
-            self.places[reached, self.lines.values[starts[reached] + place]] |= np.uint64(1 << place)
-        self.counts = np.add.reduceat(np.bitwise_count(self.places), self.first_block[:-1], dtype=np.int32)
-
-    def _cells(self, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By place and pair: where a block's table has the character's class, and whether the line is that long."""
-        places = np.arange(self.lines.sizes[other].max())
-        inside = places < self.lines.sizes[other, None]
-        classes = self.lines.values.take(self.lines.starts[other, None] + places, mode="clip")
-        classes[~inside] = _CLASSES
-        return np.ascontiguousarray(classes.T) + np.arange(len(other)) * (_CLASSES + 1), inside.T
-
-    def _bands(self, one: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray, slice]]:
-        """For each block: its table, its length in each line, and the places that lie within `reach` of it."""
-        for block in range(self.blocks[one].max()):
-            lengths = np.clip(self.lines.sizes[one] - block * _BLOCK, 0, _BLOCK).astype(np.uint64)
-            table = self.places[np.where(lengths, self.first_block[one] + block, -1)].ravel()
-            yield table, lengths, slice(max(block * _BLOCK - reach, 0), (block + 1) * _BLOCK + reach)
-
-    def _unmatched(self, one: np.ndarray, other: np.ndarray, reach: int) -> np.ndarray:
-        """The characters of the longer line outside the longest common subsequence. Each takes an edit."""
-        cells, _ = self._cells(other)
-        carries, common = np.zeros(cells.shape, np.uint64), np.zeros(len(one), np.int64)
-        for table, _, band in self._bands(one, reach):
-            unmatched = np.full(len(one), _WHOLE_BLOCK)
-            for cell, carry in zip(cells[band], carries[band]):
-                matched = table[cell] & unmatched
-                total = unmatched + matched + carry
-                np.right_shift(total, _BLOCK, out=carry)
-                unmatched = total & _WHOLE_BLOCK | unmatched ^ matched
-            common += _BLOCK - np.bitwise_count(unmatched)
-        return np.maximum(self.lines.sizes[one], self.lines.sizes[other]) - common
-
-    def _edits(self, one: np.ndarray, other: np.ndarray, reach: int) -> np.ndarray:
-        """`levenshtein` between classes where it is at most `reach`, and otherwise some greater number."""
-        cells, inside = self._cells(other)
-        gained, lost = np.ones(cells.shape, np.uint64), np.zeros(cells.shape, np.uint64)
-        for table, lengths, band in self._bands(one, reach):
-            rises, falls = np.full(len(one), _WHOLE_BLOCK), np.zeros(len(one), np.uint64)
-            for cell, gain, loss in zip(cells[band], gained[band], lost[band]):
-                equal = table[cell] | falls | loss
-                level = (((equal & rises) + rises) ^ rises) | equal
-                gains, losses = (falls | ~(level | rises)) << 1 | gain, (rises & level) << 1 | loss
-                rises, falls = losses | ~(level | gains), gains & level
-                np.bitwise_and(gains >> lengths, 1, out=gain)
-                np.bitwise_and(losses >> lengths, 1, out=loss)
-        return self.lines.sizes[one] + (gained - lost).view(np.int64).sum(axis=0, where=inside)
-
-    def _within(self, one: np.ndarray, other: np.ndarray, measure: Callable) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each pair stays within its allowed edits as far as is known, and whether it was measured."""
-        longer = np.maximum(self.lines.sizes[one], self.lines.sizes[other])
-        allowed, measured = allowed_edits(longer, self.similarity), np.zeros(len(one), bool)
-        passed = longer - np.minimum(self.counts[one], self.counts[other]).sum(axis=1) <= allowed
-        order = np.flatnonzero(passed)[np.argsort(longer[passed])]
-        batches = run_bounds(np.frexp(longer[order])[1], np.cumsum(longer[order]) // _BATCH_CHARACTERS)
-        for start, end in pairwise(batches.tolist()):
-            pairs = order[start:end]
-            if len(pairs) >= _LEAST_PAIRS_PER_BLOCK * self.blocks[one[pairs]].max():
-                passed[pairs] = measure(one[pairs], other[pairs], allowed[pairs[-1]]) <= allowed[pairs]
-                measured[pairs] = True
-        return passed, measured
+        classes = class_of.take(lines.values)
+        cells = np.repeat(np.arange(len(lines)) * _CLASSES, lines.sizes)
+        cells += classes
+        self.counts = np.bincount(cells, minlength=len(lines) * _CLASSES).astype(np.int32).reshape(-1, _CLASSES)
+        self.lines = Lists(np.pad(classes, (0, _STRIDE)), lines.bounds)
+        self.allowed = allowed_edits(lines.sizes, similarity)
+
+    def _walk(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Whether rewriting the short stretches in which the lines differ stays within the allowed edits."""
+        strides = sliding_window_view(self.lines.values, _STRIDE)
+        eights = np.ndarray(len(self.lines.values) - 7, np.uint64, self.lines.values, strides=(1,))
+        anchors = sliding_window_view(eights, _LOOKAHEAD)
+        proven, pairs, spare = np.zeros(len(one), bool), np.arange(len(one)), self.allowed[one]
+        at, ends = (self.lines.bounds[np.stack([one, other]) + side] for side in (0, 1))
+        while len(pairs):
+            differs = strides[at[0]] != strides[at[1]]
+            stopped = differs.any(axis=1)
+            at += np.minimum(np.where(stopped, differs.argmax(axis=1), _STRIDE), (ends - at).min(axis=0))
+
+            agree = anchors[at[0, stopped]][:, :, None] == anchors[at[1, stopped]][:, None, :]
+            skips = np.zeros_like(at)
+            skips[:, stopped] = np.divmod((agree.reshape(-1, len(_NEARNESS)) * _NEARNESS).argmax(axis=1), _LOOKAHEAD)
+            skips = np.minimum(skips, ends - at)
+            at, spare = at + skips, spare - skips.max(axis=0)
+
+            left = ends - at
+            proven[pairs] = left.max(axis=0) <= spare
+            going = ~proven[pairs] & (abs(left[0] - left[1]) <= spare) & (~stopped | skips.any(axis=0))
+            pairs, spare, at, ends = pairs[going], spare[going], at[:, going], ends[:, going]
+        return proven
+
+    def _cells(self, lines: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """By place and pair, where a block's table has the class of the character. Lines are padded after `sizes`."""
+        places = np.arange(sizes.max())
+        classes = self.lines.values.take(self.lines.starts[lines, None] + places, mode="clip")
+        classes[places >= sizes[:, None]] = _CLASSES
+        return np.ascontiguousarray(classes.T) + np.arange(len(lines)) * (_CLASSES + 1)
+
+    def _fronts(self, one: np.ndarray, other: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
+        """The blocks that can advance together, their places in the other line, and their matches at those places.
+
+        Each block is one place behind the one before it, whose carry it needs, and goes only where the allowed edits
+        can reach. Places count from the far end, so that they ascend as the blocks do.
+        """
+        blocks, length = _blocks(sizes), int(sizes[1].max())
+        table = np.zeros((blocks, len(one), _CLASSES + 1), np.uint64)
+        offsets = np.arange(blocks)[:, None] * table[0].size
+        block_of, bit = np.divmod(np.arange(sizes[0].max()), _BLOCK)
+        bits = np.repeat(_ONE << bit.view(np.uint64), len(one))
+        np.add.at(table.ravel(), (self._cells(one, sizes[0]) + offsets[block_of]).ravel(), bits)
+        table[:, :, _CLASSES] = 0
+
+        cells = self._cells(other, sizes[1])[::-1]
+        behind, ahead = (int((self.allowed[one] + sign * (sizes[0] - sizes[1])).max()) // 2 for sign in (1, -1))
+        for step in range(length + blocks - 1):
+            first = max((step + 1 - ahead) // (_BLOCK + 1), step + 1 - length, 0)
+            end = min((step + behind) // (_BLOCK + 1) + 1, step + 1, blocks)
+            places = slice(length - 1 - step + first, length - 1 - step + end)
+            yield slice(first, end), places, table.take(cells[places] + offsets[first:end])
+
+    def _beginnings(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """The telling lengths of both lines. They leave equally long ends, which therefore cannot save an edit."""
+        sizes = self.lines.sizes[np.stack([one, other])]
+        return sizes - np.clip(sizes[0] - _TELLING_LENGTH * (self.allowed[one] + 1), 0, sizes[1])
+
+    def _unmatched(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """The characters of the longer beginning outside the longest common subsequence. Each takes an edit."""
+        sizes = self._beginnings(one, other)
+        carries = np.zeros((sizes[1].max(), len(one)), np.uint64)
+        state = np.full((_blocks(sizes), len(one)), _WHOLE_BLOCK)
+        for blocks, places, matched in self._fronts(one, other, sizes):
+            unmatched, carry = state[blocks], carries[places]
+            matched &= unmatched
+            total = unmatched + matched + carry
+            np.right_shift(total, _CARRY_BIT, out=carry)
+            np.bitwise_or(total & _WHOLE_BLOCK, unmatched ^ matched, out=unmatched)
+        return sizes[0] - (_BLOCK - np.bitwise_count(state)).sum(axis=0, dtype=np.int64)
+
+    def _edits(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """`levenshtein` between classes where it is within the allowed edits, and otherwise some greater number."""
+        sizes = self.lines.sizes[np.stack([one, other])]
+        inside = np.arange(sizes[1].max())[::-1, None] < sizes[1]
+        lengths = np.clip(sizes[0] - _BLOCK * np.arange(_blocks(sizes))[:, None], 0, _BLOCK).astype(np.uint64)
+        gained, lost = np.ones(inside.shape, np.uint64), np.zeros(inside.shape, np.uint64)
+        risen, fallen = np.full(lengths.shape, _WHOLE_BLOCK), np.zeros(lengths.shape, np.uint64)
+        for blocks, places, equal in self._fronts(one, other, sizes):
+            rises, falls, gain, loss = risen[blocks], fallen[blocks], gained[places], lost[places]
+            equal |= falls | loss
+            level = (((equal & rises) + rises) ^ rises) | equal
+            gains, losses = (falls | ~(level | rises)) << _ONE | gain, (rises & level) << _ONE | loss
+            np.bitwise_or(losses, ~(level | gains), out=rises)
+            np.bitwise_and(gains, level, out=falls)
+            np.bitwise_and(gains >> lengths[blocks], _ONE, out=gain)
+            np.bitwise_and(losses >> lengths[blocks], _ONE, out=loss)
+        return sizes[0] + (gained - lost).view(np.int64).sum(axis=0, where=inside)
+
+    def _longer_first(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.where(self.lines.sizes[one] >= self.lines.sizes[other], [one, other], [other, one])
+
+    def _hides_no_edit(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return (self.counts[one, _RARE] == 0) | (self.counts[other, _RARE] == 0)
+
+    def glance(self, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first half of `passes`, which takes linear time: the counts and the walk."""
+        one, other = self._longer_first(one, other)
+        shared, proven = np.minimum(self.counts[one], self.counts[other]).sum(axis=1), np.zeros(len(one), bool)
+        passed = self.lines.sizes[one] - shared <= self.allowed[one]
+        for pairs in np.array_split(np.flatnonzero(passed), passed.sum() // _WALKED_PAIRS + 1):
+            proven[pairs] = self._walk(one[pairs], other[pairs])
+        return passed, proven & self._hides_no_edit(one, other)
+
+    def measure(self, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The second half of `passes`, for pairs that passed the first. The more pairs, the less each one costs."""
+        one, other = self._longer_first(one, other)
+        passed = np.ones(len(one), bool)
+        for least_edits in (self._unmatched, self._edits):
+            order = np.flatnonzero(passed)[np.argsort(self.lines.sizes[one[passed]])]
+            sizes, measured = self.lines.sizes[one[order]], np.zeros(len(one), bool)
+            for start, end in pairwise(run_bounds(np.frexp(sizes)[1], np.cumsum(sizes) // _BATCH_CHARACTERS).tolist()):
+                if len(pairs := order[start:end]) >= _LEAST_PAIRS:
+                    passed[pairs] = least_edits(one[pairs], other[pairs]) <= self.allowed[one[pairs]]
+                    measured[pairs] = True
+        return passed, passed & measured & self._hides_no_edit(one, other)
 
     def passes(self, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each pair of line numbers may be similar, and whether it surely is."""
-        passed, sure = self._within(one, other, self._unmatched)[0], np.zeros(len(one), bool)
-        left = np.flatnonzero(passed)
-        passed[left], sure[left] = self._within(one[left], other[left], self._edits)
-        return passed, passed & sure & ((self.counts[one, _RARE] == 0) | (self.counts[other, _RARE] == 0))
+        passed, sure = self.glance(one, other)
+        left = np.flatnonzero(passed & ~sure)
+        passed[left], sure[left] = self.measure(one[left], other[left])
+        return passed, sure

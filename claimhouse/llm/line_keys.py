@@ -11,7 +11,7 @@ from itertools import combinations
 
 import numpy as np
 
-from claimhouse.llm.arrays import Lists, bounds_of, mix, ranges
+from claimhouse.llm.arrays import Lists, bounds_of, mix
 from claimhouse.llm.edit_distance import allowed_edits
 
 # Lines of up to this many characters are keyed by all that deleting up to this many of them can leave.
@@ -42,7 +42,9 @@ def _runs(lines: Lists, width: int) -> Lists:
         longer += hashes[step:]
         hashes, covered = longer, covered + step
     counts = lines.sizes - width + 1
-    return Lists(hashes[ranges(lines.starts, counts)] * _BASE, bounds_of(counts))
+    is_whole = np.ones(len(lines.values), bool)
+    is_whole[lines.bounds[1:, None] - np.arange(1, width)] = False
+    return Lists(hashes[is_whole[: len(hashes)]] * _BASE, bounds_of(counts))
 
 
 def _choices(table: np.ndarray, columns: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ from claimhouse.llm import simhash
 from claimhouse.llm.arrays import HashIndex, Lists, least_connected
 from claimhouse.llm.capture_index import merge_runs
 from claimhouse.llm.edit_distance import are_similar, levenshtein
+from claimhouse.llm.line_dedup import distinct_lines, normalize_line
 from claimhouse.llm.words import ALPHANUMERIC, SPACE_SEPARATED, fold, shingle_sets, split_words, word_hashes
 from tests.llm.support import all_links, shingles
 
@@ -93,3 +94,10 @@ def test_pigeonholes_find_all_close_fingerprints(monkeypatch, directly):
     found = simhash.close_pairs(np.array(prints, np.uint64), bucket, simhash.ALL_BITS, 3)
     expected = {(a, b) for a, b in combinations(range(len(prints)), 2) if (prints[a] ^ prints[b]).bit_count() <= 3}
     assert {tuple(sorted(pair)) for ends in found for pair in zip(*ends)} == expected
+
+
+@many
+@given(st.lists(st.text("aB7 ,\n\r\x00Éß«語。", max_size=30).map(str.encode), max_size=4))
+def test_lines_normalised_together_equal_lines_normalised_one_by_one(documents):
+    singly = {normalize_line(line) for text in documents for line in text.split(b"\n")}
+    assert sorted(distinct_lines(documents)) == sorted(singly - {b""})

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from claimhouse.llm import line_dedup as module
-from claimhouse.llm.edit_distance import Screen, levenshtein
+from claimhouse.llm.edit_distance import Screen, allowed_edits, levenshtein
 from claimhouse.llm.line_dedup import ALPHABET, dedup_lines, normalize_line
 from claimhouse.llm.simhash import simhashes
 from claimhouse.llm.words import word_hashes
@@ -82,6 +82,31 @@ def test_the_screen_passes_every_similar_pair_and_is_sure_of_no_other():
     assert passed[other < 80].sum() < 2 * similar.sum()
 
 
+@pytest.mark.parametrize("similarity", [0, 0.5, 0.8, 0.95, 1])
+@pytest.mark.parametrize("size", [12, 100, 400, 1500])
+def test_a_few_dozen_pairs_around_the_threshold_are_all_decided_by_the_screen(size, similarity):
+    dice, allowed = random.Random(size), int(allowed_edits(size, similarity))
+
+    def letters(count: int) -> str:
+        return "".join(dice.choices("abcdefgh ", k=count))
+
+    # The lines and their damaged copies are made up for the test.
+    lines = []
+    for edits in (0, allowed // 2, allowed, allowed + 1, allowed + 2, 2 * allowed):
+        line, edits = letters(size), min(edits, size - 1)
+        typos = set(dice.sample(range(size), edits))
+        strewn = "".join("x" if place in typos else letter for place, letter in enumerate(line))
+        half = edits // 2
+        shifted = line[half:] + "x" * half, "x" * half + line[: size - half]
+        for copy in (strewn, line[edits:], line[: size - edits], *shifted, letters(size)):
+            lines += [line, copy]
+    similar = [levenshtein(*pair) <= allowed for pair in zip(lines[::2], lines[1::2])]
+    one = np.tile(np.arange(0, len(lines), 2), 8)
+    screen = Screen(lines, similarity)
+    for passed, sure in (screen.passes(one, one + 1), screen.measure(one + 1, one)):
+        assert passed.tolist() == sure.tolist() == similar * 8
+
+
 def test_odd_rows(spark):
     dice = random.Random(1)
     long = prose(dice, 5000)
