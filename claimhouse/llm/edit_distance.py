@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import pairwise, product
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from claimhouse.llm.arrays import Lists, bounds_of, run_bounds
+from claimhouse.llm.arrays import Lists, bounds_of, ranges, run_bounds
 
 # After a mismatch, the numbers of words to skip on each side in search of agreement, the fewest first.
 _SKIPS = sorted(product(range(5), repeat=2), key=lambda skip: (max(skip), -min(skip)))[1:]
@@ -16,17 +16,20 @@ _SKIPS = sorted(product(range(5), repeat=2), key=lambda skip: (max(skip), -min(s
 # A block of a line leaves one bit of 64 for the carry. Characters fall into classes, and one more class pads lines.
 _BLOCK, _CLASSES = 63, 48
 _RARE = _CLASSES - 1
-_ONE, _CARRY_BIT, _WHOLE_BLOCK = (np.array(value, np.uint64) for value in (1, _BLOCK, (1 << _BLOCK) - 1))
+_BITS = np.uint64(1) << np.arange(_BLOCK + 1, dtype=np.uint64)
 
 # Pairs are measured in batches of this size. With fewer pairs than this, one by one is faster.
-_BATCH_CHARACTERS, _LEAST_PAIRS = 1 << 20, 8
+_BATCH_CHARACTERS, _LEAST_PAIRS = 1 << 24, 8
 
-# A walk along two lines takes strides of this many characters. After a mismatch, it skips up to so many on each side.
-_STRIDE, _LOOKAHEAD, _WALKED_PAIRS = 64, 32, 1 << 12
+# About this many blocks advance together, which keeps them in the processor's cache.
+_SWEPT_BLOCKS = 1 << 11
+
+# Lines are read in strides of this many characters. After a mismatch, a walk skips up to so many on each side.
+_STRIDE, _LOOKAHEAD, _WALKED_PAIRS = _BLOCK + 1, 32, 1 << 12
 _NEARNESS = (_LOOKAHEAD - np.maximum.outer(np.arange(_LOOKAHEAD), np.arange(_LOOKAHEAD))).astype(np.uint8).ravel()
 
-# Unrelated lines use up their allowed edits within this many times as many characters.
-_TELLING_LENGTH = 3
+# For each step of a stride, the bit of a block that a diagonal crosses. Column `_STRIDE + n` starts from bit `n`.
+_DIAGONALS = sliding_window_view(np.pad(_BITS[:_BLOCK], _STRIDE), 2 * _STRIDE).copy()
 
 
 def code_points(texts: Sequence[str]) -> Lists:
@@ -79,16 +82,53 @@ def are_similar(one: str, other: str, similarity: float) -> bool:
     return _upper_bound(one.split(" "), other.split(" ")) <= allowed or levenshtein(one, other) <= allowed
 
 
-def _blocks(sizes: np.ndarray) -> int:
-    return -(-int(sizes.max()) // _BLOCK)
+def _sweep(matches: np.ndarray, state: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    """Advance blocks of `levenshtein` by a step for each row of `matches`, which become the cells that add no edit.
+
+    The rows of `state` are the rises, the falls, and the carries for "no gain" and "loss" that each block receives.
+    Those of the result hold the carries that it sends. A block runs one step behind the one whose carries it takes.
+    """
+    rises, falls, carries = state[0], state[1], state[2:].ravel()
+    shifts = np.tile(_BLOCK + is_first, 2).astype(np.uint64)
+    padded, spare = np.zeros(len(carries) + 1, np.uint64), np.empty_like(rises)
+    changes, earlier, loss = padded[1:], padded[:-1], carries[len(rises) :]
+    no_gains, losses = changes.reshape(2, -1)
+    for level in matches:
+        level |= falls
+        level |= loss
+        np.bitwise_and(level, rises, spare)
+        spare += rises
+        spare ^= rises
+        level |= spare
+        np.bitwise_or(level, rises, no_gains)
+        no_gains ^= falls
+        np.bitwise_and(level, rises, losses)
+        changes += changes
+        changes |= carries
+        np.right_shift(earlier, shifts, carries)
+        np.bitwise_and(level, no_gains, spare)
+        np.bitwise_xor(level, spare, falls)
+        np.bitwise_xor(no_gains, spare, rises)
+        rises |= losses
+    return np.stack([rises, falls, no_gains >> _BLOCK, losses >> _BLOCK])
+
+
+def _diagonal_edits(levels: np.ndarray, start: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """For each swept block, the edits on the diagonal from its bit `start`, between the two bounds in `bits`."""
+    crossed, edits = np.flatnonzero(abs(start) < _STRIDE), np.zeros(len(start), np.int64)
+    cells = _DIAGONALS.take(start[crossed] + _STRIDE, axis=1)
+    cells &= ~levels.take(crossed, axis=1)
+    low, high = _BITS.take(bits[:, crossed], mode="clip")
+    edits[crossed] = np.bitwise_count(np.bitwise_or.reduce(cells) & (high - low))
+    return edits
 
 
 class Screen:
     """Decides most of many pairs of lines at once, as `are_similar` would. No line may be empty.
 
-    Character counts and common subsequences (Crochemore et al., 2001) rule pairs out, a walk along both lines proves
-    near copies, and edit distances settle the rest. The rare characters share one class. That can only hide edits,
-    and only if both lines have some. In the private methods, `one` is the longer line of each pair.
+    Character counts rule pairs out, a walk along both lines proves near copies, and edit distances settle the rest.
+    The rare characters share one class. That can only hide edits, and only if both lines have some. In the private
+    methods, `one` is the longer line of each pair.
     """
 
     def __init__(self, texts: Sequence[str], similarity: float):
@@ -100,18 +140,18 @@ class Screen:
         cells = np.repeat(np.arange(len(lines)) * _CLASSES, lines.sizes)
         cells += classes
         self.counts = np.bincount(cells, minlength=len(lines) * _CLASSES).astype(np.int32).reshape(-1, _CLASSES)
-        self.lines = Lists(np.pad(classes, (0, _STRIDE)), lines.bounds)
+        self.lines = Lists(np.pad(classes, _STRIDE), lines.bounds + _STRIDE)
+        self.strides = sliding_window_view(self.lines.values, _STRIDE)
         self.allowed = allowed_edits(lines.sizes, similarity)
 
     def _walk(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Whether rewriting the short stretches in which the lines differ stays within the allowed edits."""
-        strides = sliding_window_view(self.lines.values, _STRIDE)
         eights = np.ndarray(len(self.lines.values) - 7, np.uint64, self.lines.values, strides=(1,))
         anchors = sliding_window_view(eights, _LOOKAHEAD)
         proven, pairs, spare = np.zeros(len(one), bool), np.arange(len(one)), self.allowed[one]
         at, ends = (self.lines.bounds[np.stack([one, other]) + side] for side in (0, 1))
         while len(pairs):
-            differs = strides[at[0]] != strides[at[1]]
+            differs = self.strides[at[0]] != self.strides[at[1]]
             stopped = differs.any(axis=1)
             at += np.minimum(np.where(stopped, differs.argmax(axis=1), _STRIDE), (ends - at).min(axis=0))
 
@@ -127,70 +167,68 @@ class Screen:
             pairs, spare, at, ends = pairs[going], spare[going], at[:, going], ends[:, going]
         return proven
 
-    def _cells(self, lines: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """By place and pair, where a block's table has the class of the character. Lines are padded after `sizes`."""
-        places = np.arange(sizes.max())
-        classes = self.lines.values.take(self.lines.starts[lines, None] + places, mode="clip")
-        classes[places >= sizes[:, None]] = _CLASSES
-        return np.ascontiguousarray(classes.T) + np.arange(len(lines)) * (_CLASSES + 1)
-
-    def _fronts(self, one: np.ndarray, other: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
-        """The blocks that can advance together, their places in the other line, and their matches at those places.
-
-        Each block is one place behind the one before it, whose carry it needs, and goes only where the allowed edits
-        can reach. Places count from the far end, so that they ascend as the blocks do.
+    def _agreeing(self, at: np.ndarray, step: int, most: np.ndarray) -> np.ndarray:
+        """The characters, up to `most`, in the whole blocks that agree from the places `at` in both lines on."""
+        agreeing, pairs = np.zeros_like(most), np.arange(len(most))
+        while len(pairs := pairs[agreeing[pairs] + _BLOCK <= most[pairs]]):
+            one, other = self.strides[at[:, pairs] + step * agreeing[pairs], :_BLOCK]
+            pairs = pairs[(one == other).all(axis=1)]
+            agreeing[pairs] += _BLOCK
+        return agreeing
+
+    def _match_table(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By block and class, a bit for each place of that class, and the first block of each of the lines."""
+        lines, line_of = np.unique(lines, return_inverse=True)
+        blocks = -(-self.lines.sizes[lines] // _BLOCK)
+        classes = self.strides[np.repeat(self.lines.starts[lines], blocks) + _BLOCK * ranges(0, blocks), :_BLOCK]
+        table = np.zeros((len(classes), _CLASSES + 1), np.uint64)
+        bits, offsets = np.tile(_BITS[:_BLOCK], _SWEPT_BLOCKS), np.arange(_SWEPT_BLOCKS)[:, None] * (_CLASSES + 1)
+        for start in range(0, len(classes), _SWEPT_BLOCKS):
+            cells = classes[start : start + _SWEPT_BLOCKS] + offsets[: len(classes) - start]
+            np.add.at(table[start:].ravel(), cells.ravel(), bits[: cells.size])
+        return table, bounds_of(blocks)[line_of]
+
+    def _classes(self, starts: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """By step, the classes in a stride from each place after a start. Places before the start are padding."""
+        classes = self.strides[np.clip(starts + places, 0, len(self.strides) - 1)]
+        early = np.flatnonzero(places < 0)
+        classes[early] = np.where(np.arange(_STRIDE) < -places[early, None], _CLASSES, classes[early])
+        return np.ascontiguousarray(classes.T)
+
+    def _within_edits(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Whether `levenshtein` between classes is within the allowed edits. Equal beginnings and ends are skipped.
+
+        All pairs take a stride along the other line, each with only the blocks that its own allowed edits can reach.
+        The edits on the diagonal that ends in the distance never fall (Ukkonen, 1985), so a pair leaves as soon as
+        they are too many, or too few for the rest of the diagonal to matter.
         """
-        blocks, length = _blocks(sizes), int(sizes[1].max())
-        table = np.zeros((blocks, len(one), _CLASSES + 1), np.uint64)
-        offsets = np.arange(blocks)[:, None] * table[0].size
-        block_of, bit = np.divmod(np.arange(sizes[0].max()), _BLOCK)
-        bits = np.repeat(_ONE << bit.view(np.uint64), len(one))
-        np.add.at(table.ravel(), (self._cells(one, sizes[0]) + offsets[block_of]).ravel(), bits)
-        table[:, :, _CLASSES] = 0
-
-        cells = self._cells(other, sizes[1])[::-1]
-        behind, ahead = (int((self.allowed[one] + sign * (sizes[0] - sizes[1])).max()) // 2 for sign in (1, -1))
-        for step in range(length + blocks - 1):
-            first = max((step + 1 - ahead) // (_BLOCK + 1), step + 1 - length, 0)
-            end = min((step + behind) // (_BLOCK + 1) + 1, step + 1, blocks)
-            places = slice(length - 1 - step + first, length - 1 - step + end)
-            yield slice(first, end), places, table.take(cells[places] + offsets[first:end])
-
-    def _beginnings(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """The telling lengths of both lines. They leave equally long ends, which therefore cannot save an edit."""
-        sizes = self.lines.sizes[np.stack([one, other])]
-        return sizes - np.clip(sizes[0] - _TELLING_LENGTH * (self.allowed[one] + 1), 0, sizes[1])
-
-    def _unmatched(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """The characters of the longer beginning outside the longest common subsequence. Each takes an edit."""
-        sizes = self._beginnings(one, other)
-        carries = np.zeros((sizes[1].max(), len(one)), np.uint64)
-        state = np.full((_blocks(sizes), len(one)), _WHOLE_BLOCK)
-        for blocks, places, matched in self._fronts(one, other, sizes):
-            unmatched, carry = state[blocks], carries[places]
-            matched &= unmatched
-            total = unmatched + matched + carry
-            np.right_shift(total, _CARRY_BIT, out=carry)
-            np.bitwise_or(total & _WHOLE_BLOCK, unmatched ^ matched, out=unmatched)
-        return sizes[0] - (_BLOCK - np.bitwise_count(state)).sum(axis=0, dtype=np.int64)
-
-    def _edits(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """`levenshtein` between classes where it is within the allowed edits, and otherwise some greater number."""
-        sizes = self.lines.sizes[np.stack([one, other])]
-        inside = np.arange(sizes[1].max())[::-1, None] < sizes[1]
-        lengths = np.clip(sizes[0] - _BLOCK * np.arange(_blocks(sizes))[:, None], 0, _BLOCK).astype(np.uint64)
-        gained, lost = np.ones(inside.shape, np.uint64), np.zeros(inside.shape, np.uint64)
-        risen, fallen = np.full(lengths.shape, _WHOLE_BLOCK), np.zeros(lengths.shape, np.uint64)
-        for blocks, places, equal in self._fronts(one, other, sizes):
-            rises, falls, gain, loss = risen[blocks], fallen[blocks], gained[places], lost[places]
-            equal |= falls | loss
-            level = (((equal & rises) + rises) ^ rises) | equal
-            gains, losses = (falls | ~(level | rises)) << _ONE | gain, (rises & level) << _ONE | loss
-            np.bitwise_or(losses, ~(level | gains), out=rises)
-            np.bitwise_and(gains, level, out=falls)
-            np.bitwise_and(gains >> lengths[blocks], _ONE, out=gain)
-            np.bitwise_and(losses >> lengths[blocks], _ONE, out=loss)
-        return sizes[0] + (gained - lost).view(np.int64).sum(axis=0, where=inside)
+        lines, allowed = np.stack([one, other]), self.allowed[one]
+        starts, sizes = self.lines.starts[lines], self.lines.sizes[lines]
+        head = self._agreeing(starts, 1, sizes[1])
+        longer, left = sizes - head - self._agreeing(starts + sizes - _BLOCK, -1, sizes[1] - head)
+        excess, blocks = longer - left, -(-longer // _BLOCK)
+        below, above = (-(-((allowed + sign * excess) // 2) // _STRIDE) for sign in (1, -1))
+        table, table_starts = self._match_table(one)
+        table_starts, starts, state_starts = table_starts + head // _BLOCK, starts[1] + head, bounds_of(blocks)
+        state = np.zeros((4, state_starts[-1]), np.uint64)
+        state[0], state[2] = _BITS[_BLOCK] - 1, 1
+
+        edits, pairs, stride = excess.copy(), np.arange(len(one)), 0
+        while len(pairs := pairs[(edits[pairs] <= allowed[pairs]) & (edits[pairs] + left[pairs] > allowed[pairs])]):
+            first = np.maximum(stride - above[pairs], 0)
+            counts = np.minimum(stride + below[pairs] + 1, blocks[pairs]) - first
+            for start, end in pairwise(run_bounds(np.cumsum(counts) // _SWEPT_BLOCKS).tolist()):
+                count = counts[start:end]
+                pair, block = np.repeat(pairs[start:end], count), ranges(first[start:end], count)
+                rows, slots = table_starts[pair] + block, state_starts[pair] + block
+                levels = table.take(self._classes(starts[pair], _STRIDE * stride - block) + rows * (_CLASSES + 1))
+                before = np.vstack([state[:2].take(slots, axis=1), state[2:].take(slots - 1, axis=1) * (block > 0)])
+                state[:, slots] = _sweep(levels, before, ranges(0, count) == 0)
+                bits = np.stack([excess[pair], longer[pair]]) - _BLOCK * block
+                np.add.at(edits, pair, _diagonal_edits(levels, excess[pair] + _STRIDE * (stride - block), bits))
+            stride += 1
+            left[pairs] = np.maximum(longer[pairs] - excess[pairs] + excess[pairs] // _STRIDE - _BLOCK * stride, 0)
+        return edits <= allowed
 
     def _longer_first(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         return np.where(self.lines.sizes[one] >= self.lines.sizes[other], [one, other], [other, one])
@@ -210,14 +248,11 @@ class Screen:
     def measure(self, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The second half of `passes`, for pairs that passed the first. The more pairs, the less each one costs."""
         one, other = self._longer_first(one, other)
-        passed = np.ones(len(one), bool)
-        for least_edits in (self._unmatched, self._edits):
-            order = np.flatnonzero(passed)[np.argsort(self.lines.sizes[one[passed]])]
-            sizes, measured = self.lines.sizes[one[order]], np.zeros(len(one), bool)
-            for start, end in pairwise(run_bounds(np.frexp(sizes)[1], np.cumsum(sizes) // _BATCH_CHARACTERS).tolist()):
-                if len(pairs := order[start:end]) >= _LEAST_PAIRS:
-                    passed[pairs] = least_edits(one[pairs], other[pairs]) <= self.allowed[one[pairs]]
-                    measured[pairs] = True
+        passed, measured = np.ones(len(one), bool), np.zeros(len(one), bool)
+        order = np.lexsort((one, -self.lines.sizes[one]))
+        for start, end in pairwise(run_bounds(np.cumsum(self.lines.sizes[one[order]]) // _BATCH_CHARACTERS).tolist()):
+            if len(pairs := order[start:end]) >= _LEAST_PAIRS:
+                passed[pairs], measured[pairs] = self._within_edits(one[pairs], other[pairs]), True
         return passed, passed & measured & self._hides_no_edit(one, other)
 
     def passes(self, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,11 +7,11 @@ The ranges overlap, so that any two lines of edit similarity 0.8 have a kind in
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 
-from claimhouse.llm.arrays import Lists, bounds_of, mix
+from claimhouse.llm.arrays import Lists, bounds_of, mix, run_bounds
 from claimhouse.llm.edit_distance import allowed_edits
 
 # Lines of up to this many characters are keyed by all that deleting up to this many of them can leave.
@@ -25,6 +25,9 @@ MINHASHES, BANDS = 96, 48
 # A key joins two quarters that do not touch, so that lines which only quote the same passage seldom share one.
 LONG, LONG_RUN, BIN_BITS = 120, 10, 4
 
+# Long lines are hashed about this many characters at a time, which keeps their hashes in the processor's cache.
+_HASHED_CHARACTERS = 1 << 15
+
 _BASE = 0x9E3779B97F4A7C15
 _EMPTY = np.iinfo(np.uint64).max
 _MULTIPLIERS = mix(np.arange(1, MINHASHES + 1)).astype(np.uint32) | 1
@@ -33,18 +36,24 @@ _BAND_MEMBERS = np.argsort(mix(np.arange(BANDS * MINHASHES)).reshape(BANDS, -1))
 Keys = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
-def _runs(lines: Lists, width: int) -> Lists:
-    """A hash of every run of `width` characters, built by doubling. No line may be shorter."""
-    hashes, covered = lines.values.astype(np.uint64), 1
+def _run_hashes(characters: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every run of `width` characters, built by doubling."""
+    hashes, covered = characters.astype(np.uint64), 1
     while covered < width:
         step = min(covered, width - covered)
         longer = hashes[:-step] * pow(_BASE, covered, 1 << 64)
         longer += hashes[step:]
         hashes, covered = longer, covered + step
-    counts = lines.sizes - width + 1
+    hashes *= _BASE
+    return hashes
+
+
+def _runs(lines: Lists, width: int) -> Lists:
+    """The hashes of the runs that lie within a line. No line may be shorter than `width`."""
+    hashes, counts = _run_hashes(lines.values, width), lines.sizes - width + 1
     is_whole = np.ones(len(lines.values), bool)
     is_whole[lines.bounds[1:, None] - np.arange(1, width)] = False
-    return Lists(hashes[is_whole[: len(hashes)]] * _BASE, bounds_of(counts))
+    return Lists(hashes[is_whole[: len(hashes)]], bounds_of(counts))
 
 
 def _choices(table: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -75,15 +84,24 @@ def _short_keys(lines: Lists) -> Keys:
             yield np.repeat(rows, BANDS), _choices(least, _BAND_MEMBERS[:, :band])
 
 
+def _quarter_minima(lines: list[np.ndarray], part_sizes: np.ndarray) -> np.ndarray:
+    """By line, quarter and bin, the least hash. A fifth part of each line takes the runs that reach past its end."""
+    hashes = _run_hashes(np.concatenate(lines), LONG_RUN)
+    cells = np.repeat(np.arange(part_sizes.size) << BIN_BITS, part_sizes.ravel())[: len(hashes)]
+    cells |= (hashes >> (64 - BIN_BITS)).view(np.int64)
+    least = np.full(part_sizes.size << BIN_BITS, _EMPTY, np.uint64)
+    np.minimum.at(least, cells, hashes)
+    return least.reshape(*part_sizes.shape, -1)[:, :4]
+
+
 def _long_keys(lines: Lists) -> Keys:
     rows = np.flatnonzero(lines.sizes >= LONG)
     if len(rows):
-        runs = _runs(lines.take(rows), LONG_RUN)
-        quarter_sizes = np.diff(runs.sizes[:, None] * np.arange(5) // 4).ravel()
-        cells = np.repeat(np.arange(len(quarter_sizes)) << BIN_BITS, quarter_sizes)
-        cells |= (runs.values >> (64 - BIN_BITS)).view(np.int64)
-        least = np.full(len(quarter_sizes) << BIN_BITS, _EMPTY, np.uint64)
-        np.minimum.at(least, cells, runs.values)
+        starts, sizes = lines.starts[rows], lines.sizes[rows]
+        long = [lines.values[start : start + size] for start, size in zip(starts.tolist(), sizes.tolist())]
+        part_sizes = np.diff((sizes[:, None] - LONG_RUN + 1) * np.arange(5) // 4, append=sizes[:, None])
+        pieces = pairwise(run_bounds(np.cumsum(sizes) // _HASHED_CHARACTERS).tolist())
+        least = np.concatenate([_quarter_minima(long[start:end], part_sizes[start:end]) for start, end in pieces])
         early, late = least.reshape(len(rows), 2, -1).swapaxes(0, 1)
         filled = (early != _EMPTY) & (late != _EMPTY)
         yield rows[np.nonzero(filled)[0]], mix(early[filled]) + late[filled]

@@ -1,8 +1,10 @@
 import random
+import time
 from collections import Counter
 from itertools import compress
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from claimhouse.llm import line_dedup as module
@@ -107,6 +109,56 @@ def test_a_few_dozen_pairs_around_the_threshold_are_all_decided_by_the_screen(si
         assert passed.tolist() == sure.tolist() == similar * 8
 
 
+@pytest.mark.parametrize("similarity", [0.3, 0.8, 0.99])
+def test_pairs_of_very_different_lengths_are_measured_together(similarity):
+    dice = random.Random(11)
+
+    def letters(count: int) -> str:
+        return "".join(dice.choices("abcd ", k=count))
+
+    # The lines and their damaged copies are made up for the test.
+    def damaged(line: str) -> str:
+        stretches = dice.choice([1, 2, 9])
+        most = 2 * int(allowed_edits(len(line), similarity)) // stretches + 1
+        for _ in range(stretches):
+            at = dice.choice([0, dice.randrange(len(line)), len(line)])
+            line = line[:at] + letters(dice.randint(0, most)) + line[at + dice.randint(0, most) :] or "a"
+        return line
+
+    for _ in range(15):
+        lines = [letters(size) for size in (1, 7, 62, 63, 64, 126, 127, 128, 300, 700, 1500, 6000)]
+        pairs = [(line, damaged(line)) for line in lines]
+        similar = [levenshtein(*pair) <= allowed_edits(max(map(len, pair)), similarity) for pair in pairs]
+        one = np.arange(0, 2 * len(pairs), 2)
+        passed, sure = Screen([line for pair in pairs for line in pair], similarity).measure(one, one + 1)
+        assert passed.tolist() == sure.tolist() == similar
+
+
+def test_copies_of_a_row_give_their_lines_once():
+    def batch(*documents: int) -> pa.RecordBatch:
+        wanted = [[{"buckets": [0], "print": 0, "line": document, "line_no": 1}] for document in documents]
+        return pa.record_batch({"document": documents, "text": [b"one\nTwo!"] * len(documents), "wanted": wanted})
+
+    read = pa.Table.from_batches(module._read_lines([batch(1, 2, 1), batch(2, 2), batch(3, 1)]))
+    assert read.select(["line", "text"]).sort_by("line").to_pydict() == {"line": [1, 2, 3], "text": ["two"] * 3}
+
+
+def test_the_search_leaves_no_shuffle_files_and_no_settings_behind(spark):
+    def shuffle_files() -> set[str]:
+        blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllBlocks()
+        return {name for name in blocks.mkString(" ").split() if name.startswith("shuffle")}
+
+    docs = frame(spark, "doc_id long, text string", (1, "contact us"), (2, "contract us\nlogin"))
+    before, settings = shuffle_files(), spark.conf.getAll
+    result = dedup_lines(docs)
+    deadline = time.monotonic() + 10
+    while (left := shuffle_files() - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not left
+    assert result.sparkSession is spark and spark.conf.getAll == settings
+    assert sorted(map(tuple, result.collect())) == [(1, "contact us", 0), (2, "login", 1)]
+
+
 def test_odd_rows(spark):
     dice = random.Random(1)
     long = prose(dice, 5000)
