@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from claimhouse.entities import CLAIMS
 from claimhouse.streaming import layers
 from claimhouse.streaming.catalog import stream_job
-from tests.support import bronze, landed, rows_of
+from claimhouse.streaming.job import COALESCE_CACHED
+from tests.support import bronze, landed, rows_of, settings
 
 
 def test_versions_that_a_batch_does_not_name_are_only_copied(spark, warehouse, monkeypatch):
@@ -20,7 +21,9 @@ def test_versions_that_a_batch_does_not_name_are_only_copied(spark, warehouse, m
     monkeypatch.setattr(layers, "build_versions", recording)
     for number, (day, status, keys) in enumerate([("2024-01-05", "Open", "ABC"), ("2024-02-05", "Closed", "BD")]):
         batch = bronze(spark, CLAIMS, *(landed(CLAIMS, key, day, day, claim_status=status) for key in keys))
-        job.process(batch.withColumn("entity", F.lit(CLAIMS.name)), number)
+        # Outside a stream, the batch changes this setting in the session that all tests share.
+        with settings(spark, {COALESCE_CACHED: "false"}):
+            job.process(batch.withColumn("entity", F.lit(CLAIMS.name)), number)
     assert sorted_in == [[], [("B",)]]
     assert rows_of(job.result(), "claim_id", "version_no", "claim_status", "is_current") == [
         ("A", 1, "Open", 1),
